@@ -1,0 +1 @@
+SELECT {{safe_key}} AS object_key, octet_length(msg_value) AS size_bytes FROM {{last_messages}}

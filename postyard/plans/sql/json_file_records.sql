@@ -1,0 +1 @@
+SELECT {{post_fields}} FROM (SELECT * REPLACE (TRY_CAST(index AS INT) AS index) FROM source_posts)

@@ -1,0 +1 @@
+{{envelopes}}

@@ -1,0 +1 @@
+SELECT * FROM batch_posts

@@ -1,0 +1,3 @@
+SELECT log_offset, topic, log_partition, msg_time, octet_length(msg_key)::INT AS key_bytes,
+       octet_length(msg_value)::INT AS value_bytes, len(headers)::INT AS headers
+FROM post_messages
