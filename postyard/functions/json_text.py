@@ -73,39 +73,51 @@ def json_literals(text: ColumnOrName) -> Column:
     return F.from_json(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'), _MEMBERS)
 
 
-def json_types(text: ColumnOrName, beyond_64_bits: str = "integer") -> Column:
-    """``(field, json_type)`` for each member of one JSON object; null for any other text.
+def json_members(text: ColumnOrName) -> Column:
+    """One JSON object as a map that keeps each member's type; null for any other text.
 
-    The types are string, integer, float, boolean, null, array and object. ``beyond_64_bits`` is
-    the type to give an integer of that size.
+    Read the map with ``member_name``, ``member_key`` and ``member_type``. Of a repeated name only
+    the first value stays.
     """
     # A space after each quote means nothing between tokens, but marks every string from inside.
     # Quotes written as Unicode escapes are respelled first, so that every quote gets its mark.
     for old, new in [("\\\\", "\\u005c"), ("\\u0022", '\\"'), ('"', '" ')]:
         text = F.replace(text, F.lit(old), F.lit(new))
 
-    def type_of(value: Column) -> Column:
-        integer = F.when(value.try_cast("long").isNull(), beyond_64_bits).otherwise("integer")
-        return (
-            F.when(value.startswith(" "), "string")
-            .when(value.isNull(), "null")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .when(value.rlike(r"\A-?\d+\z"), integer)
-            .otherwise("float")
-        )
-
-    def describe(members: Column) -> Column:
-        return F.transform(
-            F.array_distinct(F.map_keys(members)),
-            lambda name: F.struct(
-                F.replace(F.substr(name, F.lit(2)), F.lit('" '), F.lit('"')).alias("field"),
-                bind(members[name], type_of).alias("json_type"),
-            ),
-        )
-
-    return bind(_only_value(text, _MEMBERS), describe)
+    def without_repeats(members: Column) -> Column:
+        keys = F.array_distinct(F.map_keys(members))
+        firsts = F.map_from_arrays(keys, F.transform(keys, lambda key: members[key]))
+        return F.when(F.array_size(keys) < F.size(members), firsts).otherwise(members)
+
+    return bind(_only_value(text, _MEMBERS), without_repeats)
+
+
+def member_name(key: ColumnOrName) -> Column:
+    """The field name that a key of ``json_members`` stands for."""
+    return F.replace(F.substr(key, F.lit(2)), F.lit('" '), F.lit('"'))
+
+
+def member_key(name: Column) -> Column:
+    """The key under which ``json_members`` holds a field."""
+    return F.concat(F.lit(" "), F.replace(name, F.lit('"'), F.lit('" ')))
+
+
+def member_type(value: Column, beyond_64_bits: str = "integer") -> Column:
+    """The JSON type of a value of ``json_members``.
+
+    It is string, integer, float, boolean, null, array or object. ``beyond_64_bits`` is the type to
+    give an integer of that size.
+    """
+    integer = F.when(value.try_cast("long").isNull(), beyond_64_bits).otherwise("integer")
+    return (
+        F.when(value.startswith(" "), "string")
+        .when(value.isNull(), "null")
+        .when(value.startswith("{"), "object")
+        .when(value.startswith("["), "array")
+        .when(value.isin("true", "false"), "boolean")
+        .when(value.rlike(r"\A-?\d+\z"), integer)
+        .otherwise("float")
+    )
 
 
 def _fenced(text: ColumnOrName, data_type: DataType) -> Column:

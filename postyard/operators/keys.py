@@ -11,26 +11,30 @@ from postyard.functions.columns import listed, quoted
 from postyard.operators.skew import SALT, salted
 
 
+def top_per_group(
+    rows: DataFrame, keys: Sequence[str], order_by: str, count: int, rank: str = "position"
+) -> DataFrame:
+    """The first ``count`` rows of each group by a SQL ordering, numbered from 1 in ``rank``.
+
+    Spark applies the limit in every task before the shuffle, as a partial ``WindowGroupLimit``.
+    However large a group is, it sends at most ``count`` rows per task.
+    """
+    number = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order_by})"
+    return rows.selectExpr("*", f"{number} AS {rank}").where(f"{rank} <= {count}")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the greatest ``order`` of each key, as an overwriting store keeps it.
 
     Nulls order lowest. Each task reduces its own rows first, so a hot key sends one row per task.
     """
-    return _extreme_per_key(rows, keys, order, "max_by")
+    descending = ", ".join(f"{quoted(name)} DESC" for name in order)
+    return top_per_group(rows, keys, descending, 1, "_rank").drop("_rank")
 
 
 def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row with the smallest ``order`` of each key, as an insert-only store keeps it."""
-    return _extreme_per_key(rows, keys, order, "min_by")
-
-
-def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: str, count: int) -> DataFrame:
-    """The first ``count`` rows of each group by a SQL ordering, numbered from 1 as ``position``.
-
-    Spark applies the limit in every task before the shuffle, so a large group is never gathered.
-    """
-    position = f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {order_by})"
-    return rows.selectExpr("*", f"{position} AS position").where(f"position <= {count}")
+    return top_per_group(rows, keys, listed(order), 1, "_rank").drop("_rank")
 
 
 def key_conflicts(rows: DataFrame, stored_keys: DataFrame, key: str, order: str) -> DataFrame:
@@ -66,13 +70,3 @@ def enforce_unique_key(
     firsts = earliest_per_key(rows.where(f"{quoted(key)} IS NOT NULL"), [key], [order])
     insertable = firsts.join(stored_keys.select(key), key, "left_anti").select(*rows.columns)
     return insertable, key_conflicts(rows, stored_keys, key, order)
-
-
-def _extreme_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], function: str
-) -> DataFrame:
-    columns = rows.columns
-    values = [name for name in columns if name not in keys]
-    winner = F.expr(f"{function}(struct({listed(values)}), struct({listed(order)})) AS _winner")
-    unpacked = [quoted(name) if name in keys else f"_winner.{quoted(name)}" for name in columns]
-    return rows.groupBy(*keys).agg(winner).selectExpr(*unpacked)

@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from postyard.functions.cleaning import count_tags, follower_count, split_tags, strip_prefix
 from postyard.functions.columns import ColumnOrName, quoted
-from postyard.functions.json_text import decode_payload, is_json, pack_json, parse_json
+from postyard.functions.json_text import (
+    decode_payload,
+    is_json,
+    json_members,
+    member_name,
+    member_type,
+    pack_json,
+    parse_json,
+)
 from postyard.schemas import POST, POST_FIELDS, pick
 
 # Column names that the upsert table's store reserves, with their replacements.
@@ -33,12 +41,32 @@ def parse_posts(
     return flatten_struct(rows, _parsed_fields(payload, tuple(fields)))
 
 
+def identify(rows: DataFrame, payload: str = "msg_value") -> DataFrame:
+    """Add only ``unique_id``, so that rows can be thinned out before the rest is parsed."""
+    return parse_posts(rows, payload, ["unique_id"])
+
+
+def parse_rest(identified: DataFrame, payload: str = "msg_value") -> DataFrame:
+    """Add the fields that ``identify`` left out."""
+    return parse_posts(identified, payload, [name for name in POST_FIELDS if name != "unique_id"])
+
+
 def read_posts(messages: DataFrame, *fields: str) -> DataFrame:
     """The messages that name a post, with its id and the given fields, parsed but not cleaned."""
     wanted = tuple(dict.fromkeys(("unique_id", *fields)))
     return parse_posts(messages, "msg_value", wanted).where("unique_id IS NOT NULL")
 
 
+def explode_members(
+    rows: DataFrame, text: ColumnOrName, beyond_64_bits: str = "integer"
+) -> DataFrame:
+    """One row per top-level ``field`` of a JSON object, with its ``json_type``."""
+    members = rows.select("*", F.explode(json_members(text)).alias("_key", "_value"))
+    json_type = member_type(F.col("_value"), beyond_64_bits)
+    described = members.withColumns({"field": member_name("_key"), "json_type": json_type})
+    return described.drop("_key", "_value")
+
+
 def clean_posts(posts: DataFrame, scale_decimals: bool = False) -> DataFrame:
     """Clean the location and the follower count, and add the tag array and its size."""
     return posts.withColumns(_cleaned_columns(scale_decimals))

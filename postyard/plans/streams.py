@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postyard.operators.records import flatten_struct, parse_posts
+from postyard.operators.records import flatten_struct, identify
 from postyard.plans.workspace import Workspace
+from postyard.reports.log import stoppage
 from postyard.schemas import LONG, STREAM_POST
+from postyard.sources.logs import Block
 from postyard.streaming.delivery import RequestDelivery
 from postyard.streaming.followers import FollowerJumps
 from postyard.streaming.load import InsertOnlyLoad, KeyViolation, republish_stream, upsert_stream
@@ -46,8 +46,8 @@ def stream_clean_resume(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir)
     table = run.filled_stream_table()
     job = InsertOnlyLoad(spark, table, run.path("load"))
-    with run.replayed_log(parts=3) as replay:
-        for log, after_batch in zip(replay, [None, crash, None]):
+    with run.replayed_log(parts=3) as arrivals:
+        for log, after_batch in zip(arrivals, [None, crash, None]):
             _await_ending(job.start(log, run.subscription(after_batch=after_batch)), Interruption)
     return table.read()
 
@@ -56,22 +56,11 @@ def stream_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream into the filled table under a strict key; returns the message that stops the load."""
     run = Workspace(spark, data_dir)
     job = InsertOnlyLoad(spark, run.filled_stream_table(), run.path("load"), on_conflict="error")
-    with run.replayed_log() as replay:
-        for log in replay:
+    with run.replayed_log() as arrivals:
+        for log in arrivals:
             if not _await_ending(job.start(log, run.subscription()), KeyViolation):
                 break
-
-    # To the load, an id from one of its own earlier batches is stored; to the log it is a repeat.
-    violation = job.refusals.read()
-    offset, unique_id = (violation.select(name).scalar() for name in ("log_offset", "unique_id"))
-    was_stored = run.table("stream_posts").where(F.col("unique_id") == unique_id).exists()
-    is_repeat = (F.col("reason") == "already_stored") & ~was_stored
-    offsets = run.table("post_messages").select((F.col("log_offset") < offset).alias("before"))
-    counts = offsets.selectExpr(
-        "struct(count_if(before) AS messages_before, count_if(NOT before) AS messages_blocked)"
-    )
-    reason = F.when(is_repeat, "repeat").otherwise(F.col("reason")).alias("reason")
-    return flatten_struct(violation.select("log_offset", "unique_id", reason), counts.scalar())
+    return stoppage(job.refusals.read(), run.table("post_messages"), run.table("stream_posts"))
 
 
 def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +68,8 @@ def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir)
     table = run.empty_stream_table()
     job = InsertOnlyLoad(spark, table, run.path("load"))
-    with run.replayed_log() as replay:
-        for log in replay:
+    with run.replayed_log() as arrivals:
+        for log in arrivals:
             job.start(log, run.subscription(start="latest")).awaitTermination()
     return table.read()
 
@@ -99,8 +88,8 @@ def stream_capped_intake(
     files_per_batch = max(for_all_cores, -(-cap // _LARGE_FILE_ROWS))
     job = InsertOnlyLoad(spark, run.empty_stream_table(), run.path("load"), keep_figures=True)
     subscription = run.subscription(max_rate=rate, interval_seconds=interval)
-    with run.replayed_log(parts=1, rows_per_file=Fraction(cap, files_per_batch)) as replay:
-        for log in replay:
+    with run.replayed_log(parts=1, block=Block(cap, files_per_batch)) as arrivals:
+        for log in arrivals:
             job.start(log, subscription).awaitTermination()
     return job.figures.read()
 
@@ -130,8 +119,7 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     run = Workspace(spark, data_dir)
     filtered = run.empty_log()
     run.stream_log(RetryFilter(spark, filtered, run.path("memory")).start)
-    passed = parse_posts(filtered.read(), fields=["unique_id"])
-    return passed.select("log_offset", "msg_time", "unique_id")
+    return identify(filtered.read()).select("log_offset", "msg_time", "unique_id")
 
 
 def stream_request_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,39 +6,31 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType
 
-from postyard.schemas import REQUEST, layout
+from postyard.schemas import layout
 from postyard.session import scratch_path
 from postyard.sources import snapshot, stores
 from postyard.sources.archives import packed_archive
 from postyard.sources.folders import Folder
-from postyard.sources.logs import FileFeed, FileLog
+from postyard.sources.logs import Block, FileFeed, FileLog
 from postyard.sources.tables import FileTable, KeyedTable
 from postyard.streaming.runner import Subscription
 
+Arrivals = Iterator[FileFeed]
 
-class Replay:
-    """A table that arrives in a feed again, in order and in parts of equal ranges of positions."""
 
-    def __init__(self, rows: DataFrame, feed: FileFeed, parts: int) -> None:
-        low, high = rows.selectExpr(f"min({feed.position})", f"max({feed.position})").first()
-        cuts = [] if low is None else [low + (high - low) * n // parts for n in range(1, parts)]
-        self.feed = feed
-        self._parts = parts
-        self._waiting = feed.stage(rows, cuts)
-
-    def advance(self) -> None:
-        """Let the next part arrive, if one is left."""
-        if self._waiting:
-            self.feed.publish(self._waiting.pop(0))
-
-    def __iter__(self) -> Iterator[FileFeed]:
-        """The feed after each arrival."""
-        for _ in range(self._parts):
-            self.advance()
-            yield self.feed
+def replay(rows: DataFrame, feed: FileFeed, parts: int) -> Iterator[FileFeed]:
+    """Let rows arrive in a feed in equal ranges of their positions, yielding it after each."""
+    position = F.col(feed.position)
+    low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
+    for part in range(1, parts + 1):
+        has_arrived = position <= low + (high - low) * part // parts
+        feed.append(rows.where(has_arrived))
+        rows = rows.where(~has_arrived)
+        yield feed
 
 
 class Workspace:
@@ -105,23 +97,23 @@ class Workspace:
         return Subscription(self.path("checkpoint"), **options)
 
     @contextmanager
-    def replayed_log(self, parts: int = 2, **log_options: object) -> Iterator[Replay]:
+    def replayed_log(self, parts: int = 2, block: Block | None = None) -> Iterator[Arrivals]:
         """A replay of the snapshot's messages. The copy it needs is removed after the block."""
         with Folder.temporary(self.spark, "replay") as folder:
-            log = FileLog(self.spark, folder.path, **log_options)
-            yield Replay(self.table("post_messages"), log, parts)
+            log = FileLog(self.spark, folder.path, block=block)
+            yield replay(self.table("post_messages"), log, parts)
 
     @contextmanager
-    def replayed_requests(self, parts: int = 2) -> Iterator[Replay]:
+    def replayed_requests(self, parts: int = 2) -> Iterator[Arrivals]:
         """A replay of the snapshot's requests. The copy it needs is removed after the block."""
         with Folder.temporary(self.spark, "replay") as folder:
-            feed = FileFeed(self.spark, folder.path, REQUEST, "request_id")
-            yield Replay(self.table("post_requests"), feed, parts)
+            feed = stores.request_feed(self.spark, folder.path)
+            yield replay(self.table("post_requests"), feed, parts)
 
     def stream_log(self, start: Callable[[FileFeed, Subscription], StreamingQuery]) -> None:
         """Feed the whole log to a streaming job, which is stopped halfway and restarted."""
-        with self.replayed_log() as replay:
-            for log in replay:
+        with self.replayed_log() as arrivals:
+            for log in arrivals:
                 start(log, self.subscription()).awaitTermination()
 
     def _filled(self, open_table: Callable, name: str, extra: dict[str, tuple[DataType, str]]):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postyard.functions.json_text import json_types
 from postyard.functions.object_keys import (
     DEFAULT_FOLDER,
     archive_key,
@@ -13,7 +12,7 @@ from postyard.functions.object_keys import (
     is_record_key,
     key_file_name,
 )
-from postyard.operators.records import parse_posts
+from postyard.operators.records import explode_members, identify
 from postyard.operators.skew import Fold, with_group_folds
 from postyard.session import materialize
 
@@ -54,9 +53,9 @@ def infer_schema(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
              WHEN 'array' THEN 'array'
              WHEN 'object' THEN 'struct'
              ELSE 'string' END AS inferred_type"""
+    records = objects.where(is_record_key("object_key", folder))
     return (
-        objects.where(is_record_key("object_key", folder))
-        .select(F.inline(json_types("body", beyond_64_bits="float")))
+        explode_members(records, "body", beyond_64_bits="float")
         .groupBy("field", "json_type")
         .agg(F.expr("count(*) AS records"))
         .groupBy("field")
@@ -75,7 +74,7 @@ def key_repair_plan(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFra
     ``action`` is keep or move for a post's newest object, superseded for its others, and
     unreadable where the body names no post.
     """
-    identified = parse_posts(without_marker(objects, folder), "body", ["unique_id"])
+    identified = identify(without_marker(objects, folder), "body")
     copies = materialize(identified.select("object_key", "modified_at", "unique_id"))
     newest = Fold("max", "struct(modified_at, object_key)")
     action = """

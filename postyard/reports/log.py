@@ -8,18 +8,36 @@ from pyspark.sql import functions as F
 from postyard.functions.utc import DAY, HOUR, MILLISECOND, MINUTE, SECOND, slot_number
 from postyard.operators.keys import key_conflicts
 from postyard.operators.ordered import merge_spans, with_running
-from postyard.operators.records import parse_posts
+from postyard.operators.records import identify
 from postyard.operators.skew import Fold
 from postyard.session import materialize
 
 
 def insert_conflicts(messages: DataFrame, stored_posts: DataFrame) -> DataFrame:
     """Every message that the insert-only table would refuse, and the write that blocks it."""
-    ids = materialize(parse_posts(messages, fields=["unique_id"]).select("log_offset", "unique_id"))
+    ids = materialize(identify(messages).select("log_offset", "unique_id"))
     conflicts = key_conflicts(ids, stored_posts, "unique_id", "log_offset")
     return conflicts.selectExpr("log_offset", "unique_id", "reason", "kept AS kept_offset")
 
 
+def stoppage(violation: DataFrame, messages: DataFrame, initial_posts: DataFrame) -> DataFrame:
+    """Why the one message in ``violation``, if any, stopped a strict load, and what it holds up.
+
+    A duplicate key is already_stored if the table held it before the load, and else a repeat.
+    """
+    offset, unique_id = (violation.select(name).scalar() for name in ("log_offset", "unique_id"))
+    reason = (
+        F.when(F.isnull("unique_id"), "null_key")
+        .when(initial_posts.where(F.col("unique_id") == unique_id).exists(), "already_stored")
+        .otherwise("repeat")
+    )
+    counts = messages.select((F.col("log_offset") < offset).alias("before")).selectExpr(
+        "struct(count_if(before) AS messages_before, count_if(NOT before) AS messages_blocked)"
+    )
+    explained = violation.withColumns({"reason": reason, "counts": counts.scalar()})
+    return explained.select("log_offset", "unique_id", "reason", "counts.*")
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing, with the times of the messages on either side."""
     below = {"below": Fold("max", "struct(log_offset, msg_time)")}

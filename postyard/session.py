@@ -19,6 +19,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -71,15 +73,27 @@ def write_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[st
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows while a block feeds them to several writes. Lost partitions are recomputed."""
-    rows.persist()
+def cached(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+    """Cache rows while a block feeds them to several writes. Lost partitions are recomputed.
+
+    With ``fill`` they are computed at once, so that joins in the block are planned by true size.
+    """
+    # Left alone, a cached result keeps all its shuffle partitions and is written as as many files.
+    with setting(rows.sparkSession, _COALESCE_CACHED, "true"):
+        rows.persist()
     try:
+        if fill:
+            compute(rows)
         yield rows
     finally:
         rows.unpersist()
 
 
+def compute(rows: DataFrame) -> None:
+    """Compute every row for the sake of its effects, and discard it."""
+    rows.write.save(format="noop", mode="append")
+
+
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a block."""

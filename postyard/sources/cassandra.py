@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postyard.functions.columns import quoted
-from postyard.sources.tables import conform
+from postyard.sources.formats import conform
 
 
 class CassandraTable:

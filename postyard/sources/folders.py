@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import time
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -10,6 +12,13 @@ from pyspark.sql import SparkSession
 from postyard.session import scratch_path
 
 
+def checked_label(label: str) -> str:
+    """The label of a write, which becomes part of a file name and must be fit for that."""
+    if not re.fullmatch(r"[\w.-]*", label):
+        raise ValueError(f"A label takes only letters, digits and '_.-', unlike {label!r}.")
+    return label
+
+
 class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
@@ -33,6 +42,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(folder))
 
+    def matching(self, pattern: re.Pattern[str], inside: str = "") -> list[re.Match[str]]:
+        """The matches of the names that fit a pattern, in order of name."""
+        return [match for match in map(pattern.fullmatch, self.names(inside)) if match]
+
     def mark(self, name: str) -> None:
         """Create an empty marker file, and fail if it exists."""
         self._system.create(self._at(name), False).close()
@@ -52,9 +65,9 @@ class Folder:
         if not self._system.rename(self._at(name), self._at(new_name)):
             raise OSError(f"Could not rename {self / name} to {self / new_name}")
 
-    def set_modified(self, name: str, epoch_millis: int) -> None:
-        """Set a file's modification time."""
-        self._system.setTimes(self._at(name), epoch_millis, -1)
+    def touch(self, name: str) -> None:
+        """Set a file's modification time to now."""
+        self._system.setTimes(self._at(name), time.time_ns() // 1_000_000, -1)
 
     @classmethod
     @contextmanager

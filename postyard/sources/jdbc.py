@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 
 from postyard.schemas import TEXT, pick
 from postyard.session import materialize
-from postyard.sources.tables import conform
+from postyard.sources.formats import conform
 
 
 @dataclass(frozen=True)

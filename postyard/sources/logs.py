@@ -1,13 +1,11 @@
-"""Message logs: what jobs expect of one, and a log kept as a folder of Parquet segments."""
+"""Message logs: what jobs expect of one, and a log kept as a folder of Parquet files."""
 
 from __future__ import annotations
 
 import re
 import time
 import uuid
-from collections.abc import Sequence
-from fractions import Fraction
-from typing import Literal, Protocol
+from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +15,13 @@ from postyard.functions.columns import quoted
 from postyard.operators.ordered import with_running
 from postyard.operators.skew import Fold
 from postyard.schemas import MESSAGE
-from postyard.sources.folders import Folder
-from postyard.sources.tables import conform
+from postyard.sources.folders import Folder, checked_label
+from postyard.sources.formats import FILE_OPTIONS, conform
 
 Start = Literal["earliest", "latest"]
 
 _SEGMENT = re.compile(r"segment-(\d+)-(.*)")
+_FILE_FOLDER = re.compile(r"file=(\d+)")
 
 
 class Feed(Protocol):
@@ -45,14 +44,20 @@ class Log(Feed, Protocol):
         """The greatest ``log_offset`` given to ``append``, if the log keeps track of it."""
 
 
+class Block(NamedTuple):
+    """How a feed is cut into files: every ``rows`` consecutive rows fill exactly ``files``."""
+
+    rows: int
+    files: int = 1
+
+
 class FileFeed:
     """An ordered feed in a folder, with a single producer that numbers its rows itself.
 
-    A segment is written under a hidden name and then renamed, so readers see all of it or none.
+    Each append is written under a hidden name and then renamed, so readers see all of it or none.
     That needs a file system with atomic folder renames, such as HDFS or a POSIX mount.
 
-    A stream takes whole files, so its intake can be capped only if ``rows_per_file`` is set. That
-    may be a fraction: at 5/2, any two neighbouring files hold five rows.
+    A stream takes whole files, so its intake can be capped only if the feed has a ``block``.
     """
 
     def __init__(
@@ -61,19 +66,20 @@ class FileFeed:
         path: str,
         schema: StructType,
         position: str,
-        rows_per_file: Fraction | int | None = None,
+        block: Block | None = None,
     ) -> None:
+        if block and not 0 < block.files <= block.rows:
+            raise ValueError(f"A block needs a file, and a row for each of its files: {block}.")
         self.spark = spark
         self.position = position
         self._schema = schema
-        self._rows_per_file = rows_per_file
+        self._block = block
         self._folder = Folder(spark, path)
         self._folder.create()
 
     def read(self) -> DataFrame:
         """Everything from the earliest row to the current end."""
-        reader = self.spark.read.schema(self._schema)
-        return reader.parquet(self._folder.path, recursiveFileLookup=True)
+        return self._read(self._folder.path)
 
     def read_stream(self, start: Start, max_per_batch: int | None, checkpoint: str) -> DataFrame:
         """A stream of the rows. ``start`` applies only while the checkpoint is new."""
@@ -90,90 +96,61 @@ class FileFeed:
 
     def last_position(self) -> int | None:
         """The greatest position in the feed, or None while it is empty."""
-        for segment in reversed(self._segments()):
-            reader = self.spark.read.schema(self._schema)
-            rows = reader.parquet(self._folder / segment[0], recursiveFileLookup=True)
-            position = rows.agg(F.max(self.position)).first()[0]
+        for segment in reversed(self._folder.matching(_SEGMENT)):
+            position = self._read(self._folder / segment[0]).agg(F.max(self.position)).first()[0]
             if position is not None:
                 return position
         return None
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Publish rows as one segment, unless one with this label exists."""
-        if label and any(segment[2] == label for segment in self._segments()):
+        segments = self._folder.matching(_SEGMENT)
+        if checked_label(label) and any(segment[2] == label for segment in segments):
             return
-        for staged in self.stage(rows):
-            self.publish(staged, label)
-
-    def stage(self, rows: DataFrame, cuts: Sequence[int] = ()) -> list[str]:
-        """Write rows as hidden segments in one pass, and return those that hold any, in order.
-
-        A new segment starts after each position in ``cuts``.
-        """
         staging = f"_staged-{uuid.uuid4().hex}"
-        part = " + ".join(["0", *[f"int({quoted(self.position)} > {cut})" for cut in cuts]])
-        rows = conform(rows, self._schema).selectExpr("*", f"{part} AS part")
-        if self._rows_per_file:
-            writer = self._cut_into_files(rows).write.partitionBy("part", "file")
-        else:
-            writer = rows.write.partitionBy("part")
-        writer.parquet(self._folder / staging, compression="zstd")
-        return self._numbered(staging, "part")
-
-    def publish(self, staged: str, label: str = "") -> None:
-        """Make a staged segment visible to readers."""
-        if self._rows_per_file:
-            self._order_files(staged)
-        number = max((int(segment[1]) for segment in self._segments()), default=0) + 1
-        self._folder.rename(staged, f"segment-{number:010d}-{label}")
-
-    def _segments(self) -> list[re.Match[str]]:
-        return [match for match in map(_SEGMENT.fullmatch, self._folder.names()) if match]
-
-    def _numbered(self, inside: str, column: str) -> list[str]:
-        names = [name for name in self._folder.names(inside) if name.startswith(f"{column}=")]
-        return [f"{inside}/{name}" for name in sorted(names, key=lambda name: (len(name), name))]
+        rows = conform(rows, self._schema)
+        writer = self._cut_into_files(rows).write.partitionBy("file") if self._block else rows.write
+        writer.options(**FILE_OPTIONS["parquet"]).parquet(self._folder / staging)
+        if self._block:
+            self._order_files(staging)
+        number = int(segments[-1][1]) + 1 if segments else 1
+        self._folder.rename(staging, f"segment-{number:010d}-{label}")
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(path, recursiveFileLookup=True)
 
     def _files_per_batch(self, max_per_batch: int) -> int:
-        if not self._rows_per_file or self._rows_per_file > max_per_batch:
-            raise ValueError(f"A cap of {max_per_batch} rows needs rows_per_file of at most that.")
-        return max_per_batch // self._rows_per_file
+        if not self._block or self._block.rows > max_per_batch:
+            raise ValueError(f"A cap of {max_per_batch} rows needs a block of at most that many.")
+        return max_per_batch // self._block.rows * self._block.files
 
     def _cut_into_files(self, rows: DataFrame) -> DataFrame:
-        size = Fraction(self._rows_per_file)
         ranked = with_running(rows, self.position, before={"_rank": Fold("sum", "1L")})
-        file = f"((coalesce(_rank, 0) + 1) * {size.denominator} - 1) div {size.numerator}"
-        return ranked.selectExpr("* EXCEPT (_rank)", f"{file} AS file").repartition("file")
+        file = f"ifnull(_rank, 0) * {self._block.files} div {self._block.rows} AS file"
+        return ranked.selectExpr("* EXCEPT (_rank)", file).repartition("file")
 
-    def _order_files(self, staged: str) -> None:
+    def _order_files(self, staging: str) -> None:
         """Spark's file stream takes files by modification time, so give them rising times."""
-        stamp = 0
-        for folder in self._numbered(staged, "file"):
-            while time.time_ns() // 1_000_000 <= stamp:
-                time.sleep(0.001)
-            stamp = time.time_ns() // 1_000_000
-            for name in self._folder.names(folder):
-                self._folder.set_modified(f"{folder}/{name}", stamp)
+        for number in sorted(int(file[1]) for file in self._folder.matching(_FILE_FOLDER, staging)):
+            time.sleep(0.001)
+            for name in self._folder.names(f"{staging}/file={number}"):
+                self._folder.touch(f"{staging}/file={number}/{name}")
 
 
 class FileLog(FileFeed):
     """A message log with one partition, kept in a folder."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        topic: str = "posts",
-        rows_per_file: Fraction | int | None = None,
+        self, spark: SparkSession, path: str, topic: str = "posts", block: Block | None = None
     ) -> None:
-        super().__init__(spark, path, MESSAGE, "log_offset", rows_per_file)
+        super().__init__(spark, path, MESSAGE, "log_offset", block)
         self._defaults = {"topic": topic, "log_partition": 0, "time_type": 0, "headers": None}
 
-    def stage(self, rows: DataFrame, cuts: Sequence[int] = ()) -> list[str]:
-        """Stage messages, filling in the parts of the envelope that their producer left out."""
+    def append(self, rows: DataFrame, label: str = "") -> None:
+        """Publish messages, filling in the parts of the envelope that their producer left out."""
         filled = {
             name: F.lit(value).cast(MESSAGE[name].dataType)
             for name, value in self._defaults.items()
             if name not in rows.columns
         }
-        return super().stage(rows.withColumns(filled) if filled else rows, cuts)
+        super().append(rows.withColumns(filled) if filled else rows, label)

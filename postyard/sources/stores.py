@@ -17,12 +17,18 @@ from postyard.schemas import (
     TEXT,
     layout,
 )
+from postyard.sources.logs import FileFeed
 from postyard.sources.tables import FileTable, KeyedTable
 
 # The columns that identify a message.
 MESSAGE_ADDRESS = ("topic", "log_partition", "log_offset")
 
 
+def request_feed(spark: SparkSession, path: str) -> FileFeed:
+    """A folder of Parquet files in which captured requests arrive."""
+    return FileFeed(spark, path, REQUEST, "request_id")
+
+
 def batch_table(spark: SparkSession, path: str, schema: StructType = BATCH_POST) -> KeyedTable:
     """The upsert table. If the schema has ``log_offset``, an older message never wins."""
     version = "log_offset" if "log_offset" in schema.names else None

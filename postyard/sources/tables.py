@@ -1,9 +1,9 @@
 """Tables kept as folders of Parquet or JSON Lines files.
 
-Every write goes to a new numbered subfolder and counts only once its marker file exists. An
-interrupted write is therefore never read, and nothing is overwritten or deleted. A write may
-carry a label; a second write with the same label is skipped, which makes retries harmless.
-A table has one writer at a time.
+Spark can neither overwrite a path that it is reading nor append atomically. So every write goes to
+a new numbered subfolder and counts only once its marker file exists: an interrupted write is never
+read, and nothing is overwritten or deleted. A write may carry a label. A second write with the
+same label is skipped, which makes retries harmless. A table has one writer at a time.
 """
 
 from __future__ import annotations
@@ -19,21 +19,14 @@ from pyspark.sql.types import StructType
 from postyard.functions.columns import listed, quoted
 from postyard.operators.keys import latest_per_key
 from postyard.schemas import LONG, layout
-from postyard.sources.folders import Folder
-
-_FORMAT_OPTIONS = {
-    "parquet": {"compression": "zstd"},
-    "json": {
-        "ignoreNullFields": "false",
-        "timeZone": "UTC",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    },
-}
+from postyard.sources.folders import Folder, checked_label
+from postyard.sources.formats import FILE_OPTIONS, conform, no_rows
+
 _WRITE_FOLDER = re.compile(r"write_no=(\d+)")
-_MARKER = re.compile(r"_done-(\d+)-(whole|part)-(.*)")
+_MARKER = re.compile(r"_done-(\d+)-from-(\d+)-(.*)")
 
-# A table is rewritten in one piece once a read would have to open this many writes.
-_COMPACT_AFTER_WRITES = 256
+# A stream appends once per batch. This many appends are folded into one, to keep listings short.
+FOLD_AFTER_APPENDS = 128
 
 
 class UpsertTarget(Protocol):
@@ -60,10 +53,16 @@ class InsertTarget(Protocol):
 
 
 class _Write(NamedTuple):
+    """A finished write. It stands for all writes numbered from ``first`` up to its own."""
+
     number: int
-    is_whole: bool
+    first: int
     label: str
 
+    @property
+    def folder(self) -> str:
+        return f"write_no={self.number}"
+
 
 class FileTable:
     """A table that grows by appends or is replaced as a whole."""
@@ -79,25 +78,29 @@ class FileTable:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
-        self._format = file_format
-        self._partition_by = partition_by
+        self._options = {"format": file_format, **FILE_OPTIONS[file_format]}
+        self._partition_by = [partition_by] if partition_by else []
 
     def read(self, before: str = "") -> DataFrame:
         """All rows, or the table as it was ``before`` the write with that label."""
-        return self._rows(self._live_writes(before))
+        return self._rows(self._current(before))
+
+    def read_with_files(self) -> DataFrame:
+        """Every stored row with ``file_path``, the file that holds it."""
+        rows = self._scan(self._current())
+        return rows.selectExpr("* EXCEPT (write_no)", "input_file_name() AS file_path")
 
     def is_written(self, before: str = "") -> bool:
         """Whether anything has been written, at all or ``before`` the write with that label."""
-        return bool(self._live_writes(before))
+        return bool(self._current(before))
 
     def has_label(self, label: str) -> bool:
         """Whether a write with this label has finished."""
-        return any(write.label == label for write in _finished_writes(self._folder.names()))
+        return any(write.label == label for write in self._finished())
 
-    def read_with_files(self) -> DataFrame:
-        """Every stored row with ``file_path``, the file that holds it."""
-        rows = self._scan(self._live_writes())
-        return rows.selectExpr("* EXCEPT (write_no)", "input_file_name() AS file_path")
+    def current_folders(self) -> list[str]:
+        """The folders that make up the table. Its other write folders can be expired."""
+        return [self._folder / write.folder for write in self._current()]
 
     def stored_keys(self, keys: DataFrame) -> DataFrame:
         """Those of the distinct ``keys`` that the table holds. Only their columns are read."""
@@ -105,66 +108,61 @@ class FileTable:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add the rows, all or none, and return them as stored."""
-        return self._write(rows, label, is_whole=False)
+        appends = [write for write in self._current() if write.first == write.number]
+        if len(appends) >= FOLD_AFTER_APPENDS:
+            self._write(self._rebalanced(self._rows(appends)), first=appends[0].number)
+        return self._write(rows, label)
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make the rows the table's whole content. They may be computed from the table itself."""
-        return self._write(rows, label, is_whole=True)
+        return self._write(rows, label, first=0)
 
     def compact(self) -> None:
-        """Rewrite the current content in one piece, so that reading it needs no merge."""
-        by = [self._partition_by] if self._partition_by else []
-        self.replace(self.read().hint("rebalance", *by))
-
-    def current_folders(self) -> list[str]:
-        """The folders that make up the table. Its other write folders can be expired."""
-        return [self._folder / _folder_name(write.number) for write in self._live_writes()]
-
-    def _rows(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._scan(writes).drop("write_no")
+        """Rewrite the current content as one folder of plain files, which any tool can read."""
+        self.replace(self._rebalanced(self.read()))
 
-    def _write(self, rows: DataFrame, label: str, is_whole: bool) -> DataFrame:
-        names = self._folder.names()
-        finished = _finished_writes(names)
-        for write in finished:
-            if label and write.label == label:
+    def _write(self, rows: DataFrame, label: str = "", first: int | None = None) -> DataFrame:
+        for write in self._finished() if checked_label(label) else []:
+            if write.label == label:
                 return self._rows([write])
-        if not is_whole and len(_since_last_whole(finished)) >= _COMPACT_AFTER_WRITES:
-            self.compact()
-            names = self._folder.names()
-
-        started = [int(match[1]) for match in map(_WRITE_FOLDER.fullmatch, names) if match]
-        write = _Write(max(started, default=0) + 1, is_whole, label)
-        conform(rows, self.schema).write.save(
-            self._folder / _folder_name(write.number),
-            format=self._format,
-            partitionBy=self._partition_by,
-            maxRecordsPerFile=0,
-            **_FORMAT_OPTIONS[self._format],
-        )
-        self._folder.mark(f"_done-{write.number:010d}-{'whole' if is_whole else 'part'}-{label}")
+        started = [int(match[1]) for match in self._folder.matching(_WRITE_FOLDER)]
+        number = max(started, default=0) + 1
+        write = _Write(number, number if first is None else first, label)
+        writer = conform(rows, self.schema).write.partitionBy(*self._partition_by)
+        writer.save(self._folder / write.folder, **self._options)
+        self._folder.mark(f"_done-{write.number}-from-{write.first}-{label}")
         return self._rows([write])
 
-    def _live_writes(self, before: str = "") -> list[_Write]:
-        writes = _finished_writes(self._folder.names())
-        labels = [write.label for write in writes]
-        if before and before in labels:
-            writes = writes[: labels.index(before)]
-        return _since_last_whole(writes)
+    def _finished(self) -> list[_Write]:
+        markers = self._folder.matching(_MARKER)
+        return sorted(_Write(int(match[1]), int(match[2]), match[3]) for match in markers)
+
+    def _current(self, before: str = "") -> list[_Write]:
+        current: list[_Write] = []
+        for write in self._finished():
+            if before and write.label == before:
+                break
+            while current and current[-1].number >= write.first:
+                current.pop()
+            current.append(write)
+        return current
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *self._partition_by)
+
+    def _rows(self, writes: Sequence[_Write]) -> DataFrame:
+        return self._scan(writes).drop("write_no")
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._load([_folder_name(write.number) for write in writes])
+        return self._load([write.folder for write in writes])
 
     def _load(self, subfolders: Sequence[str]) -> DataFrame:
         schema = layout(self.schema, write_no=LONG)
         if not subfolders:
             return no_rows(self.spark, schema)
+        paths = [self._folder / name for name in subfolders]
         return self.spark.read.load(
-            [self._folder / name for name in subfolders],
-            format=self._format,
-            schema=schema,
-            basePath=self._folder.path,
-            **_FORMAT_OPTIONS[self._format],
+            paths, schema=schema, basePath=self._folder.path, **self._options
         )
 
 
@@ -194,14 +192,16 @@ class KeyedTable(FileTable):
         self.append(rows, label)
 
     def lookup(self, keys: DataFrame, before: str = "") -> DataFrame:
-        """The rows that match ``keys``, which are distinct and name some or all key columns."""
-        matching = self._scan(self._live_writes(before)).join(keys, keys.columns, "left_semi")
+        """The rows that match ``keys``, which name some or all of the key columns."""
+        matching = self._scan(self._current(before)).join(keys, keys.columns, "left_semi")
         return self._newest(matching).drop("write_no")
 
     def _rows(self, writes: Sequence[_Write]) -> DataFrame:
         if len(writes) < 2:
             return super()._rows(writes)
-        # The first write is the bulk of the table. Only rows whose key changed are regrouped.
+        if writes[0].first > 0:
+            return self._newest(self._scan(writes)).drop("write_no")
+        # The bulk of the table was written in one piece. Only keys that changed are regrouped.
         bulk, changes = self._scan(writes[:1]), self._scan(writes[1:])
         key = f"struct({listed(self._keys)})"
         changed_keys, same_key = changes.selectExpr(f"{key} AS _key"), F.expr(f"{key} = _key")
@@ -223,41 +223,17 @@ class DailyTable(FileTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str) -> None:
         super().__init__(spark, path, schema, partition_by=day)
+        self._day = day
 
     def replace_days(self, rows: DataFrame) -> None:
         """Replace the days that occur in the rows. A large day is split over many files."""
-        self.append(rows.hint("rebalance", self._partition_by))
+        self._write(self._rebalanced(rows))
 
     def _rows(self, writes: Sequence[_Write]) -> DataFrame:
         newest = {
-            day: f"{folder}/{day}"
-            for folder in [_folder_name(write.number) for write in writes]
-            for day in self._folder.names(folder)
-            if day.startswith(f"{self._partition_by}=")
+            day: f"{write.folder}/{day}"
+            for write in writes
+            for day in self._folder.names(write.folder)
+            if day.startswith(f"{self._day}=")
         }
         return self._load(list(newest.values())).select(*self.schema.names)
-
-
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Exactly the schema's columns, in its order and types. A missing column is an error."""
-    return rows.selectExpr(*map(quoted, schema.names)).to(schema)
-
-
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
-    return spark.sql(f"SELECT {', '.join(nulls)} WHERE false")
-
-
-def _folder_name(number: int) -> str:
-    return f"write_no={number}"
-
-
-def _finished_writes(names: Sequence[str]) -> list[_Write]:
-    markers = [match for match in map(_MARKER.fullmatch, names) if match]
-    return sorted(_Write(int(match[1]), match[2] == "whole", match[3]) for match in markers)
-
-
-def _since_last_whole(writes: Sequence[_Write]) -> list[_Write]:
-    wholes = [position for position, write in enumerate(writes) if write.is_whole]
-    return list(writes[max(wholes, default=0) :])
