@@ -14,12 +14,12 @@ from postyard.session import write_measured
 _CHAIN_LENGTH = 4
 
 
-def find_communities(posts: DataFrame, min_posts: int = 2, max_levels: int = 12) -> DataFrame:
+def find_communities(posts: DataFrame, min_posts: int = 2, min_gain: float = 0.025) -> DataFrame:
     """``(tag, community, community_size)`` for the tags that share ``min_posts`` with another.
 
     At each level every community picks the neighbour with which it gains most, and joins it if
-    that one is larger. Merges follow links, so a community is always connected. It is named after
-    its smallest tag.
+    that one is larger. The first level to gain less than ``min_gain`` in modularity is the last.
+    Merges follow links, so a community is always connected. It is named after its smallest tag.
     """
     tagged = tagged_posts(posts)
     pairs = frequent_pairs(tagged, Lookup.of(tag_counts(tagged, min_posts)), min_posts)
@@ -27,21 +27,21 @@ def find_communities(posts: DataFrame, min_posts: int = 2, max_levels: int = 12)
         "stack(2, tag_a, tag_b, tag_b, tag_a) AS (source, target)", "together AS weight"
     )
     members = None
-    for _ in range(max_levels):
-        links, measured = write_measured(links, weight="sum(weight)")
+    while True:
+        links, total = write_measured(links, weight="ifnull(sum(weight), 1)")
         volumes = Lookup.of(links.groupBy("source").agg(F.expr("sum(weight) AS volume")))
+        joins = Lookup.of(_best_joins(links, volumes, total["weight"]), gain="sum(gain)")
+        merges = Lookup.of(_to_chain_ends(joins))
         if members is None:
             members = volumes.rows.selectExpr("source AS tag", "source AS node")
-        joins = Lookup.of(_best_joins(links, volumes, measured["weight"] or 1))
-        if not joins.count:
-            break
-        merges = Lookup.of(_to_chain_ends(joins))
         merged = merges.join_to(members, ["node"], spread_by=["tag"], how="left")
         members = merged.selectExpr("tag", "ifnull(name, node) AS node")
         if not merges.fits_broadcast:
             members, _ = write_measured(members)
-        links = rename_ends(links, merges).groupBy("source", "target")
-        links = links.agg(F.expr("sum(weight) AS weight"))
+        if not joins.count or joins.measures["gain"] < min_gain:
+            break
+        renamed = rename_ends(links, merges)
+        links = renamed.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
     named = with_group_folds(
         members, ["node"], ["tag"], community=Fold("min", "tag"), community_size=Fold("sum", "1L")
     )
@@ -49,23 +49,27 @@ def find_communities(posts: DataFrame, min_posts: int = 2, max_levels: int = 12)
 
 
 def _best_joins(links: DataFrame, volumes: Lookup, total_weight: int) -> DataFrame:
-    """``(node, name)`` for the communities whose best neighbour is larger, which rules out cycles."""
+    """``(node, name, gain)`` wherever a community's best neighbour is the larger of the two.
+
+    Joining only larger communities rules out cycles.
+    """
     of_target = volumes.select("source AS target", "volume AS target_volume")
     between = volumes.join_to(links.where("source != target"), ["source"], spread_by=["target"])
-    gain = f"weight - double(volume) * target_volume / {total_weight} AS gain"
+    expected = f"double(volume) * target_volume / {total_weight}"
+    gain = f"2 * (weight - {expected}) / {total_weight} AS gain"
     return (
         of_target.join_to(between, ["target"], spread_by=["source"])
         .groupBy("source", "volume")
         .agg(F.expr(f"max(struct({gain}, target_volume, target)) AS best"))
         .where("best.gain > 0 AND (best.target_volume, best.target) > (volume, source)")
-        .selectExpr("source AS node", "best.target AS name")
+        .selectExpr("source AS node", "best.target AS name", "best.gain")
     )
 
 
 def _to_chain_ends(joins: Lookup) -> DataFrame:
     """Send each community to where its chain of joins ends, if that is near enough."""
     onward = joins.select("node AS name", "name AS next")
-    reached = joins.rows.selectExpr("*", "name AS next")
+    reached = joins.rows.selectExpr("node", "name", "name AS next")
     for _ in range(_CHAIN_LENGTH):
         moved = reached.selectExpr("node", "ifnull(next, name) AS name")
         reached = onward.join_to(moved, ["name"], spread_by=["node"], how="left")

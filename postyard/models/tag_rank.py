@@ -2,6 +2,8 @@
 
 The links themselves are never formed. What a tag receives through a post is the total that all
 the post's tags send, less its own share, so a step is linear in the number of tag uses.
+
+Scores are kept multiplied by the number of tags, which makes their mean 1.
 """
 
 from __future__ import annotations
@@ -16,41 +18,47 @@ from postyard.operators.skew import Lookup
 from postyard.operators.tag_sets import tagged_posts
 from postyard.session import cached, write_measured
 
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 7
 _MOST_CHECKS = 50
 
 
-def rank_tags(posts: DataFrame, damping: float = 0.85, tolerance: float = 0.005) -> DataFrame:
+def rank_tags(posts: DataFrame, damping: float = 0.85, tolerance: float = 0.009) -> DataFrame:
     """``(tag, strength, score)`` for every linked tag, each score within a relative ``tolerance``.
 
     Two tags are linked by the number of posts with both; ``strength`` sums a tag's links.
     """
-    uses = (
-        tagged_posts(posts)
-        .groupBy(F.expr("sort_array(tags) AS tags"))
-        .agg(F.expr("count(*) AS weight"), F.expr("min(unique_id) AS post"))
-        .where("size(tags) > 1")
-        .selectExpr("post", "weight", "size(tags) - 1 AS partners", "explode(tags) AS tag")
-    )
-    with cached(uses.repartition("post").sortWithinPartitions("post")) as uses:
-        # Scores are kept multiplied by the number of tags, so that they start at 1.
-        scores = Lookup.of(
-            uses.groupBy("tag")
-            .agg(F.expr("sum(weight * partners) AS strength"))
-            .selectExpr("*", "1D AS score", "1D AS previous")
-        )
+    with cached(_tag_uses(posts)) as uses:
+        strengths = uses.groupBy("tag").agg(F.expr("sum(weight * partners) AS strength"))
+        scores = Lookup.of(strengths, mean_strength="ifnull(avg(strength), 1)")
+        # Without damping, the relative strength would be the answer, so it makes a close start.
+        relative = f"strength / {scores.measures['mean_strength']}D"
+        start = f"{1 - damping}D + {damping}D * {relative}"
+        scores = scores.select("*", f"{start} AS score", f"{start} AS previous")
+
         boosts = _chebyshev_boosts(damping)
         for _ in range(_MOST_CHECKS):
             for _ in range(_STEPS_PER_CHECK):
-                stepped = _step(uses, scores, damping, next(boosts))
-                scores = replace(scores, rows=stepped.drop("plain"))
-            written, error = _write_with_error_bound(stepped, damping)
+                scores = replace(scores, rows=_step(uses, scores, damping, next(boosts)))
+            written, error = _write_with_error_bound(scores.rows, relative, damping)
             if error <= tolerance:
                 return written.selectExpr("tag", "strength", f"plain / {scores.count} AS score")
-            scores = replace(scores, rows=written.drop("plain"))
+            scores = replace(scores, rows=written)
     raise RuntimeError(f"The tag scores did not settle to within {tolerance}.")
 
 
+def _tag_uses(posts: DataFrame) -> DataFrame:
+    """One row per tag of each different list, whose ``weight`` is its number of posts."""
+    return (
+        tagged_posts(posts)
+        .groupBy(F.expr("sort_array(tags) AS tags"))
+        .agg(F.expr("count(*) AS weight"), F.expr("min(unique_id) AS post"))
+        .where("size(tags) > 1")
+        .repartition("post")
+        .sortWithinPartitions("post")
+        .selectExpr("post", "weight", "size(tags) - 1 AS partners", "explode(tags) AS tag")
+    )
+
+
 def _chebyshev_boosts(damping: float) -> Iterator[float]:
     """Over-relaxation factors that cut the number of steps to a third (Golub and Varga, 1961)."""
     yield 1.0
@@ -61,11 +69,11 @@ def _chebyshev_boosts(damping: float) -> Iterator[float]:
 
 
 def _step(uses: DataFrame, scores: Lookup, damping: float, boost: float) -> DataFrame:
-    """``plain`` is one PageRank step from the old score, and ``score`` that step boosted."""
+    """``plain`` is one PageRank step from the ``previous`` score, and ``score`` is it boosted."""
     received = "weight * (sum(score / strength) OVER (PARTITION BY post) - score / strength)"
     return (
         scores.join_to(uses, ["tag"], spread_by=["post"])
-        .selectExpr("*", f"{received} AS received")
+        .selectExpr("tag", "strength", "score", "previous", f"{received} AS received")
         .groupBy("tag")
         .agg(
             F.expr("max(strength) AS strength"),
@@ -83,7 +91,17 @@ def _step(uses: DataFrame, scores: Lookup, damping: float, boost: float) -> Data
     )
 
 
-def _write_with_error_bound(stepped: DataFrame, damping: float) -> tuple[DataFrame, float]:
-    """If no tag moved by more than a share of its base score, none is off by more than that share."""
-    written, measured = write_measured(stepped, move="max(abs(plain - previous))")
-    return written, (measured["move"] or 0) / (1 - damping)
+def _write_with_error_bound(
+    stepped: DataFrame, relative_strength: str, damping: float
+) -> tuple[DataFrame, float]:
+    """Write the scores, and bound their relative error by how far the last step moved them.
+
+    Let ``r`` be a tag's relative strength. If no tag moved by more than ``e * (1 - damping)`` times
+    ``1 + r``, all further steps together move none by more than ``e * (score + r)``.
+    """
+    written, worst = write_measured(
+        stepped,
+        move=f"ifnull(max(abs(plain - previous) / (1 + {relative_strength})), 0)",
+        leverage=f"ifnull(max(1 + {relative_strength} / abs(plain)), 0)",
+    )
+    return written, worst["move"] * worst["leverage"] / (1 - damping)

@@ -1,20 +1,134 @@
-"""Topics in titles and descriptions."""
+"""Topics in titles and descriptions: a mixture of unigrams, fitted by EM (Nigam and others, 2000).
+
+Posts are short and mostly everyday words, which leaves LDA little to work with. Here each topic
+draws only a share of its words from a distribution of its own and the rest from the common one,
+so only words that truly go together shape it. In each pass the tasks weigh their posts against
+the current model and Spark adds up their word counts. The model has a fixed size.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postyard.models.features import post_words
+from postyard.session import cached
+
+_OWN_WORD_SHARE = 0.2
+
+# A word on one post ties nothing together, and one on a large share of all posts ties everything.
+_FEWEST_POSTS = 2
+_LARGEST_POST_SHARE = 0.1
+
+# Topics start as very uneven random variations of the common distribution.
+_START_EVENNESS = 0.2
+
+# For a batch of posts: the post and the word number of every known word, and the posts' mixes.
+_Weigher = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
+
+@dataclass(frozen=True)
+class TopicModel:
+    """``counts[topic, word]`` is how often a topic uses a word, and ``common`` its overall share."""
+
+    words: pa.Array
+    common: np.ndarray
+    counts: np.ndarray
+
+    def describe(self, spark: SparkSession, main_words: int = 10) -> DataFrame:
+        """``(topic, main_words)``: the words that a topic uses often and more than the others do."""
+        ranked = np.argsort(-self.counts * self._log_lift(), kind="stable")[:, :main_words]
+        words = [self.words.take(numbers).to_pylist() for numbers in ranked]
+        table = pa.table({"topic": range(len(words)), "main_words": words})
+        return spark.createDataFrame(table, "topic int, main_words array<string>")
+
+    def mixes(self, posts: DataFrame) -> DataFrame:
+        """``(unique_id, topic, topic_mix)``: each post's likeliest topic and the chance of each.
+
+        A post without a known word has an even mix and no likeliest topic.
+        """
+        weigh = self._weigher()
+
+        def mix_posts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                post, _, mix = weigh(batch)
+                wordless = np.bincount(post, minlength=batch.num_rows) == 0
+                yield pa.record_batch(
+                    {
+                        "unique_id": batch["unique_id"],
+                        "topic": pa.array(mix.argmax(axis=0), pa.int32(), mask=wordless),
+                        "topic_mix": pa.array(list(mix.T), pa.list_(pa.float64())),
+                    }
+                )
+
+        columns = "unique_id string, topic int, topic_mix array<double>"
+        return _with_words(posts).mapInArrow(mix_posts, columns)
+
+    def refit(self, worded_posts: DataFrame) -> TopicModel:
+        """The model after one pass, in which every word is credited to its post's topics."""
+        weigh, topics = self._weigher(), len(self.counts)
+        vocabulary = len(self.words)
+
+        def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros((topics, vocabulary))
+            for post, word, mix in map(weigh, batches):
+                for topic in range(topics):
+                    counts[topic] += np.bincount(word, mix[topic, post], vocabulary)
+            seen = np.flatnonzero(counts.any(axis=0))
+            yield pa.record_batch([seen, *counts[:, seen]], names=list(map(str, range(topics + 1))))
+
+        names = [f"topic_{topic}" for topic in range(topics)]
+        columns = ", ".join(["word long", *[f"{name} double" for name in names]])
+        totals = worded_posts.mapInArrow(count_words, columns).groupBy("word").sum(*names)
+        return replace(self, counts=np.array(totals.toArrow().sort_by("word").columns[1:]))
+
+    def _log_lift(self) -> np.ndarray:
+        """The logarithm of how much likelier each word is in each topic than overall."""
+        totals = self.counts.sum(axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
+        return np.log(1 - _OWN_WORD_SHARE + _OWN_WORD_SHARE * self.counts / totals / self.common)
+
+    def _weigher(self) -> _Weigher:
+        vocabulary, log_lift = self.words, self._log_lift().astype(np.float32)
+
+        def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            numbers = pc.index_in(batch["words"].flatten(), vocabulary)
+            post = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
+            word = numbers.drop_null().to_numpy()
+            evidence = np.stack([np.bincount(post, lift[word], len(batch)) for lift in log_lift])
+            odds = np.exp(evidence - evidence.max(axis=0))
+            return post, word, odds / odds.sum(axis=0)
+
+        return weigh
+
+
+def learn_topics(
+    posts: DataFrame, topics: int = 48, passes: int = 8, vocabulary: int = 2**16, seed: int = 0
+) -> TopicModel:
+    """Fit topics to the whole text of all posts, over their ``vocabulary`` commonest words."""
+    with cached(_with_words(posts).select("words")) as worded:
+        most_posts = max(_FEWEST_POSTS, int(_LARGEST_POST_SHARE * posts.count()))
+        frequent = (
+            worded.selectExpr("explode(words) AS word")
+            .groupBy("word")
+            .agg(F.expr("count(*) AS posts"))
+            .where(f"posts BETWEEN {_FEWEST_POSTS} AND {most_posts}")
+            .orderBy(F.desc("posts"), "word")
+            .limit(vocabulary)
+            .toArrow()
+        )
+        uses = frequent["posts"].to_numpy()
+        start = uses * np.random.default_rng(seed).gamma(_START_EVENNESS, size=(topics, len(uses)))
+        model = TopicModel(frequent["word"].combine_chunks(), uses / max(uses.sum(), 1), start)
+        for _ in range(passes if len(uses) else 0):
+            model = model.refit(worded)
+    return model
 
 
-def learn_topics(batch_posts: DataFrame, topics: int = 48, passes: int = 20) -> DataFrame:
-    """Placeholder."""
-    words = batch_posts.select("unique_id", post_words().alias("words")).repartition(8)
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=2**15, minDF=2, maxDF=0.1, binary=True).fit(words)
-    posts = counter.transform(words).cache()
-    model = LDA(k=topics, maxIter=passes, seed=1, subsamplingRate=1.0, learningOffset=1.0).fit(posts)
-    return model.transform(posts).select("unique_id", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "weight"))
+def _with_words(posts: DataFrame) -> DataFrame:
+    return posts.select("unique_id", F.array_distinct(post_words()).alias("words"))

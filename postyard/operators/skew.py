@@ -6,9 +6,9 @@ so a retried task sends every row to the same place as the attempt before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Literal, NamedTuple
+from typing import Any, Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -88,14 +88,17 @@ class Lookup:
     rows: DataFrame
     count: int
     fits_broadcast: bool
+    measures: Mapping[str, Any]
 
     @classmethod
-    def of(cls, rows: DataFrame) -> Lookup:
-        """Write the rows to scratch space, measuring them on the way."""
+    def of(cls, rows: DataFrame, **measures: str) -> Lookup:
+        """Write the rows to scratch space, taking their size and any SQL aggregates on the way."""
         row_bytes = " + ".join(_value_bytes(field) for field in rows.schema)
-        written, size = write_measured(rows, count="count(*)", bytes=f"sum({row_bytes})")
+        written, found = write_measured(
+            rows, count="count(*)", bytes=f"ifnull(sum({row_bytes}), 0)", **measures
+        )
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
-        return cls(written, size["count"], (size["bytes"] or 0) <= int(limit))
+        return cls(written, found["count"], found["bytes"] <= int(limit), found)
 
     def select(self, *expressions: str) -> Lookup:
         """The same table with its columns picked or renamed."""

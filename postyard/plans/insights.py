@@ -102,5 +102,9 @@ def follower_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each post's mix of learned topics, with every topic's main words."""
-    return learn_topics(load(spark, data_dir, "batch_posts"))
+    """A row of ``kind`` topic with each topic's main words, and one of kind post with each mix."""
+    stored = load(spark, data_dir, "batch_posts")
+    model = learn_topics(stored)
+    topics = model.describe(spark).selectExpr("'topic' AS kind", "*")
+    mixes = model.mixes(stored).selectExpr("'post' AS kind", "*")
+    return topics.unionByName(mixes, allowMissingColumns=True)

@@ -232,14 +232,14 @@ def follower_count_estimate(rows: Rows, data_dir: str) -> None:
 
 
 def post_topics(rows: Rows, data_dir: str) -> None:
-    mixes = defaultdict(list)
-    for row in rows:
-        mixes[row["unique_id"]].append(row["weight"])
-    assert mixes.keys() == _tags_by_post(data_dir).keys()
-    assert len(_bag(rows, ["unique_id", "topic"])) == len(rows)
-    assert all(min(mix) > 0 and math.isclose(sum(mix), 1) for mix in mixes.values())
-    topics = _bag(rows, ["topic", "main_words"])
-    assert len(topics) == len({topic for topic, _ in topics})
+    topics = sorted(row["topic"] for row in rows if row["kind"] == "topic")
+    posts = [row for row in rows if row["kind"] == "post"]
+    assert topics == list(range(len(rows) - len(posts)))
+    assert sorted(row["unique_id"] for row in posts) == sorted(_tags_by_post(data_dir))
+    for row in posts:
+        mix = row["topic_mix"]
+        assert len(mix) == len(topics) and min(mix) >= 0 and math.isclose(sum(mix), 1)
+        assert max(mix) == (min(mix) if row["topic"] is None else mix[row["topic"]])
 
 
 def modularity(links: dict[tuple[str, str], int], community: dict[str, str]) -> float:
