@@ -3,9 +3,14 @@
 Two posts are related if they share at least two tags and at least half of the tags that either
 has. For lists of ``a`` and ``b`` tags that means sharing ``(a + b) / 3`` or more.
 
-Tags are put in one order, rarest first. Two lists meet under a signature: the first two tags that
+Tags are put in one order, rarest first. Two posts meet under a signature: the first two tags that
 they share. Its ``room`` in a list is the most tags that can be shared from there on, and only
 signatures with enough room are formed. Common tags come last, so they are in few signatures.
+
+The posts under a signature are seated in small circles, and each is compared with its own circle.
+That settles all signatures that fit in one circle, and gives nearly every post in a crowd of
+look-alikes its partners. Only a post that is still short of partners is compared with the whole
+crowd, so the result is exact although the pairs of a large group are never formed.
 """
 
 from __future__ import annotations
@@ -14,150 +19,143 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.operators.keys import top_per_group
-from postyard.operators.skew import Lookup, spread_join
+from postyard.operators.skew import Lookup
 from postyard.operators.tag_sets import tag_counts, tagged_posts
 from postyard.session import write_measured
 
 # Longer lists would have too many two-tag signatures; they meet under their first shared tag.
 _LONG_LIST = 32
 
-_SIGNATURES = f"""
-    concat(
-      if(size > {_LONG_LIST}, array(), flatten(transform(
-        slice(ranked, 1, size(ranked) - needed + 2),
-        (second, j) -> transform(slice(ranked, 1, j), first ->
-          named_struct('signature', xxhash64(first, second), 'room', size(ranked) - j + 1,
-                       'is_pair', true))))),
-      if(2 * size <= {_LONG_LIST}, array(), transform(
-        slice(ranked, 1, size(ranked) - needed + 1),
-        (first, i) -> named_struct('signature', first, 'room', size(ranked) - i,
-                                   'is_pair', false))))"""
-
-# For two-tag signatures, every pair of list sizes for which the signature has enough room.
-_SIZE_PAIRS = f"""
-    explode(if(
-      is_pair,
-      transform(sequence(needed, greatest(needed, least(3 * room - size, {_LONG_LIST}))),
-                other -> {{}}),
-      array(0))) AS sizes"""
+# A signature is split between tasks once its rarest tag is on this many posts.
+_POSTS_PER_SPLIT = 20_000
+
+_PAIR_SIGNATURES = """
+    flatten(transform(slice(ranked, 1, size(ranked) - needed + 2), (second, j) ->
+      transform(slice(ranked, 1, j), (first, i) -> named_struct(
+        'signature', xxhash64(first, second), 'room', size(ranked) - j + 1,
+        'most_posts', tag_posts[i], 'is_pair', true))))"""
+_SINGLE_SIGNATURES = """
+    transform(slice(ranked, 1, size(ranked) - needed + 1), (first, i) -> named_struct(
+      'signature', first, 'room', size(ranked) - i, 'most_posts', tag_posts[i], 'is_pair', false))"""
+
+# Each tag sets one of 64 bits, so lists differ in at least as many tags as their masks do in bits.
+_MAY_BE_RELATED = """
+    post.unique_id != other.unique_id
+    AND 3 * bit_count(post.mask ^ other.mask) <= post.size + other.size"""
 
 
 def find_related(posts: DataFrame, count: int = 5) -> DataFrame:
-    """``count`` related posts for each post, or all if it has fewer.
+    """``(unique_id, related_id, shared_tags, similarity)``: ``count`` related posts for each post.
 
-    Posts with equal tags are handled as one list. Every list is first compared with a few others
-    from each of its signatures, which satisfies those in crowded ones. Only the lists that are
-    still short of partners are then compared with everything under their signatures.
+    A post that has fewer gets all of them.
     """
-    tagged = (
-        tagged_posts(posts)
-        .selectExpr("unique_id", "sort_array(tags) AS tags")
-        .where("size(tags) > 1")
-        .selectExpr("*", "unhex(sha2(array_join(tags, ','), 256)) AS digest")
-    )
-    lists, _ = write_measured(_distinct_lists(tagged, count + 1))
-    entries = _signature_entries(lists)
-
-    sample_size = 2 * count
-    leading = top_per_group(entries, ["signature"], "size, room DESC, list_no", sample_size)
-    samples = _as_other(leading, "signature", f"position = {sample_size} AS crowded")
-    first_look, _ = write_measured(
-        _partners(spread_join(entries, samples, ["signature"], ["list_no"]), count)
-    )
-    found = "size(ids) - 1 + aggregate(partners, 0, (n, p) -> n + size(p.ids))"
-    is_open = f"crowded AND {found} < {count}"
-    partners = first_look.where(f"NOT ({is_open})").union(
-        _partners(_all_candidates(entries, first_look.where(is_open)), count)
-    )
-    return _per_post(tagged, lists, partners, count)
+    ranked_posts, _ = write_measured(_with_ranked_tags(tagged_posts(posts)))
+    circles, _ = write_measured(_seat_in_circles(_signatures(ranked_posts), count))
 
+    members = circles.selectExpr("seats", "explode(seats.post) AS post")
+    neighbours = members.selectExpr("post", "explode(seats.post) AS other")
+    nearby, _ = write_measured(_best(_verified(neighbours), count))
 
-def _distinct_lists(tagged: DataFrame, ids_kept: int) -> DataFrame:
-    """Each tag list once, with a few of its posts and, as ``ranked``, its tags that others have."""
-    lists = (
-        top_per_group(tagged, ["digest"], "unique_id", ids_kept)
-        .groupBy("digest")
-        .agg(F.expr("sort_array(collect_list(unique_id)) AS ids"), F.expr("first(tags) AS tags"))
-    )
-    numbered = tag_counts(lists, min_posts=2).selectExpr("*", "monotonically_increasing_id() AS no")
-    uses = lists.selectExpr("digest", "ids", "size(tags) AS size", "explode(tags) AS tag")
-    ranked = "sort_array(collect_list(struct(posts, tag, no)) FILTER (WHERE no IS NOT NULL)).no"
-    return (
-        Lookup.of(numbered)
-        .join_to(uses, ["tag"], spread_by=["digest"], how="left")
-        .groupBy("digest", "size")
-        .agg(F.expr("first(ids) AS ids"), F.expr(f"{ranked} AS ranked"))
-        .selectExpr("*", "ids[0] AS list_no")
-    )
+    satisfied = nearby.where(f"position = {count}").select("unique_id")
+    in_crowds = circles.where("is_crowded").selectExpr("signature", "inline(seats)")
+    distant = _verified(_crowd_candidates(in_crowds, satisfied))
+    return _best(nearby.drop("position").union(distant), count).drop("position")
 
 
-def _signature_entries(lists: DataFrame) -> DataFrame:
+def _with_ranked_tags(tagged: DataFrame) -> DataFrame:
+    """Each post's ``size`` and, as ``ranked``, the numbers of its tags that other posts have too."""
+    numbered = tag_counts(tagged, min_posts=2).selectExpr("*", "monotonically_increasing_id() AS no")
+    uses = tagged.selectExpr("unique_id", "size(tags) AS size", "explode(tags) AS tag")
     return (
-        lists.selectExpr("* EXCEPT (digest)", "greatest(2, int(ceil(size / 2))) AS needed")
+        Lookup.of(numbered)
+        .join_to(uses, ["tag"], spread_by=["unique_id"])
+        .groupBy("unique_id", "size")
+        .agg(
+            F.expr("sort_array(collect_list(struct(posts, no))) AS tags"),
+            F.expr("bit_or(shiftleft(1L, hash(no) & 63)) AS mask"),
+        )
+        .selectExpr(
+            "* EXCEPT (tags)",
+            "tags.no AS ranked",
+            "tags.posts AS tag_posts",
+            "greatest(2, int(ceil(size / 2))) AS needed",
+        )
         .where("size(ranked) >= needed")
-        .selectExpr("*", f"inline({_SIGNATURES})")
     )
 
 
-def _as_other(entries: DataFrame, *kept: str) -> DataFrame:
-    return entries.selectExpr(
-        *kept, *[f"{name} AS other_{name}" for name in ("list_no", "ids", "size", "ranked")]
+def _signatures(ranked_posts: DataFrame) -> DataFrame:
+    """One row per post and signature. A list may have a long partner from half that length on."""
+    signatures = f"""
+        concat(if(size <= {_LONG_LIST}, {_PAIR_SIGNATURES}, array()),
+               if(2 * size > {_LONG_LIST}, {_SINGLE_SIGNATURES}, array()))"""
+    return ranked_posts.selectExpr(
+        "struct(size, mask, ranked, unique_id) AS post", f"inline({signatures})"
     )
 
 
-def _all_candidates(entries: DataFrame, open_lists: DataFrame) -> DataFrame:
-    """The open lists beside every list that has one of their signatures and a suitable size."""
-    width = _LONG_LIST + 1
-    seeking = entries.join(open_lists.select("list_no"), "list_no", "left_semi").selectExpr(
-        "*", _SIZE_PAIRS.format(f"size * {width} + other")
-    )
-    offered = _as_other(entries, "signature", _SIZE_PAIRS.format(f"other * {width} + size"))
-    joined = spread_join(offered, seeking, ["signature", "sizes"], spread_by=["other_list_no"])
-    return joined.selectExpr("*", "false AS crowded")
-
+def _seat_in_circles(signatures: DataFrame, count: int) -> DataFrame:
+    """One row per circle, with its ``seats`` and whether its signature may have further circles.
 
-def _partners(candidates: DataFrame, count: int) -> DataFrame:
-    """Verify candidates, and keep each list's best partners and whether it met a crowd."""
-    related = "list_no != other_list_no AND shared > 1 AND 3 * shared >= size + other_size"
-    partner = (
-        "named_struct('similarity', shared / (size + other_size - shared),"
-        " 'shared_tags', shared, 'ids', other_ids)"
-    )
-    # A null partner stands for a crowded signature, and sorts ahead of the real ones.
-    outcomes = (
-        candidates.selectExpr("*", "size(array_intersect(ranked, other_ranked)) AS shared")
-        .where(f"crowded OR {related}")
+    Posts with equal lists sit together. As partners they are interchangeable, so only the first
+    few are marked ``is_offered``.
+    """
+    circle_size = 2 * (count + 1)
+    group = "PARTITION BY signature, split ORDER BY post.size, post.mask, post.ranked"
+    whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    return (
+        signatures.selectExpr("*", f"most_posts div {_POSTS_PER_SPLIT} + 1 AS splits")
+        .selectExpr("*", "pmod(xxhash64(post.unique_id), splits) AS split")
         .selectExpr(
-            "list_no",
-            "ids",
-            f"explode(concat(if({related}, array({partner}), array()),"
-            " if(crowded, array(NULL), array()))) AS partner",
+            "*",
+            f"row_number() OVER ({group}) - 1 AS seat",
+            f"row_number() OVER ({group}) - rank() OVER ({group}) <= {count} AS is_offered",
+            f"count(*) OVER ({group} {whole_group}) AS posts",
         )
-        .distinct()
-    )
-    return (
-        top_per_group(outcomes, ["list_no"], "partner DESC NULLS FIRST", count + 1)
-        .groupBy("list_no")
+        .where("posts > 1 OR splits > 1")
+        .groupBy("signature", "split", F.expr(f"seat div {circle_size} AS circle"))
         .agg(
-            F.expr("first(ids) AS ids"),
-            F.expr("sort_array(collect_list(partner), false) AS partners"),
-            F.expr("any(partner IS NULL) AS crowded"),
+            F.expr("collect_list(struct(post, room, is_pair, is_offered)) AS seats"),
+            F.expr(f"any(posts > {circle_size} OR splits > 1) AS is_crowded"),
         )
     )
 
 
-def _per_post(tagged: DataFrame, lists: DataFrame, partners: DataFrame, count: int) -> DataFrame:
-    """Hand each post the other posts of its own list, then those of the list's partners."""
-    itself = "array(named_struct('similarity', 1D, 'shared_tags', size, 'ids', ids))"
-    choices = f"""
-        flatten(transform(concat({itself}, ifnull(partners, array())), p -> transform(p.ids, id ->
-          named_struct('related_id', id, 'shared_tags', p.shared_tags, 'similarity', p.similarity))))
-        """
-    offers = (
-        lists.join(partners.select("list_no", "partners"), "list_no", "left")
-        .selectExpr("digest", f"slice({choices}, 1, {count + 1}) AS choices")
-        .where("size(choices) > 1")
+def _crowd_candidates(in_crowds: DataFrame, satisfied: DataFrame) -> DataFrame:
+    """Each unsatisfied ``post`` beside every ``other`` that shares a crowded signature with it.
+
+    Both sides also name the sizes of partner for which the signature leaves them enough room, and
+    meet only where these agree. A crowd that shares too little to be related forms no pairs.
+    """
+    partner_sizes = f"""
+        explode(if(is_pair,
+                   sequence(greatest(2, int(ceil(post.size / 2))),
+                            least(3 * room - post.size, {_LONG_LIST})),
+                   array(0)))"""
+    size = "if(is_pair, post.size, 0)"
+    unsatisfied = in_crowds.join(satisfied, F.expr("post.unique_id = unique_id"), "left_anti")
+    seeking = unsatisfied.selectExpr(
+        "signature", "post", f"{size} AS size", f"{partner_sizes} AS other_size"
     )
-    return spread_join(tagged.drop("tags"), offers, ["digest"], ["unique_id"]).selectExpr(
-        "unique_id", f"inline(slice(filter(choices, c -> c.related_id != unique_id), 1, {count}))"
+    offered = in_crowds.where("is_offered").selectExpr(
+        "signature", "post AS other", f"{size} AS other_size", f"{partner_sizes} AS size"
     )
+    return Lookup.of(seeking).join_to(offered, ["signature", "size", "other_size"], ["other"])
+
+
+def _verified(candidates: DataFrame) -> DataFrame:
+    return (
+        candidates.where(_MAY_BE_RELATED)
+        .selectExpr("*", "size(array_intersect(post.ranked, other.ranked)) AS shared_tags")
+        .where("3 * shared_tags >= greatest(6, post.size + other.size)")
+        .selectExpr(
+            "post.unique_id",
+            "other.unique_id AS related_id",
+            "shared_tags",
+            "shared_tags / (post.size + other.size - shared_tags) AS similarity",
+        )
+    )
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_per_group(pairs.distinct(), ["unique_id"], "similarity DESC, related_id", count)

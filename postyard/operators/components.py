@@ -77,8 +77,8 @@ def _union_find(links: DataFrame) -> DataFrame:
             return node
 
         for batch in batches:
-            for link in batch.to_pylist():
-                parent[root(link["source"])] = root(link["target"])
+            for source, target in zip(*batch.to_pydict().values()):
+                parent[root(source)] = root(target)
         if parent:
             yield pa.record_batch({"node": list(parent), "name": [root(node) for node in parent]})
 

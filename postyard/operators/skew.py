@@ -108,12 +108,16 @@ class Lookup:
         """A part of the table. The measured size remains its upper bound."""
         return replace(self, rows=self.rows.where(condition))
 
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they are within the limit. For joins without skew."""
+        return F.broadcast(self.rows) if self.fits_broadcast else self.rows
+
     def join_to(
         self, rows: DataFrame, on: Sequence[str], spread_by: Sequence[str], how: str = "inner"
     ) -> DataFrame:
         """Join by broadcast if the table is within the limit, and by a salted shuffle beyond it."""
         if self.fits_broadcast:
-            return rows.join(F.broadcast(self.rows), list(on), how)
+            return rows.join(self.hinted(), list(on), how)
         return spread_join(rows, self.rows, on, spread_by, how)
 
 

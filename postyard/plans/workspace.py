@@ -24,12 +24,10 @@ Arrivals = Iterator[FileFeed]
 
 def replay(rows: DataFrame, feed: FileFeed, parts: int) -> Iterator[FileFeed]:
     """Let rows arrive in a feed in equal ranges of their positions, yielding it after each."""
-    position = F.col(feed.position)
-    low, high = (bound or 0 for bound in rows.agg(F.min(position), F.max(position)).first())
-    for part in range(1, parts + 1):
-        has_arrived = position <= low + (high - low) * part // parts
-        feed.append(rows.where(has_arrived))
-        rows = rows.where(~has_arrived)
+    extent = rows.agg(F.min(feed.position), F.max(feed.position)).first()
+    low, high = (position or 0 for position in extent)
+    for staged in feed.stage(rows, [low + (high - low) * n // parts for n in range(1, parts)]):
+        feed.publish(staged)
         yield feed
 
 

@@ -31,9 +31,9 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
-    def create(self) -> None:
-        """Make the folder if it is missing."""
-        self._system.mkdirs(self._at(""))
+    def create(self, name: str = "") -> None:
+        """Make the folder, or the named subfolder, if it is missing."""
+        self._system.mkdirs(self._at(name))
 
     def names(self, inside: str = "") -> list[str]:
         """The sorted names in the folder, or in the subfolder ``inside``."""

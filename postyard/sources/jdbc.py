@@ -123,9 +123,9 @@ class JdbcTable:
             self._execute(self._dialect.create_table(self._table, self.schema, self._key))
 
     def stored_keys(self, keys: DataFrame) -> DataFrame:
-        """Those of the distinct ``keys`` that the table holds, looked up in the database's index."""
+        """Those of the ``keys`` that the table holds, looked up in the database's index."""
         key = self._dialect.quote(self._key)
-        with self._staged(keys, pick(self.schema, [self._key])) as staging:
+        with self._staged(keys.dropna().distinct(), pick(self.schema, [self._key])) as staging:
             hits = f"(SELECT {key} FROM {self._table} WHERE {key} IN (SELECT {key} FROM {staging})) h"
             return materialize(self._load(hits))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections.abc import Sequence
 from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from postyard.functions.columns import quoted
 from postyard.operators.ordered import with_running
 from postyard.operators.skew import Fold
 from postyard.schemas import MESSAGE
+from postyard.session import setting
 from postyard.sources.folders import Folder, checked_label
 from postyard.sources.formats import FILE_OPTIONS, conform
 
@@ -23,6 +25,14 @@ Start = Literal["earliest", "latest"]
 _SEGMENT = re.compile(r"segment-(\d+)-(.*)")
 _FILE_FOLDER = re.compile(r"file=(\d+)")
 
+# Consumers spend their time parsing, so small row groups let several tasks share even a small file.
+_SEGMENT_OPTIONS = {
+    **FILE_OPTIONS["parquet"],
+    "compression": "snappy",
+    "parquet.block.size": str(2 * 1024 * 1024),
+}
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 class Feed(Protocol):
     """Rows that arrive in order and can be read in batch or as a stream."""
@@ -104,17 +114,35 @@ class FileFeed:
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Publish rows as one segment, unless one with this label exists."""
-        segments = self._folder.matching(_SEGMENT)
-        if checked_label(label) and any(segment[2] == label for segment in segments):
-            return
+        labels = {segment[2] for segment in self._folder.matching(_SEGMENT)}
+        if not (checked_label(label) and label in labels):
+            self.publish(self.stage(rows)[0], label)
+
+    def stage(self, rows: DataFrame, cuts: Sequence[int] = ()) -> list[str]:
+        """Write rows as hidden segments in one pass, and return their names in order.
+
+        A new segment starts after each position in ``cuts``.
+        """
         staging = f"_staged-{uuid.uuid4().hex}"
-        rows = conform(rows, self._schema)
-        writer = self._cut_into_files(rows).write.partitionBy("file") if self._block else rows.write
-        writer.options(**FILE_OPTIONS["parquet"]).parquet(self._folder / staging)
+        rows, folders, segments = conform(rows, self._schema), [], [staging]
+        if cuts:
+            part = " + ".join(f"int({quoted(self.position)} > {cut})" for cut in cuts)
+            rows, folders = rows.selectExpr("*", f"{part} AS part"), ["part"]
+            segments = [f"{staging}/part={number}" for number in range(len(cuts) + 1)]
         if self._block:
-            self._order_files(staging)
-        number = int(segments[-1][1]) + 1 if segments else 1
-        self._folder.rename(staging, f"segment-{number:010d}-{label}")
+            rows, folders = self._cut_into_files(rows), [*folders, "file"]
+        # With a file open for each segment, a task need not sort its rows by segment first.
+        with setting(self.spark, _OPEN_FILES_SETTING, str(len(segments) + 1)):
+            rows.write.options(**_SEGMENT_OPTIONS).parquet(self._folder / staging, None, folders)
+        return segments
+
+    def publish(self, staged: str, label: str = "") -> None:
+        """Make a staged segment, which may be empty, visible to readers."""
+        self._folder.create(staged)
+        if self._block:
+            self._order_files(staged)
+        numbers = [int(segment[1]) for segment in self._folder.matching(_SEGMENT)]
+        self._folder.rename(staged, f"segment-{max(numbers, default=0) + 1:010d}-{label}")
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(path, recursiveFileLookup=True)
@@ -129,12 +157,12 @@ class FileFeed:
         file = f"ifnull(_rank, 0) * {self._block.files} div {self._block.rows} AS file"
         return ranked.selectExpr("* EXCEPT (_rank)", file).repartition("file")
 
-    def _order_files(self, staging: str) -> None:
+    def _order_files(self, staged: str) -> None:
         """Spark's file stream takes files by modification time, so give them rising times."""
-        for number in sorted(int(file[1]) for file in self._folder.matching(_FILE_FOLDER, staging)):
+        for number in sorted(int(file[1]) for file in self._folder.matching(_FILE_FOLDER, staged)):
             time.sleep(0.001)
-            for name in self._folder.names(f"{staging}/file={number}"):
-                self._folder.touch(f"{staging}/file={number}/{name}")
+            for name in self._folder.names(f"{staged}/file={number}"):
+                self._folder.touch(f"{staged}/file={number}/{name}")
 
 
 class FileLog(FileFeed):
@@ -146,11 +174,11 @@ class FileLog(FileFeed):
         super().__init__(spark, path, MESSAGE, "log_offset", block)
         self._defaults = {"topic": topic, "log_partition": 0, "time_type": 0, "headers": None}
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Publish messages, filling in the parts of the envelope that their producer left out."""
+    def stage(self, rows: DataFrame, cuts: Sequence[int] = ()) -> list[str]:
+        """Stage messages, filling in the parts of the envelope that their producer left out."""
         filled = {
             name: F.lit(value).cast(MESSAGE[name].dataType)
             for name, value in self._defaults.items()
             if name not in rows.columns
         }
-        super().append(rows.withColumns(filled) if filled else rows, label)
+        return super().stage(rows.withColumns(filled) if filled else rows, cuts)

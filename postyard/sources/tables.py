@@ -46,7 +46,7 @@ class InsertTarget(Protocol):
         """All rows."""
 
     def stored_keys(self, keys: DataFrame) -> DataFrame:
-        """Those of the distinct ``keys`` that the table holds."""
+        """Those of the ``keys`` that the table holds."""
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add the rows, all or none, and return them."""
@@ -103,7 +103,7 @@ class FileTable:
         return [self._folder / write.folder for write in self._current()]
 
     def stored_keys(self, keys: DataFrame) -> DataFrame:
-        """Those of the distinct ``keys`` that the table holds. Only their columns are read."""
+        """Those of the ``keys`` that the table holds. Only their columns are read."""
         return self.read().select(*keys.columns).join(keys, keys.columns, "left_semi")
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postyard.functions.utc import DAY, MILLISECOND, MINUTE, slot_number
+from postyard.functions.utc import MILLISECOND, MINUTE, slot_number
 from postyard.operators.ordered import with_running
 from postyard.operators.records import read_posts
 from postyard.operators.skew import Fold, spread_join
@@ -59,8 +59,7 @@ class RequestDelivery:
         events = batch.rows.groupBy("day_no", "slot", "unique_id", "micros", "request_id").agg(
             F.expr("min(log_offset) AS log_offset")
         )
-        margin_days = -(-2 * self._patience // DAY)
-        new, earlier, _ = remember(self._events, events, batch.label, margin_days)
+        new, earlier, _ = remember(self._events, events, batch.label, reach=2 * self._patience)
         nearby = new.unionByName(_concerned(earlier, new))
         self._deliveries.upsert(self._match(nearby), batch.label)
 

@@ -7,31 +7,40 @@ day, and a batch reads back only the days that it touches.
 
 from __future__ import annotations
 
+import math
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 
 from postyard.functions.utc import DAY, slot_number
 from postyard.sources.tables import FileTable
 
 
+class Memory(NamedTuple):
+    """A batch's own rows, those of ``earlier`` batches near them in time, and a filter for that."""
+
+    new: DataFrame
+    earlier: DataFrame
+    days: str
+
+
 def with_day_no(rows: DataFrame, time_column: str) -> DataFrame:
     """Add the ``day_no`` of a time."""
     return rows.withColumn("day_no", slot_number(time_column, DAY))
 
 
-def remember(
-    table: FileTable, rows: DataFrame, label: str, margin_days: int = 0
-) -> tuple[DataFrame, DataFrame, str]:
-    """Append a batch's rows and return ``(new rows, earlier rows, days)``.
+def remember(table: FileTable, rows: DataFrame, label: str, reach: int = 0) -> Memory:
+    """Append a batch's rows, and recall the days that lie within ``reach`` microseconds of them.
 
-    ``days`` is a SQL condition for the days within ``margin_days`` of a new row, and the earlier
-    rows are limited to them. Parquet skips the row groups of all other days. A replayed batch
-    gets the same answer as the first time.
+    Parquet skips the row groups of all other days. A batch that is delivered again gets the same
+    answer as the first time.
     """
     new = table.append(rows, label)
     earlier = table.read(before=label)
     if not table.is_written(before=label):
-        return new, earlier, "true"
+        return Memory(new, earlier, "true")
     touched = [row.day_no for row in new.select("day_no").distinct().collect()]
-    nearby = {day + shift for day in touched for shift in range(-margin_days, margin_days + 1)}
+    margin = math.ceil(reach / DAY)
+    nearby = {day + shift for day in touched for shift in range(-margin, margin + 1)}
     days = f"day_no IN ({', '.join(map(str, sorted(nearby)))})" if nearby else "false"
-    return new, earlier.where(days), days
+    return Memory(new, earlier.where(days), days)

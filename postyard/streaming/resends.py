@@ -6,17 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postyard.functions.utc import DAY, MINUTE, slot_number
+from postyard.functions.utc import MINUTE, slot_number
 from postyard.operators.ordered import merge_spans
 from postyard.operators.records import read_posts
-from postyard.operators.skew import spread_join
+from postyard.operators.skew import Lookup
 from postyard.schemas import BINARY, LONG, TEXT, TIMESTAMP, layout
 from postyard.session import cached
 from postyard.sources.logs import Feed, Log
 from postyard.sources.tables import FileTable, KeyedTable
-from postyard.streaming.memory import remember, with_day_no
+from postyard.streaming.memory import Memory, remember, with_day_no
 from postyard.streaming.runner import MicroBatch, Subscription, read_log_stream, run_micro_batches
 
+# What one batch sent of one payload in one slot of time. Times are in microseconds.
+_SLOT = layout(
+    day_no=LONG,
+    digest=BINARY,
+    slot=LONG,
+    messages=LONG,
+    first_offset=LONG,
+    first_micros=LONG,
+    earliest=LONG,
+    latest=LONG,
+)
+_SPAN = layout(
+    unique_id=TEXT, span_start=TIMESTAMP, span_end=TIMESTAMP, messages=LONG, last_offset=LONG
+)
+
 
 class RetryFilter:
     """Copies a log to another one, leaving out retries.
@@ -29,63 +44,65 @@ class RetryFilter:
     def __init__(
         self, spark: SparkSession, target: Log, path: str, within: int = 10 * MINUTE
     ) -> None:
-        slots = layout(
-            day_no=LONG,
-            digest=BINARY,
-            slot=LONG,
-            first_offset=LONG,
-            first_micros=LONG,
-            earliest=LONG,
-            latest=LONG,
-        )
-        self._slots = FileTable(spark, path, slots)
+        self._slots = FileTable(spark, path, _SLOT)
         self._target = target
         self._within = within
 
     def start(self, log: Feed, subscription: Subscription) -> StreamingQuery:
         """Start copying."""
-        messages = with_day_no(read_log_stream(log, subscription), "msg_time").withColumns(
-            {
-                "digest": F.expr("unhex(sha2(msg_value, 256))"),
-                "slot": slot_number("msg_time", self._within),
-                "micros": F.unix_micros("msg_time"),
-            }
-        )
-        return run_micro_batches(messages, self._write, subscription)
+        return run_micro_batches(read_log_stream(log, subscription), self._write, subscription)
 
     def _write(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as messages:
-            sends = messages.where("digest IS NOT NULL")
+        """Find the retries from digests alone, so that payloads need not be shuffled."""
+        digests = with_day_no(batch.rows.where("msg_value IS NOT NULL"), "msg_time").select(
+            "day_no",
+            "log_offset",
+            F.expr("unhex(sha2(msg_value, 256)) AS digest"),
+            slot_number("msg_time", self._within).alias("slot"),
+            F.unix_micros("msg_time").alias("micros"),
+        )
+        with cached(digests) as sends:
             slots = sends.groupBy("digest", "slot").agg(
                 F.expr("min(day_no) AS day_no"),
+                F.expr("count(*) AS messages"),
                 F.expr("min(log_offset) AS first_offset"),
                 F.expr("min_by(micros, log_offset) AS first_micros"),
                 F.expr("min(micros) AS earliest"),
                 F.expr("max(micros) AS latest"),
             )
-            margin_days = -(-2 * self._within // DAY)
-            new, earlier, _ = remember(self._slots, slots, batch.label, margin_days)
-            passed = new.join(self._retried(sends, new, earlier), "first_offset", "left_anti")
-            offsets = passed.selectExpr("first_offset AS log_offset").unionByName(
-                messages.where("digest IS NULL").select("log_offset")
+            memory = remember(self._slots, slots, batch.label, reach=2 * self._within)
+            retries = Lookup.of(self._retries(sends, Lookup.of(self._contested_slots(memory))))
+        passed = batch.rows.join(retries.hinted(), "log_offset", "left_anti")
+        self._target.append(passed, batch.label)
+
+    def _contested_slots(self, memory: Memory) -> DataFrame:
+        """The batch's slots that hold or may cause a retry, with the first messages around them."""
+        near = "OVER (PARTITION BY digest ORDER BY slot RANGE BETWEEN {} PRECEDING AND {} FOLLOWING)"
+        # All offsets of earlier batches are smaller, so their extreme times are all that matters.
+        sent_before = f"""
+            max(latest) {near.format(1, 0)} >= first_micros - {self._within}
+            OR min(earliest) {near.format(0, 1)} <= first_micros + {self._within}"""
+        first = "if(first_offset IS NULL, NULL, struct(first_offset, first_micros))"
+        return (
+            memory.new.drop("earliest", "latest")
+            .unionByName(memory.earlier.select("digest", "slot", "earliest", "latest"), True)
+            .selectExpr(
+                "*",
+                f"{sent_before} AS sent_before",
+                f"collect_list({first}) {near.format(1, 1)} AS firsts",
             )
-            self._target.append(messages.join(offsets, "log_offset", "left_semi"), batch.label)
-
-    def _retried(self, sends: DataFrame, new: DataFrame, earlier: DataFrame) -> DataFrame:
-        """The ``first_offset`` of the slots whose first message repeats one from next door."""
-        cell = ["digest", "slot"]
-        firsts = new.selectExpr(
-            "digest", "explode(sequence(slot - 1, slot + 1)) AS slot", "first_offset", "first_micros"
+            .where("first_offset IS NOT NULL AND (sent_before OR messages > 1 OR size(firsts) > 1)")
+            .select("digest", "slot", "first_offset", "sent_before", "firsts")
         )
-        in_batch = spread_join(
-            sends.select(*cell, "log_offset", "micros"), firsts, cell, spread_by=["log_offset"]
-        ).where(f"log_offset < first_offset AND abs(micros - first_micros) <= {self._within}")
-        # All offsets of earlier batches are smaller, so their extreme times are all that matters.
-        before_batch = earlier.select(*cell, "earliest", "latest").join(firsts, cell)
-        in_reach = f"first_micros BETWEEN earliest - {self._within} AND latest + {self._within}"
-        return in_batch.select("first_offset").union(
-            before_batch.where(in_reach).select("first_offset")
-        ).distinct()
+
+    def _retries(self, sends: DataFrame, contested: Lookup) -> DataFrame:
+        """A message names itself if it is a retry, and any slot's first message that repeats it."""
+        itself = "if(sent_before OR log_offset > first_offset, array(log_offset), array())"
+        repeats = f"""
+            filter(firsts, first -> first.first_offset > log_offset
+                   AND abs(first.first_micros - micros) <= {self._within}).first_offset"""
+        joined = contested.join_to(sends, ["digest", "slot"], spread_by=["log_offset"])
+        return joined.selectExpr(f"explode(concat({itself}, {repeats})) AS log_offset").distinct()
 
 
 class PostBursts:
@@ -97,10 +114,7 @@ class PostBursts:
     def __init__(
         self, spark: SparkSession, path: str, gap: int = 30 * MINUTE, min_messages: int = 3
     ) -> None:
-        spans = layout(
-            unique_id=TEXT, span_start=TIMESTAMP, span_end=TIMESTAMP, messages=LONG, last_offset=LONG
-        )
-        self._spans = KeyedTable(spark, path, spans, ["unique_id", "span_start"])
+        self._spans = KeyedTable(spark, path, _SPAN, ["unique_id", "span_start"])
         self._gap = gap
         self._min_messages = max(min_messages, 1)
 

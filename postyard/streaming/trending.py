@@ -7,15 +7,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from postyard.functions.cleaning import distinct_tags
-from postyard.functions.utc import DAY, HOUR, slot_number
+from postyard.functions.utc import HOUR, slot_number
 from postyard.operators.keys import top_per_group
 from postyard.operators.records import read_posts
 from postyard.schemas import INT, LONG, TEXT, TIMESTAMP, layout
 from postyard.sources.logs import Feed
 from postyard.sources.tables import FileTable, KeyedTable
-from postyard.streaming.memory import remember, with_day_no
+from postyard.streaming.memory import Memory, remember, with_day_no
 from postyard.streaming.runner import MicroBatch, Subscription, read_log_stream, run_micro_batches
 
+# Neighbouring windows share one bit mask, so a post's tag is shuffled once and not per window.
+_WINDOWS_PER_MASK = 32
+
 
 class TrendingTags:
     """The ``top`` tags, by exact number of distinct posts, of windows that slide along UTC time.
@@ -33,7 +36,7 @@ class TrendingTags:
         slides_per_window: int = 4,
     ) -> None:
         window = layout(day_no=LONG, window_start=TIMESTAMP)
-        sighting = layout(day_no=LONG, slot=LONG, unique_id=TEXT, tag=TEXT)
+        sighting = layout(day_no=LONG, slot=LONG, unique_id=TEXT, tag_list=TEXT)
         ranked = layout(window, position=INT, tag=TEXT, posts=LONG)
         self._sightings = FileTable(spark, f"{path}/sightings", sighting)
         self._gains = FileTable(spark, f"{path}/gains", layout(window, tag=TEXT, posts=LONG))
@@ -45,12 +48,8 @@ class TrendingTags:
     def start(self, log: Feed, subscription: Subscription) -> StreamingQuery:
         """Start keeping the ranking up to date."""
         posts = with_day_no(read_posts(read_log_stream(log, subscription), "tag_list"), "msg_time")
-        sightings = posts.select(
-            "day_no",
-            slot_number("msg_time", self._slide).alias("slot"),
-            "unique_id",
-            F.explode(distinct_tags("tag_list")).alias("tag"),
-        )
+        slot = slot_number("msg_time", self._slide).alias("slot")
+        sightings = posts.select("day_no", slot, "unique_id", "tag_list")
         return run_micro_batches(sightings, self._write, subscription)
 
     def read(self) -> DataFrame:
@@ -58,43 +57,36 @@ class TrendingTags:
         return self._ranking.read().select("window_start", "position", "tag", "posts")
 
     def _write(self, batch: MicroBatch) -> None:
-        window_days = -(-self._slides * self._slide // DAY)
-        new, earlier, days = remember(
-            self._sightings, batch.rows.distinct(), batch.label, window_days
-        )
-        self._gains.append(self._first_uses(new, earlier), batch.label)
+        length = self._slides * self._slide
+        memory = remember(self._sightings, batch.rows.distinct(), batch.label, reach=length)
+        self._gains.append(self._first_uses(memory), batch.label)
         # Counts only grow, so a window never loses a position and an upsert replaces them all.
         counts = (
             self._gains.read()
-            .where(days)
+            .where(memory.days)
             .groupBy("day_no", "window_start", "tag")
             .agg(F.expr("sum(posts) AS posts"))
         )
         ranking = top_per_group(counts, ["window_start"], "posts DESC, tag", self._top)
         self._ranking.upsert(ranking, batch.label)
 
-    def _first_uses(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Per window and tag, the number of posts that the batch is the first to show with it.
-
-        A sighting lies in the windows that start in its slot or shortly before. It is the first
-        in those that reach neither the post's previous sighting nor its next stored one.
-        """
-        known = earlier.join(new, ["unique_id", "tag"], "left_semi")
-        use = "PARTITION BY unique_id, tag ORDER BY"
-        reach = self._slides - 1
+    def _first_uses(self, memory: Memory) -> DataFrame:
+        """Per window and tag, the number of posts that the batch is the first to show with it."""
+        known = memory.earlier.join(memory.new, "unique_id", "left_semi")
+        bit = f"int(pmod(window, {_WINDOWS_PER_MASK}))"
         gains = (
-            new.selectExpr("*", "bigint(NULL) AS known_slot")
-            .unionByName(known.selectExpr("*", "slot AS known_slot"))
-            .selectExpr(
-                "tag",
-                "known_slot",
-                f"greatest(slot - {reach},"
-                f" lag(slot) OVER ({use} slot, known_slot NULLS LAST) + 1) AS low",
-                f"least(slot, min(known_slot) OVER ({use} slot DESC) - {self._slides}) AS high",
+            memory.new.selectExpr("*", "1L AS is_new")
+            .unionByName(known.selectExpr("*", "0L AS is_new"))
+            .select("*", F.explode(distinct_tags("tag_list")).alias("tag"))
+            .selectExpr("*", f"explode(sequence(slot - {self._slides - 1}, slot)) AS window")
+            .groupBy("unique_id", "tag", F.expr(f"window - {bit} AS base"))
+            .agg(
+                F.expr(f"bit_or(shiftleft(is_new, {bit})) AS now"),
+                F.expr(f"bit_or(shiftleft(1 - is_new, {bit})) AS before"),
             )
-            .where("known_slot IS NULL AND low <= high")
-            .selectExpr("tag", "explode(sequence(low, high)) AS slot")
-            .groupBy(F.expr(f"timestamp_micros(slot * {self._slide}) AS window_start"), "tag")
+            .selectExpr("*", f"explode(sequence(0, {_WINDOWS_PER_MASK - 1})) AS bit")
+            .where("getbit(now & ~before, bit) = 1")
+            .groupBy(F.expr(f"timestamp_micros((base + bit) * {self._slide}) AS window_start"), "tag")
             .agg(F.expr("count(*) AS posts"))
         )
         return with_day_no(gains, "window_start")
