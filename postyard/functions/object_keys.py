@@ -15,6 +15,9 @@ RECORD_SUFFIX = ".json"
 _SAFE_NAME = r"\A(?![_.])[A-Za-z0-9_.-]*\z"
 _READABLE_LENGTH = 40
 
+# File systems take names of up to 255 bytes, suffix included.
+_LONGEST_STEM = 250
+
 
 def archive_key(unique_id: ColumnOrName, folder: str = DEFAULT_FOLDER) -> Column:
     """``<folder>/<id>.json``, with the id as it is. A null id has no key."""
@@ -49,6 +52,13 @@ def escape_name(name: ColumnOrName) -> Column:
     return F.when(name.rlike(_SAFE_NAME), name).otherwise(escaped)
 
 
+def file_stem(name: ColumnOrName) -> Column:
+    """The escaped name or, where that is too long for a file, its start and a digest."""
+    escaped = escape_name(name)
+    shortened = F.concat(F.substring(escaped, 1, _READABLE_LENGTH), F.lit("~"), F.sha2(name, 256))
+    return F.when(F.length(escaped) > _LONGEST_STEM, shortened).otherwise(escaped)
+
+
 def folder_name(value: ColumnOrName) -> Column:
     """A short, readable folder name that differs for any two values, null and empty included.
 

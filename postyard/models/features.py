@@ -13,9 +13,9 @@ IS_HELD_OUT = "index_var % 5 <=> 0"
 
 
 def post_words() -> Column:
-    """The lower-cased words of the whole title and description, in any script."""
+    """The different lower-cased words of the whole title and description, in any script."""
     text = F.lower(F.concat_ws(" ", "title", "description"))
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0))
 
 
 def tag_terms() -> Column:

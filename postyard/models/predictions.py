@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.models.features import IS_HELD_OUT, post_words, tag_terms, with_features
+from postyard.session import cached
 
 # The classifier holds a weight per class and feature, so both are bounded.
 _CATEGORY_FEATURES = 2**15
@@ -66,19 +67,17 @@ def predict_followers(batch_posts: DataFrame) -> DataFrame:
     )
     terms = F.concat(post_words(), tag_terms(), traits)
     posts = with_features(batch_posts.selectExpr("*", role, actual), terms, _FOLLOWER_FEATURES)
-    train = posts.where("role = 'train'")
-    if train_posts := train.count():
-        model = LinearRegression(
-            labelCol="actual_log",
-            regParam=_RIDGE_POSTS / train_posts,
-            standardization=False,
-            solver="l-bfgs",
-            maxIter=_MOST_ITERATIONS,
-        )
-        posts = model.fit(train).transform(posts)
-        predicted = "round(prediction, 6)"
-    else:
+    with cached(posts.where("role = 'train'").select("features", "actual_log")) as train:
         predicted = "double(NULL)"
+        if train_posts := train.count():
+            regression = LinearRegression(
+                labelCol="actual_log",
+                regParam=_RIDGE_POSTS / train_posts,
+                standardization=False,
+                solver="l-bfgs",
+                maxIter=_MOST_ITERATIONS,
+            )
+            posts, predicted = regression.fit(train).transform(posts), "round(prediction, 6)"
     return posts.selectExpr("unique_id", "role", "actual_log", f"{predicted} AS predicted_log")
 
 

@@ -36,7 +36,8 @@ _PAIR_SIGNATURES = """
         'most_posts', tag_posts[i], 'is_pair', true))))"""
 _SINGLE_SIGNATURES = """
     transform(slice(ranked, 1, size(ranked) - needed + 1), (first, i) -> named_struct(
-      'signature', first, 'room', size(ranked) - i, 'most_posts', tag_posts[i], 'is_pair', false))"""
+      'signature', first, 'room', size(ranked) - i,
+      'most_posts', tag_posts[i], 'is_pair', false))"""
 
 # Each tag sets one of 64 bits, so lists differ in at least as many tags as their masks do in bits.
 _MAY_BE_RELATED = """
@@ -63,8 +64,9 @@ def find_related(posts: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _with_ranked_tags(tagged: DataFrame) -> DataFrame:
-    """Each post's ``size`` and, as ``ranked``, the numbers of its tags that other posts have too."""
-    numbered = tag_counts(tagged, min_posts=2).selectExpr("*", "monotonically_increasing_id() AS no")
+    """Each post's ``size`` and, as ``ranked``, the numbers of its tags that others have too."""
+    repeated = tag_counts(tagged, min_posts=2)
+    numbered = repeated.selectExpr("*", "monotonically_increasing_id() AS no")
     uses = tagged.selectExpr("unique_id", "size(tags) AS size", "explode(tags) AS tag")
     return (
         Lookup.of(numbered)

@@ -1,4 +1,4 @@
-"""Further tags for a post, from the tags that tend to accompany its own (item-based neighbours)."""
+"""Further tags for a post, by association rules of the form "posts with this tag have that one"."""
 
 from __future__ import annotations
 
@@ -9,9 +9,9 @@ from postyard.functions.cleaning import distinct_tags
 from postyard.models.features import IS_HELD_OUT
 from postyard.operators.keys import top_per_group
 from postyard.operators.skew import Lookup
-from postyard.operators.tag_sets import frequent_pairs, tag_counts
+from postyard.operators.tag_sets import frequent_pairs
 
-# A pair seen only once says too little; a rare tag's shares are damped by this many extra posts.
+# A pair seen only once says too little; a rare tag's rules are damped by this many extra posts.
 _MIN_TOGETHER = 2
 _DAMPING_POSTS = 5
 
@@ -26,54 +26,60 @@ def visible_tags(batch_posts: DataFrame) -> DataFrame:
     )
 
 
-def suggest_tags(tagged: DataFrame, count: int = 5, neighbours: int = 20) -> DataFrame:
+def suggest_tags(tagged: DataFrame, count: int = 5) -> DataFrame:
     """``count`` tags for each ``(unique_id, tags)`` row that it lacks, best first.
 
-    The model is each tag's ``neighbours`` most frequent companions. A post's tags vote for theirs,
-    and all other tags follow by popularity, so a list is short only if the tags run out.
+    A tag scores the confidence of the best rule that leads to it from one of the post's own. Tags
+    without such a rule follow by popularity, so a list is short only if the tags run out.
+
+    A post with ``n`` tags can pass over at most ``n`` entries of any ranking. Reading the first
+    ``n + count`` therefore gives exactly the result of weighing all rules.
     """
-    counts = Lookup.of(tag_counts(tagged))
-    model = Lookup.of(_companions(tagged, counts, neighbours))
-    posts = tagged.repartition("unique_id")
-    uses = posts.selectExpr("*", "explode(tags) AS tag")
-    votes = (
-        model.join_to(uses, ["tag"], spread_by=["unique_id"])
-        .selectExpr("unique_id", "tags", "inline(companions)")
-        .where("NOT array_contains(tags, companion)")
-        .groupBy("unique_id", "companion")
-        .agg(F.expr("sum(vote) AS votes"))
-    )
-    voted = (
-        top_per_group(votes, ["unique_id"], "votes DESC, companion", count)
-        .groupBy("unique_id")
-        .agg(F.expr("sort_array(collect_list(struct(position, companion))).companion AS voted"))
+    usage = (
+        tagged.selectExpr("size(tags) AS size", "explode(tags) AS tag")
+        .groupBy("tag")
+        .agg(F.expr("count(*) AS posts"), F.expr(f"max(size) + {count} AS depth"))
     )
-    ranked = f"concat(ifnull(voted, array()), slice(popular, 1, size(tags) + {count}))"
+    tags = Lookup.of(usage, depth=f"ifnull(max(depth), {count})")
+    rules = Lookup.of(_rules(tagged, tags))
+
+    def first_lacking(ranking: str) -> str:
+        return f"slice(array_except(slice({ranking}, 1, size(tags) + {count}), tags), 1, {count})"
+
+    uses = tagged.repartition("unique_id").selectExpr("*", "explode_outer(tags) AS tag")
+    doubt = "-get(confidences, int(array_position(companions, companion)) - 1) AS doubt"
+    ranked = "sort_array(collect_list(struct(doubt, companion)) FILTER (WHERE doubt IS NOT NULL))"
     return (
-        posts.join(voted, "unique_id", "left")
-        .withColumn("popular", _most_popular(tagged, counts.rows, count).scalar())
-        .selectExpr("unique_id", f"posexplode(slice(array_except({ranked}, tags), 1, {count}))")
+        rules.join_to(uses, ["tag"], spread_by=["unique_id"], how="left")
+        .selectExpr("*", f"explode_outer({first_lacking('companions')}) AS companion")
+        .selectExpr("unique_id", "tags", "companion", doubt)
+        .groupBy("unique_id", "tags")
+        .agg(F.expr(f"{ranked}.companion AS by_rule"))
+        .withColumn("popular", _most_popular(tags).scalar())
+        .selectExpr("*", f"array_union(by_rule, {first_lacking('popular')}) AS ranking")
+        .selectExpr("unique_id", f"posexplode(slice(ranking, 1, {count}))")
         .selectExpr("unique_id", "pos + 1 AS position", "col AS suggested_tag")
     )
 
 
-def _companions(tagged: DataFrame, counts: Lookup, neighbours: int) -> DataFrame:
-    """A vote is the share of a tag's posts that have the companion, in millionths to sum exactly."""
-    pairs = frequent_pairs(tagged, counts.where(f"posts >= {_MIN_TOGETHER}"), _MIN_TOGETHER)
+def _rules(tagged: DataFrame, tags: Lookup) -> DataFrame:
+    """Each tag's ``companions``, likeliest first and as deep as any of its posts can read."""
+    pairs = frequent_pairs(tagged, tags.where(f"posts >= {_MIN_TOGETHER}"), _MIN_TOGETHER)
     both_ways = pairs.selectExpr(
         "stack(2, tag_a, tag_b, tag_b, tag_a) AS (tag, companion)", "together"
     )
-    nearest = top_per_group(both_ways, ["tag"], "together DESC, companion", neighbours)
-    vote = f"together * 1000000 div (posts + {_DAMPING_POSTS}) AS vote"
+    rule = f"struct(position, companion, together / (posts + {_DAMPING_POSTS}) AS confidence)"
     return (
-        nearest.join(counts.rows, "tag")
+        top_per_group(both_ways, ["tag"], "together DESC, companion", tags.measures["depth"])
+        .join(tags.hinted(), "tag")
+        .where("position <= depth")
         .groupBy("tag")
-        .agg(F.expr(f"collect_list(struct(companion, {vote})) AS companions"))
+        .agg(F.expr(f"sort_array(collect_list({rule})) AS rules"))
+        .selectExpr("tag", "rules.companion AS companions", "rules.confidence AS confidences")
     )
 
 
-def _most_popular(tagged: DataFrame, counts: DataFrame, count: int) -> DataFrame:
-    """One array of tags, just long enough to leave ``count`` for the post that has the most."""
-    longest = tagged.selectExpr("max(size(tags))").first()[0] or 0
-    leaders = counts.selectExpr("struct(-posts AS rarity, tag) AS entry").orderBy("entry")
-    return leaders.limit(longest + count).selectExpr("sort_array(collect_list(entry)).tag")
+def _most_popular(tags: Lookup) -> DataFrame:
+    """One array of the most used tags, as deep as any post can read."""
+    ranking = tags.rows.selectExpr("struct(-posts AS rarity, tag) AS entry").orderBy("entry")
+    return ranking.limit(tags.measures["depth"]).selectExpr("sort_array(collect_list(entry)).tag")

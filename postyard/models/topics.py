@@ -35,14 +35,14 @@ _Weigher = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``counts[topic, word]`` is how often a topic uses a word, and ``common`` its overall share."""
+    """``counts[topic, word]`` is how often a topic uses a word; ``common`` is its usual share."""
 
     words: pa.Array
     common: np.ndarray
     counts: np.ndarray
 
     def describe(self, spark: SparkSession, main_words: int = 10) -> DataFrame:
-        """``(topic, main_words)``: the words that a topic uses often and more than the others do."""
+        """``(topic, main_words)``: the words that a topic uses often and more than others do."""
         ranked = np.argsort(-self.counts * self._log_lift(), kind="stable")[:, :main_words]
         words = [self.words.take(numbers).to_pylist() for numbers in ranked]
         table = pa.table({"topic": range(len(words)), "main_words": words})
@@ -131,4 +131,4 @@ def learn_topics(
 
 
 def _with_words(posts: DataFrame) -> DataFrame:
-    return posts.select("unique_id", F.array_distinct(post_words()).alias("words"))
+    return posts.select("unique_id", post_words().alias("words"))

@@ -40,7 +40,7 @@ def connected_components(links: DataFrame, finish_links: int = _FINISH_LINKS) ->
 
 
 def rename_ends(links: DataFrame, renaming: Lookup) -> DataFrame:
-    """Replace ``source`` and ``target`` by their names in a ``(node, name)`` table, if they have one."""
+    """Give ``source`` and ``target`` the names that a ``(node, name)`` table has for them."""
     renamed = links
     for end, other in [("source", "target"), ("target", "source")]:
         names = renaming.select(f"node AS {end}", f"name AS {end}_name")

@@ -1,4 +1,4 @@
-"""Counting the sets of tags that posts hold together, level by level (Agrawal and Srikant, 1994)."""
+"""Counting the sets of tags that are used together, level by level (Agrawal and Srikant, 1994)."""
 
 from __future__ import annotations
 

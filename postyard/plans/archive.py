@@ -17,16 +17,16 @@ def log_archive_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the log into an empty archive; returns each post's archived record."""
     run = Workspace(spark, data_dir)
     archive = run.empty_archive()
-    drain_log(run.table("post_messages"), archive, run.dead_letters())
+    drain_log(run.table("post_messages"), archive, run.quarantines.messages)
     return parse_posts(archive.read(), "body").select("object_key", "log_offset", *POST_FIELDS)
 
 
 def archive_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into the archive in three scheduled runs; returns every object and its fate."""
     run = Workspace(spark, data_dir)
-    archive, dead_letters = run.filled_archive(), run.dead_letters()
-    with run.replayed_log(parts=3) as replay:
-        for log in replay:
+    archive, dead_letters = run.filled_archive(), run.quarantines.messages
+    with run.replayed_log(parts=3) as arrivals:
+        for log in arrivals:
             refresh_archive(log, archive, dead_letters, run.path("checkpoint"))
     before = run.table("archive_objects").selectExpr("object_key", "true AS existed")
     action = """
@@ -61,3 +61,10 @@ def archive_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plan that gives every archived post one record at a safe key."""
     return reports.key_repair_plan(load(spark, data_dir, "archive_objects"))
+
+
+def archive_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posts for which the archive is behind the log."""
+    return reports.lagging_posts(
+        load(spark, data_dir, "post_messages"), load(spark, data_dir, "archive_objects")
+    )

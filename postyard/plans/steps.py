@@ -11,10 +11,9 @@ from postyard.jobs.archive import drain_log
 from postyard.operators import keys, records, validation
 from postyard.plans.ingest import published_posts
 from postyard.plans.workspace import Workspace
-from postyard.reports import archive, reconcile
+from postyard.reports import reconcile
 from postyard.schemas import POST, POST_FIELDS, STREAM_POST
-from postyard.sources import json_files
-from postyard.sources.archives import ObjectArchive
+from postyard.sources import archives
 from postyard.sources.snapshot import load
 from postyard.streaming import runner
 
@@ -100,13 +99,13 @@ def object_file_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's objects without the folder marker."""
-    listing = archive.list_archive(load(spark, data_dir, "archive_objects"))
+    listing = archives.list_archive(load(spark, data_dir, "archive_objects"))
     return listing.select("object_key", "file_name")
 
 
 def archive_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of archived objects."""
-    return archive.count_archive(load(spark, data_dir, "archive_objects"))
+    return archives.count_archive(load(spark, data_dir, "archive_objects"))
 
 
 def last_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,19 +154,12 @@ def mirrored_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return _envelopes(mirror.read())
 
 
-def archived_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the log into an archive with one file per post; returns each file's key and size."""
+def archived_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drain the log into an empty archive; returns each object's key, offset and raw body."""
     run = Workspace(spark, data_dir)
-    files = ObjectArchive(spark, run.path("bucket"))
-    drain_log(run.table("post_messages"), files, run.dead_letters())
-    return files.list_objects().select("object_key", "size_bytes")
-
-
-def json_file_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Dump the upstream table as JSON files; returns them read with the post schema."""
-    run = Workspace(spark, data_dir)
-    run.table("source_posts").write.json(run.path("dump"))
-    return json_files.read_json_records(spark, run.path("dump"), POST)
+    objects = run.empty_archive()
+    drain_log(run.table("post_messages"), objects, run.quarantines.messages)
+    return objects.read().select("object_key", "log_offset", "body")
 
 
 def restored_batch_table(spark: SparkSession, data_dir: str) -> DataFrame:

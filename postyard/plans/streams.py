@@ -64,13 +64,19 @@ def stream_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe when half the log is there, and be down while the rest comes; returns the table."""
+    """Subscribe when half the log is there, and be down for its last quarter; returns the table."""
     run = Workspace(spark, data_dir)
     table = run.empty_stream_table()
     job = InsertOnlyLoad(spark, table, run.path("load"))
-    with run.replayed_log() as arrivals:
-        for log in arrivals:
-            job.start(log, run.subscription(start="latest")).awaitTermination()
+    with run.replayed_log(parts=4) as arrivals:
+        next(arrivals)
+        running = job.start(next(arrivals), run.subscription(start="latest", until_drained=False))
+        try:
+            next(arrivals)
+            running.processAllAvailable()
+        finally:
+            running.stop()
+        job.start(next(arrivals), run.subscription(start="latest")).awaitTermination()
     return table.read()
 
 
@@ -98,7 +104,7 @@ def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log into the filled upsert table; returns it with each row's winning offset."""
     run = Workspace(spark, data_dir)
     table = run.filled_batch_table(log_offset=(LONG, "bigint(NULL)"))
-    dead_letters = run.dead_letters()
+    dead_letters = run.quarantines.messages
     run.stream_log(lambda log, subscription: upsert_stream(log, table, dead_letters, subscription))
     return table.read()
 

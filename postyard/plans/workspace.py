@@ -38,6 +38,7 @@ class Workspace:
         self.spark = spark
         self._data_dir = data_dir
         self._root = scratch_path(spark, "run")
+        self.quarantines = stores.Quarantines(spark, self._root)
 
     def path(self, name: str) -> str:
         """A location inside the workspace."""
@@ -70,25 +71,13 @@ class Workspace:
         return archive
 
     def filled_batch_table(self, **extra: tuple[DataType, str]) -> KeyedTable:
-        """An upsert table with the snapshot's rows and ``extra`` columns of ``(type, SQL value)``."""
+        """An upsert table with the snapshot's rows and ``extra`` columns of ``(type, SQL)``."""
         return self._filled(stores.batch_table, "batch_posts", extra)
 
     def filled_stream_table(self, **extra: tuple[DataType, str]) -> FileTable:
         """An insert-only table with the snapshot's rows and ``extra`` columns likewise."""
         return self._filled(stores.stream_table, "stream_posts", extra)
 
-    def rejected_requests(self) -> KeyedTable:
-        """The quarantine for requests."""
-        return stores.rejected_requests(self.spark, self.path("rejected"))
-
-    def dead_letters(self) -> KeyedTable:
-        """The quarantine for messages."""
-        return stores.dead_letters(self.spark, self.path("dead_letters"))
-
-    def unreadable_objects(self) -> KeyedTable:
-        """The quarantine for archived objects."""
-        return stores.unreadable_objects(self.spark, self.path("unreadable"))
-
     def subscription(self, **changes: object) -> Subscription:
         """A subscription that works off the log from its start and then stops."""
         options = {"start": "earliest", "until_drained": True, **changes}

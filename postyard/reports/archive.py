@@ -5,31 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postyard.functions.object_keys import (
-    DEFAULT_FOLDER,
-    archive_key,
-    escape_name,
-    is_record_key,
-    key_file_name,
-)
-from postyard.operators.records import explode_members, identify
+from postyard.functions.columns import listed
+from postyard.functions.object_keys import DEFAULT_FOLDER, archive_key, escape_name, is_record_key
+from postyard.operators.keys import latest_per_key
+from postyard.operators.records import explode_members, identify, parse_posts, read_posts
 from postyard.operators.skew import Fold, with_group_folds
+from postyard.schemas import POST_FIELDS
 from postyard.session import materialize
-
-
-def without_marker(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
-    """All objects but the empty one that object stores use to stand for the folder."""
-    return objects.where(F.col("object_key") != f"{folder}/")
-
-
-def list_archive(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
-    """The objects with ``file_name``, the name each would get in one flat folder."""
-    return without_marker(objects, folder).withColumn("file_name", key_file_name("object_key"))
-
-
-def count_archive(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
-    """One row with the number of objects."""
-    return without_marker(objects, folder).selectExpr("count(*) AS objects")
+from postyard.sources.archives import count_archive, list_archive, without_marker
 
 
 def name_collisions(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
@@ -43,7 +26,10 @@ def name_collisions(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFra
 
 
 def infer_schema(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
-    """Every field found in the archived records, with the narrowest type that fits all its values."""
+    """Every field found in the archived records, with the narrowest type that fits its values.
+
+    The records are reduced to one row per field name before those are numbered.
+    """
     inferred_type = """
         CASE array_join(array_sort(array_remove(collect_set(json_type), 'null')), ' ')
              WHEN 'integer' THEN 'bigint'
@@ -87,3 +73,31 @@ def key_repair_plan(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFra
         .withColumn("safe_key", archive_key(escape_name("unique_id"), folder))
         .selectExpr("object_key", "unique_id", "safe_key", action)
     )
+
+
+def lagging_posts(
+    messages: DataFrame, objects: DataFrame, folder: str = DEFAULT_FOLDER
+) -> DataFrame:
+    """The posts whose archived record is not their last message: missing, unreadable or stale.
+
+    After a run of the archiver, no row is left.
+    """
+    record = f"struct({listed(POST_FIELDS)})"
+    sent = read_posts(messages, *POST_FIELDS).withColumn("key", archive_key("unique_id", folder))
+    latest = latest_per_key(
+        sent.selectExpr("key", "log_offset", "msg_time", f"{record} AS sent"),
+        ["key"],
+        ["log_offset"],
+    )
+    archived = parse_posts(objects, "body").selectExpr(
+        "object_key AS key", "modified_at AS archived_at", f"{record} AS archived"
+    )
+    status = """
+        CASE WHEN archived IS NULL THEN 'missing'
+             WHEN archived.unique_id IS NULL THEN 'unreadable'
+             ELSE 'stale' END AS status"""
+    return (
+        latest.join(archived, "key", "left")
+        .where("NOT sent <=> archived")
+        .selectExpr("sent.unique_id", "log_offset", "msg_time", "archived_at", status)
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postyard.functions.utc import DAY, HOUR, MILLISECOND, MINUTE, SECOND, slot_number
+from postyard.functions.utc import DAY, HOUR, MILLISECOND, MINUTE, SECOND, slot_number, utc_day
 from postyard.operators.keys import key_conflicts
 from postyard.operators.ordered import merge_spans, with_running
 from postyard.operators.records import identify
@@ -38,6 +38,23 @@ def stoppage(violation: DataFrame, messages: DataFrame, initial_posts: DataFrame
     return explained.select("log_offset", "unique_id", "reason", "counts.*")
 
 
+def key_agreement(messages: DataFrame) -> DataFrame:
+    """Messages per UTC day by how their key relates to their id: matches, differs, no_key, no_id.
+
+    A topic with several partitions keeps a post's messages in order only if their keys match.
+    """
+    verdict = """
+        CASE WHEN unique_id IS NULL THEN 'no_id'
+             WHEN msg_key IS NULL THEN 'no_key'
+             WHEN msg_key = binary(unique_id) THEN 'matches'
+             ELSE 'differs' END AS verdict"""
+    return (
+        identify(messages)
+        .groupBy(utc_day("msg_time").alias("msg_day"), F.expr(verdict))
+        .agg(F.expr("count(*) AS messages"), F.expr("min(log_offset) AS first_offset"))
+    )
+
+
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing, with the times of the messages on either side."""
     below = {"below": Fold("max", "struct(log_offset, msg_time)")}
@@ -91,9 +108,8 @@ def idle_runs(messages: DataFrame, idle_timeout: int = 10 * SECOND) -> DataFrame
         f"lag(span_end) {in_day} AS previous_end",
         f"lag(day) {in_day} IS NULL OR lead(day) {in_day} IS NULL AS at_edge",
     )
-    stitched = merge_spans(
-        runs.where("at_edge"), [], idle_timeout, *totals, "min_by(previous_end, span_start) AS inner"
-    ).selectExpr(
+    inner = "min_by(previous_end, span_start) AS inner"
+    stitched = merge_spans(runs.where("at_edge"), [], idle_timeout, *totals, inner).selectExpr(
         "* EXCEPT (inner)",
         "coalesce(inner, lag(span_end) OVER (ORDER BY span_start)) AS previous_end",
     )

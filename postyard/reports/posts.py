@@ -22,10 +22,11 @@ def daily_stock(messages: DataFrame) -> DataFrame:
 
     Only a post's changes are summed up, so a post costs nothing on the days that it carries over.
     """
+    followers = "bigint(ifnull(follower_count, 0)) AS followers"
     posts = clean_followers(read_posts(messages, "category", "follower_count")).select(
         "unique_id",
         utc_day("msg_time").alias("day"),
-        F.expr("struct(log_offset, category, bigint(ifnull(follower_count, 0)) AS followers) AS state"),
+        F.expr(f"struct(log_offset, category, {followers}) AS state"),
     )
     until = "OVER (PARTITION BY unique_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND {})"
     changes = materialize(
@@ -66,7 +67,7 @@ def daily_stock(messages: DataFrame) -> DataFrame:
 
 
 def media_cube(batch_posts: DataFrame) -> DataFrame:
-    """Posts by category and media kind, with both subtotals and the total, told apart by ``level``."""
+    """Posts by category and media kind, with subtotals and the total, as named in ``level``."""
     cells = batch_posts.groupBy("category", "is_image_or_video").agg(
         F.expr("count(*) AS posts"),
         F.expr("sum(follower_count) AS followers"),
@@ -141,8 +142,9 @@ def folder_backlog(batch_posts: DataFrame) -> DataFrame:
 
     A post whose location is no absolute path counts in the folder ``''``.
     """
+    pieces = "array_remove(split(save_location, '/'), '')"
     located = batch_posts.selectExpr(
-        "if(startswith(save_location, '/'), array_remove(split(save_location, '/'), ''), NULL) AS path",
+        f"if(startswith(save_location, '/'), {pieces}, NULL) AS path",
         "NOT downloaded <=> 1 AS pending",
         f"if(NOT downloaded <=> 1 AND {_IS_IMAGE_ADDRESS}, image_src, NULL) AS image",
     )

@@ -64,13 +64,11 @@ def follower_quantiles(
     """Estimated percentiles of the follower counts in each category's messages."""
     wanted = f"array({', '.join(map(str, percentiles))})"
     fractions = f"array({', '.join(str(percentile / 100) for percentile in percentiles)})"
+    found = f"percentile_approx(follower_count, {fractions}, {_QUANTILE_ACCURACY}) AS found"
     return (
         clean_followers(read_posts(messages, "category", "follower_count"))
         .groupBy("category")
-        .agg(
-            F.expr("count(follower_count) AS messages"),
-            F.expr(f"percentile_approx(follower_count, {fractions}, {_QUANTILE_ACCURACY}) AS found"),
-        )
+        .agg(F.expr("count(follower_count) AS messages"), F.expr(found))
         .selectExpr("category", "messages", "posexplode(found)")
         .selectExpr("category", f"{wanted}[pos] AS percentile", "messages", "col AS estimate")
     )

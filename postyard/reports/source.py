@@ -46,14 +46,14 @@ def column_profile(table: DataFrame) -> DataFrame:
             F.expr("sum(if(value = '', n, 0)) AS empty_count"),
             F.expr("count(value) AS distinct_count"),
             F.expr("max(length(value)) AS max_length"),
-            F.expr("min_by(value, struct(-n, value)) FILTER (WHERE value IS NOT NULL) AS top_value"),
+            F.expr("min_by(value, struct(value IS NULL, -n, value)) AS top_value"),
             F.expr("max(if(value IS NULL, 0, n)) AS top_count"),
         )
     )
 
 
 def repeated_keys(table: DataFrame, key: str = "unique_id") -> DataFrame:
-    """The keys that would break a primary key, null included, and the columns their rows differ in."""
+    """The null and repeated values of a key, and the columns in which their rows differ."""
     differing = [
         F.when(
             F.expr(f"min({column}) != max({column}) OR count({column}) NOT IN (0, count(*))"), name

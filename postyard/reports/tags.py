@@ -70,7 +70,7 @@ def spelling_variants(posts: DataFrame) -> DataFrame:
 
 
 def pair_lift(posts: DataFrame, min_posts: int = 3) -> DataFrame:
-    """Tags used together on at least ``min_posts`` posts, and how much more often than by chance."""
+    """Tags that share at least ``min_posts`` posts, and how much more that is than by chance."""
     tagged = tagged_posts(posts)
     frequent_tags = Lookup.of(tag_counts(tagged, min_posts))
     pairs = frequent_pairs(tagged, frequent_tags, min_posts)
@@ -84,7 +84,7 @@ def pair_lift(posts: DataFrame, min_posts: int = 3) -> DataFrame:
 def tag_bundles(
     posts: DataFrame, min_posts: int = 3, one_post_in: int = 1000, max_size: int = 4
 ) -> DataFrame:
-    """Sets of tags found on ``min_posts`` posts and on one tagged post in ``one_post_in``, or more."""
+    """Sets of tags on at least ``min_posts`` posts and one tagged post in ``one_post_in``."""
     total = _count_tagged(posts)
     needed = max(min_posts, -(-total // one_post_in))
     bundles = frequent_sets(tagged_posts(posts), needed, max_size)

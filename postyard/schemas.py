@@ -54,6 +54,9 @@ POST = layout(
 POST_FIELDS = tuple(POST.names)
 INTEGER_FIELDS = tuple(field.name for field in POST if field.dataType == INT)
 
+# The upstream table holds its row number in 64 bits, although a valid post must fit 32.
+SOURCE_POST = layout(POST, index=LONG)
+
 # A cleaned post in the insert-only table.
 STREAM_POST = layout(POST, follower_count=INT, tag_list_clean=ArrayType(TEXT), number_of_tags=INT)
 

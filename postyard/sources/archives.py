@@ -13,9 +13,15 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postyard.functions.object_keys import DEFAULT_FOLDER, RECORD_SUFFIX, archive_key, escape_name
+from postyard.functions.object_keys import (
+    DEFAULT_FOLDER,
+    RECORD_SUFFIX,
+    archive_key,
+    file_stem,
+    key_file_name,
+)
 from postyard.schemas import LONG, STORED_OBJECT, layout
-from postyard.session import write_measured
+from postyard.session import compute, write_measured
 from postyard.sources.folders import Folder
 from postyard.sources.tables import KeyedTable
 
@@ -23,8 +29,23 @@ from postyard.sources.tables import KeyedTable
 ARCHIVED_OBJECT = layout(STORED_OBJECT, log_offset=LONG)
 
 
+def without_marker(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
+    """All objects but the empty one that object stores use to stand for the folder."""
+    return objects.where(F.col("object_key") != f"{folder}/")
+
+
+def list_archive(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
+    """The objects with ``file_name``, the name each would get in one flat folder."""
+    return without_marker(objects, folder).withColumn("file_name", key_file_name("object_key"))
+
+
+def count_archive(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
+    """One row with the number of objects."""
+    return without_marker(objects, folder).selectExpr("count(*) AS objects")
+
+
 def packed_archive(spark: SparkSession, path: str) -> KeyedTable:
-    """An archive in JSON Lines files. Keys are data here, so no id can hide or misplace a record."""
+    """An archive in JSON Lines files. Keys are data here, so no id can hide or move a record."""
     return KeyedTable(
         spark, path, ARCHIVED_OBJECT, ["object_key"], version="log_offset", file_format="json"
     )
@@ -116,7 +137,7 @@ class ObjectArchive:
         id_length = F.length("object_key") - len(f"{folder}/{RECORD_SUFFIX}")
         unique_id = F.substring("object_key", F.lit(len(folder) + 2), id_length)
         files = rows.select(
-            archive_key(escape_name(unique_id), folder).alias("file"),
+            archive_key(file_stem(unique_id), folder).alias("file"),
             F.expr("binary(body) AS content"),
         )
-        files.mapInArrow(store, "file string").write.save(format="noop", mode="append")
+        compute(files.mapInArrow(store, "file string"))

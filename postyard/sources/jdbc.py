@@ -55,9 +55,10 @@ class Dialect:
 
 
 _UNLESS_STORED = "WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{key})"
+_MYSQL_EXACT_KEY = "VARCHAR(768) COLLATE utf8mb4_0900_bin"
 _DIALECTS = {
     "postgresql": Dialect('"', "TEXT", "TEXT", "TEXT[]", "ON CONFLICT ({key}) DO NOTHING"),
-    "mysql": Dialect("`", "VARCHAR(768) COLLATE utf8mb4_0900_bin", "LONGTEXT", None, _UNLESS_STORED),
+    "mysql": Dialect("`", _MYSQL_EXACT_KEY, "LONGTEXT", None, _UNLESS_STORED),
     "derby": Dialect('"', "VARCHAR(1024)", "CLOB", None, _UNLESS_STORED),
 }
 
@@ -98,15 +99,19 @@ class JdbcTable:
         self._arrays_as_text = [] if self._dialect.array_type else arrays
 
     def read(self, split_by: str = "index") -> DataFrame:
-        """The whole table, read in parallel by ranges of an integer column, nulls included."""
-        column = self._dialect.quote(split_by)
-        bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._table}) bounds"
-        low, high = self._load(bounds).first()
+        """The whole table, read in parallel by ranges of a column that numbers its rows.
+
+        The ranges span as many numbers as there are rows, so a few wild values cannot push all
+        others into one range. The outer two ranges are open, and nulls are read with the first.
+        """
+        extent = f"SELECT MIN({self._dialect.quote(split_by)}) AS low, COUNT(*) AS total"
+        low, total = self._load(f"({extent} FROM {self._table}) extent").first()
+        low = max(low or 0, 0)
         rows = self._load(
             self._table,
             partitionColumn=split_by,
-            lowerBound=low or 0,
-            upperBound=high or 0,
+            lowerBound=low,
+            upperBound=low + total,
             numPartitions=self._connections,
         )
         arrays = {f.name: F.from_json(f.name, f.dataType) for f in self._arrays_as_text}
@@ -126,8 +131,8 @@ class JdbcTable:
         """Those of the ``keys`` that the table holds, looked up in the database's index."""
         key = self._dialect.quote(self._key)
         with self._staged(keys.dropna().distinct(), pick(self.schema, [self._key])) as staging:
-            hits = f"(SELECT {key} FROM {self._table} WHERE {key} IN (SELECT {key} FROM {staging})) h"
-            return materialize(self._load(hits))
+            hits = f"SELECT {key} FROM {self._table} WHERE {key} IN (SELECT {key} FROM {staging})"
+            return materialize(self._load(f"({hits}) hits"))
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Insert the rows whose key is new, all or none, and return the rows given.
@@ -137,7 +142,8 @@ class JdbcTable:
         """
         arrays = {field.name: F.to_json(field.name) for field in self._arrays_as_text}
         with self._staged(conform(rows, self.schema).withColumns(arrays), self.schema) as staging:
-            self._execute(self._dialect.insert_missing(self._table, staging, self.schema, self._key))
+            insert = self._dialect.insert_missing(self._table, staging, self.schema, self._key)
+            self._execute(insert)
         return rows
 
     @contextmanager

@@ -42,14 +42,12 @@ class KafkaLog:
     def read(self) -> DataFrame:
         """Every retained message up to the current end."""
         options = self._read_options("earliest") | {"endingOffsets": "latest"}
-        return _as_envelope(self.spark.read.format("kafka").options(**options).load())
+        return _as_envelope(self.spark.read.load(**options))
 
     def read_stream(self, start: Start, max_per_batch: int | None, checkpoint: str) -> DataFrame:
         """A stream of messages. The connector keeps its start position in the checkpoint itself."""
-        reader = self.spark.readStream.format("kafka").options(**self._read_options(start))
-        if max_per_batch is not None:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_batch)
-        return _as_envelope(reader.load())
+        cap = {"maxOffsetsPerTrigger": str(max_per_batch)} if max_per_batch else {}
+        return _as_envelope(self.spark.readStream.load(**self._read_options(start), **cap))
 
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Send messages, at least once, and fail unless all replicas acknowledge them.
@@ -66,12 +64,13 @@ class KafkaLog:
             .write.save(format="kafka", mode="append", **options)
         )
 
-    def last_position(self) -> None:
+    def resume(self, producer: str) -> None:
         """The broker assigns its own offsets, so the producer's positions are not known."""
         return None
 
     def _read_options(self, start: Start) -> dict[str, str]:
         return {
+            "format": "kafka",
             "subscribe": self._topic,
             "startingOffsets": start,
             "includeHeaders": "true",

@@ -50,8 +50,8 @@ class Log(Feed, Protocol):
     def append(self, rows: DataFrame, label: str = "") -> None:
         """Publish messages in ``log_offset`` order, and fail if any cannot be written."""
 
-    def last_position(self) -> int | None:
-        """The greatest ``log_offset`` given to ``append``, if the log keeps track of it."""
+    def resume(self, producer: str) -> int | None:
+        """The greatest ``log_offset`` that the producer has appended, if the log knows it."""
 
 
 class Block(NamedTuple):
@@ -182,3 +182,10 @@ class FileLog(FileFeed):
             if name not in rows.columns
         }
         return super().stage(rows.withColumns(filled) if filled else rows, cuts)
+
+    def resume(self, producer: str) -> int | None:
+        """The greatest offset. A second producer is refused, as its numbers would collide."""
+        owner = self._folder.remember("_producer", lambda: checked_label(producer))
+        if owner != producer:
+            raise ValueError(f"{self._folder.path} is numbered by {owner!r}, not by {producer!r}.")
+        return self.last_position()

@@ -8,8 +8,8 @@ from postyard.schemas import (
     BATCH_POST,
     LONG,
     MESSAGE,
-    POST,
     REQUEST,
+    SOURCE_POST,
     STORED_OBJECT,
     STREAM_POST,
     layout,
@@ -17,7 +17,7 @@ from postyard.schemas import (
 
 # Stored tables hold the upstream row number in 64 bits, although new posts must fit 32.
 TABLES = {
-    "source_posts": layout(POST, index=LONG),
+    "source_posts": SOURCE_POST,
     "post_requests": REQUEST,
     "post_messages": MESSAGE,
     "archive_objects": STORED_OBJECT,

@@ -8,10 +8,9 @@ from pyspark.sql.types import StructType
 from postyard.schemas import (
     BATCH_POST,
     FAULTS,
-    LONG,
     MESSAGE,
-    POST,
     REQUEST,
+    SOURCE_POST,
     STORED_OBJECT,
     STREAM_POST,
     TEXT,
@@ -40,21 +39,33 @@ def stream_table(spark: SparkSession, path: str, schema: StructType = STREAM_POS
     return FileTable(spark, path, schema)
 
 
-def rejected_requests(spark: SparkSession, path: str) -> KeyedTable:
-    """Requests that failed validation, with their raw body and all their faults."""
-    return KeyedTable(spark, path, layout(REQUEST, faults=FAULTS), ["request_id"])
-
-
-def rejected_rows(spark: SparkSession, path: str) -> FileTable:
-    """Upstream rows that failed validation, with all their faults."""
-    return FileTable(spark, path, layout(POST, index=LONG, faults=FAULTS))
-
-
-def dead_letters(spark: SparkSession, path: str) -> KeyedTable:
-    """Messages that name no post, with their envelope, their original bytes and the cause."""
-    return KeyedTable(spark, path, layout(MESSAGE, reason=TEXT), MESSAGE_ADDRESS)
-
-
-def unreadable_objects(spark: SparkSession, path: str) -> KeyedTable:
-    """Archived objects that name no post, with the cause."""
-    return KeyedTable(spark, path, layout(STORED_OBJECT, reason=TEXT), ["object_key"])
+class Quarantines:
+    """The tables, under one folder, in which jobs set aside what they cannot load."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
+        self._path = path
+
+    @property
+    def requests(self) -> KeyedTable:
+        """Requests that failed validation, with their raw body and all their faults."""
+        schema = layout(REQUEST, faults=FAULTS)
+        return KeyedTable(self._spark, f"{self._path}/rejected_requests", schema, ["request_id"])
+
+    @property
+    def rows(self) -> FileTable:
+        """Upstream rows that failed validation, with all their faults."""
+        schema = layout(SOURCE_POST, faults=FAULTS)
+        return FileTable(self._spark, f"{self._path}/rejected_rows", schema)
+
+    @property
+    def messages(self) -> KeyedTable:
+        """Dead letters: messages that name no post, with their envelope, bytes and the cause."""
+        schema = layout(MESSAGE, reason=TEXT)
+        return KeyedTable(self._spark, f"{self._path}/dead_letters", schema, MESSAGE_ADDRESS)
+
+    @property
+    def objects(self) -> KeyedTable:
+        """Archived objects that name no post, with the cause."""
+        schema = layout(STORED_OBJECT, reason=TEXT)
+        return KeyedTable(self._spark, f"{self._path}/unreadable_objects", schema, ["object_key"])

@@ -18,8 +18,12 @@ from postyard.streaming.memory import remember, with_day_no
 from postyard.streaming.runner import MicroBatch, Subscription, read_log_stream, run_micro_batches
 
 # A request has a request_id; a message has a log_offset.
-_EVENT = layout(day_no=LONG, slot=LONG, unique_id=TEXT, micros=LONG, request_id=LONG, log_offset=LONG)
-_DELIVERY = layout(request_id=LONG, unique_id=TEXT, delivered=BOOLEAN, log_offset=LONG, delay_ms=LONG)
+_EVENT = layout(
+    day_no=LONG, slot=LONG, unique_id=TEXT, micros=LONG, request_id=LONG, log_offset=LONG
+)
+_DELIVERY = layout(
+    request_id=LONG, unique_id=TEXT, delivered=BOOLEAN, log_offset=LONG, delay_ms=LONG
+)
 
 # Positions count half microseconds, so a block spans about two seconds of one post.
 _BLOCK_BITS = 22

@@ -77,11 +77,14 @@ class RetryFilter:
 
     def _contested_slots(self, memory: Memory) -> DataFrame:
         """The batch's slots that hold or may cause a retry, with the first messages around them."""
-        near = "OVER (PARTITION BY digest ORDER BY slot RANGE BETWEEN {} PRECEDING AND {} FOLLOWING)"
+        slots = "PARTITION BY digest ORDER BY slot RANGE BETWEEN"
+        up_to = f"OVER ({slots} 1 PRECEDING AND CURRENT ROW)"
+        onward = f"OVER ({slots} CURRENT ROW AND 1 FOLLOWING)"
+        around = f"OVER ({slots} 1 PRECEDING AND 1 FOLLOWING)"
         # All offsets of earlier batches are smaller, so their extreme times are all that matters.
         sent_before = f"""
-            max(latest) {near.format(1, 0)} >= first_micros - {self._within}
-            OR min(earliest) {near.format(0, 1)} <= first_micros + {self._within}"""
+            max(latest) {up_to} >= first_micros - {self._within}
+            OR min(earliest) {onward} <= first_micros + {self._within}"""
         first = "if(first_offset IS NULL, NULL, struct(first_offset, first_micros))"
         return (
             memory.new.drop("earliest", "latest")
@@ -89,7 +92,7 @@ class RetryFilter:
             .selectExpr(
                 "*",
                 f"{sent_before} AS sent_before",
-                f"collect_list({first}) {near.format(1, 1)} AS firsts",
+                f"collect_list({first}) {around} AS firsts",
             )
             .where("first_offset IS NOT NULL AND (sent_before OR messages > 1 OR size(firsts) > 1)")
             .select("digest", "slot", "first_offset", "sent_before", "firsts")

@@ -86,7 +86,8 @@ class TrendingTags:
             )
             .selectExpr("*", f"explode(sequence(0, {_WINDOWS_PER_MASK - 1})) AS bit")
             .where("getbit(now & ~before, bit) = 1")
-            .groupBy(F.expr(f"timestamp_micros((base + bit) * {self._slide}) AS window_start"), "tag")
+            .selectExpr(f"timestamp_micros((base + bit) * {self._slide}) AS window_start", "tag")
+            .groupBy("window_start", "tag")
             .agg(F.expr("count(*) AS posts"))
         )
         return with_day_no(gains, "window_start")

@@ -29,6 +29,13 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return [tuple(row.values()) for row in run_sql(data_dir, sql).to_pylist()]
 
 
+def values(rows: DataFrame, *columns: str) -> list:
+    """The sorted values of one SQL expression, or the sorted tuples of several. Nulls come last."""
+    found = _rows(rows.selectExpr(*columns).toDF(*map(str, range(len(columns)))).toArrow())
+    ordered = sorted(found.elements(), key=lambda row: [(value is None, value) for value in row])
+    return ordered if len(columns) > 1 else [row[0] for row in ordered]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Require the same column names, types and rows, in any row order."""
     assert_same_table(result.toArrow(), run_sql(data_dir, sql))

@@ -21,7 +21,9 @@ Rows = list[dict]
 
 def archive_compact(rows: Rows, data_dir: str) -> None:
     columns = ["object_key", "modified_at", "body", "unique_id"]
-    objects = f"SELECT {', '.join(columns)} FROM {{{{parsed_objects}}}} WHERE object_key != 'posts/'"
+    objects = """
+        SELECT object_key, modified_at, body, unique_id
+        FROM {{parsed_objects}} WHERE object_key != 'posts/'"""
     assert _bag(rows, columns) == Counter(sql_rows(data_dir, objects))
     homes = {(row["unique_id"], row["packed_file"]) for row in rows if row["unique_id"] is not None}
     assert len(homes) == len(dict(homes))
@@ -46,6 +48,20 @@ def stream_clean_republish(rows: Rows, data_dir: str) -> None:
         assert json.loads(row["value_json"]) == post
 
 
+def stream_closed_hours(rows: Rows, data_dir: str) -> None:
+    closed_hours = """
+        SELECT {{msg_hour}} AS hour_start,
+               count(*) FILTER (coalesce(msg_time >= high - INTERVAL 1 HOUR, true)), count(*)
+        FROM (SELECT msg_time, max(msg_time) OVER (ORDER BY log_offset) AS high FROM post_messages)
+        GROUP BY hour_start
+        HAVING hour_start + INTERVAL 2 HOUR <= (SELECT max(msg_time) FROM post_messages)"""
+    published = {row["hour_start"]: row["messages"] for row in rows}
+    assert len(published) == len(rows)
+    for hour, on_time, messages in sql_rows(data_dir, closed_hours):
+        assert on_time <= published.pop(hour, 0) <= messages
+    assert not published
+
+
 def packed_posts(rows: Rows, data_dir: str) -> None:
     stored = run_sql(data_dir, "FROM stream_posts").to_pylist()
     assert len(rows) == len(stored)
@@ -228,7 +244,8 @@ def follower_count_estimate(rows: Rows, data_dir: str) -> None:
         actual, predicted = np.array(test).T
         assert np.corrcoef(actual, predicted)[0, 1] > 0
         if len(train) >= 5000:
-            assert np.abs(actual - predicted).mean() <= 0.96 * np.abs(actual - np.mean(train)).mean()
+            baseline = np.abs(actual - np.mean(train)).mean()
+            assert np.abs(actual - predicted).mean() <= 0.96 * baseline
 
 
 def post_topics(rows: Rows, data_dir: str) -> None:

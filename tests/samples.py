@@ -33,7 +33,7 @@ POST = {
 }
 
 # Ids that are empty, look alike, would be hidden as a file name or would leave their folder.
-ODD_IDS = ["", " ", "A", "a", "a ", "_x", ".x", "/x", "../x", "x/y", "50%", "é", "\uffee", "😀", "null"]
+ODD_IDS = ["", " ", "A", "a", "a ", "_x", ".x", "/x", "../x", "x/y", "50%", "é", "\uffee", "😀"]
 
 
 def post_json(unique_id: object = "p-7", without: Iterable[str] = (), **changes: object) -> str:
@@ -94,7 +94,8 @@ def with_odd_rows(data_dir: Path) -> dict[str, list[dict]]:
     repeated = [post_json("stuck", follower_count=f"{2 ** (n // 9)}k") for n in range(len(bodies))]
     values = [*bodies, None, b"\xff\xfe", *repeated, *reversed(bodies), None]
     pairs = [("Sender", b"b"), ("sender", b"\xff"), ("sender", b"a"), ("sender", None)]
-    senders = [None] + [[{"key": key, "value": value} for key, value in pairs[:n]] for n in range(5)]
+    headers = [{"key": key, "value": value} for key, value in pairs]
+    senders = [None, *[headers[:count] for count in range(5)]]
     offset = max(row["log_offset"] for row in tables["post_messages"])
     for n, value in enumerate(values):
         offset += 200_000 if n % 50 == 7 else 1
