@@ -7,16 +7,21 @@ one of these gaps by adjusting the text before Spark parses it, so the work stay
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
 from postyard.functions.columns import ColumnOrName, bind
-from postyard.schemas import TEXT
+from postyard.schemas import INT, TEXT, layout
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MEMBERS = MapType(TEXT, TEXT)
 
+# The field names of a wrapper around each text. No payload can know them and end the wrapper early.
+_VALUES, _END = (f"{name}_{uuid.uuid4().hex[:12]}" for name in ("values", "end"))
+
 # What Spark makes of a number that may have been written in another way.
 _RESPELLED = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
 
@@ -36,7 +41,7 @@ def pack_json(*columns: ColumnOrName) -> Column:
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one well-formed JSON value of any type."""
-    return F.coalesce(bind(_fenced(text, TEXT), _reaches_fence), F.lit(False))
+    return F.coalesce(bind(_fenced(text, TEXT), _holds_one_value), F.lit(False))
 
 
 def parse_json(text: ColumnOrName, schema: StructType) -> Column:
@@ -121,13 +126,17 @@ def member_type(value: Column, beyond_64_bits: str = "integer") -> Column:
 
 
 def _fenced(text: ColumnOrName, data_type: DataType) -> Column:
-    """Parse ``[text,null]``, which makes anything after the first value a syntax error."""
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), ArrayType(data_type), _STRICT)
+    """Parse ``{"values": [text], "end": 0}``, where stray text after the value is an error."""
+    wrapped = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f'],"{_END}":0}}'))
+    return F.from_json(wrapped, layout(**{_VALUES: ArrayType(data_type), _END: INT}), _STRICT)
 
 
-def _reaches_fence(items: Column) -> Column:
-    return (F.array_size(items) == 2) & F.isnull(F.get(items, 1))
+def _holds_one_value(fenced: Column) -> Column:
+    return fenced[_END].isNotNull() & (F.array_size(fenced[_VALUES]) == 1)
 
 
 def _only_value(text: ColumnOrName, data_type: DataType) -> Column:
-    return bind(_fenced(text, data_type), lambda items: F.when(_reaches_fence(items), items[0]))
+    def unwrap(fenced: Column) -> Column:
+        return F.when(_holds_one_value(fenced), fenced[_VALUES][0])
+
+    return bind(_fenced(text, data_type), unwrap)

@@ -60,7 +60,7 @@ def stream_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
         for log in arrivals:
             if not _await_ending(job.start(log, run.subscription()), KeyViolation):
                 break
-    return stoppage(job.refusals.read(), run.table("post_messages"), run.table("stream_posts"))
+    return stoppage(job.violation.read(), run.table("post_messages"), run.table("stream_posts"))
 
 
 def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:

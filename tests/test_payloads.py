@@ -24,7 +24,7 @@ LITERALS = [
     *["0", "-0", "7", "-7.9", "1.50", "1e3", "1E-2", "2147483647.9", "2147483648", "-2147483649"],
     *["1e999", "1" + "0" * 30, "0.99999999999999999999", "true", "false", "null"],
     *["[]", "[1]", '{"z":1}', '""', '"7"', '" +7 "', '"7.0"', '"1.50"', '"\\t7"', '"0"', '"true"'],
-    *['"[x"', '"{"', r'"a\" \\"', r'"""', '"Infinity"', '"' + "0" * 50 + '7"'],
+    *['"[x"', '"{"', r'"a\" \\"', r'"\u0022"', '"Infinity"', '"' + "0" * 50 + '7"'],
     *["NaN", "'x'", "07", "+7", "1.", "", '"\\q"', "7,"],
 ]
 TYPE_NAMES = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
