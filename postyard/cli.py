@@ -1,6 +1,6 @@
 """The command line: one subcommand per job, for a person or a scheduler to call.
 
-Every command can simply be run again after a failure.
+A job that has failed is simply run again.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from postyard.jobs import archive, exports, history, ingest, load, system
 from postyard.plans.catalog import all_plans
 from postyard.schemas import REQUEST
 from postyard.session import build_session
-from postyard.sources import addresses, stores
+from postyard.sources import addresses, snapshot, stores
 from postyard.sources.logs import Log
 from postyard.sources.tables import FileTable, InsertTarget, UpsertTarget
 from postyard.streaming.delivery import RequestDelivery
@@ -84,9 +84,11 @@ _OPTIONS = {
     "--until-drained": _switch("work off what the log holds, then stop"),
     "monitor": {"choices": sorted(_MONITORS)},
     "result": {"choices": sorted(_RESULTS)},
+    "kind": {"choices": ["requests", "rows", "messages", "objects"]},
     "plan": {"choices": sorted(all_plans()), "metavar": "plan", "help": "see the plans command"},
 }
 _ARCHIVE = ("--archive", "--folder")
+_SYSTEM = ("--requests", "--log", *_ARCHIVE, "--batch-table", "--stream-table")
 _STREAM = ("--log", "--work-dir", "--start", "--interval", "--max-rate", "--until-drained")
 
 
@@ -100,6 +102,9 @@ class Call(argparse.Namespace):
     def read_requests(self) -> DataFrame:
         return self.spark.read.schema(REQUEST).parquet(self.requests, recursiveFileLookup=True)
 
+    def read_source(self) -> DataFrame:
+        return addresses.read_source_table(self.spark, self.source)
+
     def open_log(self) -> Log:
         return addresses.open_log(self.spark, self.log)
 
@@ -152,8 +157,8 @@ def _ingest(call: Call) -> None:
 @_command("publish-source", "--source", "--log", "--work-dir", "--label")
 def _publish_source(call: Call) -> None:
     """Validate the whole upstream table and publish its valid rows."""
-    posts = addresses.read_source_table(call.spark, call.source)
-    ingest.publish_source_table(posts, call.open_log(), call.quarantines().rows, call.label)
+    targets = call.open_log(), call.quarantines().rows
+    ingest.publish_source_table(call.read_source(), *targets, call.label)
 
 
 @_command("archive", "--log", *_ARCHIVE, "--work-dir")
@@ -179,7 +184,7 @@ def _catch_up(call: Call) -> None:
     load.catch_up(call.open_archive(), table, quarantine, call.folder, call.scale_decimals)
 
 
-@_command("all", "--requests", "--log", *_ARCHIVE, "--batch-table", "--stream-table", "--work-dir")
+@_command("all", *_SYSTEM, "--work-dir")
 def _all(call: Call) -> None:
     """Take requests through every stage into both tables."""
     targets = call.open_archive(), call.open_batch_table(), call.open_stream_table()
@@ -294,6 +299,28 @@ def _read(call: Call) -> None:
     call.deliver(_RESULTS[call.result](call.spark, call.out).read())
 
 
+@_command("quarantine", "kind", "--work-dir", "--save")
+def _quarantine(call: Call) -> None:
+    """Show or save what a job has set aside, with the causes."""
+    call.deliver(getattr(call.quarantines(), call.kind).read())
+
+
+@_command("snapshot", "--source", *_SYSTEM, "--snapshot")
+def _snapshot(call: Call) -> None:
+    """Copy the six stores into a new folder, for the plan command to work on."""
+    # Later stages go first, so that no copied row comes from one that the snapshot lacks.
+    readers = {
+        "stream_posts": call.open_stream_table().read,
+        "batch_posts": call.open_batch_table().read,
+        "archive_objects": call.open_archive().read,
+        "post_messages": call.open_log().read,
+        "post_requests": call.read_requests,
+        "source_posts": call.read_source,
+    }
+    for table, read in readers.items():
+        snapshot.save(read(), call.snapshot, table)
+
+
 @_command("plan", "plan", "--snapshot", "--save")
 def _plan(call: Call) -> None:
     """Run a report, a model or a rehearsal of a job on a snapshot of the system."""

@@ -15,7 +15,7 @@ IS_HELD_OUT = "index_var % 5 <=> 0"
 def post_words() -> Column:
     """The different lower-cased words of the whole title and description, in any script."""
     text = F.lower(F.concat_ws(" ", "title", "description"))
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0))
+    return F.array_remove(F.array_distinct(F.split(text, r"[^\p{L}\p{M}\p{N}]+")), "")
 
 
 def tag_terms() -> Column:

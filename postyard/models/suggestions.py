@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postyard.functions.cleaning import distinct_tags
@@ -46,17 +46,19 @@ def suggest_tags(tagged: DataFrame, count: int = 5) -> DataFrame:
     def first_lacking(ranking: str) -> str:
         return f"slice(array_except(slice({ranking}, 1, size(tags) + {count}), tags), 1, {count})"
 
-    uses = tagged.repartition("unique_id").selectExpr("*", "explode_outer(tags) AS tag")
-    doubt = "-get(confidences, int(array_position(companions, companion)) - 1) AS doubt"
-    ranked = "sort_array(collect_list(struct(doubt, companion)) FILTER (WHERE doubt IS NOT NULL))"
+    # Each of a post's tags offers its best companions, and the first also the popular tags. The
+    # offers are ranked by cost: minus the confidence for a rule, and the place for a popular tag.
+    confidence = "confidences[int(array_position(companions, offer)) - 1]"
+    by_rule = f"transform({first_lacking('companions')}, offer -> (-{confidence} AS cost, offer))"
+    by_use = f"transform({first_lacking('popular')}, (offer, n) -> (double(n) AS cost, offer))"
+    offers = f"concat(ifnull({by_rule}, array()), if(pos > 0, array(), {by_use})) AS offers"
+    uses = tagged.repartition("unique_id").selectExpr("*", "posexplode_outer(tags) AS (pos, tag)")
     return (
         rules.join_to(uses, ["tag"], spread_by=["unique_id"], how="left")
-        .selectExpr("*", f"explode_outer({first_lacking('companions')}) AS companion")
-        .selectExpr("unique_id", "tags", "companion", doubt)
-        .groupBy("unique_id", "tags")
-        .agg(F.expr(f"{ranked}.companion AS by_rule"))
-        .withColumn("popular", _most_popular(tags).scalar())
-        .selectExpr("*", f"array_union(by_rule, {first_lacking('popular')}) AS ranking")
+        .withColumn("popular", _most_popular(tags))
+        .selectExpr("unique_id", offers)
+        .groupBy("unique_id")
+        .agg(F.expr("array_distinct(sort_array(flatten(collect_list(offers))).offer) AS ranking"))
         .selectExpr("unique_id", f"posexplode(slice(ranking, 1, {count}))")
         .selectExpr("unique_id", "pos + 1 AS position", "col AS suggested_tag")
     )
@@ -79,7 +81,8 @@ def _rules(tagged: DataFrame, tags: Lookup) -> DataFrame:
     )
 
 
-def _most_popular(tags: Lookup) -> DataFrame:
+def _most_popular(tags: Lookup) -> Column:
     """One array of the most used tags, as deep as any post can read."""
-    ranking = tags.rows.selectExpr("struct(-posts AS rarity, tag) AS entry").orderBy("entry")
-    return ranking.limit(tags.measures["depth"]).selectExpr("sort_array(collect_list(entry)).tag")
+    entries = tags.rows.selectExpr("struct(-posts AS rarity, tag) AS entry")
+    leaders = entries.orderBy("entry").limit(tags.measures["depth"])
+    return leaders.selectExpr("sort_array(collect_list(entry)).tag").scalar()

@@ -19,7 +19,7 @@ def with_running(
     keys: Sequence[str] = (),
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
-    block_bits: int = 16,
+    block_bits: int = 14,
 ) -> DataFrame:
     """Add aggregates over the rows ``before`` and ``after`` each row of the same key.
 
@@ -29,7 +29,8 @@ def with_running(
 
     The order is cut into blocks of ``2 ** block_bits`` positions. Each block is reduced to one
     row, those few rows are accumulated, and each block then starts from what the others add up
-    to. The input is read twice, so it should be cheap to compute or already stored.
+    to. That pays as long as a large key has many rows per block, as it has with log offsets. The
+    input is read twice, so it should be cheap to compute or already stored.
     """
     before, after = before or {}, after or {}
     folds = {**before, **after}

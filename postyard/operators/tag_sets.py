@@ -27,10 +27,13 @@ def tag_counts(tagged: DataFrame, min_posts: int = 1) -> DataFrame:
 def frequent_pairs(tagged: DataFrame, frequent_tags: Lookup, min_posts: int) -> DataFrame:
     """``(tag_a, tag_b, together)`` for the pairs on at least ``min_posts`` posts, ``tag_a`` first.
 
-    ``frequent_tags`` lists the tags on that many posts; no other can be part of such a pair.
+    Pairs are counted in the task that reads their post. Only a long list is first rid of the tags
+    outside ``frequent_tags``, which cannot be in such a pair, and then shared between tasks.
     """
+    is_long = f"size(tags) > {_FIRST_TAGS_PER_PIECE}"
+    short = tagged.where(f"NOT {is_long}").selectExpr("sort_array(tags) AS tags", "1L AS weight")
     return (
-        _first_tags(_pieces(tagged, frequent_tags))
+        _first_tags(short.union(_pieces(tagged.where(is_long), frequent_tags)))
         .selectExpr("tag_set AS tag_a", "explode(rest) AS tag_b", "weight")
         .groupBy("tag_a", "tag_b")
         .agg(F.expr("sum(weight) AS together"))

@@ -14,7 +14,11 @@ from postyard.sources.snapshot import load
 
 
 def log_archive_drain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the log into an empty archive; returns each post's archived record."""
+    """Drain the log into an empty archive; returns each post's archived record.
+
+    The archive outlives the log's retention. It keeps each post's last message as it was sent, so
+    that the cleaning rules can change later.
+    """
     run = Workspace(spark, data_dir)
     archive = run.empty_archive()
     drain_log(run.table("post_messages"), archive, run.quarantines.messages)
@@ -22,7 +26,11 @@ def log_archive_drain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the log into the archive in three scheduled runs; returns every object and its fate."""
+    """Merge the log into the archive in three scheduled runs; returns every object and its fate.
+
+    Each run reads only what came since the one before. ``action`` says whether an object was kept,
+    replaced or added; nothing is ever deleted.
+    """
     run = Workspace(spark, data_dir)
     archive, dead_letters = run.filled_archive(), run.quarantines.messages
     with run.replayed_log(parts=3) as arrivals:
@@ -39,7 +47,11 @@ def archive_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack the archive into a few large files; returns every object with the file that holds it."""
+    """Pack the archive into a few large files; returns every object with the file that holds it.
+
+    Millions of tiny objects are slow to list and to read. Nothing is lost in packing, not even
+    unreadable objects.
+    """
     run = Workspace(spark, data_dir)
     packed = compacted_archive(spark, run.path("compacted"))
     compact_archive(run.table("archive_objects"), packed)
@@ -49,22 +61,37 @@ def archive_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_list_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All archived objects, with the file names that would collide in one flat folder."""
+    """All archived objects, with the file names that would collide in one flat folder.
+
+    A download names each file after the second piece of its key, so objects that share that name
+    would overwrite each other.
+    """
     return reports.name_collisions(load(spark, data_dir, "archive_objects"))
 
 
 def archive_schema_infer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The schema that all archived records together imply."""
+    """The schema that all archived records together imply.
+
+    Shows what a reader without a declared schema would get, including unknown fields and types that
+    one stray record has widened.
+    """
     return reports.infer_schema(load(spark, data_dir, "archive_objects"))
 
 
 def archive_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plan that gives every archived post one record at a safe key."""
+    """The plan that gives every archived post one record at a safe key.
+
+    Keys made from raw ids can be hidden, nested or outside the folder. This only says what to keep,
+    move or drop, and changes nothing.
+    """
     return reports.key_repair_plan(load(spark, data_dir, "archive_objects"))
 
 
 def archive_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts for which the archive is behind the log."""
+    """The posts for which the archive is behind the log.
+
+    The check to run after the archiver, and a measure of what the next batch load would still miss.
+    """
     return reports.lagging_posts(
         load(spark, data_dir, "post_messages"), load(spark, data_dir, "archive_objects")
     )

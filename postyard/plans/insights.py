@@ -15,94 +15,157 @@ from postyard.sources.snapshot import load
 
 
 def daily_category_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The posts and followers of each category at the end of each day."""
+    """The posts and followers of each category at the end of each day.
+
+    A post counts with its latest message up to that day, and keeps counting on the days without
+    one.
+    """
     return posts.daily_stock(load(spark, data_dir, "post_messages"))
 
 
 def category_media_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored posts by category and media kind, with subtotals."""
+    """The stored posts by category and media kind, with subtotals.
+
+    The overview for a dashboard: posts, followers, tags and downloads at every level in one table.
+    """
     return posts.media_cube(load(spark, data_dir, "batch_posts"))
 
 
 def top_posts_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's ten posts with the most followers."""
+    """Each category's ten posts with the most followers.
+
+    Only a post's last message counts, so neither resends nor outdated counts get into the ranking.
+    """
     return posts.top_posts(load(spark, data_dir, "post_messages"))
 
 
 def followers_by_tag_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distribution of follower counts for each number of tags."""
+    """The distribution of follower counts for each number of tags.
+
+    Shows whether posters with a large following tag differently. The quantiles are exact.
+    """
     return posts.follower_distribution(load(spark, data_dir, "batch_posts"))
 
 
 def download_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pending downloads, rolled up along the storage folder tree."""
+    """The pending downloads, rolled up along the storage folder tree.
+
+    Reposts share images, so the distinct pending images, and not the posts, are the work that is
+    left.
+    """
     return posts.folder_backlog(load(spark, data_dir, "batch_posts"))
 
 
 def repost_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The groups of posts that are tied together by shared images."""
+    """The groups of posts that are tied together by shared images.
+
+    A repost has an id of its own, so the key cannot reveal it. Edits can chain several images into
+    one group.
+    """
     return posts.shared_image_groups(
         load(spark, data_dir, "post_messages"), load(spark, data_dir, "batch_posts")
     )
 
 
 def tag_weekly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each week's twenty fastest-rising tags."""
+    """Each week's twenty fastest-rising tags.
+
+    A post counts once per week, so resending it cannot make a tag trend.
+    """
     return tags.weekly_trends(load(spark, data_dir, "post_messages"))
 
 
 def top_tags_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's ten most used tags."""
+    """Each category's ten most used tags.
+
+    ``share`` relates a tag to all the category's posts, which makes small and large categories
+    comparable.
+    """
     return tags.top_tags(load(spark, data_dir, "stream_posts"))
 
 
 def tag_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that differ only in case or padding, with the spelling to prefer."""
+    """The tags that differ only in case or padding, with the spelling to prefer.
+
+    Cleaning splits tag lists without trimming or folding them. Joining on this table merges the
+    variants.
+    """
     return tags.spelling_variants(load(spark, data_dir, "batch_posts"))
 
 
 def tag_pair_lift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The tags that are used together, and how much more often than by chance."""
+    """The tags that are used together, and how much more often than by chance.
+
+    A lift above 1 separates tags that belong together from those that are merely both popular.
+    """
     return tags.pair_lift(load(spark, data_dir, "batch_posts"))
 
 
 def frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bundles of two to four tags that keep being used together."""
+    """The bundles of two to four tags that keep being used together.
+
+    A bundle must be on at least three posts and on one tagged post in a thousand.
+    """
     return tags.tag_bundles(load(spark, data_dir, "stream_posts"))
 
 
 def tag_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every tag's PageRank in the network of tags used together."""
+    """Every tag's PageRank in the network of tags used together.
+
+    Unlike a plain count, the score favours tags that tie many other well-connected tags together.
+    """
     return rank_tags(load(spark, data_dir, "batch_posts"))
 
 
 def tag_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The communities in the network of tags used together."""
+    """The communities in the network of tags used together.
+
+    They are found from the tags alone, so they show themes that the categories may miss.
+    """
     return find_communities(load(spark, data_dir, "batch_posts"))
 
 
 def related_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Up to five posts with largely the same tags for each post."""
+    """Up to five posts with largely the same tags for each post.
+
+    For recommendations. Two posts are related if they share at least two tags and at least half of
+    all the tags they have.
+    """
     return find_related(load(spark, data_dir, "batch_posts"))
 
 
 def tag_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five further tags for each post, learned without the held-out tags."""
+    """Five further tags for each post, learned without the held-out tags.
+
+    Every fifth post with three or more tags has its last one hidden, so that the suggestions can be
+    scored against it.
+    """
     return suggest_tags(visible_tags(load(spark, data_dir, "batch_posts")))
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted category for each post, beside the stored one."""
+    """A predicted category for each post, beside the stored one.
+
+    Fills missing categories and points at doubtful ones. Every fifth post is held out of training,
+    so each run shows its own accuracy.
+    """
     return predict_categories(load(spark, data_dir, "batch_posts"))
 
 
 def follower_count_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A predicted follower count for each post, on a logarithmic scale."""
+    """A predicted follower count for each post, on a logarithmic scale.
+
+    Gives the posts whose count cleaning could not read a usable value. Every fifth post is held out
+    of training, to show the error.
+    """
     return predict_followers(load(spark, data_dir, "batch_posts"))
 
 
 def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A row of ``kind`` topic with each topic's main words, and one of kind post with each mix."""
+    """A row of ``kind`` topic with each topic's main words, and one of kind post with each mix.
+
+    The topics come from titles and descriptions alone, and there are more of them than categories.
+    """
     stored = load(spark, data_dir, "batch_posts")
     model = learn_topics(stored)
     topics = model.describe(spark).selectExpr("'topic' AS kind", "*")

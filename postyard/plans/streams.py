@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postyard.operators.records import flatten_struct, identify
 from postyard.plans.workspace import Workspace
 from postyard.reports.log import stoppage
-from postyard.schemas import LONG, STREAM_POST
+from postyard.schemas import STREAM_POST
 from postyard.sources.logs import Block
 from postyard.streaming.delivery import RequestDelivery
 from postyard.streaming.followers import FollowerJumps
@@ -30,7 +30,11 @@ class Interruption(Exception):
 
 
 def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into a new insert-only table; returns the table."""
+    """Stream the log into a new insert-only table; returns the table.
+
+    The fast path: a post is stored, cleaned, as soon as its first message comes. Later messages and
+    those without an id are recorded as refused.
+    """
     run = Workspace(spark, data_dir)
     table = run.empty_stream_table()
     run.stream_log(InsertOnlyLoad(spark, table, run.path("load")).start)
@@ -38,7 +42,11 @@ def stream_clean_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream into the filled table with a crash that makes one batch come twice; returns it."""
+    """Stream into the filled table with a crash that makes one batch come twice; returns it.
+
+    A rehearsal of recovery: the table must end up as it would without the crash, with its earlier
+    rows untouched.
+    """
 
     def crash(batch: MicroBatch) -> None:
         raise Interruption(f"after batch {batch.number}")
@@ -53,7 +61,11 @@ def stream_clean_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream into the filled table under a strict key; returns the message that stops the load."""
+    """Stream into the filled table under a strict key; returns the message that stops the load.
+
+    For targets where a bad key must be looked at and not passed over. The result also counts the
+    messages before the stop and those held up by it.
+    """
     run = Workspace(spark, data_dir)
     job = InsertOnlyLoad(spark, run.filled_stream_table(), run.path("load"), on_conflict="error")
     with run.replayed_log() as arrivals:
@@ -64,7 +76,11 @@ def stream_load_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_start_at_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Subscribe when half the log is there, and be down for its last quarter; returns the table."""
+    """Subscribe when half the log is there, and be down for its last quarter; returns the table.
+
+    Only the first start skips the backlog. A restart goes on from the saved position, so nothing
+    sent in the meantime is lost.
+    """
     run = Workspace(spark, data_dir)
     table = run.empty_stream_table()
     job = InsertOnlyLoad(spark, table, run.path("load"))
@@ -85,7 +101,8 @@ def stream_capped_intake(
 ) -> DataFrame:
     """Work off the whole log at ``rate`` messages a second; returns each batch's figures.
 
-    The trigger interval is the shortest that clears the backlog in ``batches`` batches.
+    The cap keeps a backlog from swamping the target. The trigger interval is the shortest that
+    clears this one in ``batches`` batches, which follow each other without the wait.
     """
     run = Workspace(spark, data_dir)
     interval = max(-(-run.table("post_messages").count() // (rate * batches)), 1)
@@ -101,16 +118,24 @@ def stream_capped_intake(
 
 
 def stream_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log into the filled upsert table; returns it with each row's winning offset."""
+    """Stream the log into the filled upsert table; returns it with each row's winning offset.
+
+    Spares consumers the wait for the daily batch load. The stored offset keeps a replayed batch
+    from bringing back an older version.
+    """
     run = Workspace(spark, data_dir)
-    table = run.filled_batch_table(log_offset=(LONG, "bigint(NULL)"))
+    table = run.filled_batch_table("bigint(NULL) AS log_offset")
     dead_letters = run.quarantines.messages
     run.stream_log(lambda log, subscription: upsert_stream(log, table, dead_letters, subscription))
     return table.read()
 
 
 def stream_clean_republish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every cleaned message to a second log; returns that log, decoded."""
+    """Publish every cleaned message to a second log; returns that log, decoded.
+
+    Downstream consumers then need not know the cleaning rules. Each message gives exactly one, even
+    if it was unreadable.
+    """
     run = Workspace(spark, data_dir)
     cleaned = run.empty_log("cleaned-posts")
     run.stream_log(lambda log, subscription: republish_stream(log, cleaned, subscription))
@@ -121,7 +146,11 @@ def stream_clean_republish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the log without retries; returns the messages that passed."""
+    """Copy the log without retries; returns the messages that passed.
+
+    A retry has the same bytes as an earlier message within ten minutes of it. Edits and later
+    resends pass.
+    """
     run = Workspace(spark, data_dir)
     filtered = run.empty_log()
     run.stream_log(RetryFilter(spark, filtered, run.path("memory")).start)
@@ -129,7 +158,11 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_request_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match the stream of requests with the log; returns every valid request's delivery."""
+    """Match the stream of requests with the log; returns every valid request's delivery.
+
+    A request counts as delivered if its post reaches the log within five minutes. The others were
+    accepted and then lost.
+    """
     run = Workspace(spark, data_dir)
     job = RequestDelivery(spark, run.path("delivery"))
     with run.replayed_requests() as requests, run.replayed_log() as messages:
@@ -139,32 +172,56 @@ def stream_request_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep hourly figures per category from the stream; returns them."""
+    """Keep hourly figures per category from the stream; returns them.
+
+    A late message corrects its hour however late it is, so the figures are always exact but never
+    final.
+    """
     return _monitor(spark, data_dir, HourlyCategories)
 
 
 def stream_closed_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each hour's message count once, an hour after it ends; returns the closed hours."""
+    """Publish each hour's message count once, an hour after it ends; returns the closed hours.
+
+    For consumers that cannot take corrections. In exchange, a message that comes after its hour has
+    closed is not counted.
+    """
     return _monitor(spark, data_dir, ClosedHours)
 
 
 def stream_sender_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count faulty messages per day and sender from the stream; returns the counts."""
+    """Count faulty messages per day and sender from the stream; returns the counts.
+
+    Shows which sender to turn to about messages that bypass validation or lose their follower count
+    in cleaning.
+    """
     return _monitor(spark, data_dir, SenderQuality)
 
 
 def stream_trending_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the five top tags of every sliding day from the stream; returns them."""
+    """Keep the five top tags of every sliding day from the stream; returns them.
+
+    A window starts every six hours. Tags are ranked by distinct posts, so a stuck client cannot
+    make one trend.
+    """
     return _monitor(spark, data_dir, TrendingTags)
 
 
 def stream_post_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect posts that are sent in quick succession; returns the bursts."""
+    """Detect posts that are sent in quick succession; returns the bursts.
+
+    Three or more messages, each within half an hour of the last, are the sign of a stuck or
+    spamming client.
+    """
     return _monitor(spark, data_dir, PostBursts)
 
 
 def stream_follower_jumps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raise an alert when a follower count doubles or halves; returns the alerts."""
+    """Raise an alert when a follower count doubles or halves; returns the alerts.
+
+    Such a jump between two messages of one post is more likely a fault in the data than a real
+    change.
+    """
     return _monitor(spark, data_dir, FollowerJumps)
 
 

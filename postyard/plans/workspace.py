@@ -8,7 +8,6 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DataType
 
 from postyard.schemas import layout
 from postyard.session import scratch_path
@@ -70,13 +69,19 @@ class Workspace:
         archive.replace(self.table("archive_objects").selectExpr("*", "bigint(NULL) AS log_offset"))
         return archive
 
-    def filled_batch_table(self, **extra: tuple[DataType, str]) -> KeyedTable:
-        """An upsert table with the snapshot's rows and ``extra`` columns of ``(type, SQL)``."""
-        return self._filled(stores.batch_table, "batch_posts", extra)
+    def filled_batch_table(self, *extra_columns: str) -> KeyedTable:
+        """An upsert table with the snapshot's rows, and further columns given as SQL."""
+        rows = self.table("batch_posts").selectExpr("*", *extra_columns)
+        table = stores.batch_table(self.spark, self.path("batch_posts"), layout(rows.schema))
+        table.replace(rows)
+        return table
 
-    def filled_stream_table(self, **extra: tuple[DataType, str]) -> FileTable:
-        """An insert-only table with the snapshot's rows and ``extra`` columns likewise."""
-        return self._filled(stores.stream_table, "stream_posts", extra)
+    def filled_stream_table(self, *extra_columns: str) -> FileTable:
+        """An insert-only table with the snapshot's rows, and further columns given as SQL."""
+        rows = self.table("stream_posts").selectExpr("*", *extra_columns)
+        table = stores.stream_table(self.spark, self.path("stream_posts"), layout(rows.schema))
+        table.replace(rows)
+        return table
 
     def subscription(self, **changes: object) -> Subscription:
         """A subscription that works off the log from its start and then stops."""
@@ -102,10 +107,3 @@ class Workspace:
         with self.replayed_log() as arrivals:
             for log in arrivals:
                 start(log, self.subscription()).awaitTermination()
-
-    def _filled(self, open_table: Callable, name: str, extra: dict[str, tuple[DataType, str]]):
-        types = {column: data_type for column, (data_type, _) in extra.items()}
-        values = [f"{value} AS {column}" for column, (_, value) in extra.items()]
-        table = open_table(self.spark, self.path(name), layout(snapshot.TABLES[name], **types))
-        table.replace(self.table(name).selectExpr("*", *values))
-        return table

@@ -1,4 +1,4 @@
-"""Sessions, shared scratch space and the two ways in which a job keeps an intermediate result."""
+"""Sessions, shared scratch space and the ways in which a job keeps an intermediate result."""
 
 from __future__ import annotations
 
@@ -92,9 +92,12 @@ def compute(rows: DataFrame) -> None:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """Change one session setting for the length of a block."""
-    before = spark.conf.get(name)
+    before = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)

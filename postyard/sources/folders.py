@@ -23,7 +23,8 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_type = self._java("hadoop.fs.Path")
         root = self._path_type(path)
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._system.makeQualified(root).toString().rstrip("/")
@@ -40,7 +41,10 @@ class Folder:
         folder = self._at(inside)
         if not self._system.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(folder))
+        # The listing leaves the JVM as one string, "{folder/a,folder/b}", to save a call per name.
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(folder))
+        listing = self._java("commons.lang3.ArrayUtils").toString(paths)
+        return sorted(entry[:-1] for entry in listing.split(f"{folder}/")[1:])
 
     def matching(self, pattern: re.Pattern[str], inside: str = "") -> list[re.Match[str]]:
         """The matches of the names that fit a pattern, in order of name."""
@@ -82,3 +86,6 @@ class Folder:
 
     def _at(self, name: str):
         return self._path_type(self / name)
+
+    def _java(self, class_name: str):
+        return getattr(self._jvm, f"org.apache.{class_name}")

@@ -14,6 +14,7 @@ from postyard.schemas import (
     STREAM_POST,
     layout,
 )
+from postyard.sources.formats import conform
 
 # Stored tables hold the upstream row number in 64 bits, although new posts must fit 32.
 TABLES = {
@@ -29,3 +30,8 @@ TABLES = {
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
     return spark.read.schema(TABLES[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
+def save(rows: DataFrame, data_dir: str, table: str) -> None:
+    """Add a table to a snapshot. One that is already there is left as it is, with an error."""
+    conform(rows, TABLES[table]).write.parquet(f"{data_dir}/{table}.parquet", compression="zstd")

@@ -14,12 +14,18 @@ from postyard.operators.validation import IS_VALID, check_json
 from postyard.schemas import BOOLEAN, LONG, TEXT, layout
 from postyard.sources.logs import Feed
 from postyard.sources.tables import FileTable, KeyedTable
-from postyard.streaming.memory import remember, with_day_no
+from postyard.streaming.memory import Memory, remember, with_day_no
 from postyard.streaming.runner import MicroBatch, Subscription, read_log_stream, run_micro_batches
 
 # A request has a request_id; a message has a log_offset.
 _EVENT = layout(
-    day_no=LONG, slot=LONG, unique_id=TEXT, micros=LONG, request_id=LONG, log_offset=LONG
+    day_no=LONG,
+    slot=LONG,
+    unique_id=TEXT,
+    micros=LONG,
+    is_request=BOOLEAN,
+    request_id=LONG,
+    log_offset=LONG,
 )
 _DELIVERY = layout(
     request_id=LONG, unique_id=TEXT, delivered=BOOLEAN, log_offset=LONG, delay_ms=LONG
@@ -60,50 +66,44 @@ class RequestDelivery:
         return self._deliveries.read()
 
     def _write(self, batch: MicroBatch) -> None:
-        events = batch.rows.groupBy("day_no", "slot", "unique_id", "micros", "request_id").agg(
-            F.expr("min(log_offset) AS log_offset")
+        events = (
+            batch.rows.groupBy("day_no", "slot", "unique_id", "micros", "request_id")
+            .agg(F.expr("min(log_offset) AS log_offset"))
+            .selectExpr("*", "request_id IS NOT NULL AS is_request")
         )
-        new, earlier, _ = remember(self._events, events, batch.label, reach=2 * self._patience)
-        nearby = new.unionByName(_concerned(earlier, new))
+        memory = remember(self._events, events, batch.label, reach=2 * self._patience)
+        nearby = memory.new.unionByName(_concerned_events(memory))
         self._deliveries.upsert(self._match(nearby), batch.label)
 
     def _match(self, events: DataFrame) -> DataFrame:
+        """Lay each post's events on one timeline and give every request the next message on it.
+
+        Unlike a join on a time range, this never pairs a hot post's requests with all its messages.
+        """
         # A message at the very time of a request is placed just after it, and so matches it.
-        placed = events.selectExpr("*", "2 * micros + int(request_id IS NULL) AS position")
-        timeline = placed.groupBy("unique_id", "position").agg(
-            F.expr("min(log_offset) AS log_offset")
-        )
-        message = Fold("min", "if(log_offset IS NULL, NULL, struct(position, log_offset))")
+        placed = events.selectExpr("*", "2 * micros + int(NOT is_request) AS position")
+        place = ["unique_id", "position"]
+        timeline = placed.groupBy(*place).agg(F.expr("min(log_offset) AS log_offset"))
+        message = "if(log_offset IS NULL, NULL, struct(position, log_offset))"
+        nearest = {"next": Fold("min", message)}
         matches = (
-            with_running(
-                timeline, "position", ["unique_id"], after={"next": message}, block_bits=_BLOCK_BITS
-            )
+            with_running(timeline, "position", ["unique_id"], after=nearest, block_bits=_BLOCK_BITS)
             .where("log_offset IS NULL")
-            .selectExpr(
-                "unique_id",
-                "position",
-                "next.log_offset",
-                "(next.position - position) div 2 AS delay",
-            )
+            .selectExpr(*place, "next.log_offset", "(next.position - position) div 2 AS delay")
             .where(f"delay <= {self._patience}")
         )
-        requests = placed.where("request_id IS NOT NULL").select("request_id", *matches.columns[:2])
-        return spread_join(
-            requests.distinct(), matches, ["unique_id", "position"], ["request_id"], "left"
-        ).selectExpr("*", "delay IS NOT NULL AS delivered", f"delay div {MILLISECOND} AS delay_ms")
-
-
-def _concerned(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The stored requests whose match a new event may change, and the messages they may match."""
-    slots = new.selectExpr(
-        "unique_id",
-        "stack(5, slot - 1, true, slot, true, slot - 1, false, slot, false, slot + 1, false)"
-        " AS (slot, is_request)",
-    ).distinct()
-    return spread_join(
-        earlier.selectExpr("*", "request_id IS NOT NULL AS is_request"),
-        slots,
-        ["unique_id", "slot", "is_request"],
-        spread_by=["micros", "request_id"],
-        how="left_semi",
-    ).drop("is_request")
+        requests = placed.where("is_request").select("request_id", *place).distinct()
+        return spread_join(requests, matches, place, ["request_id"], "left").selectExpr(
+            "*", "delay IS NOT NULL AS delivered", f"delay div {MILLISECOND} AS delay_ms"
+        )
+
+
+def _concerned_events(memory: Memory) -> DataFrame:
+    """The stored requests whose match a new event may change, and the messages they may match.
+
+    A slot is as long as the patience, so a request's match lies in its own slot or in the next.
+    """
+    requests = "slot - 1, true, slot, true"
+    messages = "slot - 1, false, slot, false, slot + 1, false"
+    slots = f"stack(5, {requests}, {messages}) AS (slot, is_request)"
+    return memory.recall(memory.new.selectExpr("unique_id", slots), ["micros", "request_id"])

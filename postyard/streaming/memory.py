@@ -8,20 +8,30 @@ day, and a batch reads back only the days that it touches.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from postyard.functions.utc import DAY, slot_number
+from postyard.operators.skew import Lookup
 from postyard.sources.tables import FileTable
 
 
 class Memory(NamedTuple):
-    """A batch's own rows, those of ``earlier`` batches near them in time, and a filter for that."""
+    """A batch's own rows and the ``earlier`` ones of the ``days`` near them, a SQL condition."""
 
     new: DataFrame
     earlier: DataFrame
     days: str
+    is_first_batch: bool
+
+    def recall(self, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """The earlier rows that match ``keys``. Few keys are broadcast, and hot ones are spread."""
+        if self.is_first_batch:
+            return self.earlier
+        wanted = Lookup.of(keys.distinct())
+        return wanted.join_to(self.earlier, keys.columns, spread_by, "left_semi")
 
 
 def with_day_no(rows: DataFrame, time_column: str) -> DataFrame:
@@ -38,9 +48,9 @@ def remember(table: FileTable, rows: DataFrame, label: str, reach: int = 0) -> M
     new = table.append(rows, label)
     earlier = table.read(before=label)
     if not table.is_written(before=label):
-        return Memory(new, earlier, "true")
+        return Memory(new, earlier, "true", is_first_batch=True)
     touched = [row.day_no for row in new.select("day_no").distinct().collect()]
     margin = math.ceil(reach / DAY)
     nearby = {day + shift for day in touched for shift in range(-margin, margin + 1)}
     days = f"day_no IN ({', '.join(map(str, sorted(nearby)))})" if nearby else "false"
-    return Memory(new, earlier.where(days), days)
+    return Memory(new, earlier.where(days), days, is_first_batch=False)

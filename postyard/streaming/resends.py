@@ -11,7 +11,7 @@ from postyard.operators.ordered import merge_spans
 from postyard.operators.records import read_posts
 from postyard.operators.skew import Lookup
 from postyard.schemas import BINARY, LONG, TEXT, TIMESTAMP, layout
-from postyard.session import cached
+from postyard.session import cached, write_measured
 from postyard.sources.logs import Feed, Log
 from postyard.sources.tables import FileTable, KeyedTable
 from postyard.streaming.memory import Memory, remember, with_day_no
@@ -86,9 +86,10 @@ class RetryFilter:
             max(latest) {up_to} >= first_micros - {self._within}
             OR min(earliest) {onward} <= first_micros + {self._within}"""
         first = "if(first_offset IS NULL, NULL, struct(first_offset, first_micros))"
+        earlier = memory.earlier.join(memory.new, "digest", "left_semi")
         return (
             memory.new.drop("earliest", "latest")
-            .unionByName(memory.earlier.select("digest", "slot", "earliest", "latest"), True)
+            .unionByName(earlier.select("digest", "slot", "earliest", "latest"), True)
             .selectExpr(
                 "*",
                 f"{sent_before} AS sent_before",
@@ -133,33 +134,34 @@ class PostBursts:
         return bursts.withColumnsRenamed({"span_start": "burst_start", "span_end": "burst_end"})
 
     def _write(self, batch: MicroBatch) -> None:
+        # Messages in one slot of the gap's length always share a burst, so slots stand for them.
         slots = batch.rows.groupBy("unique_id", slot_number("msg_time", self._gap)).agg(
             F.expr("min(msg_time) AS span_start"),
             F.expr("max(msg_time) AS span_end"),
             F.expr("count(*) AS messages"),
             F.expr("max(log_offset) AS last_offset"),
         )
-        with cached(slots.select(*self._spans.schema.names)) as new:
-            stored = self._spans.lookup(new.select("unique_id"), batch.label).where("messages > 0")
-            merged = merge_spans(
-                new.unionByName(stored.selectExpr("*", "span_start AS stored_start"), True),
-                ["unique_id"],
-                self._gap,
-                "sum(messages) AS messages",
-                "max(last_offset) AS last_offset",
-                "collect_list(stored_start) AS stored_starts",
-                "any(stored_start IS NULL) AS changed",
-            )
-            # A stored span that was absorbed by an earlier one stays behind with no messages.
-            rows = (
-                merged.where("changed")
-                .selectExpr("*", "explode(array_union(stored_starts, array(span_start))) AS start")
-                .selectExpr(
-                    "unique_id",
-                    "start AS span_start",
-                    "span_end",
-                    "if(start = span_start, messages, 0) AS messages",
-                    "last_offset",
-                )
+        new, _ = write_measured(slots.select(*_SPAN.names))
+        stored = self._spans.lookup(new.select("unique_id"), batch.label).where("messages > 0")
+        merged = merge_spans(
+            new.unionByName(stored.selectExpr("*", "span_start AS stored_start"), True),
+            ["unique_id"],
+            self._gap,
+            "sum(messages) AS messages",
+            "max(last_offset) AS last_offset",
+            "collect_list(stored_start) AS stored_starts",
+            "any(stored_start IS NULL) AS changed",
+        )
+        # A stored span that was absorbed by an earlier one stays behind with no messages.
+        rows = (
+            merged.where("changed")
+            .selectExpr("*", "explode(array_union(stored_starts, array(span_start))) AS start")
+            .selectExpr(
+                "unique_id",
+                "start AS span_start",
+                "span_end",
+                "if(start = span_start, messages, 0) AS messages",
+                "last_offset",
             )
-            self._spans.upsert(rows, batch.label)
+        )
+        self._spans.upsert(rows, batch.label)

@@ -71,8 +71,12 @@ class TrendingTags:
         self._ranking.upsert(ranking, batch.label)
 
     def _first_uses(self, memory: Memory) -> DataFrame:
-        """Per window and tag, the number of posts that the batch is the first to show with it."""
-        known = memory.earlier.join(memory.new, "unique_id", "left_semi")
+        """Per window and tag, the number of posts that the batch is the first to show with it.
+
+        For each post and tag, ``now`` has a bit for every window that the batch shows them in, and
+        ``before`` one for every window in which they have been counted already.
+        """
+        known = memory.recall(memory.new.select("unique_id"), spread_by=["slot", "tag_list"])
         bit = f"int(pmod(window, {_WINDOWS_PER_MASK}))"
         gains = (
             memory.new.selectExpr("*", "1L AS is_new")

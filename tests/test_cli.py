@@ -16,6 +16,8 @@ REQUESTS = [
     request(3, post_json("a", follower_count="4k")),
     request(4, post_json("a", follower_count="4k")),
 ]
+SYSTEM = """--requests @post_requests.parquet --log @log --archive @archive
+            --batch-table @batch --stream-table @stream"""
 FOLLOW = "--log @log --start earliest --until-drained"
 
 
@@ -32,10 +34,7 @@ def run(spark, home):
     def run_line(line: str) -> None:
         main([word.replace("@", f"{home}/") for word in line.split()])
 
-    run_line(
-        "all --requests @post_requests.parquet --log @log --archive @archive"
-        " --batch-table @batch --stream-table @stream --work-dir @all"
-    )
+    run_line(f"all {SYSTEM} --work-dir @all")
     return run_line
 
 
@@ -71,12 +70,19 @@ def test_streams_take_their_options(spark, home, run):
         assert values(addresses.open_log(spark, f"{home}/{name}").read(), "log_offset") == offsets
 
 
-def test_a_monitor_and_a_plan_can_be_saved(spark, home, run):
+def test_a_monitor_and_a_quarantine_can_be_read(spark, home, run, capsys):
     run(f"monitor follower-jumps {FOLLOW} --out @jumps --work-dir @monitor")
     run("read follower-jumps --out @jumps --save @saved_jumps")
-    run("plan request_rejects --snapshot @ --save @saved_rejects")
+    run("quarantine requests --work-dir @all")
     assert values(spark.read.parquet(f"{home}/saved_jumps"), "direction") == ["up"]
-    assert values(spark.read.parquet(f"{home}/saved_rejects"), "reason") == ["not_object"]
+    assert "not_object" in capsys.readouterr().out
+
+
+def test_a_plan_runs_on_a_snapshot_of_the_live_stores(spark, home, run):
+    run(f"snapshot --source @source_posts.parquet {SYSTEM} --snapshot @today")
+    run("plan table_reconcile --snapshot @today --save @report")
+    report = spark.read.parquet(f"{home}/report")
+    assert values(report, "differing_columns", "follower_gap") == [("follower_count", 3999)]
 
 
 def test_derived_tables_are_written(spark, home, run, capsys):

@@ -158,3 +158,10 @@ def test_a_temporary_folder_goes_even_if_its_block_fails(spark):
         folder.mark("marker")
         raise KeyError
     assert folder.names() == []
+
+
+def test_a_table_may_lie_in_a_folder_with_an_unusual_name(spark, tmp_path):
+    table = FileTable(spark, str(tmp_path / "a b,é%20"), ENTRY)
+    for key in "ab":
+        table.append(entries(spark, (key, 1)))
+    assert content(table.read()) == [("a", 1), ("b", 1)]
