@@ -68,7 +68,10 @@ def frequent_sets(tagged: DataFrame, min_posts: int, max_size: int) -> DataFrame
 
 
 def _pieces(tagged: DataFrame, frequent_tags: Lookup) -> DataFrame:
-    """The posts' sorted frequent tags, with equal lists counted once under a weight."""
+    """The posts' sorted frequent tags, with equal lists counted once under a weight.
+
+    A piece is small but makes much work, so their number of tasks is not left to their size.
+    """
     uses = tagged.selectExpr("unique_id", "explode(tags) AS tag")
     return (
         frequent_tags.join_to(uses, ["tag"], ["unique_id"], "left_semi")
@@ -78,6 +81,7 @@ def _pieces(tagged: DataFrame, frequent_tags: Lookup) -> DataFrame:
         .selectExpr("tags", f"explode(sequence(1, size(tags), {_FIRST_TAGS_PER_PIECE})) AS start")
         .groupBy(F.expr("slice(tags, start, size(tags)) AS tags"))
         .agg(F.expr("count(*) AS weight"))
+        .repartition(tagged.sparkSession.sparkContext.defaultParallelism, "tags")
     )
 
 

@@ -1,6 +1,9 @@
-SELECT request_id, r.unique_id, log_offset IS NOT NULL AS delivered, log_offset,
-       (epoch_us(msg_time) - epoch_us(received_at)) // 1000 AS delay_ms
+WITH published AS (
+  SELECT unique_id, msg_time, min(log_offset) AS first_offset FROM {{cleaned_posts}} GROUP BY ALL
+)
+SELECT request_id, r.unique_id,
+       coalesce(msg_time <= received_at + INTERVAL 5 MINUTE, false) AS delivered,
+       if(delivered, first_offset, NULL) AS log_offset,
+       if(delivered, (epoch_us(msg_time) - epoch_us(received_at)) // 1000, NULL) AS delay_ms
 FROM {{valid_requests}} r
-LEFT JOIN {{parsed_messages}} m
-  ON m.unique_id = r.unique_id AND epoch_us(msg_time) - epoch_us(received_at) BETWEEN 0 AND 300000000
-QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY msg_time, log_offset) = 1
+ASOF LEFT JOIN published m ON r.unique_id = m.unique_id AND received_at <= msg_time
