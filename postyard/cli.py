@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +18,7 @@ from postyard.plans.catalog import all_plans
 from postyard.schemas import REQUEST
 from postyard.session import build_session
 from postyard.sources import addresses, snapshot, stores
-from postyard.sources.logs import Log
+from postyard.sources.logs import Block, Log
 from postyard.sources.tables import FileTable, InsertTarget, UpsertTarget
 from postyard.streaming.delivery import RequestDelivery
 from postyard.streaming.followers import FollowerJumps
@@ -66,6 +67,10 @@ _OPTIONS = {
     "--save": {"help": "new folder to write the rows to as Parquet, instead of showing some"},
     "--folder": {"default": DEFAULT_FOLDER, "help": "the posts' folder in the archive"},
     "--label": {"default": "source-table", "help": "name of this load; each is taken only once"},
+    "--rows-per-file": {
+        "type": int,
+        "help": "cut a new log into files this small, so that its streams can keep to --max-rate",
+    },
     "--scale-decimals": _switch("read a follower count of 1.5k as 1500, not as 1"),
     "--on-conflict": {
         "choices": ["ignore", "error"],
@@ -95,6 +100,8 @@ _STREAM = ("--log", "--work-dir", "--start", "--interval", "--max-rate", "--unti
 class Call(argparse.Namespace):
     """A command's arguments, and the stores that they name."""
 
+    rows_per_file: int | None = None
+
     @property
     def spark(self) -> SparkSession:
         return build_session(f"postyard {self.command}")
@@ -106,7 +113,8 @@ class Call(argparse.Namespace):
         return addresses.read_source_table(self.spark, self.source)
 
     def open_log(self) -> Log:
-        return addresses.open_log(self.spark, self.log)
+        block = Block(self.rows_per_file) if self.rows_per_file else None
+        return addresses.open_log(self.spark, self.log, block)
 
     def open_target_log(self) -> Log:
         return addresses.open_log(self.spark, self.target_log)
@@ -136,6 +144,7 @@ class Call(argparse.Namespace):
             rows.show(truncate=40)
 
 
+_Store = TypeVar("_Store")
 _Command = Callable[[Call], None]
 _COMMANDS: dict[str, tuple[_Command, Sequence[str]]] = {}
 
@@ -148,13 +157,20 @@ def _command(name: str, *options: str) -> Callable[[_Command], _Command]:
     return register
 
 
-@_command("ingest", "--requests", "--log", "--work-dir")
+def _existing(store: _Store) -> _Store:
+    """Refuse an input that was never written, which is most likely a mistyped path."""
+    if isinstance(store, FileTable) and not store.is_written():
+        raise SystemExit(f"Nothing has been written to {store.path}.")
+    return store
+
+
+@_command("ingest", "--requests", "--log", "--rows-per-file", "--work-dir")
 def _ingest(call: Call) -> None:
     """Validate requests, publish the valid ones and quarantine the rest."""
     ingest.ingest_requests(call.read_requests(), call.open_log(), call.quarantines().requests)
 
 
-@_command("publish-source", "--source", "--log", "--work-dir", "--label")
+@_command("publish-source", "--source", "--log", "--rows-per-file", "--work-dir", "--label")
 def _publish_source(call: Call) -> None:
     """Validate the whole upstream table and publish its valid rows."""
     targets = call.open_log(), call.quarantines().rows
@@ -173,15 +189,15 @@ def _archive(call: Call) -> None:
 @_command("batch-clean", *_ARCHIVE, "--batch-table", "--work-dir", "--scale-decimals")
 def _batch_clean(call: Call) -> None:
     """Clean the archived posts into the upsert table."""
-    table, quarantine = call.open_batch_table(), call.quarantines().objects
-    load.batch_clean(call.open_archive(), table, quarantine, call.folder, call.scale_decimals)
+    targets = call.open_batch_table(), call.quarantines().objects
+    load.batch_clean(_existing(call.open_archive()), *targets, call.folder, call.scale_decimals)
 
 
 @_command("catch-up", *_ARCHIVE, "--stream-table", "--work-dir", "--scale-decimals")
 def _catch_up(call: Call) -> None:
     """Add the archived posts that the insert-only table lacks."""
-    table, quarantine = call.open_stream_table(), call.quarantines().objects
-    load.catch_up(call.open_archive(), table, quarantine, call.folder, call.scale_decimals)
+    targets = call.open_stream_table(), call.quarantines().objects
+    load.catch_up(_existing(call.open_archive()), *targets, call.folder, call.scale_decimals)
 
 
 @_command("all", *_SYSTEM, "--work-dir")
@@ -260,28 +276,29 @@ def _versions(call: Call) -> None:
 def _export(call: Call) -> None:
     """Export the upsert table as JSON Lines by category, and print the folder that holds it."""
     export = exports.category_export(call.spark, call.out)
-    exports.export_by_category(call.open_batch_table().read(), export)
+    exports.export_by_category(_existing(call.open_batch_table()).read(), export)
     print(*export.current_folders())
 
 
 @_command("post-tags", "--stream-table", "--out")
 def _post_tags(call: Call) -> None:
     """Unnest the tag arrays into a table with one row per post and tag."""
-    exports.unnest_tags(call.open_stream_table().read(), exports.post_tags(call.spark, call.out))
+    posts = _existing(call.open_stream_table()).read()
+    exports.unnest_tags(posts, exports.post_tags(call.spark, call.out))
 
 
 @_command("pack-archive", *_ARCHIVE, "--out")
 def _pack_archive(call: Call) -> None:
     """Pack the archive's objects into a few large files, and print the folder that holds them."""
     packed = archive.compacted_archive(call.spark, call.out)
-    archive.compact_archive(call.open_archive().read(), packed, call.folder)
+    archive.compact_archive(_existing(call.open_archive()).read(), packed, call.folder)
     print(*packed.current_folders())
 
 
 @_command("backfill-tags", "--stream-table")
 def _backfill_tags(call: Call) -> None:
     """Derive the tag columns anew in an insert-only table that is kept in files."""
-    load.backfill_tag_columns(stores.stream_table(call.spark, call.stream_table))
+    load.backfill_tag_columns(_existing(stores.stream_table(call.spark, call.stream_table)))
 
 
 @_command("compact", *_ARCHIVE, "--batch-table", "--stream-table")
@@ -289,7 +306,7 @@ def _compact(call: Call) -> None:
     """Rewrite each store that is kept in files as one plain folder, and print those folders."""
     for store in call.open_archive(), call.open_batch_table(), call.open_stream_table():
         if isinstance(store, FileTable):
-            store.compact()
+            _existing(store).compact()
             print(*store.current_folders())
 
 

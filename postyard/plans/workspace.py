@@ -49,7 +49,9 @@ class Workspace:
 
     def empty_log(self, topic: str = "posts") -> FileLog:
         """A log without messages."""
-        return FileLog(self.spark, self.path(f"log-{topic}"), topic)
+        log = FileLog(self.spark, self.path(f"log-{topic}"), topic)
+        log.create()
+        return log
 
     def empty_archive(self) -> KeyedTable:
         """An archive without objects."""

@@ -20,14 +20,14 @@ from postyard.sources.archives import ObjectArchive, packed_archive
 from postyard.sources.cassandra import CassandraTable
 from postyard.sources.jdbc import JdbcTable
 from postyard.sources.kafka import KafkaLog
-from postyard.sources.logs import FileLog, Log
+from postyard.sources.logs import Block, FileLog, Log
 from postyard.sources.tables import InsertTarget, UpsertTarget
 
 
-def open_log(spark: SparkSession, address: str) -> Log:
-    """A Kafka topic or a log in a folder."""
+def open_log(spark: SparkSession, address: str, block: Block | None = None) -> Log:
+    """A Kafka topic or a log in a folder. ``block`` says how a new one is cut into files."""
     if not address.startswith("kafka://"):
-        return FileLog(spark, address)
+        return FileLog(spark, address, block=block)
     servers, topic = _split(address.removeprefix("kafka://"), "/")
     client = {f"kafka.{name}": value for name, value in _options(spark, "kafka").items()}
     return KafkaLog(spark, servers, topic, client)

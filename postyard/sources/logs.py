@@ -6,6 +6,7 @@ import re
 import time
 import uuid
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Literal, NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +68,8 @@ class FileFeed:
     Each append is written under a hidden name and then renamed, so readers see all of it or none.
     That needs a file system with atomic folder renames, such as HDFS or a POSIX mount.
 
-    A stream takes whole files, so its intake can be capped only if the feed has a ``block``.
+    A stream takes whole files, so its intake can be capped only if the feed is cut into blocks.
+    ``block`` applies to a new feed; an existing one keeps the cut that it was first written with.
     """
 
     def __init__(
@@ -83,8 +85,11 @@ class FileFeed:
         self.spark = spark
         self.position = position
         self._schema = schema
-        self._block = block
+        self._block_if_new = block
         self._folder = Folder(spark, path)
+
+    def create(self) -> None:
+        """Make the feed exist before its first row. Reading one that does not exist fails."""
         self._folder.create()
 
     def read(self) -> DataFrame:
@@ -144,6 +149,12 @@ class FileFeed:
         numbers = [int(segment[1]) for segment in self._folder.matching(_SEGMENT)]
         self._folder.rename(staged, f"segment-{max(numbers, default=0) + 1:010d}-{label}")
 
+    @cached_property
+    def _block(self) -> Block | None:
+        rows, files = self._block_if_new or (0, 0)
+        rows, files = self._folder.remember("_block", lambda: f"{rows}-{files}").split("-")
+        return Block(int(rows), int(files)) if int(rows) else None
+
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(self._schema).parquet(path, recursiveFileLookup=True)
 

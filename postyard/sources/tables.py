@@ -78,6 +78,7 @@ class FileTable:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
+        self.path = self._folder.path
         self._options = {"format": file_format, **FILE_OPTIONS[file_format]}
         self._partition_by = [partition_by] if partition_by else []
 
@@ -161,9 +162,7 @@ class FileTable:
         if not subfolders:
             return no_rows(self.spark, schema)
         paths = [self._folder / name for name in subfolders]
-        return self.spark.read.load(
-            paths, schema=schema, basePath=self._folder.path, **self._options
-        )
+        return self.spark.read.load(paths, schema=schema, basePath=self.path, **self._options)
 
 
 class KeyedTable(FileTable):

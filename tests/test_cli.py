@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from postyard.cli import main
 from postyard.jobs import exports, history
 from postyard.sources import addresses
+from postyard.streaming.load import InsertOnlyLoad
 from tests.comparing import values
 from tests.samples import POST, post_json, request, write_snapshot
 
@@ -58,13 +60,29 @@ def test_the_stages_run_one_by_one_through_single_objects(spark, home, run):
     assert followers(addresses.open_stream_table(spark, f"{home}/stream2")) == [4000]
 
 
-def test_streams_take_their_options(spark, home, run):
-    run("ingest --requests @post_requests.parquet --log @log --work-dir @all")
-    run(f"stream-load {FOLLOW} --stream-table @stream3 --work-dir @load --scale-decimals")
+def test_a_stream_keeps_to_its_rate_on_a_log_of_small_files(spark, home, run):
+    run("ingest --requests @post_requests.parquet --log @cut --rows-per-file 2 --work-dir @ingest")
+    run(
+        "stream-load --log @cut --start earliest --until-drained --max-rate 1 --interval 2"
+        " --stream-table @stream3 --work-dir @load --scale-decimals"
+    )
+    table = addresses.open_stream_table(spark, f"{home}/stream3")
+    figures = InsertOnlyLoad(spark, table, f"{home}/load").figures.read()
+    assert followers(table) == [1500]
+    assert values(figures, "batch_no", "messages", "inserted") == [(0, 2, 1), (1, 1, 0)]
+
+
+def test_a_mistyped_input_is_an_error_and_not_an_empty_store(run):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        run("archive --log @mistyped --archive @archive --work-dir @unused")
+    with pytest.raises(SystemExit, match="mistyped"):
+        run("batch-clean --archive @mistyped --batch-table @batch --work-dir @unused")
+
+
+def test_streams_feed_the_upsert_table_and_further_logs(spark, home, run):
     run(f"stream-upsert {FOLLOW} --batch-table @batch3 --work-dir @upsert")
     run(f"republish {FOLLOW} --target-log @cleaned --work-dir @republish")
     run(f"drop-retries {FOLLOW} --target-log @filtered --work-dir @retries")
-    assert followers(addresses.open_stream_table(spark, f"{home}/stream3")) == [1500]
     assert followers(addresses.open_batch_table(spark, f"{home}/batch3")) == [4000]
     for name, offsets in [("cleaned", [1, 3, 4]), ("filtered", [1, 3])]:
         assert values(addresses.open_log(spark, f"{home}/{name}").read(), "log_offset") == offsets
