@@ -10,60 +10,98 @@ from postyard.operators.skew import Fold, Lookup, with_group_folds
 from postyard.operators.tag_sets import frequent_pairs, tag_counts, tagged_posts
 from postyard.session import write_measured
 
-# How far a chain of merges is followed within one level. What lies deeper waits for the next.
+# How far a chain of joins is followed within one level. What lies deeper waits for the next.
 _CHAIN_LENGTH = 4
 
 
 def find_communities(posts: DataFrame, min_posts: int = 2, min_gain: float = 0.025) -> DataFrame:
     """``(tag, community, community_size)`` for the tags that share ``min_posts`` with another.
 
-    At each level every community picks the neighbour with which it gains most, and joins it if
-    that one is larger. The first level to gain less than ``min_gain`` in modularity is the last.
-    Merges follow links, so a community is always connected. It is named after its smallest tag.
+    Every tag starts as a community. At each level communities merge and their links are added up,
+    until a level gains less than ``min_gain`` in modularity. Merges follow links, so a community
+    is always connected. It is named after its smallest tag.
     """
     tagged = tagged_posts(posts)
-    pairs = frequent_pairs(tagged, Lookup.of(tag_counts(tagged, min_posts)), min_posts)
-    links = pairs.selectExpr(
+    tags = Lookup.of(tag_counts(tagged, min_posts))
+    links = frequent_pairs(tagged, tags, min_posts).selectExpr(
         "stack(2, tag_a, tag_b, tag_b, tag_a) AS (source, target)", "together AS weight"
     )
-    members = None
+    network = _Network(links, tags)
+    members = network.links.selectExpr("source AS tag", "source AS node").distinct()
     while True:
-        links, total = write_measured(links, weight="ifnull(sum(weight), 1)")
-        volumes = Lookup.of(links.groupBy("source").agg(F.expr("sum(weight) AS volume")))
-        joins = Lookup.of(_best_joins(links, volumes, total["weight"]), gain="sum(gain)")
-        merges = Lookup.of(_to_chain_ends(joins))
-        if members is None:
-            members = volumes.rows.selectExpr("source AS tag", "source AS node")
+        merges, gain = network.merges()
         merged = merges.join_to(members, ["node"], spread_by=["tag"], how="left")
         members = merged.selectExpr("tag", "ifnull(name, node) AS node")
+        if gain < min_gain or not merges.count:
+            break
         if not merges.fits_broadcast:
             members, _ = write_measured(members)
-        if not joins.count or joins.measures["gain"] < min_gain:
-            break
-        renamed = rename_ends(links, merges)
-        links = renamed.groupBy("source", "target").agg(F.expr("sum(weight) AS weight"))
+        renamed = rename_ends(network.links, merges).groupBy("source", "target")
+        network = _Network(renamed.agg(F.expr("sum(weight) AS weight")), tags)
     named = with_group_folds(
         members, ["node"], ["tag"], community=Fold("min", "tag"), community_size=Fold("sum", "1L")
     )
     return named.drop("node")
 
 
-def _best_joins(links: DataFrame, volumes: Lookup, total_weight: int) -> DataFrame:
-    """``(node, name, gain)`` wherever a community's best neighbour is the larger of the two.
+class _Network:
+    """Communities and their links, in both directions. A ``volume`` sums a community's links.
 
-    Joining only larger communities rules out cycles.
+    There are no more communities than ``tags``, whose size so bounds any figure per community.
     """
-    of_target = volumes.select("source AS target", "volume AS target_volume")
-    between = volumes.join_to(links.where("source != target"), ["source"], spread_by=["target"])
-    expected = f"double(volume) * target_volume / {total_weight}"
-    gain = f"2 * (weight - {expected}) / {total_weight} AS gain"
-    return (
-        of_target.join_to(between, ["target"], spread_by=["source"])
-        .groupBy("source", "volume")
-        .agg(F.expr(f"max(struct({gain}, target_volume, target)) AS best"))
-        .where("best.gain > 0 AND (best.target_volume, best.target) > (volume, source)")
-        .selectExpr("source AS node", "best.target AS name", "best.gain")
-    )
+
+    def __init__(self, links: DataFrame, tags: Lookup) -> None:
+        self.links, totals = write_measured(links, weight="ifnull(sum(weight), 1)")
+        self._total = totals["weight"]
+        self._tags = tags
+
+    def merges(self) -> tuple[Lookup, float]:
+        """``(node, name)`` for the communities that join another, and the sum of their gains."""
+        wishes = Lookup.of(self._best_neighbours())
+        groups = Lookup.of(_to_chain_ends(wishes))
+        granted = self._gains_in_group(groups).where("gain > 0").join(wishes.hinted(), "node")
+        joins = Lookup.of(granted, gain="ifnull(sum(gain), 0)")
+        return Lookup.of(_to_chain_ends(joins)), joins.measures["gain"]
+
+    def _best_neighbours(self) -> DataFrame:
+        """``(node, name)`` wherever the best neighbour is the larger, which rules out cycles."""
+        volumes = self._tags.bounding(
+            self.links.groupBy("source").agg(F.expr("sum(weight) AS volume"))
+        )
+        of_target = volumes.select("source AS target", "volume AS target_volume")
+        between = volumes.join_to(self.links.where("source != target"), ["source"], ["target"])
+        gain = self._gain("weight", "volume", "target_volume")
+        return (
+            of_target.join_to(between, ["target"], spread_by=["source"])
+            .groupBy("source", "volume")
+            .agg(F.expr(f"max(struct({gain}, target_volume, target)) AS best"))
+            .where("best.gain > 0 AND (best.target_volume, best.target) > (volume, source)")
+            .selectExpr("source AS node", "best.target AS name")
+        )
+
+    def _gains_in_group(self, groups: Lookup) -> DataFrame:
+        """What each community gains with the whole group that it would end up in.
+
+        Unrelated themes may each gain a little with the same generic tags, and yet lose much by
+        landing there together.
+        """
+        links = self.links.selectExpr("*", "source AS node", "source != target AS leaves_node")
+        members = (
+            rename_ends(links, groups)
+            .groupBy("node", "source")
+            .agg(
+                F.expr("sum(weight) AS volume"),
+                F.expr("sum(if(leaves_node AND source = target, weight, 0)) AS within"),
+            )
+        )
+        volumes = members.groupBy("source").agg(F.expr("sum(volume) AS group_volume"))
+        grouped = self._tags.bounding(volumes).join_to(members, ["source"], spread_by=["node"])
+        return grouped.selectExpr("node", self._gain("within", "volume", "group_volume - volume"))
+
+    def _gain(self, weight: str, volume: str, other_volume: str) -> str:
+        """The modularity gained by merging two parts: their link's excess over chance."""
+        by_chance = f"double({volume}) * ({other_volume}) / {self._total}"
+        return f"2 * ({weight} - {by_chance}) / {self._total} AS gain"
 
 
 def _to_chain_ends(joins: Lookup) -> DataFrame:

@@ -9,7 +9,6 @@ Scores are kept multiplied by the number of tags, which makes their mean 1.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,11 +37,11 @@ def rank_tags(posts: DataFrame, damping: float = 0.85, tolerance: float = 0.009)
         boosts = _chebyshev_boosts(damping)
         for _ in range(_MOST_CHECKS):
             for _ in range(_STEPS_PER_CHECK):
-                scores = replace(scores, rows=_step(uses, scores, damping, next(boosts)))
+                scores = scores.bounding(_step(uses, scores, damping, next(boosts)))
             written, error = _write_with_error_bound(scores.rows, relative, damping)
             if error <= tolerance:
                 return written.selectExpr("tag", "strength", f"plain / {scores.count} AS score")
-            scores = replace(scores, rows=written)
+            scores = scores.bounding(written)
     raise RuntimeError(f"The tag scores did not settle to within {tolerance}.")
 
 

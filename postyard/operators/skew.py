@@ -100,13 +100,17 @@ class Lookup:
         limit = rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT))
         return cls(written, found["count"], found["bytes"] <= int(limit), found)
 
+    def bounding(self, rows: DataFrame) -> Lookup:
+        """Other rows as a lookup, where their keys are among this table's and carry few values."""
+        return replace(self, rows=rows)
+
     def select(self, *expressions: str) -> Lookup:
         """The same table with its columns picked or renamed."""
-        return replace(self, rows=self.rows.selectExpr(*expressions))
+        return self.bounding(self.rows.selectExpr(*expressions))
 
     def where(self, condition: str) -> Lookup:
         """A part of the table. The measured size remains its upper bound."""
-        return replace(self, rows=self.rows.where(condition))
+        return self.bounding(self.rows.where(condition))
 
     def hinted(self) -> DataFrame:
         """The rows, marked for broadcast if they are within the limit. For joins without skew."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from postyard.schemas import TEXT, pick
-from postyard.session import materialize
+from postyard.session import write_measured
 from postyard.sources.formats import conform
 
 
@@ -132,7 +132,8 @@ class JdbcTable:
         key = self._dialect.quote(self._key)
         with self._staged(keys.dropna().distinct(), pick(self.schema, [self._key])) as staging:
             hits = f"SELECT {key} FROM {self._table} WHERE {key} IN (SELECT {key} FROM {staging})"
-            return materialize(self._load(f"({hits}) hits"))
+            found, _ = write_measured(self._load(f"({hits}) hits"))
+        return found
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Insert the rows whose key is new, all or none, and return the rows given.

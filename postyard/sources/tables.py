@@ -109,30 +109,33 @@ class FileTable:
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add the rows, all or none, and return them as stored."""
-        appends = [write for write in self._current() if write.first == write.number]
-        if len(appends) >= FOLD_AFTER_APPENDS:
-            self._write(self._rebalanced(self._rows(appends)), first=appends[0].number)
-        return self._write(rows, label)
+        return self._rows([self._add(rows, label)])
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be computed from the table itself."""
-        return self._write(rows, label, first=0)
+        self._write(rows, first=0)
 
     def compact(self) -> None:
         """Rewrite the current content as one folder of plain files, which any tool can read."""
         self.replace(self._rebalanced(self.read()))
 
-    def _write(self, rows: DataFrame, label: str = "", first: int | None = None) -> DataFrame:
+    def _add(self, rows: DataFrame, label: str) -> _Write:
         for write in self._finished() if checked_label(label) else []:
             if write.label == label:
-                return self._rows([write])
+                return write
+        appends = [write for write in self._current() if write.first == write.number]
+        if len(appends) >= FOLD_AFTER_APPENDS:
+            self._write(self._rebalanced(self._rows(appends)), first=appends[0].number)
+        return self._write(rows, label)
+
+    def _write(self, rows: DataFrame, label: str = "", first: int | None = None) -> _Write:
         started = [int(match[1]) for match in self._folder.matching(_WRITE_FOLDER)]
         number = max(started, default=0) + 1
         write = _Write(number, number if first is None else first, label)
         writer = conform(rows, self.schema).write.partitionBy(*self._partition_by)
         writer.save(self._folder / write.folder, **self._options)
         self._folder.mark(f"_done-{write.number}-from-{write.first}-{label}")
-        return self._rows([write])
+        return write
 
     def _finished(self) -> list[_Write]:
         markers = self._folder.matching(_MARKER)
@@ -188,7 +191,7 @@ class KeyedTable(FileTable):
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add or replace rows, which hold each key at most once."""
-        self.append(rows, label)
+        self._add(rows, label)
 
     def lookup(self, keys: DataFrame, before: str = "") -> DataFrame:
         """The rows that match ``keys``, which name some or all of the key columns."""

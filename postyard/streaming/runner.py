@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from postyard.session import setting
+from postyard.session import scratch_under, setting
 from postyard.sources.folders import Folder
 from postyard.sources.logs import Feed, Start
 
@@ -78,7 +78,9 @@ def run_micro_batches(
 
     def handle(rows: DataFrame, number: int) -> None:
         batch = MicroBatch(rows, number, f"{stream_id}-{number}")
-        write(batch)
+        # A stream may run for months, so a batch's intermediate tables go when it is done.
+        with Folder.temporary(spark, "batch") as scratch, scratch_under(scratch.path):
+            write(batch)
         if subscription.after_batch:
             subscription.after_batch(batch)
 

@@ -114,6 +114,16 @@ def test_planted_communities_are_found(spark, tmp_path):
     assert all(row["community"] == row["tag"][0] + "0" for row in rows)
 
 
+def test_generic_tags_do_not_pull_all_themes_into_one_community(spark, tmp_path):
+    randomly = random.Random(9)
+    themes = [[f"{theme}{n}" for n in range(6)] for theme in "abcdefghijkl"]
+    generic = ["x0", "x1", "x2", "x3"]
+    lists = [randomly.sample(own, 3) + randomly.sample(generic, 2) for own in themes * 150]
+    lists += [generic] * 100
+    rows = check(spark, "tag_communities", write_snapshot(tmp_path, {"batch_posts": tagged(lists)}))
+    assert len({row["community"] for row in rows}) >= len(themes)
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_tag_rank_settles_on_a_star_and_a_chain(spark, tmp_path):
     star = [["hub", f"leaf{n}"] for n in range(200)]

@@ -11,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from postyard.operators.records import identify
 from postyard.plans import expected, streams
 from postyard.schemas import BATCH_POST, LONG, REQUEST, layout
+from postyard.session import shared_folder
 from postyard.sources import stores
+from postyard.sources.folders import Folder
 from postyard.sources.logs import Block, FileLog
 from postyard.streaming.delivery import RequestDelivery
 from postyard.streaming.followers import FollowerJumps
@@ -83,7 +85,10 @@ def test_a_monitor_counts_late_messages_and_nothing_twice(
 def test_retries_are_recognised_across_batches(spark, tmp_path, snapshot):
     filtered = FileLog(spark, str(tmp_path / "filtered"))
     job = RetryFilter(spark, filtered, str(tmp_path / "memory"))
+    scratch = Folder(spark, shared_folder(spark))
+    scratch_before = scratch.names()
     stream_with_crashes(spark, tmp_path, BATCHES, job.start)
+    assert scratch.names() == scratch_before
     passed = identify(filtered.read()).select("log_offset", "msg_time", "unique_id")
     assert_matches_sql(passed, snapshot, expected.sql_for(streams.stream_drop_resends))
     assert filtered.read().exceptAll(frame(spark, MESSAGES)).isEmpty()
