@@ -19,25 +19,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.operators.keys import top_per_group
-from postyard.operators.skew import Lookup
+from postyard.operators.skew import Lookup, salt_count
 from postyard.operators.tag_sets import tag_counts, tagged_posts
 from postyard.session import write_measured
 
 # Longer lists would have too many two-tag signatures; they meet under their first shared tag.
 _LONG_LIST = 32
 
-# A signature is split between tasks once its rarest tag is on this many posts.
-_POSTS_PER_SPLIT = 20_000
+# A signature with more posts than this is split between tasks.
+_POSTS_PER_SPLIT = 1_000
 
 _PAIR_SIGNATURES = """
     flatten(transform(slice(ranked, 1, size(ranked) - needed + 2), (second, j) ->
-      transform(slice(ranked, 1, j), (first, i) -> named_struct(
-        'signature', xxhash64(first, second), 'room', size(ranked) - j + 1,
-        'most_posts', tag_posts[i], 'is_pair', true))))"""
+      transform(slice(ranked, 1, j), first -> named_struct(
+        'signature', xxhash64(first, second), 'room', size(ranked) - j + 1, 'is_pair', true))))"""
 _SINGLE_SIGNATURES = """
     transform(slice(ranked, 1, size(ranked) - needed + 1), (first, i) -> named_struct(
-      'signature', first, 'room', size(ranked) - i,
-      'most_posts', tag_posts[i], 'is_pair', false))"""
+      'signature', first, 'room', size(ranked) - i, 'is_pair', false))"""
 
 # Each tag sets one of 64 bits, so lists differ in at least as many tags as their masks do in bits.
 _MAY_BE_RELATED = """
@@ -58,7 +56,7 @@ def find_related(posts: DataFrame, count: int = 5) -> DataFrame:
     nearby, _ = write_measured(_best(_verified(neighbours), count))
 
     satisfied = nearby.where(f"position = {count}").select("unique_id")
-    in_crowds = circles.where("is_crowded").selectExpr("signature", "inline(seats)")
+    in_crowds = circles.where("is_crowded").selectExpr("signature", "split", "inline(seats)")
     distant = _verified(_crowd_candidates(in_crowds, satisfied))
     return _best(nearby.drop("position").union(distant), count).drop("position")
 
@@ -73,27 +71,30 @@ def _with_ranked_tags(tagged: DataFrame) -> DataFrame:
         .join_to(uses, ["tag"], spread_by=["unique_id"])
         .groupBy("unique_id", "size")
         .agg(
-            F.expr("sort_array(collect_list(struct(posts, no))) AS tags"),
+            F.expr("sort_array(collect_list(struct(posts, no))).no AS ranked"),
             F.expr("bit_or(shiftleft(1L, hash(no) & 63)) AS mask"),
         )
-        .selectExpr(
-            "* EXCEPT (tags)",
-            "tags.no AS ranked",
-            "tags.posts AS tag_posts",
-            "greatest(2, int(ceil(size / 2))) AS needed",
-        )
+        .selectExpr("*", "greatest(2, int(ceil(size / 2))) AS needed")
         .where("size(ranked) >= needed")
     )
 
 
 def _signatures(ranked_posts: DataFrame) -> DataFrame:
-    """One row per post and signature. A list may have a long partner from half that length on."""
+    """One row per post and signature, with a ``split`` if the signature has very many posts."""
+    # A list may have a long partner from half that length on, and then needs both kinds.
     signatures = f"""
         concat(if(size <= {_LONG_LIST}, {_PAIR_SIGNATURES}, array()),
                if(2 * size > {_LONG_LIST}, {_SINGLE_SIGNATURES}, array()))"""
-    return ranked_posts.selectExpr(
+    rows = ranked_posts.selectExpr(
         "struct(size, mask, ranked, unique_id) AS post", f"inline({signatures})"
     )
+    splits = f"least(count div {_POSTS_PER_SPLIT} + 1, {salt_count(rows)}) AS splits"
+    large = rows.groupBy("signature").count().selectExpr("signature", splits).where("splits > 1")
+    return (
+        Lookup.of(large)
+        .join_to(rows, ["signature"], spread_by=["post"], how="left")
+        .selectExpr("* EXCEPT (splits)", "pmod(xxhash64(post.unique_id), splits) AS split")
+    )
 
 
 def _seat_in_circles(signatures: DataFrame, count: int) -> DataFrame:
@@ -106,19 +107,17 @@ def _seat_in_circles(signatures: DataFrame, count: int) -> DataFrame:
     group = "PARTITION BY signature, split ORDER BY post.size, post.mask, post.ranked"
     whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     return (
-        signatures.selectExpr("*", f"most_posts div {_POSTS_PER_SPLIT} + 1 AS splits")
-        .selectExpr("*", "pmod(xxhash64(post.unique_id), splits) AS split")
-        .selectExpr(
+        signatures.selectExpr(
             "*",
             f"row_number() OVER ({group}) - 1 AS seat",
             f"row_number() OVER ({group}) - rank() OVER ({group}) <= {count} AS is_offered",
             f"count(*) OVER ({group} {whole_group}) AS posts",
         )
-        .where("posts > 1 OR splits > 1")
+        .where("posts > 1 OR split IS NOT NULL")
         .groupBy("signature", "split", F.expr(f"seat div {circle_size} AS circle"))
         .agg(
             F.expr("collect_list(struct(post, room, is_pair, is_offered)) AS seats"),
-            F.expr(f"any(posts > {circle_size} OR splits > 1) AS is_crowded"),
+            F.expr(f"any(posts > {circle_size} OR split IS NOT NULL) AS is_crowded"),
         )
     )
 
@@ -126,23 +125,27 @@ def _seat_in_circles(signatures: DataFrame, count: int) -> DataFrame:
 def _crowd_candidates(in_crowds: DataFrame, satisfied: DataFrame) -> DataFrame:
     """Each unsatisfied ``post`` beside every ``other`` that shares a crowded signature with it.
 
-    Both sides also name the sizes of partner for which the signature leaves them enough room, and
-    meet only where these agree. A crowd that shares too little to be related forms no pairs.
+    In a very large crowd, both sides also name the sizes of partner that they have room for, and
+    meet only where these agree. A crowd that shares too little to be related so forms no pairs.
     """
-    partner_sizes = f"""
-        explode(if(is_pair,
-                   sequence(greatest(2, int(ceil(post.size / 2))),
-                            least(3 * room - post.size, {_LONG_LIST})),
-                   array(0)))"""
-    size = "if(is_pair, post.size, 0)"
+    by_size = "is_pair AND split IS NOT NULL"
+    smallest = "greatest(2, int(ceil(post.size / 2)))"
+    largest = f"least(3 * room - post.size, {_LONG_LIST})"
+    partner_sizes = f"explode(if({by_size}, sequence({smallest}, {largest}), array(0)))"
+    own_size = f"if({by_size}, post.size, 0)"
+
     unsatisfied = in_crowds.join(satisfied, F.expr("post.unique_id = unique_id"), "left_anti")
     seeking = unsatisfied.selectExpr(
-        "signature", "post", f"{size} AS size", f"{partner_sizes} AS other_size"
+        "signature", "post", f"{own_size} AS size", f"{partner_sizes} AS other_size"
     )
     offered = in_crowds.where("is_offered").selectExpr(
-        "signature", "post AS other", f"{size} AS other_size", f"{partner_sizes} AS size"
+        "signature",
+        "split",
+        "post AS other",
+        f"{own_size} AS other_size",
+        f"{partner_sizes} AS size",
     )
-    return Lookup.of(seeking).join_to(offered, ["signature", "size", "other_size"], ["other"])
+    return Lookup.of(seeking).join_to(offered, ["signature", "size", "other_size"], ["split"])
 
 
 def _verified(candidates: DataFrame) -> DataFrame:

@@ -43,11 +43,15 @@ class Fold(NamedTuple):
         return f"{self.function}({quoted(column)}) OVER ({window}) AS {quoted(column)}"
 
 
+def salt_count(rows: DataFrame) -> int:
+    """How many salts it takes to spread one key of the rows over all shuffle partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _SALTS_PER_PARTITION
+
+
 def salted(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add a salt with enough values to spread one key over all shuffle partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = partitions * _SALTS_PER_PARTITION
-    return rows.selectExpr("*", f"int(pmod(xxhash64({listed(spread_by)}), {salts})) AS {SALT}")
+    """Add the salt."""
+    salt = f"int(pmod(xxhash64({listed(spread_by)}), {salt_count(rows)}))"
+    return rows.selectExpr("*", f"{salt} AS {SALT}")
 
 
 def spread_join(

@@ -90,7 +90,7 @@ def test_only_the_last_tag_of_a_held_out_post_is_hidden(spark):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_related_posts_are_exact_in_crowds_and_among_long_lists(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(related, "_POSTS_PER_SPLIT", 100)
+    monkeypatch.setattr(related, "_POSTS_PER_SPLIT", 25)
     randomly = random.Random(7)
     few, many = [f"f{n}" for n in range(30)], [f"m{n}" for n in range(60)]
     lists = [
