@@ -6,6 +6,8 @@ A job that has failed is simply run again.
 from __future__ import annotations
 
 import argparse
+import inspect
+import textwrap
 from collections.abc import Callable, Sequence
 from datetime import date
 from typing import TypeVar
@@ -346,9 +348,9 @@ def _plan(call: Call) -> None:
 
 @_command("plans")
 def _plans(call: Call) -> None:
-    """List what the plan command can run."""
-    for name, plan in sorted(all_plans().items()):
-        print(f"{name:28}{plan.__doc__.splitlines()[0]}")
+    """Describe everything that the plan command can run."""
+    texts = {name: inspect.getdoc(plan) for name, plan in all_plans().items()}
+    print("\n\n".join(f"{name}\n{textwrap.indent(text, '    ')}" for name, text in texts.items()))
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -2,11 +2,11 @@ WITH RECURSIVE uses AS (
   SELECT unique_id, image_src FROM {{cleaned_posts}}
   UNION SELECT unique_id, image_src FROM batch_posts
 ),
-links AS (
-  SELECT DISTINCT a.unique_id AS source, b.unique_id AS target
-  FROM uses a JOIN uses b USING (image_src)
-  WHERE starts_with(image_src, 'https://')
+stars AS (
+  SELECT unique_id, min(unique_id) OVER (PARTITION BY image_src) AS centre
+  FROM uses WHERE starts_with(image_src, 'https://')
 ),
+links (source, target) AS (FROM stars UNION SELECT centre, unique_id FROM stars),
 reached (unique_id, origin) AS (
   SELECT unique_id, unique_id FROM uses
   UNION SELECT target, origin FROM reached JOIN links ON source = unique_id WHERE origin < target

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from postyard.functions.utc import utc_day
 from postyard.operators.records import clean_followers, read_posts
 from postyard.schemas import BINARY, DATE, LONG, TEXT, layout
-from postyard.sources.tables import FileTable
+from postyard.sources.tables import FileTable, KeyedTable
 
 # 2 ** 14 HyperLogLog registers: 8 KiB per summary and a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -26,13 +26,17 @@ _KEYS_PER_WORD = 4
 _BITS_PER_KEY = 6
 
 
-def post_sketches(spark: SparkSession, path: str) -> FileTable:
+def post_sketches(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``sketch_posts`` writes."""
-    return FileTable(spark, path, layout(msg_day=DATE, category=TEXT, messages=LONG, sketch=BINARY))
+    schema = layout(msg_day=DATE, category=TEXT, messages=LONG, sketch=BINARY)
+    return KeyedTable(spark, path, schema, ["msg_day", "category"])
 
 
-def sketch_posts(messages: DataFrame, sketches: FileTable, label: str = "") -> None:
-    """Append one mergeable summary of the post ids per UTC day and category."""
+def sketch_posts(messages: DataFrame, sketches: KeyedTable) -> None:
+    """Store one mergeable summary of the post ids per UTC day and category.
+
+    ``messages`` holds whole days. Their summaries are replaced and those of other days stay.
+    """
     # The sketch skips empty strings, but the empty id is an id, so it is given the ids' hashes.
     summaries = (
         read_posts(messages, "category")
@@ -42,7 +46,7 @@ def sketch_posts(messages: DataFrame, sketches: FileTable, label: str = "") -> N
             F.expr(f"hll_sketch_agg(xxhash64(unique_id), {_REGISTER_BITS}) AS sketch"),
         )
     )
-    sketches.append(summaries, label)
+    sketches.upsert(summaries)
 
 
 def distinct_posts(sketches: DataFrame) -> DataFrame:

@@ -46,9 +46,7 @@ def count_archive(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame
 
 def packed_archive(spark: SparkSession, path: str) -> KeyedTable:
     """An archive in JSON Lines files. Keys are data here, so no id can hide or move a record."""
-    return KeyedTable(
-        spark, path, ARCHIVED_OBJECT, ["object_key"], version="log_offset", file_format="json"
-    )
+    return KeyedTable(spark, path, ARCHIVED_OBJECT, ["object_key"], file_format="json")
 
 
 class ObjectArchive:

@@ -39,6 +39,7 @@ class RetryFilter:
     A message is a retry if one at a smaller offset has the same bytes and a time at most
     ``within`` microseconds from its own. Time is cut into slots of that length. Only the first
     message of a payload in a slot can pass, so each message is compared with three others at most.
+    Offsets must be unique, so the log can have only one partition.
     """
 
     def __init__(

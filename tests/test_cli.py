@@ -105,10 +105,12 @@ def test_a_plan_runs_on_a_snapshot_of_the_live_stores(spark, home, run):
 
 def test_derived_tables_are_written(spark, home, run, capsys):
     run("history --log @log --out @history --first-day 2024-03-31")
+    run("versions --log @log --out @versions")
     run("post-tags --stream-table @stream --out @tags")
     run("export --batch-table @batch --out @export")
     run("pack-archive --archive @archive --out @packed")
     assert history.message_history(spark, f"{home}/history").read().count() == 3
+    assert followers(history.version_history(spark, f"{home}/versions")) == [1, 4000]
     assert values(exports.post_tags(spark, f"{home}/tags").read(), "position") == [1, 2, 3]
     printed = capsys.readouterr().out.split()
     assert [values(spark.read.json(folder), "unique_id") for folder in printed] == [["a"], ["a"]]

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from postyard.jobs.archive import drain_log
-from postyard.reports import archive, log, posts, tags
+from postyard.reports import archive, log, posts, sketches, tags
 from postyard.sources.archives import ARCHIVED_OBJECT, packed_archive
 from postyard.sources.snapshot import TABLES
 from postyard.sources.stores import Quarantines
@@ -62,3 +62,12 @@ def test_the_archive_stops_lagging_once_the_log_is_drained(spark, tmp_path):
     assert lagging == [("cut", "unreadable"), ("new", "missing"), ("old", "stale")]
     drain_log(messages, objects, Quarantines(spark, str(tmp_path)).messages)
     assert archive.lagging_posts(messages, objects.read()).isEmpty()
+
+
+def test_days_are_sketched_one_by_one_and_merge_into_a_total(spark, tmp_path):
+    table = sketches.post_sketches(spark, str(tmp_path))
+    for day, unique_ids in [(0, ["a", ""]), (1, ["a"]), (1, ["a", "a", "b"])]:
+        messages = [message(n, post_json(name), 1440 * day) for n, name in enumerate(unique_ids)]
+        sketches.sketch_posts(frame(spark, messages), table)
+    total = sketches.distinct_posts(table.read()).where("level = 'total'")
+    assert values(total, "messages", "posts_estimate") == [(5, 3)]

@@ -131,6 +131,40 @@ def test_every_message_is_inserted_or_refused_exactly_once(spark, tmp_path, snap
     assert values(job.figures.read(), "sum(inserted)") == [inserted]
 
 
+def test_equal_offsets_in_different_partitions_are_different_messages(spark, tmp_path):
+    messages = [
+        message(offset, post_json(unique_id, index=offset), log_partition=partition)
+        for partition, unique_ids in enumerate([["a", "a", None], ["b", "c", None]])
+        for offset, unique_id in enumerate(unique_ids)
+    ]
+    table = stores.stream_table(spark, str(tmp_path / "table"))
+    job = InsertOnlyLoad(spark, table, str(tmp_path))
+    stream_with_crashes(spark, tmp_path, [messages], job.start)
+    assert values(table.read(), "unique_id", "index") == [("a", 0), ("b", 0), ("c", 1)]
+    assert values(job.refusals.read(), "log_partition", "log_offset", "reason") == [
+        (0, 1, "duplicate_key"),
+        (0, 2, "null_key"),
+        (1, 2, "null_key"),
+    ]
+
+
+def test_a_batch_that_fails_between_its_writes_is_completed(spark, tmp_path, monkeypatch):
+    def unreachable(rows, label):
+        raise OSError("unreachable")
+
+    log = FileLog(spark, str(tmp_path / "log"))
+    log.append(frame(spark, posts(0, "aba")))
+    table = stores.stream_table(spark, str(tmp_path / "table"))
+    job = InsertOnlyLoad(spark, table, str(tmp_path))
+    with monkeypatch.context() as outage, pytest.raises(StreamingQueryException):
+        outage.setattr(table, "append", unreachable)
+        job.start(log, draining(tmp_path)).awaitTermination()
+    assert job.refusals.is_written() and not table.is_written()
+    job.start(log, draining(tmp_path)).awaitTermination()
+    assert values(table.read(), "index") == [0, 1]
+    assert values(job.refusals.read(), "log_offset") == [2]
+
+
 def test_a_strict_load_keeps_earlier_batches_and_never_passes_the_bad_one(spark, tmp_path):
     table = stores.stream_table(spark, str(tmp_path / "table"))
     job = InsertOnlyLoad(spark, table, str(tmp_path), on_conflict="error")
