@@ -1,8 +1,9 @@
 """Strict JSON reading and writing on top of ``from_json`` and ``to_json``.
 
-On its own ``from_json`` ignores whatever follows the first value, respells numbers that it reads
-as text (``1.50`` becomes ``1.5``) and cannot tell ``"1"`` from ``1``. Each function here closes
-one of these gaps by adjusting the text before Spark parses it, so the work stays in the JVM.
+On its own ``from_json`` ignores whatever follows the first value, reads past syntax errors inside
+a field, respells numbers that it reads as text (``1.50`` becomes ``1.5``) and cannot tell ``"1"``
+from ``1``. The functions here close these gaps by adjusting the text before Spark parses it, so the
+work stays in the JVM.
 """
 
 from __future__ import annotations
@@ -16,11 +17,16 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 from postyard.functions.columns import ColumnOrName, bind
 from postyard.schemas import INT, TEXT, layout
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _MEMBERS = MapType(TEXT, TEXT)
 
 # The field names of a wrapper around each text. No payload can know them and end the wrapper early.
-_VALUES, _END = (f"{name}_{uuid.uuid4().hex[:12]}" for name in ("values", "end"))
+# Spark fills in the last one whenever it has passed over a mistyped or malformed value.
+_VALUES, _END, _FLAW = (f"{name}_{uuid.uuid4().hex[:12]}" for name in ("values", "end", "flaw"))
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": _FLAW,
+}
 
 # What Spark makes of a number that may have been written in another way.
 _RESPELLED = r'\A(?:0|-?\d+\.\d+(?:E-?\d+)?|"-?Infinity")\z'
@@ -41,7 +47,12 @@ def pack_json(*columns: ColumnOrName) -> Column:
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is exactly one well-formed JSON value of any type."""
-    return F.coalesce(bind(_fenced(text, TEXT), _holds_one_value), F.lit(False))
+
+    def is_flawless(fenced: Column) -> Column:
+        # Any value can be read as text, so a flaw can only be one of syntax.
+        return _holds_one_value(fenced) & fenced[_FLAW].isNull()
+
+    return F.coalesce(bind(_fenced(text, TEXT), is_flawless), F.lit(False))
 
 
 def parse_json(text: ColumnOrName, schema: StructType) -> Column:
@@ -128,7 +139,8 @@ def member_type(value: Column, beyond_64_bits: str = "integer") -> Column:
 def _fenced(text: ColumnOrName, data_type: DataType) -> Column:
     """Parse ``{"values": [text], "end": 0}``, where stray text after the value is an error."""
     wrapped = F.concat(F.lit(f'{{"{_VALUES}":['), text, F.lit(f'],"{_END}":0}}'))
-    return F.from_json(wrapped, layout(**{_VALUES: ArrayType(data_type), _END: INT}), _STRICT)
+    wrapper = layout(**{_VALUES: ArrayType(data_type), _END: INT, _FLAW: TEXT})
+    return F.from_json(wrapped, wrapper, _STRICT)
 
 
 def _holds_one_value(fenced: Column) -> Column:
@@ -137,6 +149,7 @@ def _holds_one_value(fenced: Column) -> Column:
 
 def _only_value(text: ColumnOrName, data_type: DataType) -> Column:
     def unwrap(fenced: Column) -> Column:
-        return F.when(_holds_one_value(fenced), fenced[_VALUES][0])
+        well_formed = fenced[_FLAW].isNull() | is_json(text)
+        return F.when(_holds_one_value(fenced) & well_formed, fenced[_VALUES][0])
 
     return bind(_fenced(text, data_type), unwrap)

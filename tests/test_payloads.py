@@ -26,6 +26,7 @@ LITERALS = [
     *["[]", "[1]", '{"z":1}', '""', '"7"', '" +7 "', '"7.0"', '"1.50"', '"\\t7"', '"0"', '"true"'],
     *['"[x"', '"{"', r'"a\" \\"', r'"\u0022"', '"Infinity"', '"' + "0" * 50 + '7"'],
     *["NaN", "'x'", "07", "+7", "1.", "", '"\\q"', "7,"],
+    *["[NaN]", "[tru]", "[1{]", '["x"[]', "[{}x, 1]", '{"z": nul}', '"open\\q'],
 ]
 TYPE_NAMES = {str: "string", bool: "boolean", type(None): "null", list: "array", dict: "object"}
 

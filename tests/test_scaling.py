@@ -38,7 +38,7 @@ def test_parsing_and_cleaning_need_no_shuffle_and_no_python(spark, odd_snapshot,
     cleaned = clean_posts(parse_posts(load(spark, odd_snapshot, "post_messages")))
     plan = explain(cleaned.where("unique_id IS NOT NULL AND follower_count > 0"))
     assert "Exchange" not in plan and "Python" not in plan
-    assert plan.count("from_json(StructField") == 1
+    assert plan.count("StructField(save_location") == 1
 
 
 def test_resends_are_dropped_before_the_only_shuffle(spark, odd_snapshot, explain):
