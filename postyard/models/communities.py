@@ -30,12 +30,10 @@ def find_communities(posts: DataFrame, min_posts: int = 2, min_gain: float = 0.0
     members = network.links.selectExpr("source AS tag", "source AS node").distinct()
     while True:
         merges, gain = network.merges()
-        merged = merges.join_to(members, ["node"], spread_by=["tag"], how="left")
+        merged = _follow(members, merges, on="node", spread_by="tag")
         members = merged.selectExpr("tag", "ifnull(name, node) AS node")
         if gain < min_gain or not merges.count:
             break
-        if not merges.fits_broadcast:
-            members, _ = write_measured(members)
         renamed = rename_ends(network.links, merges).groupBy("source", "target")
         network = _Network(renamed.agg(F.expr("sum(weight) AS weight")), tags)
     named = with_group_folds(
@@ -110,5 +108,11 @@ def _to_chain_ends(joins: Lookup) -> DataFrame:
     reached = joins.rows.selectExpr("node", "name", "name AS next")
     for _ in range(_CHAIN_LENGTH):
         moved = reached.selectExpr("node", "ifnull(next, name) AS name")
-        reached = onward.join_to(moved, ["name"], spread_by=["node"], how="left")
+        reached = _follow(moved, onward, on="name", spread_by="node")
     return reached.where("next IS NULL").select("node", "name")
+
+
+def _follow(rows: DataFrame, lookup: Lookup, on: str, spread_by: str) -> DataFrame:
+    """A left join for use in loops. A salted one reads its input twice, so its result is stored."""
+    joined = lookup.join_to(rows, [on], [spread_by], how="left")
+    return joined if lookup.fits_broadcast else write_measured(joined)[0]
