@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postyard.operators.components import rename_ends
 from postyard.operators.skew import Fold, Lookup, with_group_folds
 from postyard.operators.tag_sets import frequent_pairs, tag_counts, tagged_posts
 from postyard.session import write_measured
@@ -34,7 +33,7 @@ def find_communities(posts: DataFrame, min_posts: int = 2, min_gain: float = 0.0
         members = merged.selectExpr("tag", "ifnull(name, node) AS node")
         if gain < min_gain or not merges.count:
             break
-        renamed = rename_ends(network.links, merges).groupBy("source", "target")
+        renamed = _rename_ends(network.links, merges).groupBy("source", "target")
         network = _Network(renamed.agg(F.expr("sum(weight) AS weight")), tags)
     named = with_group_folds(
         members, ["node"], ["tag"], community=Fold("min", "tag"), community_size=Fold("sum", "1L")
@@ -85,7 +84,7 @@ class _Network:
         """
         links = self.links.selectExpr("*", "source AS node", "source != target AS leaves_node")
         members = (
-            rename_ends(links, groups)
+            _rename_ends(links, groups)
             .groupBy("node", "source")
             .agg(
                 F.expr("sum(weight) AS volume"),
@@ -116,3 +115,13 @@ def _follow(rows: DataFrame, lookup: Lookup, on: str, spread_by: str) -> DataFra
     """A left join for use in loops. A salted one reads its input twice, so its result is stored."""
     joined = lookup.join_to(rows, [on], [spread_by], how="left")
     return joined if lookup.fits_broadcast else write_measured(joined)[0]
+
+
+def _rename_ends(links: DataFrame, renaming: Lookup) -> DataFrame:
+    """Give ``source`` and ``target`` the names that a ``(node, name)`` table has for them."""
+    renamed = links
+    for end, other in [("source", "target"), ("target", "source")]:
+        names = renaming.select(f"node AS {end}", f"name AS {end}_name")
+        renamed = names.join_to(renamed, [end], spread_by=[other], how="left")
+    ends = {end: F.expr(f"ifnull({end}_name, {end})") for end in ("source", "target")}
+    return renamed.withColumns(ends).drop("source_name", "target_name")

@@ -1,85 +1,78 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
+"""Connected components by repeated contraction, until no link is left."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.operators.skew import Lookup
-from postyard.session import write_measured
+from postyard.workers import Batches, map_batches, regroup
 
-# Once contraction has left at most this many links, one task finishes them.
-_FINISH_LINKS = 100_000
 
-
-def connected_components(links: DataFrame, finish_links: int = _FINISH_LINKS) -> DataFrame:
+def connected_components(links: DataFrame, batch_bytes: int = 16 << 20) -> Lookup:
     """``(node, component)`` for every node that ``(source, target)`` links join to another.
 
-    In each step every node takes the name of the neighbour with the smallest hash, or keeps its
-    own, and nodes of one name fuse. A constant share of the nodes goes in each step, so even one
-    long chain needs only logarithmically many. A component is named after one of its nodes.
+    A component is named after its smallest node. In each step the links are dealt out by one of
+    their ends, chosen at random, and whatever hangs together within a batch fuses into its smallest
+    node. Fused nodes that share a member are linked for the next step. A constant share of the
+    links goes each time, so even one long chain needs only logarithmically many steps.
+
+    The result does not depend on which links meet, so a node with very many links is simply cut
+    between tasks, and no task holds more than ``batch_bytes`` of links.
     """
-    renamings: list[Lookup] = []
-    links, remaining = _distinct_links(links)
-    while not renamings or remaining > finish_links:
-        renaming = Lookup.of(_smallest_neighbours(links, seed=len(renamings)))
-        renamings.append(renaming)
-        links, remaining = _distinct_links(rename_ends(links, renaming))
-    if remaining:
-        renamings.append(Lookup.of(_union_find(links)))
-
-    components = renamings.pop()
-    for renaming in reversed(renamings):
-        onward = components.select("node AS name", "name AS final_name")
-        resolved = onward.join_to(renaming.rows, ["name"], spread_by=["node"], how="left")
-        components = Lookup.of(resolved.selectExpr("node", "ifnull(final_name, name) AS name"))
-    return components.rows.withColumnRenamed("name", "component")
-
-
-def rename_ends(links: DataFrame, renaming: Lookup) -> DataFrame:
-    """Give ``source`` and ``target`` the names that a ``(node, name)`` table has for them."""
-    renamed = links
-    for end, other in [("source", "target"), ("target", "source")]:
-        names = renaming.select(f"node AS {end}", f"name AS {end}_name")
-        renamed = names.join_to(renamed, [end], spread_by=[other], how="left")
-    ends = {end: F.expr(f"ifnull({end}_name, {end})") for end in ("source", "target")}
-    return renamed.withColumns(ends).drop("source_name", "target_name")
-
-
-def _distinct_links(links: DataFrame) -> tuple[DataFrame, int]:
-    ordered = links.where("source != target").selectExpr(
-        "least(source, target) AS source", "greatest(source, target) AS target"
+    steps: list[Lookup] = []
+    links = links.select("source", "target").where("source != target")
+    while not steps or steps[-1].measures["links"]:
+        fused = _fuse(links, len(steps), batch_bytes)
+        steps.append(Lookup.of(fused, links="count_if(root != component)"))
+        links = steps[-1].rows.where("root != component")
+        links = links.selectExpr("component AS source", "root AS target")
+
+    named = [step.where("root = component").select("node", "component") for step in steps]
+    components = named.pop()
+    for earlier in reversed(named):
+        onward = components.select("node AS component", "component AS fused")
+        resolved = onward.join_to(earlier.rows, ["component"], spread_by=["node"], how="left")
+        components = Lookup.of(resolved.selectExpr("node", "ifnull(fused, component) AS component"))
+    return components
+
+
+def fuse_labels(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Apply links between positions to an array that holds each position's smallest relative.
+
+    Start from ``arange(n)``. Links can be applied a part at a time.
+    """
+    labels = labels.copy()
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(shortcut := labels[labels], labels):
+            labels = shortcut
+    return labels
+
+
+def _fuse(links: DataFrame, seed: int, batch_bytes: int) -> DataFrame:
+    """Every ``root`` that a ``node`` has in some batch, and the smallest as its ``component``."""
+    pivot = f"least(xxhash64({seed}, source), xxhash64({seed}, target)) AS pivot"
+    dealt = links.selectExpr("*", pivot).hint("rebalance", "pivot").sortWithinPartitions("pivot")
+    roots = map_batches(
+        dealt.drop("pivot"), partial(_batch_roots, batch_bytes), links.toDF("node", "root").schema
     )
-    written, measured = write_measured(ordered.distinct(), links="count(*)")
-    return written, measured["links"]
-
-
-def _smallest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    first = f"if(xxhash64({seed}, source) < xxhash64({seed}, target), source, target)"
     return (
-        links.selectExpr("explode(array(source, target)) AS node", f"{first} AS name")
-        .groupBy("node")
-        .agg(F.expr(f"min_by(name, struct(xxhash64({seed}, name), name)) AS name"))
+        roots.groupBy("node")
+        .agg(F.collect_set("root").alias("roots"), F.min("root").alias("component"))
+        .selectExpr("node", "explode(roots) AS root", "component")
     )
 
 
-def _union_find(links: DataFrame) -> DataFrame:
-    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for source, target in zip(*batch.to_pydict().values()):
-                parent[root(source)] = root(target)
-        if parent:
-            yield pa.record_batch({"node": list(parent), "name": [root(node) for node in parent]})
-
-    return links.coalesce(1).mapInArrow(solve, links.toDF("node", "name").schema)
+def _batch_roots(batch_bytes: int, batches: Batches) -> Batches:
+    for links in regroup(batches, batch_bytes):
+        nodes = pc.unique(pa.chunked_array(links["source"].chunks + links["target"].chunks)).sort()
+        left, right = (pc.index_in(end, nodes).to_numpy() for end in links.columns)
+        roots = fuse_labels(np.arange(len(nodes)), left, right)
+        yield pa.record_batch({"node": nodes, "root": nodes.take(roots)})

@@ -4,22 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postyard.functions.columns import listed, quoted
 from postyard.operators.skew import Fold
+from postyard.session import write_table
 
 _EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
+def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """Range-sort rows into a scratch table and add ``position``, which ascends with the order.
+
+    Positions have gaps. They are written down once, so they hold however often tasks are retried.
+    """
+    numbered = rows.orderBy(*order).withColumn("position", F.monotonically_increasing_id())
+    return write_table(numbered)
+
+
 def with_running(
     rows: DataFrame,
     position: str,
     keys: Sequence[str] = (),
     before: Mapping[str, Fold] | None = None,
     after: Mapping[str, Fold] | None = None,
-    block_bits: int = 14,
+    block_bits: Sequence[int] = (14, 19),
 ) -> DataFrame:
     """Add aggregates over the rows ``before`` and ``after`` each row of the same key.
 
@@ -27,34 +37,40 @@ def with_running(
     itself and are null where there is no such row. ``max(struct(position, x))`` over the rows
     before is the previous row.
 
-    The order is cut into blocks of ``2 ** block_bits`` positions. Each block is reduced to one
-    row, those few rows are accumulated, and each block then starts from what the others add up
-    to. That pays as long as a large key has many rows per block, as it has with log offsets. The
-    input is read twice, so it should be cheap to compute or already stored.
+    The order is cut into blocks of ``2 ** block_bits[0]`` positions. Each block is reduced to one
+    row, those rows are accumulated in the same way with the remaining ``block_bits``, and each
+    block then starts from what the others add up to. The input is read more than once, so it
+    should be cheap to compute or already stored.
     """
     before, after = before or {}, after or {}
     folds = {**before, **after}
-    columns = rows.columns
+    columns = list(map(quoted, rows.columns))
+    values = [f"{fold.expression} AS {quoted(name)}" for name, fold in folds.items()]
 
-    def accumulate(partition: Sequence[str], order: str) -> list[str]:
-        scope = _partitioned(partition)
+    def accumulate(partition: Sequence[str]) -> list[str]:
+        scope = f"{_partitioned(partition)} ORDER BY {quoted(position)}"
         return [
-            fold.over(f"{scope} ORDER BY {order} {direction} NULLS FIRST {_EARLIER_ROWS}", name)
+            fold.over(f"{scope} {direction} NULLS FIRST {_EARLIER_ROWS}", name)
             for side, direction in [(before, "ASC"), (after, "DESC")]
             for name, fold in side.items()
         ]
 
-    blocked = rows.selectExpr("*", f"shiftright({quoted(position)}, {block_bits}) AS _block")
-    carried = (
-        blocked.groupBy(*keys, "_block")
-        .agg(*[F.expr(fold.sql(name)) for name, fold in folds.items()])
-        .selectExpr(*map(quoted, keys), "_block", *accumulate(keys, "_block"))
-    )
+    def of_blocks(side: Mapping[str, Fold]) -> dict[str, Fold]:
+        return {name: Fold(fold.function, quoted(f"_all_{name}")) for name, fold in side.items()}
+
+    if not block_bits:
+        return rows.selectExpr("*", *values).selectExpr(*columns, *accumulate(keys))
+
+    block = f"_block_{len(block_bits)}"
+    blocked = rows.selectExpr("*", f"shiftright({quoted(position)}, {block_bits[0]}) AS {block}")
+    totals = [F.expr(fold.sql(f"_all_{name}")) for name, fold in folds.items()]
+    blocks = blocked.groupBy(*keys, block).agg(*totals)
+    carried = with_running(blocks, block, keys, of_blocks(before), of_blocks(after), block_bits[1:])
     # A carried row has no position, so it comes first in its block from either direction.
     return (
-        blocked.selectExpr("*", *[f"{f.expression} AS {quoted(name)}" for name, f in folds.items()])
-        .unionByName(carried, allowMissingColumns=True)
-        .selectExpr(*map(quoted, columns), *accumulate([*keys, "_block"], quoted(position)))
+        blocked.selectExpr("*", *values)
+        .unionByName(carried.select(*keys, block, *folds), allowMissingColumns=True)
+        .selectExpr(*columns, *accumulate([*keys, block]))
         .where(f"{quoted(position)} IS NOT NULL")
     )
 

@@ -171,20 +171,15 @@ def shared_image_groups(messages: DataFrame, batch_posts: DataFrame) -> DataFram
     links = with_group_folds(
         uses.where("image IS NOT NULL"), ["image"], ["unique_id"], target=Fold("min", "unique_id")
     ).selectExpr("unique_id AS source", "target")
-    groups = with_group_folds(
-        connected_components(links),
-        ["component"],
-        ["node"],
-        group_id=Fold("min", "node"),
-        group_size=Fold("sum", "1L"),
-    )
+    members = connected_components(links).rows
+    groups = with_group_folds(members, ["component"], ["node"], group_size=Fold("sum", "1L"))
     return (
         uses.select("unique_id")
         .distinct()
         .join(groups.withColumnRenamed("node", "unique_id"), "unique_id", "left")
         .selectExpr(
             "unique_id",
-            "ifnull(group_id, unique_id) AS group_id",
+            "ifnull(component, unique_id) AS group_id",
             "ifnull(group_size, 1) AS group_size",
         )
     )

@@ -70,6 +70,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def write_table(rows: DataFrame) -> DataFrame:
+    """Compute rows once into a scratch table, whose columns can then be read separately."""
+    return write_measured(rows)[0]
+
+
 def write_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[str, Any]]:
     """Write rows to a scratch table, taking the given SQL aggregates in the same pass.
 

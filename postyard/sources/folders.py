@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import time
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,9 +50,11 @@ class Folder:
         """The matches of the names that fit a pattern, in order of name."""
         return [match for match in map(pattern.fullmatch, self.names(inside)) if match]
 
-    def mark(self, name: str) -> None:
-        """Create an empty marker file, and fail if it exists."""
-        self._system.create(self._at(name), False).close()
+    def mark(self, name: str, content: bytes = b"") -> None:
+        """Create a small file, by default an empty marker, and fail if it exists."""
+        with closing(self._system.create(self._at(name), False)) as stream:
+            if content:
+                stream.write(content)
 
     def remember(self, name: str, first_value: Callable[[], str]) -> str:
         """The short value kept under ``name``. The first call computes and keeps it."""

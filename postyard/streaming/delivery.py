@@ -32,7 +32,7 @@ _DELIVERY = layout(
 )
 
 # Positions count half microseconds, so a block spans about two seconds of one post.
-_BLOCK_BITS = 22
+_BLOCK_BITS = (22,)
 
 
 class RequestDelivery:

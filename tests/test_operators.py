@@ -13,6 +13,7 @@ from postyard.operators.components import connected_components
 from postyard.operators.ordered import merge_spans, with_running
 from postyard.operators.skew import Fold, Lookup, spread_join, with_group_folds
 from postyard.schemas import LONG, TEXT, TIMESTAMP, layout
+from postyard.session import setting
 from tests.comparing import values
 from tests.samples import at, frame
 
@@ -54,7 +55,7 @@ def test_every_row_is_either_insertable_or_a_conflict(spark):
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
-@pytest.mark.parametrize("block_bits", [0, 6, 20])
+@pytest.mark.parametrize("block_bits", [(), (0, 3), (6,), (4, 4), (20, 20)])
 def test_running_aggregates_do_not_depend_on_the_blocks(spark, skewed, by, block_bits):
     expected = []
     for row in skewed:
@@ -93,15 +94,15 @@ def test_group_folds_equal_a_window(spark, skewed):
     assert values(folded, "place", "total") == values(rows, "place", window)
 
 
-@pytest.mark.parametrize("finish_links", [0, 20])
-def test_long_chains_and_stars_become_one_component_each(spark, finish_links):
+@pytest.mark.parametrize("batch_bytes", [100, 1 << 20])
+def test_long_chains_and_stars_become_one_component_each(spark, batch_bytes):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(60)]
     star = [("s", f"s{n}") for n in range(30)] * 2
-    rows = [{"source": a, "target": b} for a, b in [*chain, *star, ("p", "p1"), ("x", "x")]]
+    rows = [{"source": a, "target": b} for a, b in [*chain, *star, ("p1", "p"), ("x", "x")]]
     links = frame(spark, rows, layout(source=TEXT, target=TEXT))
-    found = values(connected_components(links, finish_links), "left(node, 1)", "component")
-    assert sorted(Counter(found).values()) == [2, 31, 61]
-    assert all(component.startswith(kind) for kind, component in found)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        found = values(connected_components(links, batch_bytes).rows, "left(node, 1)", "component")
+    assert Counter(found) == {("c", "c0"): 61, ("s", "s"): 31, ("p", "p"): 2}
 
 
 @pytest.mark.usefixtures("no_broadcast")
