@@ -25,12 +25,13 @@ from postyard.session import write_measured
 from postyard.workers import map_rows, ship_package
 
 _WORDS = re.compile(r"\w+")
+_STEM_LETTERS = 6
 _SHAPE_FEATURES = 4
 
 # A term's evidence is its log odds ratio after this many imaginary texts at the usual rate.
 _PRIOR_TEXTS = 5
 _LEAST_EVIDENCE = 1.0
-_L1, _L2 = 1.0, 0.1
+_L1, _L2 = 0.1, 0.1
 
 
 @dataclass(frozen=True)
@@ -140,11 +141,15 @@ def _reaches(found: Column, chain: ClassifierChain, thresholds: Mapping[str, flo
 
 
 def _describe(text: str) -> tuple[set[str], list[float]]:
-    """A text's distinct words, and its shape: a constant, length, variety and share of letters."""
+    """A text's terms, and its shape: a constant, length, variety and share of letters.
+
+    The terms are its words and their beginnings, which carry over to unseen forms of a word.
+    """
     words = _WORDS.findall(text.lower())
     distinct = set(words)
+    stems = {word[:_STEM_LETTERS] for word in distinct}
     variety, letters = len(distinct) / (len(words) + 1), len("".join(words)) / (len(text) + 1)
-    return distinct, [1.0, log1p(len(words)) / 10, variety, letters]
+    return distinct | stems, [1.0, log1p(len(words)) / 10, variety, letters]
 
 
 def _term_numbers(words: set[str], vocabulary: Mapping[str, int]) -> list[int]:
