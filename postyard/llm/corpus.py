@@ -75,5 +75,5 @@ def repeat_documents(docs: DataFrame, decisions: DataFrame, *others: str) -> Dat
 
 def _identity(others: tuple[str, ...]) -> list[Column]:
     # The hash skips nulls, so each further column also says whether it is one.
-    content = [whole_text(), *others, *map(F.isnull, others)]
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(*content).alias("content_hash")]
+    content = F.xxhash64(whole_text(), *others, *map(F.isnull, others))
+    return [F.col("doc_id").cast("long").alias("doc_id"), content.alias("content_hash")]

@@ -45,7 +45,7 @@ class _Template:
                 self.required.update(range(before, len(self.words)))
         if not self.words:
             raise ValueError(f"A wording of {name} has no words.")
-        self.keywords = sorted({self.words[place] for place in self.required}, key=len, reverse=True)
+        self.keywords = sorted({self.words[n] for n in self.required}, key=len, reverse=True)
         self.counts = Counter(self.words)
         self.needed = ceil(round(min_coverage * len(self.words), 9))
         self.reach = len(self.words) * 3 // 2

@@ -119,9 +119,8 @@ def _schedule(sized: DataFrame, max_epochs: int, seed: int) -> DataFrame:
     shuffled = F.xxhash64(F.lit(seed), "epoch", "doc_id", "content_hash")
     queued = in_order(entries, "queue", "epoch", shuffled, "doc_id", "row_no")
     timed = with_running(queued, "position", ["queue"], before={"ahead": Fold("sum", "size")})
-    timed = timed.selectExpr(
-        "row_no", "size", "queue", "position AS place", "(ifnull(ahead, 0) + size) / target AS finish"
-    )
+    finish = "(ifnull(ahead, 0) + size) / target AS finish"
+    timed = timed.selectExpr("row_no", "size", "queue", "position AS place", finish)
     merged = in_order(timed, "finish", "queue", "place").select("row_no", "size", "position")
     started = with_running(merged, "position", before={"start": Fold("sum", "size")})
     return started.selectExpr("row_no", "size", "ifnull(start, 0) AS start")

@@ -89,7 +89,7 @@ def sanitise(
     back as they are and without spans. Equal texts are examined once and all count in the figures.
     """
     detectors = {**DETECTORS, **({NAMED_ENTITY: _any_of(protected)} if protected else {})}
-    corpus = documents(docs).select("doc_id", "text", F.unhex(F.sha2("text", 256)).alias("text_key"))
+    corpus = documents(docs).selectExpr("doc_id", "text", "unhex(sha2(text, 256)) AS text_key")
     may_hold = [F.expr(d.possible) & F.col("text").rlike(d.pattern) for d in detectors.values()]
     suspects = write_table(
         corpus.where(reduce(or_, may_hold))
@@ -174,8 +174,8 @@ def _revealing_terms(
     mentions = mentions.distinct()
 
     def supported(rows: DataFrame, documents_as: str, *keys: str) -> DataFrame:
-        counts = rows.groupBy(*keys).agg(F.sum("copies").alias(documents_as), F.count("*").alias("n"))
-        return counts.where(f"n >= {min_support}").drop("n")
+        counts = F.sum("copies").alias(documents_as), F.count("*").alias("texts")
+        return rows.groupBy(*keys).agg(*counts).where(f"texts >= {min_support}").drop("texts")
 
     entities = Lookup.of(supported(mentions, "with_entity", "entity"))
     mentioned = (
@@ -224,13 +224,14 @@ def _per_text(identifiers: DataFrame, terms: DataFrame) -> DataFrame:
     overlaps = f"""
         max(if({is_term}, NULL, `end`)) OVER ({so_far}) > start
         OR min(if({is_term}, NULL, start)) OVER ({so_far} DESC) < `end`"""
+    span = F.struct("start", "end", "kind", "replacement", "covered")
     return (
         identifiers.unionByName(terms)
         .selectExpr("*", f"ifnull({is_term} AND ({overlaps}), false) AS redundant")
         .where("NOT redundant")
         .selectExpr("*", f"ifnull(max(`end`) OVER ({_EARLIER_SPANS}), 0) AS covered")
         .groupBy("text_key")
-        .agg(F.expr("sort_array(collect_list(struct(start, `end`, kind, replacement, covered))) spans"))
+        .agg(F.sort_array(F.collect_list(span)).alias("spans"))
     )
 
 

@@ -59,14 +59,14 @@ def near_duplicates(
             F.count("*").alias("group_size"),
         )
         .where("group_size > 1")
-        .selectExpr("component", "keeper.doc_id AS first", "keeper.row_no AS keep_row", "group_size")
+        .selectExpr("component", "group_size", "keeper.doc_id AS first", "keeper.row_no AS stays")
     )
     return groups.join_to(members, ["component"], spread_by=["row_no"], how="left").selectExpr(
         "doc_id",
         "fingerprint",
         "ifnull(first, doc_id) AS component_id",
         "ifnull(group_size, 1) AS group_size",
-        "ifnull(row_no = keep_row, true) AS kept",
+        "ifnull(row_no = stays, true) AS kept",
         "content_hash",
     )
 

@@ -163,7 +163,9 @@ def _writes(value: Expression) -> Body:
     return (Write(value),)
 
 
-def _fold_expression(value: Expression, constants: Mapping, variables: Collection[str]) -> Expression:
+def _fold_expression(
+    value: Expression, constants: Mapping, variables: Collection[str]
+) -> Expression:
     def folded(*parts: Expression) -> tuple[Expression, ...]:
         return tuple(_fold_expression(part, constants, variables) for part in parts)
 

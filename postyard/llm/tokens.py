@@ -56,7 +56,7 @@ class Encoder:
         places[places < 0] = len(self._words) + np.arange(len(unknown))
 
         starts = range(0, len(unknown), _WORDS_PER_CALL)
-        fresh = [self._encode_words(unknown.slice(at, _WORDS_PER_CALL).to_pylist()) for at in starts]
+        fresh = [self._encode_words(unknown.slice(n, _WORDS_PER_CALL).to_pylist()) for n in starts]
         word_ids = pa.concat_arrays([self._word_ids, *fresh])
         if self._words.nbytes + unknown.nbytes + word_ids.nbytes <= _MEMORY_BYTES:
             self._words, self._word_ids = pa.concat_arrays([self._words, unknown]), word_ids

@@ -198,7 +198,7 @@ def _examples(
 def _best_terms(
     counts: DataFrame, totals: Mapping[str, int], links: int, folds: int, max_terms: int
 ) -> DataFrame:
-    """The best terms of each ``link`` for each ``held_out`` fold, or for none if it is ``folds``."""
+    """The best terms of each ``link`` and ``held_out`` fold. Number ``folds`` holds none out."""
 
     def model(link: int, held_out: int) -> str:
         seen = [f"n_{link}_{fold}" for fold in range(folds) if fold != held_out]

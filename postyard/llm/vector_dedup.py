@@ -26,6 +26,7 @@ from postyard.workers import Batches, map_batches, regroup
 _SLACK = 1e-6
 _CANDIDATES_PER_PIVOT = 4
 _BATCH_BYTES = 1 << 19
+_TILE_RESULT = "point long, root long, links long"
 
 _USABLE = """label IS NOT NULL
     AND forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x != 0)"""
@@ -62,7 +63,7 @@ def near_duplicate_vectors(
     found = write_table(
         _tiles(placed, tile_rows)
         .groupBy("space", "cell", "left_block", "right_block")
-        .applyInArrow(lambda tile: _join_tile(tile, min_cosine), "point long, root long, links long")
+        .applyInArrow(lambda tile: _join_tile(tile, min_cosine), _TILE_RESULT)
     )
 
     components = connected_components(found.selectExpr("root AS source", "point AS target"))
@@ -145,7 +146,9 @@ def _assign_cells(pivots: np.ndarray, radius: float, batches: Batches) -> Batche
             yield from rows.append_column("home", [home]).append_column("cells", cells).to_batches()
 
 
-def _visits(vectors: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
+def _visits(
+    vectors: np.ndarray, pivots: np.ndarray, radius: float
+) -> tuple[np.ndarray, np.ndarray]:
     """Each vector's home cell, and a flag for every cell that it must be in."""
     away = _distances(vectors, pivots)
     home = away.argmin(axis=1)
@@ -173,9 +176,10 @@ def _tiles(placed: DataFrame, tile_rows: int) -> DataFrame:
         .where("homes > 0")
     )
     block = "if(cell = home, pmod(hash(point), homes), homes + pmod(hash(point), guests)) AS block"
+    partners = "explode(sequence(0, homes - 1 + if(cell = home, guests, 0))) AS other"
     return (
         layouts.join_to(entries, ["space", "cell"], spread_by=["point"])
-        .selectExpr("*", block, "explode(sequence(0, homes - 1 + if(cell = home, guests, 0))) other")
+        .selectExpr("*", block, partners)
         .selectExpr(
             "space",
             "cell",

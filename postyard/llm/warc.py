@@ -28,7 +28,8 @@ from postyard.sources.folders import Folder
 from postyard.workers import map_rows
 
 _MANIFEST = "manifest"
-_MANIFEST_SCHEMA = "file string, shard long, first_record long, records long, bytes long, sha256 string"
+_MANIFEST_SCHEMA = """file string, shard long, first_record long, records long, bytes long,
+    sha256 string"""
 
 # A shard takes this many times a file's size in uncompressed records, at so many bytes of headers.
 _FILES_PER_SHARD = 4
@@ -119,7 +120,7 @@ def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
 
 
 def _plan(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
-    """Each record's ``ordinal``, the bytes ``ahead`` of it and its ``original``, without payloads."""
+    """Each record's ``ordinal``, the bytes ``ahead`` of it and its ``original``. No payloads."""
     described = pages.selectExpr(
         "* EXCEPT (payload)",
         "bigint(length(payload)) AS size",
@@ -127,7 +128,8 @@ def _plan(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         "unhex(sha2(payload, 256)) AS sha256",
     )
     running = {"ordinal": Fold("sum", "1"), "ahead": Fold("sum", f"size + {_HEADER_BYTES}")}
-    numbered = with_running(in_order(described, "doc_id", "url", "sha256"), "position", before=running)
+    ordered = in_order(described, "doc_id", "url", "sha256")
+    numbered = with_running(ordered, "position", before=running)
     scope = f"if(size >= {min_revisit_bytes}, '', to_json(struct(doc_id, url))) AS scope"
     numbered = numbered.fillna(0, list(running)).selectExpr("*", scope)
     last = Fold("max", "struct(ordinal, url)")
