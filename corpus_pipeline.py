@@ -19,7 +19,7 @@ from postyard.session import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain fitted on the labelled documents rejects. Without toxic labels, all stay."""
+    """Drop what a chain fitted on the labels rejects. Without a toxic example, all rows stay."""
     chain = recipe.toxicity_chain(docs, load(spark, sf_dir, "labels"))
     return drop_toxic(docs, chain, recipe.REJECT_AT)
 
