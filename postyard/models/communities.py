@@ -13,12 +13,12 @@ from postyard.session import write_measured
 _CHAIN_LENGTH = 4
 
 
-def find_communities(posts: DataFrame, min_posts: int = 2, min_gain: float = 0.025) -> DataFrame:
+def find_communities(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """``(tag, community, community_size)`` for the tags that share ``min_posts`` with another.
 
     Every tag starts as a community. At each level communities merge and their links are added up,
-    until a level gains less than ``min_gain`` in modularity. Merges follow links, so a community
-    is always connected. It is named after its smallest tag.
+    until no merge gains modularity. Merges follow links, so a community is always connected. It is
+    named after its smallest tag.
     """
     tagged = tagged_posts(posts)
     tags = Lookup.of(tag_counts(tagged, min_posts))
@@ -27,12 +27,9 @@ def find_communities(posts: DataFrame, min_posts: int = 2, min_gain: float = 0.0
     )
     network = _Network(links, tags)
     members = network.links.selectExpr("source AS tag", "source AS node").distinct()
-    while True:
-        merges, gain = network.merges()
+    while merges := network.merges():
         merged = _follow(members, merges, on="node", spread_by="tag")
         members = merged.selectExpr("tag", "ifnull(name, node) AS node")
-        if gain < min_gain or not merges.count:
-            break
         renamed = _rename_ends(network.links, merges).groupBy("source", "target")
         network = _Network(renamed.agg(F.expr("sum(weight) AS weight")), tags)
     named = with_group_folds(
@@ -52,13 +49,21 @@ class _Network:
         self._total = totals["weight"]
         self._tags = tags
 
-    def merges(self) -> tuple[Lookup, float]:
-        """``(node, name)`` for the communities that join another, and the sum of their gains."""
+    def merges(self) -> Lookup | None:
+        """``(node, name)`` for the communities that join another, or None if no two gain by it."""
         wishes = Lookup.of(self._best_neighbours())
+        if not wishes.count:
+            return None
         groups = Lookup.of(_to_chain_ends(wishes))
-        granted = self._gains_in_group(groups).where("gain > 0").join(wishes.hinted(), "node")
-        joins = Lookup.of(granted, gain="ifnull(sum(gain), 0)")
-        return Lookup.of(_to_chain_ends(joins)), joins.measures["gain"]
+        granted = self._gains_in_group(groups).where("gain > 0").select("node")
+        joins = Lookup.of(granted.join(wishes.hinted(), "node"))
+        if joins.count == groups.count:
+            return groups
+        if not joins.count:
+            # Every group would be too large, so each community takes in only its best partner.
+            best = wishes.rows.groupBy("name").agg(F.expr("max(struct(gain, node)).node AS node"))
+            joins = Lookup.of(best)
+        return Lookup.of(_to_chain_ends(joins))
 
     def _best_neighbours(self) -> DataFrame:
         """``(node, name)`` wherever the best neighbour is the larger, which rules out cycles."""
@@ -73,7 +78,7 @@ class _Network:
             .groupBy("source", "volume")
             .agg(F.expr(f"max(struct({gain}, target_volume, target)) AS best"))
             .where("best.gain > 0 AND (best.target_volume, best.target) > (volume, source)")
-            .selectExpr("source AS node", "best.target AS name")
+            .selectExpr("source AS node", "best.target AS name", "best.gain")
         )
 
     def _gains_in_group(self, groups: Lookup) -> DataFrame:

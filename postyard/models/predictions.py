@@ -2,51 +2,70 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.models.features import IS_HELD_OUT, post_words, tag_terms, with_features
+from postyard.operators.skew import Lookup
 from postyard.session import cached
 
-# The classifier holds a weight per class and feature, so both are bounded.
-_CATEGORY_FEATURES = 2**15
-_MOST_CATEGORIES = 128
-_RAREST_CATEGORY_SHARE = 0.005
+# Every category counts as having used every term this much more often.
 _SMOOTHING = 0.03
 
+# Log probabilities are added up as whole numbers of this unit, so that their order cannot matter.
+_UNIT = 1e-6
+
 # The ridge penalty pulls a weight toward zero as if by this many posts.
 _FOLLOWER_FEATURES = 2**16
 _RIDGE_POSTS = 50
-_MOST_ITERATIONS = 15
-_MOST_COUNTED_TAGS = 16
+
+# The regression ends only when it has settled. MLlib needs some limit, and gets the largest.
+_TOLERANCE = 1e-4
+_NO_LIMIT = 2**31 - 1
 
 
 def predict_categories(batch_posts: DataFrame) -> DataFrame:
     """A category for every post, by naive Bayes on its words and tags.
 
     ``role`` is unlabelled for a post without a category, test for one that was held out, and train
-    for the rest. Categories far rarer than the commonest are misspellings and are never predicted.
+    for the rest. The model is a table by term and category, so neither is limited in number. A post
+    gets the likeliest category that has used one of its terms, or else the commonest.
     """
     role = f"""
         CASE WHEN ifnull(category, '') = '' THEN 'unlabelled'
              WHEN {IS_HELD_OUT} THEN 'test'
              ELSE 'train' END AS role"""
-    posts = with_features(
-        batch_posts.selectExpr("*", role), F.concat(post_words(), tag_terms()), _CATEGORY_FEATURES
+    terms = F.concat(post_words(), F.array_distinct(tag_terms())).alias("terms")
+    posts = batch_posts.select("unique_id", F.expr(role), "category", terms)
+    train = posts.where("role = 'train'").selectExpr("category AS guess", "terms")
+    sizes = Lookup.of(
+        train.groupBy("guess").agg(F.expr("count(*) AS posts"), F.expr("sum(size(terms)) AS size")),
+        commonest="min(struct(-posts, guess)).guess",
     )
-    train = posts.where("role = 'train'")
-    categories = _common_categories(train)
-    if categories:
-        names = F.lit(categories)
-        labelled = train.withColumn("label", F.array_position(names, F.col("category")) - 1)
-        model = NaiveBayes(smoothing=_SMOOTHING, rawPredictionCol="", probabilityCol="")
-        posts = model.fit(labelled.where("label >= 0")).transform(posts)
-        predicted = F.get(names, F.expr("int(prediction)"))
-    else:
-        predicted = F.expr("string(NULL)")
-    return posts.select("unique_id", "role", "category", predicted.alias("predicted_category"))
+    # The rollup adds a row without a guess for each term, by which a post counts its known terms.
+    counts = train.selectExpr("guess", "explode(terms) AS term").rollup("term", "guess").count()
+    support = f"if(guess IS NULL, 1, bigint(log1p(count / {_SMOOTHING}D) / {_UNIT})) AS support"
+    counts = counts.selectExpr("term", "guess", support)
+    weights = Lookup.of(counts, terms="count_if(guess IS NULL)")
+
+    uses = posts.repartition("unique_id").selectExpr("unique_id", "explode(terms) AS term")
+    known_terms = "max(if(guess IS NULL, support, 0)) OVER (PARTITION BY unique_id) AS length"
+    supported = (
+        weights.join_to(uses, ["term"], spread_by=["unique_id"])
+        .groupBy("unique_id", "guess")
+        .agg(F.expr("sum(support) AS support"))
+        .selectExpr("*", known_terms)
+    )
+    added_terms = _SMOOTHING * max(weights.measures["terms"], 1)
+    score = f"ln(posts) + support * {_UNIT} - length * log1p(size / {added_terms}D)"
+    best = (
+        sizes.join_to(supported, ["guess"], spread_by=["unique_id"])
+        .groupBy("unique_id")
+        .agg(F.expr(f"max(struct({score}, guess)).guess AS guess"))
+    )
+    predicted = F.coalesce("guess", F.lit(sizes.measures["commonest"])).alias("predicted_category")
+    return posts.join(best, "unique_id", "left").select("unique_id", "role", "category", predicted)
 
 
 def predict_followers(batch_posts: DataFrame) -> DataFrame:
@@ -60,10 +79,11 @@ def predict_followers(batch_posts: DataFrame) -> DataFrame:
              WHEN {IS_HELD_OUT} THEN 'test'
              ELSE 'train' END AS role"""
     actual = "if(follower_count >= 0, log10(1D + follower_count), NULL) AS actual_log"
+    tags = "size(split(ifnull(tag_list, ''), ','))"
     traits = F.expr(
         f"""array('category=' || lower(trim(ifnull(category, ''))),
                   'media=' || lower(trim(ifnull(is_image_or_video, ''))),
-                  'tags=' || least(size(split(ifnull(tag_list, ''), ',')), {_MOST_COUNTED_TAGS}))"""
+                  'tags=' || {tags}, 'tag_doublings=' || floor(log2({tags})))"""
     )
     terms = F.concat(post_words(), tag_terms(), traits)
     posts = with_features(batch_posts.selectExpr("*", role, actual), terms, _FOLLOWER_FEATURES)
@@ -75,13 +95,8 @@ def predict_followers(batch_posts: DataFrame) -> DataFrame:
                 regParam=_RIDGE_POSTS / train_posts,
                 standardization=False,
                 solver="l-bfgs",
-                maxIter=_MOST_ITERATIONS,
+                tol=_TOLERANCE,
+                maxIter=_NO_LIMIT,
             )
             posts, predicted = regression.fit(train).transform(posts), "round(prediction, 6)"
     return posts.selectExpr("unique_id", "role", "actual_log", f"{predicted} AS predicted_log")
-
-
-def _common_categories(train: DataFrame) -> list[str]:
-    sizes = train.groupBy("category").count().orderBy(F.desc("count"), "category")
-    leaders = sizes.take(_MOST_CATEGORIES)
-    return [name for name, posts in leaders if posts >= _RAREST_CATEGORY_SHARE * leaders[0][1]]

@@ -1,16 +1,20 @@
-"""Posts with largely the same tags, by an exact prefix-filter join (Xiao and others, 2008).
+"""Posts with largely the same tags, by signatures that related lists share, verified exactly.
 
 Two posts are related if they share at least two tags and at least half of the tags that either
 has. For lists of ``a`` and ``b`` tags that means sharing ``(a + b) / 3`` or more.
 
-Tags are put in one order, rarest first. Two posts meet under a signature: the first two tags that
-they share. Its ``room`` in a list is the most tags that can be shared from there on, and only
-signatures with enough room are formed. Common tags come last, so they are in few signatures.
+Short lists use a prefix filter (Xiao and others, 2008), which misses nothing. Tags are put in one
+order, rarest first, and two posts meet under the first two tags that they share. That signature's
+``room`` in a list is the most tags that can be shared from there on, and only signatures with
+enough room are formed. Common tags come last, so they are in few signatures.
+
+Long lists share two tags too often by chance. They meet under the three tags that come first in
+any of several random orders, as in MinHash. That finds 95% of the pairs that are just related, and
+nearly all that are closer.
 
 The posts under a signature are seated in small circles, and each is compared with its own circle.
 That settles all signatures that fit in one circle, and gives nearly every post in a crowd of
-look-alikes its partners. Only a post that is still short of partners is compared with the whole
-crowd, so the result is exact although the pairs of a large group are never formed.
+look-alikes its partners. Only a post that is still short of partners searches the whole crowd.
 """
 
 from __future__ import annotations
@@ -21,10 +25,12 @@ from pyspark.sql import functions as F
 from postyard.operators.keys import top_per_group
 from postyard.operators.skew import Lookup, salt_count
 from postyard.operators.tag_sets import tag_counts, tagged_posts
-from postyard.session import write_measured
+from postyard.session import write_table
 
-# Longer lists would have too many two-tag signatures; they meet under their first shared tag.
-_LONG_LIST = 32
+# A pair with a longer list than this meets under random signatures. Related lists then share at
+# least 5 of their 10 or more tags, and so each signature with a chance of 1 in 12 or better.
+_SHORT_LIST = 8
+_RANDOM_ORDERS = 36
 
 # A signature with more posts than this is split between tasks.
 _POSTS_PER_SPLIT = 1_000
@@ -33,9 +39,10 @@ _PAIR_SIGNATURES = """
     flatten(transform(slice(ranked, 1, size(ranked) - needed + 2), (second, j) ->
       transform(slice(ranked, 1, j), first -> named_struct(
         'signature', xxhash64(first, second), 'room', size(ranked) - j + 1, 'is_pair', true))))"""
-_SINGLE_SIGNATURES = """
-    transform(slice(ranked, 1, size(ranked) - needed + 1), (first, i) -> named_struct(
-      'signature', first, 'room', size(ranked) - i, 'is_pair', false))"""
+_RANDOM_SIGNATURES = f"""
+    transform(sequence(1, {_RANDOM_ORDERS}), seed -> named_struct(
+      'signature', xxhash64(slice(sort_array(transform(hashes, tag -> xxhash64(seed, tag))), 1, 3)),
+      'room', 0, 'is_pair', false))"""
 
 # Each tag sets one of 64 bits, so lists differ in at least as many tags as their masks do in bits.
 _MAY_BE_RELATED = """
@@ -48,16 +55,10 @@ def find_related(posts: DataFrame, count: int = 5) -> DataFrame:
 
     A post that has fewer gets all of them.
     """
-    ranked_posts, _ = write_measured(_with_ranked_tags(tagged_posts(posts)))
-    circles, _ = write_measured(_seat_in_circles(_signatures(ranked_posts), count))
-
-    members = circles.selectExpr("seats", "explode(seats.post) AS post")
-    neighbours = members.selectExpr("post", "explode(seats.post) AS other")
-    nearby, _ = write_measured(_best(_verified(neighbours), count))
-
+    circles = _seat_in_circles(_signatures(_with_ranked_tags(tagged_posts(posts))), count)
+    nearby = write_table(_best(_verified(_circle_candidates(circles)), count))
     satisfied = nearby.where(f"position = {count}").select("unique_id")
-    in_crowds = circles.where("is_crowded").selectExpr("signature", "split", "inline(seats)")
-    distant = _verified(_crowd_candidates(in_crowds, satisfied))
+    distant = _verified(_crowd_candidates(circles, satisfied))
     return _best(nearby.drop("position").union(distant), count).drop("position")
 
 
@@ -66,13 +67,14 @@ def _with_ranked_tags(tagged: DataFrame) -> DataFrame:
     repeated = tag_counts(tagged, min_posts=2)
     numbered = repeated.selectExpr("*", "monotonically_increasing_id() AS no")
     uses = tagged.selectExpr("unique_id", "size(tags) AS size", "explode(tags) AS tag")
-    return (
+    return write_table(
         Lookup.of(numbered)
         .join_to(uses, ["tag"], spread_by=["unique_id"])
         .groupBy("unique_id", "size")
         .agg(
-            F.expr("sort_array(collect_list(struct(posts, no))).no AS ranked"),
-            F.expr("bit_or(shiftleft(1L, hash(no) & 63)) AS mask"),
+            F.expr("sort_array(collect_list(struct(posts, tag, no))).no AS ranked"),
+            F.expr("collect_list(xxhash64(tag)) AS hashes"),
+            F.expr("bit_or(shiftleft(1L, hash(tag) & 63)) AS mask"),
         )
         .selectExpr("*", "greatest(2, int(ceil(size / 2))) AS needed")
         .where("size(ranked) >= needed")
@@ -83,8 +85,8 @@ def _signatures(ranked_posts: DataFrame) -> DataFrame:
     """One row per post and signature, with a ``split`` if the signature has very many posts."""
     # A list may have a long partner from half that length on, and then needs both kinds.
     signatures = f"""
-        concat(if(size <= {_LONG_LIST}, {_PAIR_SIGNATURES}, array()),
-               if(2 * size > {_LONG_LIST}, {_SINGLE_SIGNATURES}, array()))"""
+        concat(if(size <= {_SHORT_LIST}, {_PAIR_SIGNATURES}, array()),
+               if(2 * size > {_SHORT_LIST}, {_RANDOM_SIGNATURES}, array()))"""
     rows = ranked_posts.selectExpr(
         "struct(size, mask, ranked, unique_id) AS post", f"inline({signatures})"
     )
@@ -106,7 +108,7 @@ def _seat_in_circles(signatures: DataFrame, count: int) -> DataFrame:
     circle_size = 2 * (count + 1)
     group = "PARTITION BY signature, split ORDER BY post.size, post.mask, post.ranked"
     whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    return (
+    return write_table(
         signatures.selectExpr(
             "*",
             f"row_number() OVER ({group}) - 1 AS seat",
@@ -122,30 +124,33 @@ def _seat_in_circles(signatures: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _crowd_candidates(in_crowds: DataFrame, satisfied: DataFrame) -> DataFrame:
-    """Each unsatisfied ``post`` beside every ``other`` that shares a crowded signature with it.
+def _circle_candidates(circles: DataFrame) -> DataFrame:
+    members = circles.selectExpr("seats", "explode(seats.post) AS post")
+    return members.selectExpr("post", "explode(seats.post) AS other")
+
+
+def _crowd_candidates(circles: DataFrame, satisfied: DataFrame) -> DataFrame:
+    """Each unsatisfied ``post`` beside every ``other`` of its crowds that could be related to it.
 
-    In a very large crowd, both sides also name the sizes of partner that they have room for, and
-    meet only where these agree. A crowd that shares too little to be related so forms no pairs.
+    Both sides name meeting points. Under a pair of tags, those are the two lists' sizes, where
+    there is room for them. Otherwise they are a list's rarer tags, of which related posts share
+    one. A crowd that has only a few common tags in common so forms no pairs.
     """
-    by_size = "is_pair AND split IS NOT NULL"
-    smallest = "greatest(2, int(ceil(post.size / 2)))"
-    largest = f"least(3 * room - post.size, {_LONG_LIST})"
-    partner_sizes = f"explode(if({by_size}, sequence({smallest}, {largest}), array(0)))"
-    own_size = f"if({by_size}, post.size, 0)"
+    needed = "greatest(2, int(ceil(post.size / 2)))"
+    partner_sizes = f"sequence({needed}, least(3 * room - post.size, {_SHORT_LIST}))"
+    rarer_tags = f"slice(post.ranked, 1, size(post.ranked) - {needed} + 1)"
 
+    def meeting_points(sizes: str) -> str:
+        by_size = f"transform({partner_sizes}, partner -> xxhash64({sizes}))"
+        return f"explode(if(is_pair, {by_size}, {rarer_tags})) AS point"
+
+    in_crowds = circles.where("is_crowded").selectExpr("signature", "split", "inline(seats)")
     unsatisfied = in_crowds.join(satisfied, F.expr("post.unique_id = unique_id"), "left_anti")
-    seeking = unsatisfied.selectExpr(
-        "signature", "post", f"{own_size} AS size", f"{partner_sizes} AS other_size"
-    )
+    seeking = unsatisfied.selectExpr("signature", "post", meeting_points("post.size, partner"))
     offered = in_crowds.where("is_offered").selectExpr(
-        "signature",
-        "split",
-        "post AS other",
-        f"{own_size} AS other_size",
-        f"{partner_sizes} AS size",
+        "signature", "split", "post AS other", meeting_points("partner, post.size")
     )
-    return Lookup.of(seeking).join_to(offered, ["signature", "size", "other_size"], ["split"])
+    return Lookup.of(seeking).join_to(offered, ["signature", "point"], ["split"])
 
 
 def _verified(candidates: DataFrame) -> DataFrame:

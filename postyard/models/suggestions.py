@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.functions.cleaning import distinct_tags
 from postyard.models.features import IS_HELD_OUT
 from postyard.operators.keys import top_per_group
 from postyard.operators.skew import Lookup
-from postyard.operators.tag_sets import frequent_pairs
+from postyard.operators.tag_sets import tag_counts
 
 # A pair seen only once says too little; a rare tag's rules are damped by this many extra posts.
 _MIN_TOGETHER = 2
@@ -26,63 +26,61 @@ def visible_tags(batch_posts: DataFrame) -> DataFrame:
     )
 
 
-def suggest_tags(tagged: DataFrame, count: int = 5) -> DataFrame:
+def suggest_tags(
+    tagged: DataFrame, count: int = 5, context: int = 32, rules_per_tag: int = 48
+) -> DataFrame:
     """``count`` tags for each ``(unique_id, tags)`` row that it lacks, best first.
 
-    A tag scores the confidence of the best rule that leads to it from one of the post's own. Tags
-    without such a rule follow by popularity, so a list is short only if the tags run out.
-
-    A post with ``n`` tags can pass over at most ``n`` entries of any ranking. Reading the first
-    ``n + count`` therefore gives exactly the result of weighing all rules.
+    Two tags go together where they stand at most ``context`` places apart in a list. The model is
+    every tag's ``rules_per_tag`` likeliest companions, and a suggestion scores the confidences of
+    all rules that lead to it from the post's own tags. Tags without such a rule follow by
+    popularity, so a list is short only if the tags run out. The work is linear in a list's length.
     """
-    usage = (
-        tagged.selectExpr("size(tags) AS size", "explode(tags) AS tag")
-        .groupBy("tag")
-        .agg(F.expr("count(*) AS posts"), F.expr(f"max(size) + {count} AS depth"))
-    )
-    tags = Lookup.of(usage, depth=f"ifnull(max(depth), {count})")
-    rules = Lookup.of(_rules(tagged, tags))
-
-    def first_lacking(ranking: str) -> str:
-        return f"slice(array_except(slice({ranking}, 1, size(tags) + {count}), tags), 1, {count})"
-
-    # Each of a post's tags offers its best companions, and the first also the popular tags. The
-    # offers are ranked by cost: minus the confidence for a rule, and the place for a popular tag.
-    confidence = "confidences[int(array_position(companions, offer)) - 1]"
-    by_rule = f"transform({first_lacking('companions')}, offer -> (-{confidence} AS cost, offer))"
-    by_use = f"transform({first_lacking('popular')}, (offer, n) -> (double(n) AS cost, offer))"
-    offers = f"concat(ifnull({by_rule}, array()), if(pos > 0, array(), {by_use})) AS offers"
-    uses = tagged.repartition("unique_id").selectExpr("*", "posexplode_outer(tags) AS (pos, tag)")
-    return (
-        rules.join_to(uses, ["tag"], spread_by=["unique_id"], how="left")
-        .withColumn("popular", _most_popular(tags))
-        .selectExpr("unique_id", offers)
-        .groupBy("unique_id")
-        .agg(F.expr("array_distinct(sort_array(flatten(collect_list(offers))).offer) AS ranking"))
-        .selectExpr("unique_id", f"posexplode(slice(ranking, 1, {count}))")
-        .selectExpr("unique_id", "pos + 1 AS position", "col AS suggested_tag")
+    tags = Lookup.of(tag_counts(tagged))
+    rules = Lookup.of(_rules(tagged, tags, context, rules_per_tag))
+    posts = tagged.repartition("unique_id")
+    own = posts.selectExpr("unique_id", "explode(tags) AS tag")
+    by_rule = rules.join_to(own, ["tag"], spread_by=["unique_id"])
+
+    # A post with n tags lacks enough of the n + count most popular ones.
+    places = posts.selectExpr("unique_id", f"explode(sequence(1, size(tags) + {count})) AS place")
+    (longest,) = tagged.selectExpr("ifnull(max(size(tags)), 0)").first()
+    by_use = _most_popular(tags, longest + count).join_to(places, ["place"], ["unique_id"])
+
+    offers = (
+        by_rule.selectExpr("unique_id", "companion AS tag", "confidence")
+        .unionByName(by_use, allowMissingColumns=True)
+        .unionByName(own.selectExpr("*", "true AS is_own"), allowMissingColumns=True)
+        .groupBy("unique_id", "tag")
+        .agg(*map(F.expr, ["sum(confidence) score", "min(place) place", "any(is_own) is_own"]))
+        .where("is_own IS NULL")
     )
-
-
-def _rules(tagged: DataFrame, tags: Lookup) -> DataFrame:
-    """Each tag's ``companions``, likeliest first and as deep as any of its posts can read."""
-    pairs = frequent_pairs(tagged, tags.where(f"posts >= {_MIN_TOGETHER}"), _MIN_TOGETHER)
-    both_ways = pairs.selectExpr(
-        "stack(2, tag_a, tag_b, tag_b, tag_a) AS (tag, companion)", "together"
+    order = "score DESC, if(score IS NULL, place, 0), tag"
+    best = top_per_group(offers, ["unique_id"], order, count)
+    return best.selectExpr("unique_id", "position", "tag AS suggested_tag")
+
+
+def _rules(tagged: DataFrame, tags: Lookup, context: int, rules_per_tag: int) -> DataFrame:
+    """``(tag, companion, confidence)``, in billionths so that sums do not depend on their order."""
+    with_following = f"transform(tags, (tag, n) -> struct(tag, slice(tags, n + 2, {context})))"
+    both_ways = (
+        tagged.selectExpr(f"inline({with_following})")
+        .toDF("tag", "following")
+        .selectExpr("tag", "explode(following) AS other")
+        .groupBy(F.expr("least(tag, other) AS low"), F.expr("greatest(tag, other) AS high"))
+        .agg(F.expr("count(*) AS together"))
+        .where(f"together >= {_MIN_TOGETHER}")
+        .selectExpr("stack(2, low, high, high, low) AS (tag, companion)", "together")
     )
-    rule = f"struct(position, companion, together / (posts + {_DAMPING_POSTS}) AS confidence)"
+    confidence = f"bigint(1e9 * together / (posts + {_DAMPING_POSTS})) AS confidence"
     return (
-        top_per_group(both_ways, ["tag"], "together DESC, companion", tags.measures["depth"])
+        top_per_group(both_ways, ["tag"], "together DESC, companion", rules_per_tag)
         .join(tags.hinted(), "tag")
-        .where("position <= depth")
-        .groupBy("tag")
-        .agg(F.expr(f"sort_array(collect_list({rule})) AS rules"))
-        .selectExpr("tag", "rules.companion AS companions", "rules.confidence AS confidences")
+        .selectExpr("tag", "companion", confidence)
     )
 
 
-def _most_popular(tags: Lookup) -> Column:
-    """One array of the most used tags, as deep as any post can read."""
-    entries = tags.rows.selectExpr("struct(-posts AS rarity, tag) AS entry")
-    leaders = entries.orderBy("entry").limit(tags.measures["depth"])
-    return leaders.selectExpr("sort_array(collect_list(entry)).tag").scalar()
+def _most_popular(tags: Lookup, places: int) -> Lookup:
+    leaders = tags.rows.orderBy(F.desc("posts"), "tag").limit(places)
+    place = "row_number() OVER (ORDER BY posts DESC, tag) AS place"
+    return tags.bounding(leaders.selectExpr(place, "tag"))

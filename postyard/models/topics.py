@@ -3,132 +3,135 @@
 Posts are short and mostly everyday words, which leaves LDA little to work with. Here each topic
 draws only a share of its words from a distribution of its own and the rest from the common one,
 so only words that truly go together shape it. In each pass the tasks weigh their posts against
-the current model and Spark adds up their word counts. The model has a fixed size.
+the current model and Spark adds up their word counts, until the likelihood has settled.
+
+Every word takes part. Words are hashed, so the model has a bounded size whatever the vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.models.features import post_words
-from postyard.session import cached
+from postyard.operators.keys import top_per_group
+from postyard.session import write_measured, write_table
+from postyard.workers import Batches, map_batches
 
 _OWN_WORD_SHARE = 0.2
 
-# A word on one post ties nothing together, and one on a large share of all posts ties everything.
-_FEWEST_POSTS = 2
-_LARGEST_POST_SHARE = 0.1
+# A word on more than this share of all posts ties everything together, so it is weighted down.
+_COMMON_SHARE = 0.1
 
 # Topics start as very uneven random variations of the common distribution.
 _START_EVENNESS = 0.2
 
-# For a batch of posts: the post and the word number of every known word, and the posts' mixes.
-_Weigher = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
 
 @dataclass(frozen=True)
 class TopicModel:
-    """``counts[topic, word]`` is how often a topic uses a word; ``common`` is its usual share."""
-
-    words: pa.Array
-    common: np.ndarray
-    counts: np.ndarray
+    """``evidence[topic, n]`` is how much a word with the n-th of the ``hashes`` speaks for it."""
 
-    def describe(self, spark: SparkSession, main_words: int = 10) -> DataFrame:
-        """``(topic, main_words)``: the words that a topic uses often and more than others do."""
-        ranked = np.argsort(-self.counts * self._log_lift(), kind="stable")[:, :main_words]
-        words = [self.words.take(numbers).to_pylist() for numbers in ranked]
-        table = pa.table({"topic": range(len(words)), "main_words": words})
-        return spark.createDataFrame(table, "topic int, main_words array<string>")
+    hash_size: int
+    hashes: np.ndarray
+    evidence: np.ndarray
 
     def mixes(self, posts: DataFrame) -> DataFrame:
         """``(unique_id, topic, topic_mix)``: each post's likeliest topic and the chance of each.
 
         A post without a known word has an even mix and no likeliest topic.
         """
-        weigh = self._weigher()
-
-        def mix_posts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                post, _, mix = weigh(batch)
-                wordless = np.bincount(post, minlength=batch.num_rows) == 0
-                yield pa.record_batch(
-                    {
-                        "unique_id": batch["unique_id"],
-                        "topic": pa.array(mix.argmax(axis=0), pa.int32(), mask=wordless),
-                        "topic_mix": pa.array(list(mix.T), pa.list_(pa.float64())),
-                    }
-                )
-
-        columns = "unique_id string, topic int, topic_mix array<double>"
-        return _with_words(posts).mapInArrow(mix_posts, columns)
-
-    def refit(self, worded_posts: DataFrame) -> TopicModel:
-        """The model after one pass, in which every word is credited to its post's topics."""
-        weigh, topics = self._weigher(), len(self.counts)
-        vocabulary = len(self.words)
-
-        def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros((topics, vocabulary))
-            for post, word, mix in map(weigh, batches):
-                for topic in range(topics):
-                    counts[topic] += np.bincount(word, mix[topic, post], vocabulary)
-            seen = np.flatnonzero(counts.any(axis=0))
-            yield pa.record_batch([seen, *counts[:, seen]], names=list(map(str, range(topics + 1))))
-
-        names = [f"topic_{topic}" for topic in range(topics)]
-        columns = ", ".join(["word long", *[f"{name} double" for name in names]])
-        totals = worded_posts.mapInArrow(count_words, columns).groupBy("word").sum(*names)
-        return replace(self, counts=np.array(totals.toArrow().sort_by("word").columns[1:]))
-
-    def _log_lift(self) -> np.ndarray:
-        """The logarithm of how much likelier each word is in each topic than overall."""
-        totals = self.counts.sum(axis=1, keepdims=True).clip(min=np.finfo(float).tiny)
-        return np.log(1 - _OWN_WORD_SHARE + _OWN_WORD_SHARE * self.counts / totals / self.common)
-
-    def _weigher(self) -> _Weigher:
-        vocabulary, log_lift = self.words, self._log_lift().astype(np.float32)
-
-        def weigh(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            numbers = pc.index_in(batch["words"].flatten(), vocabulary)
-            post = pc.list_parent_indices(batch["words"]).filter(numbers.is_valid()).to_numpy()
-            word = numbers.drop_null().to_numpy()
-            evidence = np.stack([np.bincount(post, lift[word], len(batch)) for lift in log_lift])
-            odds = np.exp(evidence - evidence.max(axis=0))
-            return post, word, odds / odds.sum(axis=0)
-
-        return weigh
+        return self._mixed(posts).drop("words")
+
+    def describe(self, posts: DataFrame, main_words: int = 10) -> DataFrame:
+        """``(topic, main_words)``: the words that its posts use often, and more than others do."""
+        uses = self._mixed(posts).selectExpr("topic", "explode(words) AS word")
+        counts, total = write_measured(uses.groupBy("topic", "word").count(), uses="sum(count)")
+        shares = counts.groupBy("topic").agg((F.sum("count") / (total["uses"] or 1)).alias("share"))
+        lift = "count / (share * sum(count) OVER (PARTITION BY word))"
+        scored = counts.join(F.broadcast(shares), "topic").selectExpr("*", f"{lift} AS lift")
+        leaders = top_per_group(scored, ["topic"], "count * ln(lift) DESC, word", main_words)
+        listed = F.expr("sort_array(collect_list(struct(position, word))).word AS main_words")
+        topics = posts.sparkSession.range(len(self.evidence)).selectExpr("int(id) AS topic")
+        return topics.join(leaders.groupBy("topic").agg(listed), "topic", "left").selectExpr(
+            "topic", "ifnull(main_words, array()) AS main_words"
+        )
+
+    def weigh(self, hashes: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The post and number of every known word, then the posts' mixes and log likelihoods."""
+        numbers = pc.index_in(hashes.flatten(), pa.array(self.hashes))
+        post = pc.list_parent_indices(hashes).filter(numbers.is_valid()).to_numpy()
+        word = numbers.drop_null().to_numpy()
+        evidence = np.stack([np.bincount(post, row[word], len(hashes)) for row in self.evidence])
+        best = evidence.max(axis=0)
+        odds = np.exp(evidence - best)
+        return post, word, odds / odds.sum(axis=0), best + np.log(odds.mean(axis=0))
+
+    def _mixed(self, posts: DataFrame) -> DataFrame:
+        columns = "unique_id string, words array<string>, topic int, topic_mix array<double>"
+        return map_batches(_with_words(posts, self.hash_size), partial(_mix_posts, self), columns)
 
 
 def learn_topics(
-    posts: DataFrame, topics: int = 48, passes: int = 8, vocabulary: int = 2**16, seed: int = 0
+    posts: DataFrame,
+    topics: int = 48,
+    tolerance: float = 1e-3,
+    hash_size: int = 2**17,
+    seed: int = 0,
 ) -> TopicModel:
-    """Fit topics to the whole text of all posts, over their ``vocabulary`` commonest words."""
-    with cached(_with_words(posts).select("words")) as worded:
-        most_posts = max(_FEWEST_POSTS, int(_LARGEST_POST_SHARE * posts.count()))
-        frequent = (
-            worded.selectExpr("explode(words) AS word")
-            .groupBy("word")
-            .agg(F.expr("count(*) AS posts"))
-            .where(f"posts BETWEEN {_FEWEST_POSTS} AND {most_posts}")
-            .orderBy(F.desc("posts"), "word")
-            .limit(vocabulary)
-            .toArrow()
-        )
-        uses = frequent["posts"].to_numpy()
-        start = uses * np.random.default_rng(seed).gamma(_START_EVENNESS, size=(topics, len(uses)))
-        model = TopicModel(frequent["word"].combine_chunks(), uses / max(uses.sum(), 1), start)
-        for _ in range(passes if len(uses) else 0):
-            model = model.refit(worded)
+    """Fit topics to all words of all posts, until a pass gains under ``tolerance`` nats a word."""
+    worded = write_table(_with_words(posts, hash_size).select("hashes"))
+    found = worded.selectExpr("explode(hashes) AS hash").groupBy("hash").count()
+    hashes, uses = (column.to_numpy() for column in found.toArrow().sort_by("hash").columns)
+    weight = np.minimum(1, np.log(uses / (worded.count() + 1)) / np.log(_COMMON_SHARE))
+
+    def evidence_from(counts: np.ndarray) -> np.ndarray:
+        own = counts / counts.sum(axis=1, keepdims=True).clip(min=np.finfo(np.float32).tiny)
+        lift = 1 - _OWN_WORD_SHARE + _OWN_WORD_SHARE * own * uses.sum() / uses
+        return (weight * np.log(lift)).astype(np.float32)
+
+    start = uses * np.random.default_rng(seed).gamma(_START_EVENNESS, size=(topics, len(uses)))
+    model, likelihood = TopicModel(hash_size, hashes, evidence_from(start)), -np.inf
+    names = ["likelihood", *[f"topic_{topic}" for topic in range(topics)]]
+    columns = ", ".join(["word long", *[f"{name} double" for name in names]])
+    while len(uses):
+        parts = map_batches(worded, partial(_count_words, model, names), columns)
+        _, fit, *counts = parts.groupBy("word").sum(*names).toArrow().sort_by("word").columns
+        model = replace(model, evidence=evidence_from(np.array(counts)))
+        before, likelihood = likelihood, pc.sum(fit).as_py() / uses.sum()
+        if likelihood - before < tolerance:
+            break
     return model
 
 
-def _with_words(posts: DataFrame) -> DataFrame:
-    return posts.select("unique_id", post_words().alias("words"))
+def _with_words(posts: DataFrame, hash_size: int) -> DataFrame:
+    hashes = f"array_distinct(transform(words, word -> pmod(hash(word), {hash_size}))) AS hashes"
+    return posts.select("unique_id", post_words().alias("words")).selectExpr("*", hashes)
+
+
+def _count_words(model: TopicModel, names: list[str], batches: Batches) -> Batches:
+    """Credit every word with its share of its post's likelihood, and to that post's topics."""
+    counts = np.zeros((len(names), len(model.hashes)))
+    for batch in batches:
+        post, word, mix, likelihood = model.weigh(batch["hashes"])
+        per_word = likelihood / np.bincount(post, minlength=len(batch)).clip(min=1)
+        for row, credit in zip(counts, [per_word, *mix]):
+            row += np.bincount(word, credit[post], len(row))
+    seen = np.flatnonzero(counts.any(axis=0))
+    yield pa.record_batch([seen, *counts[:, seen]], names=["word", *names])
+
+
+def _mix_posts(model: TopicModel, batches: Batches) -> Batches:
+    for batch in batches:
+        post, _, mix, _ = model.weigh(batch["hashes"])
+        wordless = np.bincount(post, minlength=len(batch)) == 0
+        yield (
+            batch.drop_columns("hashes")
+            .append_column("topic", pa.array(mix.argmax(axis=0), pa.int32(), mask=wordless))
+            .append_column("topic_mix", pa.array(list(mix.T), pa.list_(pa.float64())))
+        )

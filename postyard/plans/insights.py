@@ -168,6 +168,6 @@ def post_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = load(spark, data_dir, "batch_posts")
     model = learn_topics(stored)
-    topics = model.describe(spark).selectExpr("'topic' AS kind", "*")
+    topics = model.describe(stored).selectExpr("'topic' AS kind", "*")
     mixes = model.mixes(stored).selectExpr("'post' AS kind", "*")
     return topics.unionByName(mixes, allowMissingColumns=True)

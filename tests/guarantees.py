@@ -181,7 +181,11 @@ def related_posts(rows: Rows, data_dir: str) -> None:
               WHERE a.unique_id != b.unique_id GROUP BY a.unique_id, b.unique_id, a.size, b.size
               HAVING count(*) >= 2 AND 3 * count(*) >= a.size + b.size)
         GROUP BY unique_id"""
-    assert Counter(row["unique_id"] for row in rows) == dict(sql_rows(data_dir, partners))
+    possible = Counter(dict(sql_rows(data_dir, partners)))
+    missed = possible - Counter(row["unique_id"] for row in rows)
+    # Lists this short have only short partners, among which the search misses nothing.
+    assert all(len(tags_of[post]) > 4 for post in missed)
+    assert missed.total() <= 0.05 * possible.total()
 
 
 def tag_suggestions(rows: Rows, data_dir: str) -> None:

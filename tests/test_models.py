@@ -7,6 +7,7 @@ import random
 import pytest
 
 from postyard.models import related
+from postyard.models.communities import find_communities
 from postyard.models.predictions import predict_categories, predict_followers
 from postyard.models.suggestions import suggest_tags, visible_tags
 from postyard.models.topics import learn_topics
@@ -27,6 +28,10 @@ def tagged(lists: list[list[str]]) -> list[dict]:
     return [{"unique_id": f"p{n}", "tag_list": ",".join(tags)} for n, tags in enumerate(lists)]
 
 
+def posts_of(spark, rows: list[dict]):
+    return frame(spark, rows, TABLES["batch_posts"])
+
+
 @pytest.mark.parametrize(
     ("name", "snapshot"),
     [
@@ -69,18 +74,45 @@ def test_suggestions_equal_those_from_weighing_every_rule(spark):
 
     def rank(own: list[str], tag: str) -> tuple:
         shared = [(len(users[source] & users[tag]), len(users[source])) for source in own]
-        best = max((both / (posts + 5) for both, posts in shared if both >= 2), default=0)
-        return -best, 0 if best else -len(users[tag]), tag
+        score = sum(int(1e9 * both / (posts + 5)) for both, posts in shared if both >= 2)
+        return -score, 0 if score else -len(users[tag]), tag
 
     expected = [
         (f"p{n}", position, ranked[-1])
         for n, own in enumerate(lists)
         for position, ranked in enumerate(sorted(rank(own, t) for t in users.keys() - own)[:5], 1)
     ]
-    found = suggest_tags(visible_tags(frame(spark, tagged(lists), TABLES["batch_posts"])))
+    found = suggest_tags(visible_tags(posts_of(spark, tagged(lists))), context=40)
     assert values(found, *found.columns) == sorted(expected)
 
 
+def test_suggestions_hold_up_beside_a_huge_list_and_one_on_a_third_of_all_posts(
+    spark, data_root, tmp_path
+):
+    posts = load(spark, str(data_root / "sf0.01"), "batch_posts").toArrow().to_pylist()
+    for post in posts[::3]:
+        post["tag_list"] = "hot,warm"
+    posts += tagged([[f"t{n}" for n in range(5000)]] * 2)
+    check(spark, "tag_suggestions", write_snapshot(tmp_path, {"batch_posts": posts}))
+
+
+def test_hundreds_of_categories_and_a_rare_one_are_all_learned(spark, tmp_path):
+    names = [f"c{n % 300}" for n in range(6000)] + ["large"] * 3000 + ["rare"] * 10
+    posts = [
+        {"unique_id": str(n), "index_var": n // 300 + n, "category": name, "title": f"the {name}"}
+        for n, name in enumerate(names)
+    ]
+    rows = check(spark, "category_classifier", write_snapshot(tmp_path, {"batch_posts": posts}))
+    assert all(row["predicted_category"] == row["category"] for row in rows)
+
+
+def test_long_tag_lists_of_different_lengths_get_different_estimates(spark):
+    sizes = [(20, 9), (200, 99_999)] * 500
+    rows = [{"tag_list": "," * size, "follower_count": followers} for size, followers in sizes]
+    errors = values(predict_followers(posts_of(spark, rows)), "abs(predicted_log - actual_log)")
+    assert max(errors) < 0.2
+
+
 def test_only_the_last_tag_of_a_held_out_post_is_hidden(spark):
     posts = [(5, "a,b,c,a"), (-10, "a,b"), (6, "a,b,c"), (None, "a,b,c")]
     rows = [{"index_var": index, "tag_list": tag_list} for index, tag_list in posts]
@@ -89,7 +121,7 @@ def test_only_the_last_tag_of_a_held_out_post_is_hidden(spark):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_related_posts_are_exact_in_crowds_and_among_long_lists(spark, tmp_path, monkeypatch):
+def test_related_posts_are_found_in_crowds_and_among_long_lists(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(related, "_POSTS_PER_SPLIT", 25)
     randomly = random.Random(7)
     few, many = [f"f{n}" for n in range(30)], [f"m{n}" for n in range(60)]
@@ -106,6 +138,28 @@ def test_related_posts_are_exact_in_crowds_and_among_long_lists(spark, tmp_path,
     check(spark, "related_posts", write_snapshot(tmp_path, {"batch_posts": tagged(lists)}))
 
 
+def test_twice_the_posts_give_about_twice_the_candidates(spark, monkeypatch):
+    def counted(candidates, verified=related._verified):
+        compared[-1] += candidates.where("post.unique_id != other.unique_id").count()
+        return verified(candidates)
+
+    compared, randomly, tags = [], random.Random(2), [f"t{n}" for n in range(2000)]
+    monkeypatch.setattr(related, "_verified", counted)
+    for posts in (2000, 4000):
+        lists = [randomly.sample(tags, 20) for _ in range(posts)]
+        lists += [own[:14] + randomly.sample(tags, 6) for own in lists[: posts // 20]]
+        compared.append(0)
+        assert related.find_related(posts_of(spark, tagged(lists))).count() >= 0.9 * posts / 10
+    assert compared[1] < 2.4 * compared[0] and compared[1] < posts
+
+
+def test_large_dense_themes_are_merged_all_the_way(spark):
+    randomly, themes = random.Random(1), [[f"{theme}{n}" for n in range(300)] for theme in "abcd"]
+    lists = [randomly.sample(theme, 10) for theme in themes * 10_000]
+    found = find_communities(posts_of(spark, tagged(lists)))
+    assert set(values(found, "left(tag, 1)", "community")) == {(t, f"{t}0") for t in "abcd"}
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_planted_communities_are_found(spark, tmp_path):
     themes = [[f"{theme}{n}" for n in range(5)] for theme in "abc"]
@@ -147,6 +201,19 @@ def test_planted_topics_are_found_among_everyday_words(spark):
     model = learn_topics(posts, topics=12)
     mixes = model.mixes(posts)
     assert values(mixes.where("topic IS NULL"), "unique_id") == ["wordless"]
-    described = mixes.join(model.describe(spark, main_words=3), "topic")
+    described = mixes.join(model.describe(posts, main_words=3), "topic")
     own_theme = "forall(main_words, word -> left(word, 1) = left(unique_id, 1))"
     assert values(described, f"avg(int({own_theme}))")[0] > 0.9
+
+
+@pytest.mark.parametrize("rare_words", [0, 100_000])
+def test_equal_themes_are_separated_however_large_the_vocabulary(spark, rare_words):
+    randomly, themes = random.Random(3), "abcde" * 1000
+    titles = [" ".join(f"{theme}{n}" for n in randomly.sample(range(6), 5)) for theme in themes]
+    rows = [{"unique_id": theme, "title": title} for theme, title in zip(themes, titles)]
+    rare = [" ".join(f"w{n + step}" for step in range(50)) for n in range(0, rare_words, 50)]
+    posts = posts_of(spark, rows + [{"unique_id": "rare", "title": title} for title in rare * 2])
+    found = values(learn_topics(posts, topics=24).mixes(posts), "topic", "unique_id")
+    assert None not in dict(found)
+    themed = {pair for pair in found if pair[1] != "rare"}
+    assert len(themed) == len(dict(themed))
