@@ -20,8 +20,8 @@ from postyard.plans.catalog import all_plans
 from postyard.schemas import REQUEST
 from postyard.session import build_session
 from postyard.sources import addresses, snapshot, stores
-from postyard.sources.logs import Block, Log
-from postyard.sources.tables import FileTable, InsertTarget, UpsertTarget
+from postyard.sources.logs import Log
+from postyard.sources.tables import FileTable, InsertTarget, Store, UpsertTarget
 from postyard.streaming.delivery import RequestDelivery
 from postyard.streaming.followers import FollowerJumps
 from postyard.streaming.load import InsertOnlyLoad, republish_stream, upsert_stream
@@ -68,11 +68,7 @@ _OPTIONS = {
     "--snapshot": _required("folder that holds the six stores as Parquet tables"),
     "--save": {"help": "new folder to write the rows to as Parquet, instead of showing some"},
     "--folder": {"default": DEFAULT_FOLDER, "help": "the posts' folder in the archive"},
-    "--label": {"default": "source-table", "help": "name of this load; each is taken only once"},
-    "--rows-per-file": {
-        "type": int,
-        "help": "cut a new log into files this small, so that its streams can keep to --max-rate",
-    },
+    "--label": _required("name of this load, such as its date; each is taken only once"),
     "--scale-decimals": _switch("read a follower count of 1.5k as 1500, not as 1"),
     "--on-conflict": {
         "choices": ["ignore", "error"],
@@ -102,8 +98,6 @@ _STREAM = ("--log", "--work-dir", "--start", "--interval", "--max-rate", "--unti
 class Call(argparse.Namespace):
     """A command's arguments, and the stores that they name."""
 
-    rows_per_file: int | None = None
-
     @property
     def spark(self) -> SparkSession:
         return build_session(f"postyard {self.command}")
@@ -115,8 +109,7 @@ class Call(argparse.Namespace):
         return addresses.read_source_table(self.spark, self.source)
 
     def open_log(self) -> Log:
-        block = Block(self.rows_per_file) if self.rows_per_file else None
-        return addresses.open_log(self.spark, self.log, block)
+        return addresses.open_log(self.spark, self.log)
 
     def open_target_log(self) -> Log:
         return addresses.open_log(self.spark, self.target_log)
@@ -124,6 +117,9 @@ class Call(argparse.Namespace):
     def open_archive(self) -> UpsertTarget:
         return addresses.open_archive(self.spark, self.archive, self.folder)
 
+    def open_records(self) -> Store:
+        return _existing(addresses.open_records(self.spark, self.archive, self.folder))
+
     def open_batch_table(self) -> UpsertTarget:
         return addresses.open_batch_table(self.spark, self.batch_table)
 
@@ -166,17 +162,18 @@ def _existing(store: _Store) -> _Store:
     return store
 
 
-@_command("ingest", "--requests", "--log", "--rows-per-file", "--work-dir")
+@_command("ingest", "--requests", "--log", "--work-dir")
 def _ingest(call: Call) -> None:
     """Validate requests, publish the valid ones and quarantine the rest."""
     ingest.ingest_requests(call.read_requests(), call.open_log(), call.quarantines().requests)
 
 
-@_command("publish-source", "--source", "--log", "--rows-per-file", "--work-dir", "--label")
+@_command("publish-source", "--source", "--log", "--work-dir", "--label")
 def _publish_source(call: Call) -> None:
     """Validate the whole upstream table and publish its valid rows."""
     targets = call.open_log(), call.quarantines().rows
-    ingest.publish_source_table(call.read_source(), *targets, call.label)
+    if not ingest.publish_source_table(call.read_source(), *targets, call.label):
+        print(f"Skipped: the log already holds the load {call.label!r}. Use a new --label.")
 
 
 @_command("archive", "--log", *_ARCHIVE, "--work-dir")
@@ -190,16 +187,16 @@ def _archive(call: Call) -> None:
 
 @_command("batch-clean", *_ARCHIVE, "--batch-table", "--work-dir", "--scale-decimals")
 def _batch_clean(call: Call) -> None:
-    """Clean the archived posts into the upsert table."""
+    """Clean the archive, or a folder or glob of JSON files, into the upsert table."""
     targets = call.open_batch_table(), call.quarantines().objects
-    load.batch_clean(_existing(call.open_archive()), *targets, call.folder, call.scale_decimals)
+    load.batch_clean(call.open_records(), *targets, call.folder, call.scale_decimals)
 
 
 @_command("catch-up", *_ARCHIVE, "--stream-table", "--work-dir", "--scale-decimals")
 def _catch_up(call: Call) -> None:
     """Add the archived posts that the insert-only table lacks."""
     targets = call.open_stream_table(), call.quarantines().objects
-    load.catch_up(_existing(call.open_archive()), *targets, call.folder, call.scale_decimals)
+    load.catch_up(call.open_records(), *targets, call.folder, call.scale_decimals)
 
 
 @_command("all", *_SYSTEM, "--work-dir")
@@ -276,7 +273,7 @@ def _versions(call: Call) -> None:
 
 @_command("export", "--batch-table", "--out")
 def _export(call: Call) -> None:
-    """Export the upsert table as JSON Lines by category, and print the folder that holds it."""
+    """Export the upsert table as JSON Lines by category, and print the folders that hold it."""
     export = exports.category_export(call.spark, call.out)
     exports.export_by_category(_existing(call.open_batch_table()).read(), export)
     print(*export.current_folders())
@@ -293,7 +290,7 @@ def _post_tags(call: Call) -> None:
 def _pack_archive(call: Call) -> None:
     """Pack the archive's objects into a few large files, and print the folder that holds them."""
     packed = archive.compacted_archive(call.spark, call.out)
-    archive.compact_archive(_existing(call.open_archive()).read(), packed, call.folder)
+    archive.compact_archive(call.open_records().read(), packed, call.folder)
     print(*packed.current_folders())
 
 
@@ -305,7 +302,7 @@ def _backfill_tags(call: Call) -> None:
 
 @_command("compact", *_ARCHIVE, "--batch-table", "--stream-table")
 def _compact(call: Call) -> None:
-    """Rewrite each store that is kept in files as one plain folder, and print those folders."""
+    """Rewrite each store that is kept in files in few files, and print the folders to keep."""
     for store in call.open_archive(), call.open_batch_table(), call.open_stream_table():
         if isinstance(store, FileTable):
             _existing(store).compact()

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from postyard.functions import cleaning, json_text, object_keys
 from postyard.jobs import ingest
@@ -15,7 +14,6 @@ from postyard.reports import reconcile
 from postyard.schemas import POST, POST_FIELDS, STREAM_POST
 from postyard.sources import archives
 from postyard.sources.snapshot import load
-from postyard.streaming import runner
 
 
 def decoded_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,28 +130,6 @@ def published_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_posts(log).drop("log_offset")
 
 
-def log_in_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the log from the snapshot and read it in batch; returns each message's envelope."""
-    run = Workspace(spark, data_dir)
-    log = run.empty_log()
-    log.append(run.table("post_messages"))
-    return _envelopes(log.read())
-
-
-def mirrored_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the log unchanged into a second one; returns each mirrored message's envelope."""
-    run = Workspace(spark, data_dir)
-    mirror = run.empty_log()
-    run.stream_log(
-        lambda log, subscription: runner.run_micro_batches(
-            runner.read_log_stream(log, subscription),
-            lambda batch: mirror.append(batch.rows, batch.label),
-            subscription,
-        )
-    )
-    return _envelopes(mirror.read())
-
-
 def archived_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain the log into an empty archive; returns each object's key, offset and raw body."""
     run = Workspace(spark, data_dir)
@@ -162,26 +138,9 @@ def archived_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return objects.read().select("object_key", "log_offset", "body")
 
 
-def restored_batch_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the upsert table from the snapshot; returns it read back whole."""
-    return Workspace(spark, data_dir).filled_batch_table().read()
-
-
 def upserted_batch_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert every post's current version into the filled table; returns the table."""
     run = Workspace(spark, data_dir)
     table = run.filled_batch_table()
     table.upsert(reconcile.current_posts(run.table("post_messages")))
     return table.read()
-
-
-def _envelopes(messages: DataFrame) -> DataFrame:
-    return messages.select(
-        "log_offset",
-        "topic",
-        "log_partition",
-        "msg_time",
-        F.length("msg_key").alias("key_bytes"),
-        F.length("msg_value").alias("value_bytes"),
-        F.array_size("headers").alias("headers"),
-    )

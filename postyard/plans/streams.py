@@ -11,7 +11,6 @@ from postyard.operators.records import flatten_struct, identify
 from postyard.plans.workspace import Workspace
 from postyard.reports.log import stoppage
 from postyard.schemas import STREAM_POST
-from postyard.sources.logs import Block
 from postyard.streaming.delivery import RequestDelivery
 from postyard.streaming.followers import FollowerJumps
 from postyard.streaming.load import InsertOnlyLoad, KeyViolation, republish_stream, upsert_stream
@@ -20,10 +19,6 @@ from postyard.streaming.runner import MicroBatch
 from postyard.streaming.traffic import ClosedHours, HourlyCategories, SenderQuality
 from postyard.streaming.trending import TrendingTags
 
-# A capped batch is spread over files of at most the larger size, and of the smaller if cores idle.
-_SMALL_FILE_ROWS = 10_000
-_LARGE_FILE_ROWS = 1_000_000
-
 
 class Interruption(Exception):
     """Stops a stream between writing a batch and saving its progress, as a crash might."""
@@ -106,12 +101,9 @@ def stream_capped_intake(
     """
     run = Workspace(spark, data_dir)
     interval = max(-(-run.table("post_messages").count() // (rate * batches)), 1)
-    cap = rate * interval
-    for_all_cores = min(spark.sparkContext.defaultParallelism, cap // _SMALL_FILE_ROWS)
-    files_per_batch = max(for_all_cores, -(-cap // _LARGE_FILE_ROWS))
     job = InsertOnlyLoad(spark, run.empty_stream_table(), run.path("load"), keep_figures=True)
     subscription = run.subscription(max_rate=rate, interval_seconds=interval)
-    with run.replayed_log(parts=1, block=Block(cap, files_per_batch)) as arrivals:
+    with run.replayed_log(parts=1) as arrivals:
         for log in arrivals:
             job.start(log, subscription).awaitTermination()
     return job.figures.read()

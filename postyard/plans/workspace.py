@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from postyard.schemas import layout
+from postyard.schemas import BATCH_POST, layout
 from postyard.session import scratch_path
 from postyard.sources import snapshot, stores
 from postyard.sources.archives import packed_archive
 from postyard.sources.folders import Folder
-from postyard.sources.logs import Block, FileFeed, FileLog
-from postyard.sources.tables import FileTable, KeyedTable
+from postyard.sources.logs import FileFeed, FileLog
+from postyard.sources.tables import AppendTable, KeyedTable
 from postyard.streaming.runner import Subscription
 
 Arrivals = Iterator[FileFeed]
@@ -59,9 +59,9 @@ class Workspace:
 
     def empty_batch_table(self) -> KeyedTable:
         """An upsert table that does not exist yet."""
-        return stores.batch_table(self.spark, self.path("batch_posts"))
+        return stores.batch_table(self.spark, self.path("batch_posts"), BATCH_POST)
 
-    def empty_stream_table(self) -> FileTable:
+    def empty_stream_table(self) -> AppendTable:
         """An insert-only table that does not exist yet."""
         return stores.stream_table(self.spark, self.path("stream_posts"))
 
@@ -78,7 +78,7 @@ class Workspace:
         table.replace(rows)
         return table
 
-    def filled_stream_table(self, *extra_columns: str) -> FileTable:
+    def filled_stream_table(self, *extra_columns: str) -> AppendTable:
         """An insert-only table with the snapshot's rows, and further columns given as SQL."""
         rows = self.table("stream_posts").selectExpr("*", *extra_columns)
         table = stores.stream_table(self.spark, self.path("stream_posts"), layout(rows.schema))
@@ -91,10 +91,10 @@ class Workspace:
         return Subscription(self.path("checkpoint"), **options)
 
     @contextmanager
-    def replayed_log(self, parts: int = 2, block: Block | None = None) -> Iterator[Arrivals]:
+    def replayed_log(self, parts: int = 2) -> Iterator[Arrivals]:
         """A replay of the snapshot's messages. The copy it needs is removed after the block."""
         with Folder.temporary(self.spark, "replay") as folder:
-            log = FileLog(self.spark, folder.path, block=block)
+            log = FileLog(self.spark, folder.path)
             yield replay(self.table("post_messages"), log, parts)
 
     @contextmanager

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from postyard.functions.columns import listed
 from postyard.functions.object_keys import DEFAULT_FOLDER, archive_key, escape_name, is_record_key
 from postyard.operators.keys import latest_per_key
+from postyard.operators.ordered import in_order, with_running
 from postyard.operators.records import explode_members, identify, parse_posts, read_posts
 from postyard.operators.skew import Fold, with_group_folds
 from postyard.schemas import POST_FIELDS
@@ -40,7 +41,7 @@ def infer_schema(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
              WHEN 'object' THEN 'struct'
              ELSE 'string' END AS inferred_type"""
     records = objects.where(is_record_key("object_key", folder))
-    return (
+    fields = (
         explode_members(records, "body", beyond_64_bits="float")
         .groupBy("field", "json_type")
         .agg(F.expr("count(*) AS records"))
@@ -50,8 +51,9 @@ def infer_schema(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:
             F.expr("sum(records) AS present"),
             F.expr("sum(if(json_type = 'null', 0, records)) AS non_null"),
         )
-        .selectExpr("field", "row_number() OVER (ORDER BY field) AS position", "* EXCEPT (field)")
     )
+    ranked = with_running(in_order(fields, "field"), "position", before={"rank": Fold("sum", "1")})
+    return ranked.selectExpr("field", "int(ifnull(rank, 0)) + 1 AS position", *fields.columns[1:])
 
 
 def key_repair_plan(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame:

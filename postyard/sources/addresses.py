@@ -4,6 +4,7 @@
 * ``cassandra://keyspace/table`` is an upsert table.
 * ``jdbc:postgresql://host/database#table`` is an insert-only table or the upstream table.
 * ``objects+s3://bucket`` or ``objects+/path`` is an archive with one file per post.
+* Where an archive is only read, a plain folder or glob of JSON files will do.
 
 Addresses hold no credentials. Session settings named ``spark.postyard.jdbc.<option>`` and
 ``spark.postyard.kafka.<option>`` are handed to the connectors instead.
@@ -14,20 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from postyard.functions.object_keys import DEFAULT_FOLDER
-from postyard.schemas import BATCH_POST, SOURCE_POST, STREAM_POST
+from postyard.schemas import BATCH_POST, POST, SOURCE_POST, STREAM_POST
 from postyard.sources import stores
-from postyard.sources.archives import ObjectArchive, packed_archive
+from postyard.sources.archives import JsonFiles, ObjectArchive, packed_archive
 from postyard.sources.cassandra import CassandraTable
+from postyard.sources.folders import Folder
 from postyard.sources.jdbc import JdbcTable
+from postyard.sources.json_files import read_json_records
 from postyard.sources.kafka import KafkaLog
-from postyard.sources.logs import Block, FileLog, Log
-from postyard.sources.tables import InsertTarget, UpsertTarget
+from postyard.sources.logs import FileLog, Log
+from postyard.sources.tables import InsertTarget, Store, UpsertTarget
 
 
-def open_log(spark: SparkSession, address: str, block: Block | None = None) -> Log:
-    """A Kafka topic or a log in a folder. ``block`` says how a new one is cut into files."""
+def open_log(spark: SparkSession, address: str) -> Log:
+    """A Kafka topic or a log in a folder."""
     if not address.startswith("kafka://"):
-        return FileLog(spark, address, block=block)
+        return FileLog(spark, address)
     servers, topic = _split(address.removeprefix("kafka://"), "/")
     client = {f"kafka.{name}": value for name, value in _options(spark, "kafka").items()}
     return KafkaLog(spark, servers, topic, client)
@@ -40,6 +43,14 @@ def open_archive(spark: SparkSession, address: str, folder: str = DEFAULT_FOLDER
     return packed_archive(spark, address)
 
 
+def open_records(spark: SparkSession, address: str, folder: str = DEFAULT_FOLDER) -> Store:
+    """An archive to read from, which may also be a plain folder or glob of JSON files."""
+    archive = open_archive(spark, address, folder)
+    if isinstance(archive, ObjectArchive) or archive.is_written():
+        return archive
+    return archive if Folder(spark, address).glob() is None else JsonFiles(spark, address, folder)
+
+
 def open_batch_table(spark: SparkSession, address: str) -> UpsertTarget:
     """The upsert table, in Cassandra or in a folder."""
     if address.startswith("cassandra://"):
@@ -55,7 +66,9 @@ def open_stream_table(spark: SparkSession, address: str) -> InsertTarget:
 
 
 def read_source_table(spark: SparkSession, address: str) -> DataFrame:
-    """The whole upstream table, from a relational database or from Parquet files."""
+    """The whole upstream table, from a database, from ``*.json`` files or from Parquet."""
+    if address.endswith(".json"):
+        return read_json_records(spark, address, POST).to(SOURCE_POST)
     if address.startswith("jdbc:"):
         options = _options(spark, "jdbc")
         return JdbcTable(spark, *_split(address, "#"), SOURCE_POST, options=options).read()

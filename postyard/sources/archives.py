@@ -2,17 +2,15 @@
 
 ``packed_archive`` keeps them as lines of large JSON files and is the layout to use at scale.
 ``ObjectArchive`` keeps one file per post, for buckets that other tools read by key.
+``JsonFiles`` reads the records that some other tool has left in a folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postyard.functions.json_text import decode_payload, is_json
 from postyard.functions.object_keys import (
     DEFAULT_FOLDER,
     RECORD_SUFFIX,
@@ -21,8 +19,8 @@ from postyard.functions.object_keys import (
     key_file_name,
 )
 from postyard.schemas import LONG, STORED_OBJECT, layout
-from postyard.session import compute, write_measured
 from postyard.sources.folders import Folder
+from postyard.sources.small_files import read_files, write_files
 from postyard.sources.tables import KeyedTable
 
 # log_offset is that of the message that wrote the object, where it is known.
@@ -45,97 +43,73 @@ def count_archive(objects: DataFrame, folder: str = DEFAULT_FOLDER) -> DataFrame
 
 
 def packed_archive(spark: SparkSession, path: str) -> KeyedTable:
-    """An archive in JSON Lines files. Keys are data here, so no id can hide or move a record."""
-    return KeyedTable(spark, path, ARCHIVED_OBJECT, ["object_key"], file_format="json")
+    """An archive in JSON Lines files, in which an older message never replaces a newer one.
+
+    Keys are data here, so no id can hide or move a record.
+    """
+    return KeyedTable(spark, path, ARCHIVED_OBJECT, ["object_key"], "log_offset", "json")
 
 
 class ObjectArchive:
     """An archive with one file per post, ``<folder>/<escaped id>.json``, under a bucket or path.
 
-    Tasks reach the files through PyArrow, because Spark's file sources neither choose file names
-    nor see names that start with an underscore or a dot.
+    A file has no room for an offset, so the last write wins.
     """
 
+    takes_empty_key = True
+
     def __init__(self, spark: SparkSession, uri: str, folder: str = DEFAULT_FOLDER) -> None:
         self.spark = spark
-        self._uri = Folder(spark, uri).path.replace("s3a://", "s3://", 1).removeprefix("file:")
+        self._root = Folder(spark, uri)
         self._folder = folder
 
     def list_objects(self) -> DataFrame:
-        """``object_key``, ``modified_at`` and ``size_bytes`` of every file, hidden ones included.
-
-        The folders of each depth are listed in parallel.
-        """
-        uri = self._uri
-        columns = "object_key string, modified_micros long, size_bytes long, is_folder boolean"
-
-        def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = fs.FileSystem.from_uri(uri)
-            for folder in (name for batch in batches for name in batch["object_key"].to_pylist()):
-                selector = fs.FileSelector(f"{root}/{folder}".rstrip("/"), allow_not_found=True)
-                entries = system.get_file_info(selector)
-                if entries:
-                    yield pa.record_batch(
-                        {
-                            "object_key": [entry.path[len(root) + 1 :] for entry in entries],
-                            "modified_micros": [(entry.mtime_ns or 0) // 1000 for entry in entries],
-                            "size_bytes": [entry.size or 0 for entry in entries],
-                            "is_folder": [not entry.is_file for entry in entries],
-                        }
-                    )
-
-        listing = None
-        folders, remaining = self.spark.sql("SELECT '' AS object_key"), 1
-        while remaining:
-            tasks = min(remaining, self.spark.sparkContext.defaultParallelism)
-            entries = folders.repartition(tasks, "object_key").mapInArrow(list_folders, columns)
-            level, found = write_measured(entries, folders="count_if(is_folder)")
-            listing = level if listing is None else listing.unionByName(level)
-            folders, remaining = level.where("is_folder"), found["folders"]
-        return listing.where("NOT is_folder").selectExpr(
-            "object_key", "timestamp_micros(modified_micros) AS modified_at", "size_bytes"
-        )
+        """``object_key``, ``modified_at`` and ``size_bytes`` of every file, even a hidden one."""
+        return self._files().select("object_key", "modified_at", "size_bytes")
 
     def read(self) -> DataFrame:
         """Every file as an archived object."""
-        uri = self._uri
-
-        def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                contents = []
-                for key in batch["object_key"].to_pylist():
-                    with system.open_input_stream(f"{root}/{key}", compression=None) as stream:
-                        contents.append(stream.read())
-                yield batch.append_column("content", pa.array(contents, pa.binary()))
-
-        return (
-            self.list_objects()
-            .select("object_key", "modified_at")
-            .repartition(self.spark.sparkContext.defaultParallelism, "object_key")
-            .mapInArrow(fetch, "object_key string, modified_at timestamp, content binary")
-            .selectExpr(
-                "object_key", "modified_at", "string(content) AS body", "bigint(NULL) AS log_offset"
-            )
-        )
+        return _as_objects(self._files().withColumnRenamed("content", "body"))
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Write each ``<folder>/<id>.json`` object to its file. A retry writes the same bytes."""
-        uri, folder = self._uri, self._folder
-
-        def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, root = fs.FileSystem.from_uri(uri)
-            system.create_dir(f"{root}/{folder}")
-            for batch in batches:
-                for row in batch.to_pylist():
-                    with system.open_output_stream(f"{root}/{row['file']}") as stream:
-                        stream.write(row["content"])
-                yield batch.select(["file"])
-
-        id_length = F.length("object_key") - len(f"{folder}/{RECORD_SUFFIX}")
-        unique_id = F.substring("object_key", F.lit(len(folder) + 2), id_length)
-        files = rows.select(
-            archive_key(file_stem(unique_id), folder).alias("file"),
-            F.expr("binary(body) AS content"),
+        id_length = F.length("object_key") - len(f"{self._folder}/{RECORD_SUFFIX}")
+        unique_id = F.substring("object_key", F.lit(len(self._folder) + 2), id_length)
+        name = F.concat(file_stem(unique_id), F.lit(RECORD_SUFFIX))
+        files = rows.select(name.alias("name"), F.expr("binary(body) AS content"))
+        write_files(files, self._root / self._folder)
+
+    def _files(self) -> DataFrame:
+        key = F.expr(f"substring(path, {len(self._root.path) + 2})")
+        return read_files(self.spark, self._root.path).withColumn("object_key", key)
+
+
+class JsonFiles:
+    """The ``*.json`` files under a folder or glob, as if their records lay in the archive's folder.
+
+    A file holds one record, or one per line. Each file is read whole.
+    """
+
+    def __init__(self, spark: SparkSession, uri: str, folder: str = DEFAULT_FOLDER) -> None:
+        self.spark = spark
+        self._uri = uri
+        self._folder = folder
+
+    def read(self) -> DataFrame:
+        """Every record as an archived object, whose key tells its file and its number there."""
+        files = read_files(self.spark, self._uri).where(F.col("path").endswith(RECORD_SUFFIX))
+        text = F.col("text")
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
+        whole = F.expr("array(string(content))")
+        records = F.when(text.rlike(r"\S") & ~is_json(text), lines).otherwise(whole)
+        place = F.format_string("%s@%010d", F.url_encode("path"), F.col("number") + 1)
+        return _as_objects(
+            files.withColumn("text", decode_payload("content"))
+            .select("path", "modified_at", F.posexplode_outer(records).alias("number", "body"))
+            .withColumn("object_key", archive_key(place, self._folder))
         )
-        compute(files.mapInArrow(store, "file string"))
+
+
+def _as_objects(files: DataFrame) -> DataFrame:
+    body, unknown_offset = "string(body) AS body", "bigint(NULL) AS log_offset"
+    return files.selectExpr("object_key", "modified_at", body, unknown_offset)

@@ -17,6 +17,9 @@ from postyard.sources.formats import conform
 class CassandraTable:
     """One table in an existing keyspace. Cassandra itself turns a repeated key into an update."""
 
+    # Cassandra refuses an empty partition key, and one such row would fail a whole load.
+    takes_empty_key = False
+
     def __init__(
         self,
         spark: SparkSession,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import re
-import time
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import closing, contextmanager
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from postyard.session import scratch_path
 
@@ -23,7 +25,7 @@ class Folder:
     """A folder, which need not exist yet. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._jvm = spark._jvm
+        self._spark = spark
         self._path_type = self._java("hadoop.fs.Path")
         root = self._path_type(path)
         self._system = root.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -36,6 +38,10 @@ class Folder:
         """Make the folder, or the named subfolder, if it is missing."""
         self._system.mkdirs(self._at(name))
 
+    def exists(self, name: str = "") -> bool:
+        """Whether there is such a file or folder."""
+        return self._system.exists(self._at(name))
+
     def names(self, inside: str = "") -> list[str]:
         """The sorted names in the folder, or in the subfolder ``inside``."""
         folder = self._at(inside)
@@ -50,6 +56,40 @@ class Folder:
         """The matches of the names that fit a pattern, in order of name."""
         return [match for match in map(pattern.fullmatch, self.names(inside)) if match]
 
+    def glob(self, pattern: str = "") -> DataFrame | None:
+        """The ``path`` of everything that fits, or None. The folder's own path may be a pattern."""
+        found = self._system.globStatus(self._at(pattern))
+        if not found:
+            return None
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(found)
+        to_text = self._java("commons.collections4.TransformerUtils").stringValueTransformer()
+        paths = self._java("commons.collections4.IteratorUtils").getIterator(paths)
+        texts = self._java("commons.collections4.CollectionUtils").collect(paths, to_text)
+        as_text = self._java("spark.sql.Encoders").STRING()
+        listing = self._spark._jsparkSession.createDataset(texts, as_text)
+        return DataFrame(listing.toDF(), self._spark).toDF("path")
+
+    def count_numbered(self, inside: str, at_least: int = 0) -> int:
+        """How many of the files 1, 2, 3 and so on a subfolder holds, found without listing it."""
+        count, step = at_least, 1
+        while step:
+            if self.exists(f"{inside}/{count + step}"):
+                count, step = count + step, step * 2
+            else:
+                step //= 2
+        return count
+
+    def write_note(self, name: str, value: object) -> None:
+        """Make a small JSON file appear whole, and fail if it exists."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        self.mark(draft, json.dumps(value).encode())
+        self.rename(draft, name)
+
+    def read_note(self, name: str) -> Any:
+        """The value in a small JSON file."""
+        with closing(self._system.open(self._at(name))) as stream:
+            return json.loads(stream.readAllBytes())
+
     def mark(self, name: str, content: bytes = b"") -> None:
         """Create a small file, by default an empty marker, and fail if it exists."""
         with closing(self._system.create(self._at(name), False)) as stream:
@@ -67,14 +107,12 @@ class Folder:
         return value
 
     def rename(self, name: str, new_name: str) -> None:
-        """Rename a file or subfolder."""
-        if not self._system.rename(self._at(name), self._at(new_name)):
+        """Move a file or subfolder to a name that is still free."""
+        target = self._at(new_name)
+        self._system.mkdirs(target.getParent())
+        if self._system.exists(target) or not self._system.rename(self._at(name), target):
             raise OSError(f"Could not rename {self / name} to {self / new_name}")
 
-    def touch(self, name: str) -> None:
-        """Set a file's modification time to now."""
-        self._system.setTimes(self._at(name), time.time_ns() // 1_000_000, -1)
-
     @classmethod
     @contextmanager
     def temporary(cls, spark: SparkSession, purpose: str) -> Iterator[Folder]:
@@ -90,4 +128,4 @@ class Folder:
         return self._path_type(self / name)
 
     def _java(self, class_name: str):
-        return getattr(self._jvm, f"org.apache.{class_name}")
+        return getattr(self._spark._jvm, f"org.apache.{class_name}")

@@ -6,14 +6,15 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from itertools import pairwise
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from postyard.schemas import TEXT, pick
-from postyard.session import write_measured
+from postyard.schemas import INT, TEXT, layout, pick
+from postyard.session import write_table
 from postyard.sources.formats import conform
 
 
@@ -27,6 +28,7 @@ class Dialect:
     # Where the database has no array type, arrays are stored as JSON text.
     array_type: str | None
     skip_stored: str
+    nth_row: str = "OFFSET {} ROWS FETCH FIRST 1 ROW ONLY"
 
     def quote(self, name: str) -> str:
         """A column name as the database wants it, so that reserved words can be used."""
@@ -58,7 +60,7 @@ _UNLESS_STORED = "WHERE NOT EXISTS (SELECT 1 FROM {table} t WHERE t.{key} = s.{k
 _MYSQL_EXACT_KEY = "VARCHAR(768) COLLATE utf8mb4_0900_bin"
 _DIALECTS = {
     "postgresql": Dialect('"', "TEXT", "TEXT", "TEXT[]", "ON CONFLICT ({key}) DO NOTHING"),
-    "mysql": Dialect("`", _MYSQL_EXACT_KEY, "LONGTEXT", None, _UNLESS_STORED),
+    "mysql": Dialect("`", _MYSQL_EXACT_KEY, "LONGTEXT", None, _UNLESS_STORED, "LIMIT 1 OFFSET {}"),
     "derby": Dialect('"', "VARCHAR(1024)", "CLOB", None, _UNLESS_STORED),
 }
 
@@ -101,18 +103,20 @@ class JdbcTable:
     def read(self, split_by: str = "index") -> DataFrame:
         """The whole table, read in parallel by ranges of a column that numbers its rows.
 
-        The ranges span as many numbers as there are rows, so a few wild values cannot push all
-        others into one range. The outer two ranges are open, and nulls are read with the first.
+        The ranges end at the column's quantiles, so they are even however its values are spread.
         """
-        extent = f"SELECT MIN({self._dialect.quote(split_by)}) AS low, COUNT(*) AS total"
-        low, total = self._load(f"({extent} FROM {self._table}) extent").first()
-        low = max(low or 0, 0)
-        rows = self._load(
-            self._table,
-            partitionColumn=split_by,
-            lowerBound=low,
-            upperBound=low + total,
-            numPartitions=self._connections,
+        column = self._dialect.quote(split_by)
+        (total,) = self._load(f"(SELECT COUNT({column}) AS n FROM {self._table}) extent").first()
+        ordered = f"SELECT {column} FROM {self._table} WHERE {column} IS NOT NULL ORDER BY {column}"
+        cuts = set()
+        for share in range(1, self._connections):
+            nth = self._dialect.nth_row.format(total * share // self._connections)
+            cuts.update(row[0] for row in self._load(f"({ordered} {nth}) cut").collect())
+        cuts = sorted(cuts) or [0]
+        ranges = [f"{column} >= {low} AND {column} < {high}" for low, high in pairwise(cuts)]
+        ranges += [f"{column} < {cuts[0]}", f"{column} >= {cuts[-1]}", f"{column} IS NULL"]
+        rows = self.spark.read.jdbc(
+            self._url, self._table, predicates=ranges, properties=self._options
         )
         arrays = {f.name: F.from_json(f.name, f.dataType) for f in self._arrays_as_text}
         return conform(rows.withColumns(arrays), self.schema)
@@ -128,12 +132,18 @@ class JdbcTable:
             self._execute(self._dialect.create_table(self._table, self.schema, self._key))
 
     def stored_keys(self, keys: DataFrame) -> DataFrame:
-        """Those of the ``keys`` that the table holds, looked up in the database's index."""
-        key = self._dialect.quote(self._key)
-        with self._staged(keys.dropna().distinct(), pick(self.schema, [self._key])) as staging:
-            hits = f"SELECT {key} FROM {self._table} WHERE {key} IN (SELECT {key} FROM {staging})"
-            found, _ = write_measured(self._load(f"({hits}) hits"))
-        return found
+        """Those of the distinct ``keys`` that the table holds, looked up in its index."""
+        key, share = self._dialect.quote(self._key), self._dialect.quote("share")
+        shared_out = keys.dropna().withColumn("share", F.pmod(F.hash(self._key), self._connections))
+        with self._staged(shared_out, layout(pick(self.schema, [self._key]), share=INT)) as staging:
+            hits = f"SELECT s.{key}, s.{share} FROM {staging} s JOIN {self._table} t"
+            found = self.spark.read.jdbc(
+                self._url,
+                f"({hits} ON t.{key} = s.{key}) hits",
+                predicates=[f"{share} = {number}" for number in range(self._connections)],
+                properties=self._options,
+            )
+            return write_table(found.select(self._key))
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Insert the rows whose key is new, all or none, and return the rows given.
@@ -160,10 +170,8 @@ class JdbcTable:
         finally:
             self._execute(f"DROP TABLE {staging}")
 
-    def _load(self, relation: str, **options: object) -> DataFrame:
-        return self.spark.read.load(
-            format="jdbc", url=self._url, dbtable=relation, **{**self._options, **options}
-        )
+    def _load(self, relation: str) -> DataFrame:
+        return self.spark.read.jdbc(self._url, relation, properties=self._options)
 
     def _execute(self, statement: str) -> None:
         java = self.spark._jvm.java

@@ -49,7 +49,7 @@ class KafkaLog:
         cap = {"maxOffsetsPerTrigger": str(max_per_batch)} if max_per_batch else {}
         return _as_envelope(self.spark.readStream.load(**self._read_options(start), **cap))
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
+    def append(self, rows: DataFrame, label: str = "") -> bool:
         """Send messages, at least once, and fail unless all replicas acknowledge them.
 
         The broker orders messages by arrival, so one task sends all those of a key, in order.
@@ -63,6 +63,7 @@ class KafkaLog:
             .selectExpr("msg_key AS key", "msg_value AS value", *headers)
             .write.save(format="kafka", mode="append", **options)
         )
+        return True
 
     def resume(self, producer: str) -> None:
         """The broker assigns its own offsets, so the producer's positions are not known."""

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import re
-import time
 import uuid
-from collections.abc import Sequence
-from functools import cached_property
-from typing import Literal, NamedTuple, Protocol
+from collections.abc import Iterator, Sequence
+from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +15,14 @@ from postyard.functions.columns import quoted
 from postyard.operators.ordered import with_running
 from postyard.operators.skew import Fold
 from postyard.schemas import MESSAGE
-from postyard.session import setting
+from postyard.session import setting, write_table
 from postyard.sources.folders import Folder, checked_label
 from postyard.sources.formats import FILE_OPTIONS, conform
 
 Start = Literal["earliest", "latest"]
 
 _SEGMENT = re.compile(r"segment-(\d+)-(.*)")
-_FILE_FOLDER = re.compile(r"file=(\d+)")
+_SEGMENT_NO = "try_cast(regexp_extract(_metadata.file_path, '.*/segment-([0-9]+)-', 1) AS bigint)"
 
 # Consumers spend their time parsing, so small row groups let several tasks share even a small file.
 _SEGMENT_OPTIONS = {
@@ -48,44 +46,25 @@ class Feed(Protocol):
 class Log(Feed, Protocol):
     """A feed of messages, in the ``MESSAGE`` layout, that can also be written."""
 
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Publish messages in ``log_offset`` order, and fail if any cannot be written."""
+    def append(self, rows: DataFrame, label: str = "") -> bool:
+        """Publish messages in ``log_offset`` order, or fail. False if the label is taken."""
 
     def resume(self, producer: str) -> int | None:
         """The greatest ``log_offset`` that the producer has appended, if the log knows it."""
 
 
-class Block(NamedTuple):
-    """How a feed is cut into files: every ``rows`` consecutive rows fill exactly ``files``."""
-
-    rows: int
-    files: int = 1
-
-
 class FileFeed:
-    """An ordered feed in a folder, with a single producer that numbers its rows itself.
+    """A feed in a folder, with a single producer that numbers its rows itself.
 
     Each append is written under a hidden name and then renamed, so readers see all of it or none.
-    That needs a file system with atomic folder renames, such as HDFS or a POSIX mount.
-
-    A stream takes whole files, so its intake can be capped only if the feed is cut into blocks.
-    ``block`` applies to a new feed; an existing one keeps the cut that it was first written with.
+    That needs a file system with atomic folder renames, such as HDFS or a POSIX mount. A late
+    append may fill gaps between earlier positions.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        position: str,
-        block: Block | None = None,
-    ) -> None:
-        if block and not 0 < block.files <= block.rows:
-            raise ValueError(f"A block needs a file, and a row for each of its files: {block}.")
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, position: str) -> None:
         self.spark = spark
         self.position = position
         self._schema = schema
-        self._block_if_new = block
         self._folder = Folder(spark, path)
 
     def create(self) -> None:
@@ -98,30 +77,38 @@ class FileFeed:
 
     def read_stream(self, start: Start, max_per_batch: int | None, checkpoint: str) -> DataFrame:
         """A stream of the rows. ``start`` applies only while the checkpoint is new."""
-
-        def last_skipped() -> str:
-            return str(self.last_position() if start == "latest" else None)
-
-        reader = self.spark.readStream.schema(self._schema)
         if max_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", self._files_per_batch(max_per_batch))
-        stream = reader.parquet(self._folder.path, recursiveFileLookup=True)
-        skipped = Folder(self.spark, checkpoint).remember(f"after-{self.position}", last_skipped)
-        return stream if skipped == "None" else stream.where(f"{quoted(self.position)} > {skipped}")
+            raise ValueError("This job takes whole files from a log in a folder, and has no cap.")
+        return self._stream(start, checkpoint).drop("_segment")
+
+    def arrivals(self, start: Start, checkpoint: str) -> DataFrame:
+        """A stream of the rows' positions alone, whose batches ``ranges`` can read."""
+        return self._stream(start, checkpoint).select(self.position, "_segment")
+
+    def ranges(self, arrived: DataFrame, rows: int) -> Iterator[DataFrame]:
+        """The rows that have ``arrived``, in order and so many at a time, read by position."""
+        ranked = with_running(arrived, self.position, before={"rank": Fold("sum", "1L")})
+        bounds = ranked.groupBy(F.expr(f"ifnull(rank, 0) DIV {rows} AS number")).agg(
+            F.min(self.position).alias("low"),
+            F.max(self.position).alias("high"),
+            F.collect_set("_segment").alias("segments"),
+        )
+        folders = {int(match[1]): match[0] for match in self._folder.matching(_SEGMENT)}
+        for _, low, high, segments in write_table(bounds).orderBy("number").toLocalIterator():
+            paths = [self._folder / folders[number] for number in segments] or [self._folder.path]
+            yield self._read(*paths).where(F.col(self.position).between(low, high))
 
     def last_position(self) -> int | None:
         """The greatest position in the feed, or None while it is empty."""
-        for segment in reversed(self._folder.matching(_SEGMENT)):
-            position = self._read(self._folder / segment[0]).agg(F.max(self.position)).first()[0]
-            if position is not None:
-                return position
-        return None
-
-    def append(self, rows: DataFrame, label: str = "") -> None:
-        """Publish rows as one segment, unless one with this label exists."""
+        return self.read().agg(F.max(self.position)).first()[0] if self._segments() else None
+
+    def append(self, rows: DataFrame, label: str = "") -> bool:
+        """Publish rows as one segment. If one with this label exists, return False instead."""
         labels = {segment[2] for segment in self._folder.matching(_SEGMENT)}
-        if not (checked_label(label) and label in labels):
-            self.publish(self.stage(rows)[0], label)
+        if checked_label(label) and label in labels:
+            return False
+        self.publish(self.stage(rows)[0], label)
+        return True
 
     def stage(self, rows: DataFrame, cuts: Sequence[int] = ()) -> list[str]:
         """Write rows as hidden segments in one pass, and return their names in order.
@@ -134,8 +121,6 @@ class FileFeed:
             part = " + ".join(f"int({quoted(self.position)} > {cut})" for cut in cuts)
             rows, folders = rows.selectExpr("*", f"{part} AS part"), ["part"]
             segments = [f"{staging}/part={number}" for number in range(len(cuts) + 1)]
-        if self._block:
-            rows, folders = self._cut_into_files(rows), [*folders, "file"]
         # With a file open for each segment, a task need not sort its rows by segment first.
         with setting(self.spark, _OPEN_FILES_SETTING, str(len(segments) + 1)):
             rows.write.options(**_SEGMENT_OPTIONS).parquet(self._folder / staging, None, folders)
@@ -144,45 +129,31 @@ class FileFeed:
     def publish(self, staged: str, label: str = "") -> None:
         """Make a staged segment, which may be empty, visible to readers."""
         self._folder.create(staged)
-        if self._block:
-            self._order_files(staged)
-        numbers = [int(segment[1]) for segment in self._folder.matching(_SEGMENT)]
-        self._folder.rename(staged, f"segment-{max(numbers, default=0) + 1:010d}-{label}")
-
-    @cached_property
-    def _block(self) -> Block | None:
-        rows, files = self._block_if_new or (0, 0)
-        rows, files = self._folder.remember("_block", lambda: f"{rows}-{files}").split("-")
-        return Block(int(rows), int(files)) if int(rows) else None
-
-    def _read(self, path: str) -> DataFrame:
-        return self.spark.read.schema(self._schema).parquet(path, recursiveFileLookup=True)
-
-    def _files_per_batch(self, max_per_batch: int) -> int:
-        if not self._block or self._block.rows > max_per_batch:
-            raise ValueError(f"A cap of {max_per_batch} rows needs a block of at most that many.")
-        return max_per_batch // self._block.rows * self._block.files
-
-    def _cut_into_files(self, rows: DataFrame) -> DataFrame:
-        ranked = with_running(rows, self.position, before={"_rank": Fold("sum", "1L")})
-        file = f"ifnull(_rank, 0) * {self._block.files} div {self._block.rows} AS file"
-        return ranked.selectExpr("* EXCEPT (_rank)", file).repartition("file")
-
-    def _order_files(self, staged: str) -> None:
-        """Spark's file stream takes files by modification time, so give them rising times."""
-        for number in sorted(int(file[1]) for file in self._folder.matching(_FILE_FOLDER, staged)):
-            time.sleep(0.001)
-            for name in self._folder.names(f"{staged}/file={number}"):
-                self._folder.touch(f"{staged}/file={number}/{name}")
+        self._folder.rename(staged, f"segment-{self._segments() + 1:010d}-{label}")
+
+    def _segments(self) -> int:
+        return max((int(segment[1]) for segment in self._folder.matching(_SEGMENT)), default=0)
+
+    def _read(self, *paths: str) -> DataFrame:
+        return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _stream(self, start: Start, checkpoint: str) -> DataFrame:
+        skipped = Folder(self.spark, checkpoint).remember(
+            f"skipped-{self.position}", lambda: str(self._segments() if start == "latest" else 0)
+        )
+        return (
+            self.spark.readStream.schema(self._schema)
+            .parquet(self._folder.path, recursiveFileLookup=True)
+            .selectExpr("*", f"{_SEGMENT_NO} AS _segment")
+            .where(f"ifnull(_segment > {skipped}, true)" if int(skipped) else "true")
+        )
 
 
 class FileLog(FileFeed):
     """A message log with one partition, kept in a folder."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, topic: str = "posts", block: Block | None = None
-    ) -> None:
-        super().__init__(spark, path, MESSAGE, "log_offset", block)
+    def __init__(self, spark: SparkSession, path: str, topic: str = "posts") -> None:
+        super().__init__(spark, path, MESSAGE, "log_offset")
         self._defaults = {"topic": topic, "log_partition": 0, "time_type": 0, "headers": None}
 
     def stage(self, rows: DataFrame, cuts: Sequence[int] = ()) -> list[str]:

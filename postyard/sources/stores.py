@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postyard.schemas import (
     BATCH_POST,
     FAULTS,
+    LONG,
     MESSAGE,
     REQUEST,
     SOURCE_POST,
@@ -16,27 +19,51 @@ from postyard.schemas import (
     TEXT,
     layout,
 )
+from postyard.session import cached
 from postyard.sources.logs import FileFeed
-from postyard.sources.tables import FileTable, KeyedTable
+from postyard.sources.tables import AppendTable, KeyedTable
 
 # The columns that identify a message.
 MESSAGE_ADDRESS = ("topic", "log_partition", "log_offset")
 
+# The upsert table in files also keeps the offset of the message that each row came from.
+_VERSIONED_POST = layout(BATCH_POST, log_offset=LONG)
+
 
 def request_feed(spark: SparkSession, path: str) -> FileFeed:
     """A folder of Parquet files in which captured requests arrive."""
     return FileFeed(spark, path, REQUEST, "request_id")
 
 
-def batch_table(spark: SparkSession, path: str, schema: StructType = BATCH_POST) -> KeyedTable:
+def batch_table(spark: SparkSession, path: str, schema: StructType = _VERSIONED_POST) -> KeyedTable:
     """The upsert table. If the schema has ``log_offset``, an older message never wins."""
     version = "log_offset" if "log_offset" in schema.names else None
     return KeyedTable(spark, path, schema, ["unique_id"], version)
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType = STREAM_POST) -> FileTable:
-    """The insert-only table."""
-    return FileTable(spark, path, schema)
+def stream_table(spark: SparkSession, path: str, schema: StructType = STREAM_POST) -> AppendTable:
+    """The insert-only table, bucketed by post id."""
+    return AppendTable(spark, path, schema, bucket_by="unique_id")
+
+
+class Rejects(AppendTable):
+    """Rows that never change, kept once each, by the four-week period of their ``time``."""
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], time: str
+    ) -> None:
+        super().__init__(spark, path, schema, partition_by=f"unix_seconds({time}) DIV (28 * 86400)")
+        self._keys = list(keys)
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Add the rows whose key is new. The others are there already, so nothing is rewritten."""
+        if not self.is_written():
+            self.append(rows, label)
+            return
+        self._complete_pending()
+        with cached(rows):
+            stored = self.read(self.partitions_of(rows))
+            self.append(rows.join(stored, self._keys, "left_anti"), label)
 
 
 class Quarantines:
@@ -47,22 +74,22 @@ class Quarantines:
         self._path = path
 
     @property
-    def requests(self) -> KeyedTable:
+    def requests(self) -> Rejects:
         """Requests that failed validation, with their raw body and all their faults."""
-        schema = layout(REQUEST, faults=FAULTS)
-        return KeyedTable(self._spark, f"{self._path}/rejected_requests", schema, ["request_id"])
+        path, schema = f"{self._path}/rejected_requests", layout(REQUEST, faults=FAULTS)
+        return Rejects(self._spark, path, schema, ["request_id"], "received_at")
 
     @property
-    def rows(self) -> FileTable:
+    def rows(self) -> AppendTable:
         """Upstream rows that failed validation, with all their faults."""
         schema = layout(SOURCE_POST, faults=FAULTS)
-        return FileTable(self._spark, f"{self._path}/rejected_rows", schema)
+        return AppendTable(self._spark, f"{self._path}/rejected_rows", schema)
 
     @property
-    def messages(self) -> KeyedTable:
+    def messages(self) -> Rejects:
         """Dead letters: messages that name no post, with their envelope, bytes and the cause."""
-        schema = layout(MESSAGE, reason=TEXT)
-        return KeyedTable(self._spark, f"{self._path}/dead_letters", schema, MESSAGE_ADDRESS)
+        path, schema = f"{self._path}/dead_letters", layout(MESSAGE, reason=TEXT)
+        return Rejects(self._spark, path, schema, MESSAGE_ADDRESS, "msg_time")
 
     @property
     def objects(self) -> KeyedTable:

@@ -1,71 +1,77 @@
-"""Tables kept as folders of Parquet or JSON Lines files.
+"""Tables kept as partitioned folders of Parquet or JSON Lines files.
 
-Spark can neither overwrite a path that it is reading nor append atomically. So every write goes to
-a new numbered subfolder and counts only once its marker file exists: an interrupted write is never
-read, and nothing is overwritten or deleted. A write may carry a label. A second write with the
-same label is skipped, which makes retries harmless. A table has one writer at a time.
+Spark can neither overwrite a path that it is reading nor write atomically. So rows always go to a
+new folder, and count only once a small note names it. A write may carry a label, and repeating it
+then does nothing. Reading is a plain scan of the partitions that are asked for.
+
+A table has one writer at a time, and nothing in it is overwritten or deleted.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from postyard.functions.columns import listed, quoted
+from postyard.functions.columns import quoted
 from postyard.operators.keys import latest_per_key
-from postyard.schemas import LONG, layout
+from postyard.schemas import TEXT, layout
+from postyard.session import cached
 from postyard.sources.folders import Folder, checked_label
 from postyard.sources.formats import FILE_OPTIONS, conform, no_rows
 
-_WRITE_FOLDER = re.compile(r"write_no=(\d+)")
-_MARKER = re.compile(r"_done-(\d+)-from-(\d+)-(.*)")
+# The session setting for the hash buckets of a new or compacted table. The default is one per core.
+BUCKETS_SETTING = "spark.postyard.tableBuckets"
 
-# A stream appends once per batch. This many appends are folded into one, to keep listings short.
-FOLD_AFTER_APPENDS = 128
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class UpsertTarget(Protocol):
-    """A table in which a repeated key replaces the stored row."""
+class Store(Protocol):
+    """Anything that holds rows."""
 
     def read(self) -> DataFrame:
         """All rows."""
 
+
+class UpsertTarget(Store, Protocol):
+    """A table in which a repeated key replaces the stored row."""
+
+    takes_empty_key: bool
+
     def upsert(self, rows: DataFrame, label: str = "") -> None:
         """Add or replace rows, which hold each key at most once."""
 
 
-class InsertTarget(Protocol):
+class InsertTarget(Store, Protocol):
     """A table to which rows are only ever added."""
 
-    def read(self) -> DataFrame:
-        """All rows."""
-
     def stored_keys(self, keys: DataFrame) -> DataFrame:
-        """Those of the ``keys`` that the table holds."""
+        """Those of the distinct ``keys`` that the table holds."""
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Add the rows, all or none, and return them."""
 
 
-class _Write(NamedTuple):
-    """A finished write. It stands for all writes numbered from ``first`` up to its own."""
+class _Note(NamedTuple):
+    """The ``folder`` of the last rewrite, and the older partitions that it ``kept``, by value."""
 
-    number: int
-    first: int
+    folder: str
+    kept: dict[str, str]
+    buckets: int
     label: str
 
-    @property
-    def folder(self) -> str:
-        return f"write_no={self.number}"
-
 
 class FileTable:
-    """A table that grows by appends or is replaced as a whole."""
+    """A table that is rewritten as a whole or partition by partition.
+
+    It can be partitioned by a column or SQL expression, or by the hash bucket of a column.
+    """
+
+    takes_empty_key = True
 
     def __init__(
         self,
@@ -74,106 +80,127 @@ class FileTable:
         schema: StructType,
         file_format: str = "parquet",
         partition_by: str | None = None,
+        bucket_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.schema = schema
         self._folder = Folder(spark, path)
         self.path = self._folder.path
         self._options = {"format": file_format, **FILE_OPTIONS[file_format]}
-        self._partition_by = [partition_by] if partition_by else []
+        self._partition_by = partition_by
+        self._bucket_by = bucket_by
+        self._column = partition_by if partition_by in schema.names else "part_no"
+        self._notes = 0
+        self._note: _Note | None = None
 
-    def read(self, before: str = "") -> DataFrame:
-        """All rows, or the table as it was ``before`` the write with that label."""
-        return self._rows(self._current(before))
+    def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
+        """All rows, or those in the given partitions. Other partitions are not even listed."""
+        return conform(self._scan(self.current_folders(partitions)), self.schema)
 
     def read_with_files(self) -> DataFrame:
-        """Every stored row with ``file_path``, the file that holds it."""
-        rows = self._scan(self._current())
-        return rows.selectExpr("* EXCEPT (write_no)", "input_file_name() AS file_path")
-
-    def is_written(self, before: str = "") -> bool:
-        """Whether anything has been written, at all or ``before`` the write with that label."""
-        return bool(self._current(before))
-
-    def has_label(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(write.label == label for write in self._finished())
-
-    def current_folders(self) -> list[str]:
-        """The folders that make up the table. Its other write folders can be expired."""
-        return [self._folder / write.folder for write in self._current()]
-
-    def stored_keys(self, keys: DataFrame) -> DataFrame:
-        """Those of the ``keys`` that the table holds. Only their columns are read."""
-        return self.read().select(*keys.columns).join(keys, keys.columns, "left_semi")
-
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Add the rows, all or none, and return them as stored."""
-        return self._rows([self._add(rows, label)])
+        """Every row with ``file_path``, the file that holds it."""
+        return self.read().withColumn("file_path", F.input_file_name())
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that match the distinct ``keys``, from the partitions that those lie in."""
+        return self.read(self.partitions_of(keys)).join(keys, keys.columns, "left_semi")
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which a table that has been written would keep these rows."""
+        if not (note := self._current()):
+            return []
+        value = f"ifnull(string({self._partition(note)}), '{_NULL_PARTITION}')"
+        return [row[0] for row in rows.selectExpr(value).distinct().collect()]
+
+    def is_written(self) -> bool:
+        """Whether anything has been written."""
+        return self._current() is not None
+
+    def current_folders(self, partitions: Iterable[object] | None = None) -> list[str]:
+        """The folders that make up the table. Its other data folders can be expired."""
+        folders = self._folders()
+        wanted = folders if partitions is None else folders.keys() & map(str, partitions)
+        return [self._folder / folders[value] for value in sorted(wanted)]
 
     def replace(self, rows: DataFrame) -> None:
         """Make the rows the table's whole content. They may be computed from the table itself."""
-        self._write(rows, first=0)
+        note = self._fresh()
+        self._rewrite(self._arranged(rows, note), note)
+
+    def replace_partitions(self, rows: DataFrame, label: str = "") -> None:
+        """Replace the partitions that occur in the rows, and keep the others."""
+        note = self._following(label)
+        self._rewrite(self._arranged(rows, note), note)
 
     def compact(self) -> None:
-        """Rewrite the current content as one folder of plain files, which any tool can read."""
-        self.replace(self._rebalanced(self.read()))
-
-    def _add(self, rows: DataFrame, label: str) -> _Write:
-        for write in self._finished() if checked_label(label) else []:
-            if write.label == label:
-                return write
-        appends = [write for write in self._current() if write.first == write.number]
-        if len(appends) >= FOLD_AFTER_APPENDS:
-            self._write(self._rebalanced(self._rows(appends)), first=appends[0].number)
-        return self._write(rows, label)
-
-    def _write(self, rows: DataFrame, label: str = "", first: int | None = None) -> _Write:
-        started = [int(match[1]) for match in self._folder.matching(_WRITE_FOLDER)]
-        number = max(started, default=0) + 1
-        write = _Write(number, number if first is None else first, label)
-        writer = conform(rows, self.schema).write.partitionBy(*self._partition_by)
-        writer.save(self._folder / write.folder, **self._options)
-        self._folder.mark(f"_done-{write.number}-from-{write.first}-{label}")
-        return write
-
-    def _finished(self) -> list[_Write]:
-        markers = self._folder.matching(_MARKER)
-        return sorted(_Write(int(match[1]), int(match[2]), match[3]) for match in markers)
-
-    def _current(self, before: str = "") -> list[_Write]:
-        current: list[_Write] = []
-        for write in self._finished():
-            if before and write.label == before:
-                break
-            while current and current[-1].number >= write.first:
-                current.pop()
-            current.append(write)
-        return current
-
-    def _rebalanced(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *self._partition_by)
-
-    def _rows(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._scan(writes).drop("write_no")
-
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._load([write.folder for write in writes])
-
-    def _load(self, subfolders: Sequence[str]) -> DataFrame:
-        schema = layout(self.schema, write_no=LONG)
-        if not subfolders:
+        """Rewrite the table in few files, with as many buckets as the session now asks for."""
+        self.replace(self.read())
+
+    def _current(self) -> _Note | None:
+        notes = self._folder.count_numbered("_notes", at_least=self._notes)
+        if notes > self._notes:
+            self._notes, self._note = notes, _Note(*self._folder.read_note(f"_notes/{notes}"))
+        return self._note
+
+    def _fresh(self) -> _Note:
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, cores))
+        return _Note(f"write_id={uuid.uuid4().hex}", {}, buckets, "")
+
+    def _following(self, label: str) -> _Note:
+        fresh = self._fresh()
+        return _Note(fresh.folder, self._folders(), (self._current() or fresh).buckets, label)
+
+    def _folders(self) -> dict[str, str]:
+        note = self._current()
+        return note.kept | self._partitions_in(note.folder) if note else {}
+
+    def _partitions_in(self, folder: str) -> dict[str, str]:
+        names = [name for name in self._folder.names(folder) if name.startswith(self._column)]
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+    def _partition(self, note: _Note) -> str:
+        if self._bucket_by:
+            return f"pmod(hash({quoted(self._bucket_by)}), {note.buckets})"
+        return self._partition_by or "0"
+
+    def _arranged(self, rows: DataFrame, note: _Note) -> DataFrame:
+        """A task for each bucket, or as many tasks for each partition as its size calls for."""
+        if self._bucket_by:
+            return rows.repartition(note.buckets, self._bucket_by)
+        if self._partition_by:
+            placed = rows.withColumn(self._column, F.expr(self._partition_by))
+            return placed.hint("rebalance", self._column)
+        return rows
+
+    def _save(self, rows: DataFrame, note: _Note, **subfolders: str) -> None:
+        columns = {self._column: F.expr(self._partition(note))}
+        columns |= {name: F.lit(value) for name, value in subfolders.items()}
+        writer = conform(rows, self.schema).withColumns(columns).write.partitionBy(*columns)
+        writer.save(self._folder / note.folder, **self._options)
+
+    def _rewrite(self, rows: DataFrame, note: _Note) -> None:
+        self._save(rows, note)
+        self._commit(note)
+
+    def _commit(self, note: _Note) -> None:
+        notes = self._folder.count_numbered("_notes", at_least=self._notes) + 1
+        self._folder.write_note(f"_notes/{notes}", note)
+        self._notes, self._note = notes, note
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        schema = layout(self.schema, write_id=TEXT, batch_label=TEXT)
+        if not folders:
             return no_rows(self.spark, schema)
-        paths = [self._folder / name for name in subfolders]
-        return self.spark.read.load(paths, schema=schema, basePath=self.path, **self._options)
+        return self.spark.read.load(folders, schema=schema, basePath=self.path, **self._options)
 
 
 class KeyedTable(FileTable):
     """A table with one row per key, where a later write of a key replaces the whole row.
 
-    An upsert writes only its own rows; they are merged with the rest on reading. With a
-    ``version`` column the greatest version wins instead, so a late replay cannot undo a change.
-    Null is a key value like any other.
+    With a ``version`` column the greatest version wins instead, and null is the least, so a late
+    replay cannot undo a change. Null is a key value like any other. Unless ``partition_by`` names
+    something that the key determines, the table is bucketed by its first key column.
     """
 
     def __init__(
@@ -184,58 +211,88 @@ class KeyedTable(FileTable):
         keys: Sequence[str],
         version: str | None = None,
         file_format: str = "parquet",
+        partition_by: str | None = None,
     ) -> None:
-        super().__init__(spark, path, schema, file_format)
+        bucket_by = None if partition_by else keys[0]
+        super().__init__(spark, path, schema, file_format, partition_by, bucket_by)
         self._keys = list(keys)
-        self._version = version
+        self._order = [version, "_is_new"] if version else ["_is_new"]
 
     def upsert(self, rows: DataFrame, label: str = "") -> None:
-        """Add or replace rows, which hold each key at most once."""
-        self._add(rows, label)
-
-    def lookup(self, keys: DataFrame, before: str = "") -> DataFrame:
-        """The rows that match ``keys``, which name some or all of the key columns."""
-        matching = self._scan(self._current(before)).join(keys, keys.columns, "left_semi")
-        return self._newest(matching).drop("write_no")
-
-    def _rows(self, writes: Sequence[_Write]) -> DataFrame:
-        if len(writes) < 2:
-            return super()._rows(writes)
-        if writes[0].first > 0:
-            return self._newest(self._scan(writes)).drop("write_no")
-        # The bulk of the table was written in one piece. Only keys that changed are regrouped.
-        bulk, changes = self._scan(writes[:1]), self._scan(writes[1:])
-        key = f"struct({listed(self._keys)})"
-        changed_keys, same_key = changes.selectExpr(f"{key} AS _key"), F.expr(f"{key} = _key")
-        if self._version:
-            versioned = bulk.where(f"{quoted(self._version)} IS NOT NULL")
-            changes = changes.unionByName(versioned.join(changed_keys, same_key, "left_semi"))
-        if self._version or len(writes) > 2:
-            changes = self._newest(changes)
-        untouched = bulk.join(changed_keys, same_key, "left_anti")
-        return changes.unionByName(untouched).drop("write_no")
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        order = [self._version, "write_no"] if self._version else ["write_no"]
-        return latest_per_key(rows, self._keys, order)
-
-
-class DailyTable(FileTable):
-    """A table stored by day, where writing a day again replaces that day only."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str) -> None:
-        super().__init__(spark, path, schema, partition_by=day)
-        self._day = day
-
-    def replace_days(self, rows: DataFrame) -> None:
-        """Replace the days that occur in the rows. A large day is split over many files."""
-        self._write(self._rebalanced(rows))
-
-    def _rows(self, writes: Sequence[_Write]) -> DataFrame:
-        newest = {
-            day: f"{write.folder}/{day}"
-            for write in writes
-            for day in self._folder.names(write.folder)
-            if day.startswith(f"{self._day}=")
-        }
-        return self._load(list(newest.values())).select(*self.schema.names)
+        """Merge rows, which hold each key at most once, into the partitions that they lie in.
+
+        Nothing happens if the last write had the same label, as when a stream repeats its batch.
+        """
+        current, note = self._current(), self._following(label)
+        if label and current and label == current.label:
+            return
+        rows = conform(rows, self.schema)
+        if not note.kept:
+            self._rewrite(self._arranged(rows, note), note)
+            return
+        with cached(rows):
+            if touched := self.partitions_of(rows):
+                both = self.read(touched).unionByName(rows.withColumn("_is_new", F.lit(True)), True)
+                self._rewrite(self._merged(both, note), note)
+
+    def _merged(self, rows: DataFrame, note: _Note) -> DataFrame:
+        if self._bucket_by:
+            # One shuffle by bucket serves both the merge and the write.
+            return latest_per_key(self._arranged(rows, note), self._keys, self._order)
+        return self._arranged(latest_per_key(rows, self._keys, self._order), note)
+
+
+class AppendTable(FileTable):
+    """A table that grows batch by batch. Each batch adds a subfolder to the partitions it touches.
+
+    A batch is written aside, noted as pending and then moved in. Readers pass over a pending batch,
+    and the writer completes one that a failure has left behind.
+    """
+
+    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Add the rows, all or none, and return them as stored. A label is taken only once."""
+        label = checked_label(label) or uuid.uuid4().hex
+        if not self.is_written():
+            self._commit(self._fresh())
+        if not self.has_label(label):
+            current = self._current()
+            aside = current._replace(folder=f"_staged/{uuid.uuid4().hex}")
+            self._save(self._arranged(rows, aside), aside, batch_label=label)
+            partitions = self._partitions_in(aside.folder).values()
+            staged = [f"{partition}/batch_label={label}" for partition in partitions]
+            moves = {name: name.replace(aside.folder, current.folder, 1) for name in staged}
+            self._folder.write_note(f"_pending/{label}", moves)
+        self._complete_pending()
+        folders = self._folder.read_note(f"_done/{label}").values()
+        return conform(self._scan([self._folder / folder for folder in folders]), self.schema)
+
+    def read_without(self, label: str, partitions: Iterable[object]) -> DataFrame:
+        """The rows that all batches but one have added to the given partitions."""
+        rows = self._scan(self.current_folders(partitions))
+        return conform(rows.where(F.col("batch_label") != label), self.schema)
+
+    def has_label(self, label: str) -> bool:
+        """Whether a batch with this label has been taken."""
+        return self._folder.exists(f"_pending/{label}") or self._folder.exists(f"_done/{label}")
+
+    def stored_keys(self, keys: DataFrame) -> DataFrame:
+        """Those of the distinct ``keys`` that the table holds. Meant for the table's writer."""
+        self._complete_pending()
+        return self.lookup(keys).select(*keys.columns)
+
+    def _complete_pending(self) -> None:
+        for label in self._folder.names("_pending"):
+            for staged, folder in self._folder.read_note(f"_pending/{label}").items():
+                if self._folder.exists(staged):
+                    self._folder.rename(staged, folder)
+            self._folder.rename(f"_pending/{label}", f"_done/{label}")
+
+    def _rewrite(self, rows: DataFrame, note: _Note) -> None:
+        if self._folder.names("_pending"):
+            raise RuntimeError(f"An append to {self.path} is unfinished. Run its job again first.")
+        self._save(rows, note, batch_label=uuid.uuid4().hex)
+        self._commit(note)
+
+    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        pending, rows = self._folder.names("_pending"), super()._scan(folders)
+        return rows.where(~F.col("batch_label").isin(pending)) if pending else rows

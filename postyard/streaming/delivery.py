@@ -13,7 +13,7 @@ from postyard.operators.skew import Fold, spread_join
 from postyard.operators.validation import IS_VALID, check_json
 from postyard.schemas import BOOLEAN, LONG, TEXT, layout
 from postyard.sources.logs import Feed
-from postyard.sources.tables import FileTable, KeyedTable
+from postyard.sources.tables import AppendTable, KeyedTable
 from postyard.streaming.memory import Memory, remember, with_day_no
 from postyard.streaming.runner import MicroBatch, Subscription, read_log_stream, run_micro_batches
 
@@ -28,7 +28,7 @@ _EVENT = layout(
     log_offset=LONG,
 )
 _DELIVERY = layout(
-    request_id=LONG, unique_id=TEXT, delivered=BOOLEAN, log_offset=LONG, delay_ms=LONG
+    day_no=LONG, request_id=LONG, unique_id=TEXT, delivered=BOOLEAN, log_offset=LONG, delay_ms=LONG
 )
 
 # Positions count half microseconds, so a block spans about two seconds of one post.
@@ -43,8 +43,10 @@ class RequestDelivery:
     """
 
     def __init__(self, spark: SparkSession, path: str, patience: int = 5 * MINUTE) -> None:
-        self._events = FileTable(spark, f"{path}/events", _EVENT)
-        self._deliveries = KeyedTable(spark, f"{path}/deliveries", _DELIVERY, ["request_id"])
+        self._events = AppendTable(spark, f"{path}/events", _EVENT, partition_by="day_no")
+        self._deliveries = KeyedTable(
+            spark, f"{path}/deliveries", _DELIVERY, ["request_id"], partition_by="day_no"
+        )
         self._patience = patience
 
     def start(self, requests: Feed, log: Feed, subscription: Subscription) -> StreamingQuery:
@@ -63,7 +65,7 @@ class RequestDelivery:
 
     def read(self) -> DataFrame:
         """The current state of every valid request."""
-        return self._deliveries.read()
+        return self._deliveries.read().drop("day_no")
 
     def _write(self, batch: MicroBatch) -> None:
         events = (
@@ -92,7 +94,7 @@ class RequestDelivery:
             .selectExpr(*place, "next.log_offset", "(next.position - position) div 2 AS delay")
             .where(f"delay <= {self._patience}")
         )
-        requests = placed.where("is_request").select("request_id", *place).distinct()
+        requests = placed.where("is_request").select("day_no", "request_id", *place).distinct()
         return spread_join(requests, matches, place, ["request_id"], "left").selectExpr(
             "*", "delay IS NOT NULL AS delivered", f"delay div {MILLISECOND} AS delay_ms"
         )

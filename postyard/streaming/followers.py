@@ -12,8 +12,8 @@ from postyard.operators.skew import Fold
 from postyard.schemas import INT, LONG, TEXT, layout
 from postyard.session import cached
 from postyard.sources.logs import Feed
-from postyard.sources.tables import FileTable, KeyedTable
-from postyard.streaming.runner import MicroBatch, Subscription, read_log_stream, run_micro_batches
+from postyard.sources.tables import AppendTable, KeyedTable
+from postyard.streaming.runner import MicroBatch, Subscription, follow_log
 
 _READING = layout(unique_id=TEXT, log_offset=LONG, followers=INT)
 _ALERT = layout(
@@ -33,26 +33,36 @@ class FollowerJumps:
     """
 
     def __init__(self, spark: SparkSession, path: str, factor: int = 2) -> None:
-        self._alerts = FileTable(spark, f"{path}/alerts", _ALERT)
-        self._last_readings = KeyedTable(spark, f"{path}/last_readings", _READING, ["unique_id"])
+        self._alerts = AppendTable(spark, f"{path}/alerts", _ALERT)
+        self._last_readings = KeyedTable(
+            spark, f"{path}/last_readings", _READING, ["unique_id"], version="log_offset"
+        )
         self._factor = factor
 
     def start(self, log: Feed, subscription: Subscription) -> StreamingQuery:
         """Start raising alerts."""
-        posts = clean_followers(read_posts(read_log_stream(log, subscription), "follower_count"))
-        readings = posts.selectExpr("unique_id", "log_offset", "follower_count AS followers")
-        return run_micro_batches(readings.where("followers IS NOT NULL"), self._write, subscription)
+
+        def prepare(messages: DataFrame) -> DataFrame:
+            posts = clean_followers(read_posts(messages, "follower_count"))
+            readings = posts.selectExpr("unique_id", "log_offset", "follower_count AS followers")
+            return readings.where("followers IS NOT NULL")
+
+        return follow_log(log, prepare, self._write, subscription)
 
     def read(self) -> DataFrame:
         """All alerts so far."""
         return self._alerts.read()
 
     def _write(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as readings:
-            latest = latest_per_key(readings, ["unique_id"], ["log_offset"])
-            posts = self._last_readings.append(latest, batch.label).select("unique_id")
-            remembered = self._last_readings.lookup(posts, before=batch.label)
-            self._alerts.append(self._jumps(readings.unionByName(remembered)), batch.label)
+        """The alerts go first, so a repeated batch never judges its messages by themselves."""
+        with (
+            cached(batch.rows) as readings,
+            cached(latest_per_key(readings, ["unique_id"], ["log_offset"])) as latest,
+        ):
+            remembered = self._last_readings.lookup(latest.select("unique_id"))
+            both = readings.selectExpr("*", "true AS is_new").unionByName(remembered, True)
+            self._alerts.append(self._jumps(both).where("is_new"), batch.label)
+            self._last_readings.upsert(latest, batch.label)
 
     def _jumps(self, readings: DataFrame) -> DataFrame:
         previous = {"previous": Fold("max", "struct(log_offset, followers)")}

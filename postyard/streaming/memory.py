@@ -1,8 +1,8 @@
 """What a stream remembers when messages count however late they are.
 
 Without a watermark Spark's state store could never let go of anything. These jobs keep their
-memory in tables on shared storage instead. Every row carries ``day_no``, the number of its UTC
-day, and a batch reads back only the days that it touches.
+memory in tables on shared storage instead. Those are partitioned by ``day_no``, the number of a
+UTC day, and a batch lists and reads only the days that it touches.
 """
 
 from __future__ import annotations
@@ -15,15 +15,15 @@ from pyspark.sql import DataFrame
 
 from postyard.functions.utc import DAY, slot_number
 from postyard.operators.skew import Lookup
-from postyard.sources.tables import FileTable
+from postyard.sources.tables import AppendTable
 
 
 class Memory(NamedTuple):
-    """A batch's own rows and the ``earlier`` ones of the ``days`` near them, a SQL condition."""
+    """A batch's own rows and the ``earlier`` ones of the ``days`` near them."""
 
     new: DataFrame
     earlier: DataFrame
-    days: str
+    days: set[int]
     is_first_batch: bool
 
     def recall(self, keys: DataFrame, spread_by: Sequence[str]) -> DataFrame:
@@ -39,18 +39,15 @@ def with_day_no(rows: DataFrame, time_column: str) -> DataFrame:
     return rows.withColumn("day_no", slot_number(time_column, DAY))
 
 
-def remember(table: FileTable, rows: DataFrame, label: str, reach: int = 0) -> Memory:
+def remember(table: AppendTable, rows: DataFrame, label: str, reach: int = 0) -> Memory:
     """Append a batch's rows, and recall the days that lie within ``reach`` microseconds of them.
 
-    Parquet skips the row groups of all other days. A batch that is delivered again gets the same
-    answer as the first time.
+    A batch that is delivered again gets the same answer as the first time.
     """
+    is_first_batch = not table.is_written()
     new = table.append(rows, label)
-    earlier = table.read(before=label)
-    if not table.is_written(before=label):
-        return Memory(new, earlier, "true", is_first_batch=True)
     touched = [row.day_no for row in new.select("day_no").distinct().collect()]
     margin = math.ceil(reach / DAY)
-    nearby = {day + shift for day in touched for shift in range(-margin, margin + 1)}
-    days = f"day_no IN ({', '.join(map(str, sorted(nearby)))})" if nearby else "false"
-    return Memory(new, earlier.where(days), days, is_first_batch=False)
+    days = {day + shift for day in touched for shift in range(-margin, margin + 1)}
+    earlier = table.read_without(label, () if is_first_batch else days)
+    return Memory(new, earlier, days, is_first_batch)

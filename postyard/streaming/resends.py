@@ -11,11 +11,11 @@ from postyard.operators.ordered import merge_spans
 from postyard.operators.records import read_posts
 from postyard.operators.skew import Lookup
 from postyard.schemas import BINARY, LONG, TEXT, TIMESTAMP, layout
-from postyard.session import cached, write_measured
+from postyard.session import cached, write_table
 from postyard.sources.logs import Feed, Log
-from postyard.sources.tables import FileTable, KeyedTable
+from postyard.sources.tables import AppendTable, KeyedTable
 from postyard.streaming.memory import Memory, remember, with_day_no
-from postyard.streaming.runner import MicroBatch, Subscription, read_log_stream, run_micro_batches
+from postyard.streaming.runner import MicroBatch, Subscription, follow_log
 
 # What one batch sent of one payload in one slot of time. Times are in microseconds.
 _SLOT = layout(
@@ -45,13 +45,13 @@ class RetryFilter:
     def __init__(
         self, spark: SparkSession, target: Log, path: str, within: int = 10 * MINUTE
     ) -> None:
-        self._slots = FileTable(spark, path, _SLOT)
+        self._slots = AppendTable(spark, path, _SLOT, partition_by="day_no")
         self._target = target
         self._within = within
 
     def start(self, log: Feed, subscription: Subscription) -> StreamingQuery:
         """Start copying."""
-        return run_micro_batches(read_log_stream(log, subscription), self._write, subscription)
+        return follow_log(log, lambda messages: messages, self._write, subscription)
 
     def _write(self, batch: MicroBatch) -> None:
         """Find the retries from digests alone, so that payloads need not be shuffled."""
@@ -125,9 +125,8 @@ class PostBursts:
 
     def start(self, log: Feed, subscription: Subscription) -> StreamingQuery:
         """Start keeping the bursts up to date."""
-        posts = read_posts(read_log_stream(log, subscription))
-        stream = posts.select("unique_id", "msg_time", "log_offset")
-        return run_micro_batches(stream, self._write, subscription)
+        wanted = ["unique_id", "msg_time", "log_offset"]
+        return follow_log(log, lambda rows: read_posts(rows)[wanted], self._write, subscription)
 
     def read(self) -> DataFrame:
         """All bursts so far, open ones included."""
@@ -142,8 +141,8 @@ class PostBursts:
             F.expr("count(*) AS messages"),
             F.expr("max(log_offset) AS last_offset"),
         )
-        new, _ = write_measured(slots.select(*_SPAN.names))
-        stored = self._spans.lookup(new.select("unique_id"), batch.label).where("messages > 0")
+        new = write_table(slots.select(*_SPAN.names))
+        stored = self._spans.lookup(new.select("unique_id").distinct()).where("messages > 0")
         merged = merge_spans(
             new.unionByName(stored.selectExpr("*", "span_start AS stored_start"), True),
             ["unique_id"],

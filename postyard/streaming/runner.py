@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postyard.session import scratch_under, setting
 from postyard.sources.folders import Folder
-from postyard.sources.logs import Feed, Start
+from postyard.sources.logs import Feed, FileFeed, Start
 
 
 class MicroBatch(NamedTuple):
@@ -60,11 +61,46 @@ def read_log_stream(log: Feed, subscription: Subscription) -> DataFrame:
     return log.read_stream(subscription.start, subscription.max_per_batch, subscription.checkpoint)
 
 
+def follow_log(
+    log: Feed,
+    prepare: Callable[[DataFrame], DataFrame],
+    write: Callable[[MicroBatch], None],
+    subscription: Subscription,
+) -> StreamingQuery:
+    """Start a query that calls ``write`` for each batch of messages, as ``prepare`` projects them.
+
+    A broker applies the subscription's cap itself. A log in a folder arrives in whole files, so the
+    stream then only learns their offsets, and each batch reads the next range of those.
+    """
+    if not (subscription.max_per_batch and isinstance(log, FileFeed)):
+        return run_micro_batches(prepare(read_log_stream(log, subscription)), write, subscription)
+
+    def progress_of(arrival: int) -> Folder:
+        return Folder(log.spark, f"{subscription.checkpoint}/ranges/{arrival}")
+
+    def write_ranges(arrived: MicroBatch) -> None:
+        progress = progress_of(arrived.number)
+        number = int(progress.remember("first", lambda: str(arrived.number)))
+        cap = int(progress.remember("cap", lambda: str(subscription.max_per_batch)))
+        for rows in log.ranges(arrived.rows, cap):
+            if not progress.exists(f"done-{number}"):
+                next_due = time.monotonic() + subscription.interval_seconds
+                label = f"{arrived.label}.{number}"
+                _deliver(MicroBatch(prepare(rows), number, label), write, subscription)
+                progress.mark(f"done-{number}")
+                if not subscription.until_drained:
+                    time.sleep(max(0, next_due - time.monotonic()))
+            number += 1
+        progress_of(arrived.number + 1).remember("first", lambda: str(number))
+
+    arrivals = log.arrivals(subscription.start, subscription.checkpoint)
+    return run_micro_batches(arrivals, write_ranges, replace(subscription, after_batch=None))
+
+
 def run_micro_batches(
     stream: DataFrame,
     write: Callable[[MicroBatch], None],
     subscription: Subscription,
-    output_mode: str = "append",
     state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start a query that calls ``write`` for each batch, and return it for the caller to await.
@@ -77,14 +113,9 @@ def run_micro_batches(
     stream_id = Folder(spark, subscription.checkpoint).remember("stream", lambda: uuid.uuid4().hex)
 
     def handle(rows: DataFrame, number: int) -> None:
-        batch = MicroBatch(rows, number, f"{stream_id}-{number}")
-        # A stream may run for months, so a batch's intermediate tables go when it is done.
-        with Folder.temporary(spark, "batch") as scratch, scratch_under(scratch.path):
-            write(batch)
-        if subscription.after_batch:
-            subscription.after_batch(batch)
-
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+        _deliver(MicroBatch(rows, number, f"{stream_id}-{number}"), write, subscription)
+
+    writer = stream.writeStream.foreachBatch(handle)
     if subscription.until_drained:
         writer = writer.trigger(availableNow=True)
     elif subscription.interval_seconds:
@@ -93,3 +124,13 @@ def run_micro_batches(
         return writer.start(checkpointLocation=subscription.checkpoint)
     with setting(spark, "spark.sql.shuffle.partitions", str(state_partitions)):
         return writer.start(checkpointLocation=subscription.checkpoint)
+
+
+def _deliver(
+    batch: MicroBatch, write: Callable[[MicroBatch], None], subscription: Subscription
+) -> None:
+    # A stream may run for months, so a batch's intermediate tables go when it is done.
+    with Folder.temporary(batch.rows.sparkSession, "batch") as scratch, scratch_under(scratch.path):
+        write(batch)
+    if subscription.after_batch:
+        subscription.after_batch(batch)

@@ -12,9 +12,9 @@ from postyard.operators.keys import top_per_group
 from postyard.operators.records import read_posts
 from postyard.schemas import INT, LONG, TEXT, TIMESTAMP, layout
 from postyard.sources.logs import Feed
-from postyard.sources.tables import FileTable, KeyedTable
+from postyard.sources.tables import AppendTable, KeyedTable
 from postyard.streaming.memory import Memory, remember, with_day_no
-from postyard.streaming.runner import MicroBatch, Subscription, read_log_stream, run_micro_batches
+from postyard.streaming.runner import MicroBatch, Subscription, follow_log
 
 # Neighbouring windows share one bit mask, so a post's tag is shuffled once and not per window.
 _WINDOWS_PER_MASK = 32
@@ -38,19 +38,25 @@ class TrendingTags:
         window = layout(day_no=LONG, window_start=TIMESTAMP)
         sighting = layout(day_no=LONG, slot=LONG, unique_id=TEXT, tag_list=TEXT)
         ranked = layout(window, position=INT, tag=TEXT, posts=LONG)
-        self._sightings = FileTable(spark, f"{path}/sightings", sighting)
-        self._gains = FileTable(spark, f"{path}/gains", layout(window, tag=TEXT, posts=LONG))
-        self._ranking = KeyedTable(spark, f"{path}/ranking", ranked, ["window_start", "position"])
+        gain = layout(window, tag=TEXT, posts=LONG)
+        self._sightings = AppendTable(spark, f"{path}/sightings", sighting, partition_by="day_no")
+        self._gains = AppendTable(spark, f"{path}/gains", gain, partition_by="day_no")
+        self._ranking = KeyedTable(
+            spark, f"{path}/ranking", ranked, ["window_start", "position"], partition_by="day_no"
+        )
         self._top = top
         self._slide = slide
         self._slides = slides_per_window
 
     def start(self, log: Feed, subscription: Subscription) -> StreamingQuery:
         """Start keeping the ranking up to date."""
-        posts = with_day_no(read_posts(read_log_stream(log, subscription), "tag_list"), "msg_time")
-        slot = slot_number("msg_time", self._slide).alias("slot")
-        sightings = posts.select("day_no", slot, "unique_id", "tag_list")
-        return run_micro_batches(sightings, self._write, subscription)
+
+        def prepare(messages: DataFrame) -> DataFrame:
+            posts = with_day_no(read_posts(messages, "tag_list"), "msg_time")
+            slot = slot_number("msg_time", self._slide).alias("slot")
+            return posts.select("day_no", slot, "unique_id", "tag_list")
+
+        return follow_log(log, prepare, self._write, subscription)
 
     def read(self) -> DataFrame:
         """The current ranking of every window."""
@@ -62,8 +68,7 @@ class TrendingTags:
         self._gains.append(self._first_uses(memory), batch.label)
         # Counts only grow, so a window never loses a position and an upsert replaces them all.
         counts = (
-            self._gains.read()
-            .where(memory.days)
+            self._gains.read(memory.days)
             .groupBy("day_no", "window_start", "tag")
             .agg(F.expr("sum(posts) AS posts"))
         )

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from postyard.cli import main
 from postyard.jobs import exports, history
 from postyard.sources import addresses
+from postyard.sources.stores import Quarantines
 from postyard.streaming.load import InsertOnlyLoad
 from tests.comparing import values
 from tests.samples import POST, post_json, request, write_snapshot
@@ -51,8 +52,10 @@ def test_the_batch_path_keeps_the_last_write_and_the_stream_the_first(spark, hom
     assert followers(addresses.open_stream_table(spark, f"{home}/stream")) == [1]
 
 
-def test_the_stages_run_one_by_one_through_single_objects(spark, home, run):
-    run("publish-source --source @source_posts.parquet --log @log2 --work-dir @publish")
+def test_the_stages_run_one_by_one_through_single_objects(spark, home, run, capsys):
+    for is_repeat in [False, True]:
+        run("publish-source --source @source_posts.parquet --log @log2 --work-dir @seed --label a")
+        assert ("Skipped" in capsys.readouterr().out) == is_repeat
     run("archive --log @log2 --archive objects+@bucket --folder in --work-dir @archiver")
     run("batch-clean --archive objects+@bucket --folder in --batch-table @batch2 --work-dir @clean")
     run("catch-up --archive @archive --stream-table @stream2 --work-dir @catch")
@@ -60,10 +63,10 @@ def test_the_stages_run_one_by_one_through_single_objects(spark, home, run):
     assert followers(addresses.open_stream_table(spark, f"{home}/stream2")) == [4000]
 
 
-def test_a_stream_keeps_to_its_rate_on_a_log_of_small_files(spark, home, run):
-    run("ingest --requests @post_requests.parquet --log @cut --rows-per-file 2 --work-dir @ingest")
+def test_a_stream_keeps_to_its_rate_on_an_ordinary_log(spark, home, run):
+    run("ingest --requests @post_requests.parquet --log @log3 --work-dir @ingest")
     run(
-        "stream-load --log @cut --start earliest --until-drained --max-rate 1 --interval 2"
+        "stream-load --log @log3 --start earliest --until-drained --max-rate 1 --interval 2"
         " --stream-table @stream3 --work-dir @load --scale-decimals"
     )
     table = addresses.open_stream_table(spark, f"{home}/stream3")
@@ -72,6 +75,29 @@ def test_a_stream_keeps_to_its_rate_on_a_log_of_small_files(spark, home, run):
     assert values(figures, "batch_no", "messages", "inserted") == [(0, 2, 1), (1, 1, 0)]
 
 
+@pytest.mark.parametrize("pattern", ["", "/*.json"])
+def test_plain_json_files_are_cleaned_whatever_their_names(spark, tmp_path, run, pattern):
+    files = {f"{name}.json": post_json(name) for name in ["a", "_b", ".c", "d é%"]}
+    files |= {"spread.json": post_json("e").replace(": ", ":\n"), "notes.txt": post_json("no")}
+    files |= {"lines.json": f"{post_json('f')}\n\n{post_json('g')}\n"}
+    (tmp_path / "in").mkdir()
+    for name, content in {**files, "broken.json": "{", "empty.json": ""}.items():
+        (tmp_path / "in" / name).write_text(content)
+    targets = f"--batch-table {tmp_path}/out --work-dir {tmp_path}"
+    run(f"batch-clean --archive {tmp_path}/in{pattern} {targets}")
+    posts = addresses.open_batch_table(spark, f"{tmp_path}/out").read()
+    assert values(posts, "unique_id") == [".c", "_b", "a", "d é%", "e", "f", "g"]
+    assert values(Quarantines(spark, str(tmp_path)).objects.read(), "body") == ["", "{"]
+
+
+def test_replaying_older_messages_does_not_undo_the_upsert_table(spark, home, run):
+    oldest = addresses.open_log(spark, f"{home}/log").read().where("log_offset = 1")
+    addresses.open_log(spark, f"{home}/replay").append(oldest)
+    for log in ["log", "replay"]:
+        run(f"stream-upsert {FOLLOW} --log @{log} --batch-table @batch4 --work-dir @from_{log}")
+    assert followers(addresses.open_batch_table(spark, f"{home}/batch4")) == [4000]
+
+
 def test_a_mistyped_input_is_an_error_and_not_an_empty_store(run):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run("archive --log @mistyped --archive @archive --work-dir @unused")

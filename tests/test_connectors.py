@@ -47,7 +47,7 @@ def test_the_stream_loads_a_database_across_a_replayed_batch(spark, tmp_path, da
 
 
 def test_the_upstream_table_is_read_whole_and_evenly(spark, tmp_path, database):
-    numbers = [*range(80), None, -5, 2**40]
+    numbers = [*(n**4 for n in range(80)), None, -5, 2**40]
     rows = [{**POST, "unique_id": str(number), "index": number} for number in numbers]
     JdbcTable(spark, database, "upstream", SOURCE_POST).append(frame(spark, rows, SOURCE_POST))
     posts = addresses.read_source_table(spark, f"{database}#upstream")
@@ -55,9 +55,9 @@ def test_the_upstream_table_is_read_whole_and_evenly(spark, tmp_path, database):
     assert len(tasks) == len(numbers) and max(map(tasks.count, tasks)) < 15
 
     log, rejected = FileLog(spark, str(tmp_path / "log")), Quarantines(spark, str(tmp_path)).rows
-    publish_source_table(posts, log, rejected)
+    publish_source_table(posts, log, rejected, "first")
     assert values(rejected.read(), "index") == [2**40, None]
-    assert values(parse_posts(log.read()), "index") == [-5, *range(80)]
+    assert values(parse_posts(log.read()), "index") == [-5, *numbers[:80]]
 
 
 def test_postgresql_gets_a_primary_key_and_a_real_array():

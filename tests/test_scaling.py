@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 
 from postyard.operators.ordered import with_running
-from postyard.operators.records import clean_posts, parse_posts
+from postyard.operators.records import clean_posts, identify, parse_posts
 from postyard.operators.skew import (
     BROADCAST_LIMIT_SETTING,
     Fold,
@@ -16,8 +17,9 @@ from postyard.operators.skew import (
     with_group_folds,
 )
 from postyard.plans import batch, log
-from postyard.session import setting, shared_folder
+from postyard.session import cached, setting, shared_folder
 from postyard.sources.snapshot import load
+from postyard.streaming.load import first_messages, refused_messages
 from tests.comparing import values
 
 
@@ -47,6 +49,29 @@ def test_resends_are_dropped_before_the_only_shuffle(spark, odd_snapshot, explai
     assert "ReadSchema: struct<log_offset:bigint,msg_value:binary>" in before_shuffle
 
 
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_insert_only_load_shuffles_no_payload_that_it_refuses(spark, odd_snapshot, capsys):
+    messages = identify(load(spark, odd_snapshot, "post_messages"))
+    first_messages(messages).explain()
+    _, before_shuffle = capsys.readouterr().out.split("Exchange")
+    assert "WindowGroupLimit" in before_shuffle and "Partial" in before_shuffle
+
+    with cached(messages):
+        refused_messages(messages, first_messages(messages)).explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffles = [step for step in steps if ") Exchange" in step]
+    assert shuffles and not any("msg_value" in step for step in shuffles)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_refusals_of_a_hot_id_are_shared_between_tasks(spark):
+    hot_or_own = "string(if(id % 2 = 0, -1, id)) AS unique_id"
+    messages = spark.range(20_000).selectExpr("id AS log_offset", "0 AS log_partition", hot_or_own)
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        tasks = values(refused_messages(messages, first_messages(messages)), "spark_partition_id()")
+    assert len(tasks) == 9_999 and max(Counter(tasks).values()) < 0.2 * len(tasks)
+
+
 def test_reports_on_the_envelope_do_not_read_payloads(spark, odd_snapshot, explain):
     for report in log.log_offset_gaps, log.log_late_messages, log.traffic_anomalies:
         assert "msg_value" not in explain(report(spark, odd_snapshot))

@@ -10,13 +10,12 @@ from pyspark.errors import PySparkException
 
 from postyard.jobs.archive import drain_log
 from postyard.schemas import DATE, LONG, POST, STORED_OBJECT, TEXT, layout
-from postyard.sources import tables
 from postyard.sources.archives import ObjectArchive, count_archive, list_archive
 from postyard.sources.folders import Folder
 from postyard.sources.json_files import read_json_records
-from postyard.sources.logs import Block, FileLog
+from postyard.sources.logs import FileLog
 from postyard.sources.stores import Quarantines
-from postyard.sources.tables import DailyTable, FileTable, KeyedTable
+from postyard.sources.tables import AppendTable, FileTable, KeyedTable
 from tests.comparing import values
 from tests.samples import ODD_IDS, frame, message, post_json, stored_object
 
@@ -32,13 +31,13 @@ def content(rows):
 
 
 def test_a_labelled_write_happens_once(spark, tmp_path):
-    table = FileTable(spark, str(tmp_path), ENTRY)
+    table = AppendTable(spark, str(tmp_path), ENTRY, partition_by="version")
     assert content(table.read()) == []
     table.append(entries(spark, ("a", 1)), "first")
     table.append(entries(spark, ("b", 1)), "second")
     assert content(table.append(entries(spark, ("c", 1)), "first")) == [("a", 1)]
     assert content(table.read()) == [("a", 1), ("b", 1)]
-    assert content(table.read(before="second")) == [("a", 1)]
+    assert content(table.read_without("second", [1])) == [("a", 1)]
     with pytest.raises(ValueError, match="label"):
         table.append(entries(spark), "../elsewhere")
 
@@ -46,7 +45,7 @@ def test_a_labelled_write_happens_once(spark, tmp_path):
 def test_an_interrupted_write_is_never_read(spark, tmp_path):
     table = FileTable(spark, str(tmp_path), ENTRY)
     table.replace(entries(spark, ("a", 1)))
-    entries(spark, ("written but not marked", 1)).write.parquet(str(tmp_path / "write_no=2"))
+    entries(spark, ("written but not marked", 1)).write.parquet(str(tmp_path / "write_id=2"))
     with pytest.raises(PySparkException):
         table.replace(table.read().selectExpr("key", "bigint(raise_error(key)) AS version"))
     assert content(table.read()) == [("a", 1)]
@@ -68,25 +67,61 @@ def test_an_upsert_replaces_by_time_or_by_version(spark, tmp_path, fill, version
     assert content(spark.read.parquet(*table.current_folders())) == expected
 
 
-def test_many_appends_are_folded_and_the_bulk_is_left_alone(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "FOLD_AFTER_APPENDS", 2)
+def test_an_append_that_fails_halfway_is_not_read_until_it_is_completed(
+    spark, tmp_path, monkeypatch
+):
+    def rename_until_the_outage(folder, name, new_name, rename=Folder.rename):
+        if "version=2" in name:
+            raise OSError("unreachable")
+        rename(folder, name, new_name)
+
+    table = AppendTable(spark, str(tmp_path), ENTRY, partition_by="version")
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        outage.setattr(Folder, "rename", rename_until_the_outage)
+        table.append(entries(spark, ("a", 1), ("b", 2)))
+    assert content(table.read()) == []
+    with pytest.raises(RuntimeError, match="unfinished"):
+        table.compact()
+    assert content(table.stored_keys(entries(spark, ("b", 2)))) == [("b", 2)]
+    assert content(table.read()) == [("a", 1), ("b", 2)]
+
+
+def test_a_read_after_five_loads_scans_each_live_row_once(spark, tmp_path, capsys):
     table = KeyedTable(spark, str(tmp_path), ENTRY, ["key"])
-    table.replace(entries(spark, ("bulk", 0), ("hot", 0)))
-    (bulk,) = table.current_folders()
-    for n in [1, 2, 3, 4, 5, 1]:
-        table.upsert(entries(spark, ("hot", n), (f"new{n}", n)), f"batch-{n}")
-    assert len(table.current_folders()) == 4 and bulk in table.current_folders()
-    added = [(f"new{n}", n) for n in range(1, 6)]
-    assert content(table.read()) == [("bulk", 0), ("hot", 5), *added]
-    assert content(table.read(before="batch-2")) == [("bulk", 0), ("hot", 1), ("new1", 1)]
+    for load in range(5):
+        table.upsert(entries(spark, *[(f"k{n}", load) for n in range(40)]))
+    table.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert values(spark.read.parquet(*table.read().inputFiles()), "version") == [4] * 40
+
+    before = set(table.current_folders())
+    for version in (5, 6):
+        table.upsert(entries(spark, ("k0", version)), "one-batch")
+    assert len(before - set(table.current_folders())) == 1
+    reopened = KeyedTable(spark, str(tmp_path), ENTRY, ["key"])
+    assert values(reopened.read(), "version") == [4] * 39 + [5]
+
+
+def test_an_append_lists_no_more_after_many_batches(spark, tmp_path, monkeypatch):
+    def counted_names(folder, inside="", names=Folder.names):
+        listed[-1] += len(found := names(folder, inside))
+        return found
+
+    listed = []
+    monkeypatch.setattr(Folder, "names", counted_names)
+    for number in range(8):
+        listed.append(0)
+        table = AppendTable(spark, str(tmp_path), ENTRY, bucket_by="key")
+        table.append(entries(spark, (f"k{number}", 1)), f"batch-{number}")
+    assert len(set(listed)) == 1
 
 
 def test_writing_a_day_again_replaces_only_that_day(spark, tmp_path):
     schema = layout(key=TEXT, day=DATE)
-    table = DailyTable(spark, str(tmp_path), schema, "day")
+    table = FileTable(spark, str(tmp_path), schema, partition_by="day")
     for batch in [[("a", 1), ("b", 2), ("c", 2)], [("d", 2)]]:
         rows = [{"key": key, "day": date(2024, 3, day)} for key, day in batch]
-        table.replace_days(frame(spark, rows, schema))
+        table.replace_partitions(frame(spark, rows, schema))
     assert values(table.read(), "key", "day(day)") == [("a", 1), ("d", 2)]
 
 
@@ -116,10 +151,9 @@ def test_a_log_has_one_producer(spark, tmp_path):
         FileLog(spark, str(tmp_path)).resume("tables")
 
 
-@pytest.mark.parametrize("block", [None, Block(11)])
-def test_a_cap_that_cannot_be_kept_is_refused(spark, tmp_path, block):
-    log = FileLog(spark, str(tmp_path / "log"), block=block)
-    with pytest.raises(ValueError, match="cap of 10"):
+def test_a_cap_that_cannot_be_kept_is_refused(spark, tmp_path):
+    log = FileLog(spark, str(tmp_path / "log"))
+    with pytest.raises(ValueError, match="no cap"):
         log.read_stream("earliest", 10, str(tmp_path / "checkpoint"))
 
 
@@ -161,7 +195,7 @@ def test_a_temporary_folder_goes_even_if_its_block_fails(spark):
 
 
 def test_a_table_may_lie_in_a_folder_with_an_unusual_name(spark, tmp_path):
-    table = FileTable(spark, str(tmp_path / "a b,é%20"), ENTRY)
+    table = AppendTable(spark, str(tmp_path / "a b,é%20"), ENTRY)
     for key in "ab":
         table.append(entries(spark, (key, 1)))
     assert content(table.read()) == [("a", 1), ("b", 1)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from functools import partial
 
 import pytest
@@ -10,11 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from postyard.operators.records import identify
 from postyard.plans import expected, streams
-from postyard.schemas import BATCH_POST, LONG, REQUEST, layout
+from postyard.schemas import REQUEST
 from postyard.session import shared_folder
 from postyard.sources import stores
 from postyard.sources.folders import Folder
-from postyard.sources.logs import Block, FileLog
+from postyard.sources.logs import FileLog
+from postyard.sources.tables import FileTable
 from postyard.streaming.delivery import RequestDelivery
 from postyard.streaming.followers import FollowerJumps
 from postyard.streaming.load import InsertOnlyLoad, republish_stream, upsert_stream
@@ -192,22 +194,64 @@ def test_only_the_first_start_skips_the_backlog(spark, tmp_path):
     assert values(table.read(), "unique_id", "index") == [("b", 2), ("c", 3)]
 
 
-def test_a_capped_stream_takes_the_next_messages_in_order(spark, tmp_path):
-    log = FileLog(spark, str(tmp_path / "log"), block=Block(rows=5, files=2))
-    log.append(frame(spark, MESSAGES[:23]).repartition(4))
+def test_a_capped_stream_takes_the_next_messages_in_order_and_resumes_among_them(spark, tmp_path):
+    def note(batch):
+        taken.append((batch.number, values(batch.rows, "log_offset div 9000")))
+        if len(taken) == 2:
+            raise RuntimeError("power cut")
+
     taken = []
-    subscription = draining(
-        tmp_path,
-        max_rate=5,
-        interval_seconds=2,
-        after_batch=lambda batch: taken.append(values(batch.rows, "log_offset div 9000")),
-    )
-    republish_stream(log, FileLog(spark, str(tmp_path / "copy")), subscription).awaitTermination()
-    assert taken == [list(range(10)), list(range(10, 20)), [20, 21, 22]]
+    log, copy = FileLog(spark, str(tmp_path / "log")), FileLog(spark, str(tmp_path / "copy"))
+    subscription = draining(tmp_path, max_rate=5, interval_seconds=2, after_batch=note)
+    log.append(frame(spark, MESSAGES[1:24]).repartition(4))
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        republish_stream(log, copy, subscription).awaitTermination()
+    log.append(frame(spark, [MESSAGES[0], MESSAGES[24]]))
+    republish_stream(log, copy, subscription).awaitTermination()
+    second = (1, list(range(11, 21)))
+    assert taken == [(0, list(range(1, 11))), second, second, (2, [21, 22, 23]), (3, [0, 24])]
+    assert values(copy.read(), "log_offset div 9000") == list(range(25))
+
+
+@pytest.mark.parametrize(
+    ("start", "most_partitions"),
+    [
+        (lambda spark, path, log: HourlyCategories(spark, path).start, 1),
+        (lambda spark, path, log: SenderQuality(spark, path).start, 1),
+        (lambda spark, path, log: PostBursts(spark, path).start, 1),
+        (lambda spark, path, log: FollowerJumps(spark, path).start, 1),
+        (lambda spark, path, log: TrendingTags(spark, path).start, 3),
+        (lambda spark, path, log: RetryFilter(spark, FileLog(spark, log), path).start, 3),
+        (
+            lambda spark, path, log: partial(
+                RequestDelivery(spark, path).start, stores.request_feed(spark, log)
+            ),
+            3,
+        ),
+    ],
+    ids=["hourly", "senders", "bursts", "followers", "trending", "retries", "delivery"],
+)
+def test_a_small_batch_reads_only_its_own_part_of_a_long_history(
+    spark, tmp_path, monkeypatch, start, most_partitions
+):
+    def noted_scan(table, folders, scan=FileTable._scan):
+        scanned.update(re.findall(r"/(?:\w+_no|msg_day)=[^/]+", "/".join(folders) + "/"))
+        return scan(table, folders)
+
+    (tmp_path / "other").mkdir()
+    start = start(spark, str(tmp_path / "result"), str(tmp_path / "other"))
+    log, scanned = FileLog(spark, str(tmp_path / "log")), set()
+    monkeypatch.setattr(FileTable, "_scan", noted_scan)
+    for days in [range(12), [5]]:
+        scanned.clear()
+        sent = [message(100 - len(days) + day, post_json(f"p{day}"), 1440 * day) for day in days]
+        log.append(frame(spark, sent))
+        start(log, draining(tmp_path)).awaitTermination()
+    assert 1 <= len(scanned) <= most_partitions
 
 
 def test_the_upsert_table_follows_the_stream(spark, tmp_path):
-    table = stores.batch_table(spark, str(tmp_path / "table"), layout(BATCH_POST, log_offset=LONG))
+    table = stores.batch_table(spark, str(tmp_path / "table"))
     dead_letters = stores.Quarantines(spark, str(tmp_path)).messages
 
     def start(log, subscription):
