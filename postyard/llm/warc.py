@@ -13,9 +13,7 @@ from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from urllib.parse import quote
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +23,7 @@ from postyard.operators.ordered import in_order, with_running
 from postyard.operators.skew import Fold, Lookup, spread_join, with_group_folds
 from postyard.session import write_table
 from postyard.sources.folders import Folder
+from postyard.sources.small_files import file_system
 from postyard.workers import map_rows
 
 _MANIFEST = "manifest"
@@ -179,7 +178,7 @@ def _roll(records: Iterable[tuple], file_bytes: int) -> Iterator[tuple[int, byte
 
 
 def _write_file(folder: str, shard: int, first: int, members: Iterable[bytes]) -> tuple:
-    system, root = _file_system(folder)
+    system, root = file_system(folder)
     temporary = f"{root}/_{uuid.uuid4().hex}.open"
     digest, records, size = hashlib.sha256(), 0, 0
     with system.open_output_stream(temporary, compression=None, buffer_size=1 << 20) as stream:
@@ -196,7 +195,7 @@ def _write_file(folder: str, shard: int, first: int, members: Iterable[bytes]) -
 
 
 def _read_files(folder: str, files: Iterator[tuple]) -> Iterator[tuple]:
-    system, root = _file_system(folder)
+    system, root = file_system(folder)
     for name, listed in files:
         found = 0
         with system.open_input_stream(f"{root}/{name}", compression=None) as stream:
@@ -204,7 +203,3 @@ def _read_files(folder: str, files: Iterator[tuple]) -> Iterator[tuple]:
                 yield *record, name
         if found != listed:
             raise ValueError(f"{name} holds {found} records, but the manifest lists {listed}.")
-
-
-def _file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(quote(folder, safe=":/@"))

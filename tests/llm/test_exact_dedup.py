@@ -47,7 +47,8 @@ def test_filtering_keeps_one_row_of_each_group_with_all_its_columns(spark):
     docs = table(spark, ROWS)
     kept = drop_exact_duplicates(docs)
     assert kept.dtypes == docs.dtypes and kept.exceptAll(docs).isEmpty()
-    assert values(kept, "doc_id") == [-5, 2, *range(100, 115), 200, 201, 202, 1002, 1003, 1003, 1004]
+    staying = [-5, 2, *range(100, 115), 200, 201, 202, 1002, 1003, 1003, 1004]
+    assert values(kept, "doc_id") == staying
 
 
 def test_a_collision_of_digests_is_caught_in_the_merge(spark, monkeypatch):
@@ -57,8 +58,10 @@ def test_a_collision_of_digests_is_caught_in_the_merge(spark, monkeypatch):
 
 
 def test_a_collision_of_both_hashes_is_caught_by_comparing_the_texts(spark, monkeypatch):
-    honest = exact_dedup._digests
+    def with_one_witness(texts, digests=exact_dedup._digests):
+        return digests(texts).withColumn("witness", F.lit(0))
+
     monkeypatch.setattr(exact_dedup, "_digest", lambda text: F.lit(b"weak"))
-    monkeypatch.setattr(exact_dedup, "_digests", lambda d: honest(d).withColumn("witness", F.lit(0)))
+    monkeypatch.setattr(exact_dedup, "_digests", with_one_witness)
     with pytest.raises(RuntimeError, match="same digest"):
         exact_duplicates(table(spark, [(1, "one"), (2, "two")]))

@@ -39,12 +39,12 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         assert results[-1].dtypes == results[0].dtypes
         results.append(write_table(stage(spark, results[-1], str(tmp_path))))
     results[-1] = results[-1].where("start = 0")
-    raw, clean, distinct, dissimilar, mixed, packed = (Counter(values(r, "doc_id")) for r in results)
+    raw, clean, distinct, unlike, mixed, packed = (Counter(values(r, "doc_id")) for r in results)
 
     assert raw - clean == Counter(range(0, 200, 5))
     assert clean - distinct == Counter([1, 1000, 1001, 1003])
-    assert distinct - dissimilar == Counter([301])
-    assert mixed.keys() <= dissimilar.keys() and mixed[3] == 2
+    assert distinct - unlike == Counter([301])
+    assert mixed.keys() <= unlike.keys() and mixed[3] == 2
     assert packed == mixed
 
 
