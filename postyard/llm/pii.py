@@ -173,19 +173,22 @@ def _revealing_terms(
     mentions = identifiers.selectExpr("text_key", "copies", f"kind || ':' || {spelling} AS entity")
     mentions = mentions.distinct()
 
-    def supported(rows: DataFrame, documents_as: str, *keys: str) -> DataFrame:
-        counts = F.sum("copies").alias(documents_as), F.count("*").alias("texts")
-        return rows.groupBy(*keys).agg(*counts).where(f"texts >= {min_support}").drop("texts")
+    def supported(rows: DataFrame, keys: Sequence[str], *figures: str) -> DataFrame:
+        counts = rows.groupBy(*keys).agg(*map(F.expr, ["count(*) AS texts", *figures]))
+        return counts.where(f"texts >= {min_support}").drop("texts")
 
-    entities = Lookup.of(supported(mentions, "with_entity", "entity"))
+    # Entities that occur in exactly the same texts, as in copies of a directory, are counted once.
+    same_texts = "bit_xor(xxhash64(text_key)) AS text_set"
+    entities = Lookup.of(supported(mentions, ["entity"], "sum(copies) AS with_entity", same_texts))
     mentioned = (
         entities.join_to(mentions, ["entity"], spread_by=["text_key"])
         .groupBy("text_key")
-        .agg(F.collect_list(F.struct("entity", "with_entity")).alias("entities"))
+        .agg(F.expr("collect_set(struct(text_set AS entity, with_entity)) AS entities"))
     )
     contexts = suspects.join(mentioned, "text_key").selectExpr("*", "inline(entities)")
     meetings = _terms(contexts, "text_key", "copies", "entity", "with_entity")
-    together = write_table(supported(meetings, "with_both", "entity", "with_entity", "term"))
+    pair = ["entity", "with_entity", "term"]
+    together = write_table(supported(meetings, pair, "sum(copies) AS with_both"))
     frequencies = _terms(corpus).groupBy("term").agg(F.count("*").alias("with_term"))
 
     information = -F.log(F.col("with_entity") / max(corpus.count(), 1))

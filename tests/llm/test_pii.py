@@ -70,6 +70,12 @@ def test_very_long_runs_and_very_many_identifiers_are_handled(spark):
     assert found == [*runs, "[EMAIL]", "😀 [IP]," * 5_000, "[PHONE] ok"]
 
 
+def test_two_editions_of_a_large_directory_are_sanitised(spark):
+    directory = " ".join(f"Name{n} user{n}@example.org" for n in range(5000))
+    found = sanitised(spark, [f"old {directory}", f"new {directory}", "no names", "none"])
+    assert found[0]["sanitised"] == "old" + " nam* [EMAIL]" * 5000
+
+
 @pytest.mark.usefixtures("no_broadcast")
 def test_revealing_terms_are_generalised_or_removed(spark):
     about = [f"The Harpsichord in Zzyzx, {word}: ann@example.org" for word in ("one", "two", "six")]
