@@ -152,14 +152,14 @@ def _places(lengths: DataFrame) -> Lookup:
 def _cut(placed: DataFrame, total: int, length: int, id_bytes: int) -> DataFrame:
     whole, rest = divmod(total, length)
     powers = [1 << bit for bit in reversed(range(rest.bit_length())) if rest >> bit & 1]
-    borders = ", ".join(f"{border}L" for border in accumulate(powers, initial=whole * length))
+    borders = [f"{border}L" for border in accumulate(powers, initial=whole * length)]
 
     def sequence_at(token: str) -> str:
-        in_rest = f"{whole}L + size(filter(array({borders}), border -> border <= {token})) - 1"
-        return f"if({token} < {whole * length}L, ({token}) DIV {length}, {in_rest})"
+        passed = [f"int({token} >= {border})" for border in borders[1:]]
+        return " + ".join([f"least(({token}) DIV {length}, {whole}L)", *passed])
 
     def first_token(sequence: str) -> str:
-        in_rest = f"get(array({borders}), int({sequence} - {whole}L))"
+        in_rest = f"get(array({', '.join(borders)}), int({sequence} - {whole}L))"
         return f"if({sequence} <= {whole}L, ({sequence}) * {length}, {in_rest})"
 
     touched = f"sequence({sequence_at('ahead')}, {sequence_at('ahead + doc_tokens - 1')})"
