@@ -28,10 +28,14 @@ _WORDS = re.compile(r"\w+")
 _STEM_LETTERS = 6
 _SHAPE_FEATURES = 4
 
-# A term's evidence is its log odds ratio after this many imaginary texts at the usual rate.
+# A term's evidence is its log odds ratio after this many imaginary texts at the usual rate, less
+# what rare terms reach by chance.
 _PRIOR_TEXTS = 5
-_LEAST_EVIDENCE = 1.0
-_L1, _L2 = 0.1, 0.1
+_BY_CHANCE = 1
+_L1, _L2 = 0.03, 0.1
+
+# The few dense inputs count for more than any term, so a link prefers its predecessors to words.
+_DENSE_SCALE = 10.0
 
 
 @dataclass(frozen=True)
@@ -206,11 +210,12 @@ def _best_terms(
         yes, no = (1 + sum(totals[f"{name}_{label}"] for name in seen) for label in (1, 0))
         prior = _PRIOR_TEXTS / (yes + no)
         ratio = f"ln((({hits}) / {yes} + {prior}D) / (({misses}) / {no} + {prior}D))"
-        return f"struct({link} link, {held_out} held_out, if({hits} > 1, {ratio}, 0) evidence)"
+        evidence = f"if({hits} > 1, {ratio} - {_BY_CHANCE}, 0)"
+        return f"struct({link} AS link, {held_out} AS held_out, {evidence} AS evidence)"
 
     models = [model(link, held_out) for link in range(links) for held_out in range(folds + 1)]
     scored = counts.selectExpr("term", f"inline(array({', '.join(models)}))")
-    useful = scored.where(f"evidence >= {_LEAST_EVIDENCE}")
+    useful = scored.where("evidence > 0")
     return top_per_group(useful, ["link", "held_out"], "evidence DESC, term", max_terms)
 
 
@@ -238,10 +243,10 @@ def _fit_link(features: Features, target: np.ndarray, evidence: np.ndarray) -> n
         return never
     used = evidence[features.term] > 0
     term = features.term[used]
-    scaled = replace(features, row=features.row[used], term=term, value=evidence[term])
-    weights = fit_logistic(scaled, target, _L1, _L2)
-    weights[: features.terms] *= evidence
-    return weights
+    dense = features.dense * _DENSE_SCALE
+    scaled = Features(features.row[used], term, evidence[term], features.terms, dense)
+    scales = np.append(evidence, [_DENSE_SCALE] * dense.shape[1])
+    return fit_logistic(scaled, target, _L1, _L2) * scales
 
 
 def _out_of_fold(

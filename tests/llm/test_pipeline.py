@@ -35,6 +35,7 @@ def test_every_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     labelled.write.parquet(str(tmp_path / "labels.parquet"))
 
     results = [table(spark, [*rows, *ODD_DOCUMENTS])]
+    results[0].write.parquet(str(tmp_path / "documents.parquet"))
     for _, stage in corpus_pipeline.STAGES:
         assert results[-1].dtypes == results[0].dtypes
         results.append(write_table(stage(spark, results[-1], str(tmp_path))))

@@ -49,7 +49,7 @@ def test_a_link_is_not_fooled_by_a_predecessor_that_has_memorised_the_labels(spa
     # The labels are random, so only probabilities from inside the training set could predict them.
     randomly = random.Random(2)
     flags = [randomly.randrange(2) for _ in range(300)]
-    docs = [(n, " ".join(f"w{randomly.randrange(6000)}" for _ in range(100))) for n in range(300)]
+    docs = [(n, " ".join(f"w{randomly.randrange(20000)}" for _ in range(500))) for n in range(300)]
     labels = table(spark, [(n, flag, flag) for n, flag in enumerate(flags)], LABELS)
     fitted = fit_chain(table(spark, docs), labels, CATEGORIES[:2])
     memorised = fitted.predict(text for _, text in docs)[:, 0] >= 0.5
