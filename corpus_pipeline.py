@@ -19,8 +19,11 @@ from postyard.session import write_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a chain fitted on the labels rejects. Without a toxic example, all rows stay."""
-    chain = recipe.toxicity_chain(docs, load(spark, sf_dir, "labels"))
+    """Drop what a chain fitted on the folder's labelled documents rejects.
+
+    A null text is judged as an empty one. Without a toxic example to learn from, all rows stay.
+    """
+    chain = recipe.toxicity_chain(load(spark, sf_dir, "documents"), load(spark, sf_dir, "labels"))
     return drop_toxic(docs, chain, recipe.REJECT_AT)
 
 
