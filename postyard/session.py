@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ _DEFAULT_SETTINGS = {
 }
 
 _COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_CACHING = threading.Lock()
 
 _SCRATCH_FOLDER: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 
@@ -94,7 +98,7 @@ def write_measured(rows: DataFrame, **measures: str) -> tuple[DataFrame, dict[st
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while a block feeds them to several writes. Lost partitions are recomputed."""
     # Left alone, a cached result keeps all its shuffle partitions and is written as as many files.
-    with setting(rows.sparkSession, _COALESCE_CACHED, "true"):
+    with _CACHING, setting(rows.sparkSession, _COALESCE_CACHED, "true"):
         rows.persist()
     try:
         yield rows
@@ -102,6 +106,15 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def alongside(spark: SparkSession, work: Callable[[], object]) -> Iterator[None]:
+    """Do independent work, such as a small second write, while a block runs. Both must succeed."""
+    with ThreadPoolExecutor(1) as pool:
+        outcome = pool.submit(copy_context().run, inheritable_thread_target(spark)(work))
+        yield
+        outcome.result()
+
+
 def compute(rows: DataFrame) -> None:
     """Compute every row for the sake of its effects, and discard it."""
     rows.write.save(format="noop", mode="append")
