@@ -13,11 +13,11 @@ from postyard.plans.expected import expand
 from postyard.sources.snapshot import TABLES
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def run_sql(data_dir: str, sql: str, *further_tables: str) -> pa.Table:
     """The result of a statement over the snapshot. It may use the shared SQL pieces."""
     with duckdb.connect() as database:
         database.sql("SET TimeZone = 'UTC'")
-        for table in TABLES:
+        for table in [*TABLES, *further_tables]:
             path = Path(data_dir, f"{table}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from postyard.operators.skew import BROADCAST_LIMIT_SETTING
 from postyard.session import build_session, setting
+from postyard.sources.tables import BUCKETS_SETTING
 from tests.samples import with_odd_rows, write_snapshot
 
 pytest.register_assert_rewrite("tests.guarantees")
@@ -22,6 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     scratch = tmp_path_factory.mktemp("spark")
     quick_compiler = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
     settings = {
+        BUCKETS_SETTING: "3",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": f"{quick_compiler} -Dderby.system.home={scratch}",
         "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 
 from postyard.jobs.archive import drain_log
 from postyard.schemas import DATE, LONG, POST, STORED_OBJECT, TEXT, layout
+from postyard.sources.addresses import read_source_table
 from postyard.sources.archives import ObjectArchive, count_archive, list_archive
 from postyard.sources.folders import Folder
 from postyard.sources.json_files import read_json_records
@@ -116,6 +117,15 @@ def test_an_append_lists_no_more_after_many_batches(spark, tmp_path, monkeypatch
     assert len(set(listed)) == 1
 
 
+def test_a_lookup_after_many_batches_opens_only_its_own_bucket(spark, tmp_path):
+    table = AppendTable(spark, str(tmp_path), ENTRY, bucket_by="key")
+    for number in range(6):
+        table.append(entries(spark, *[(f"k{n}", number) for n in range(30)]))
+    found = table.lookup(entries(spark, ("k7", 0)).select("key"))
+    assert values(found, "version") == list(range(6))
+    assert len(found.inputFiles()) == 6 < len(table.read().inputFiles())
+
+
 def test_writing_a_day_again_replaces_only_that_day(spark, tmp_path):
     schema = layout(key=TEXT, day=DATE)
     table = FileTable(spark, str(tmp_path), schema, partition_by="day")
@@ -185,6 +195,8 @@ def test_json_files_are_read_with_a_declared_or_an_inferred_schema(spark, tmp_pa
     inferred = read_json_records(spark, f"{tmp_path}/*.json")
     assert values(declared, "unique_id") == values(inferred, "unique_id") == ["a", "b"]
     assert declared.schema == POST and dict(inferred.dtypes)["extra"] == "bigint"
+    upstream = read_source_table(spark, f"{tmp_path}/*.json")
+    assert values(upstream, "unique_id", "typeof(index)") == [("a", "bigint"), ("b", "bigint")]
 
 
 def test_a_temporary_folder_goes_even_if_its_block_fails(spark):
