@@ -6,6 +6,7 @@ import io
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from itertools import islice
 from pathlib import Path
 from weakref import WeakSet
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from postyard.session import shared_folder
+from postyard.session import setting, shared_folder
 from postyard.sources.folders import Folder
 
 Batches = Iterator[pa.RecordBatch]
@@ -31,8 +32,13 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str
 ) -> DataFrame:
     """Stream each partition through a function of Arrow batches."""
+
+    def run(batches: Batches) -> Batches:
+        with lean_memory():
+            yield from function(batches)
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def map_rows(
@@ -64,6 +70,24 @@ def regroup(batches: Batches, target_bytes: int) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
+@contextmanager
+def lean_memory() -> Iterator[None]:
+    """In a task, share one allocator between Arrow and NumPy, and hand back what a block frees.
+
+    Spark reuses its Python workers, so each would otherwise keep the peak of every library.
+    """
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield
+    finally:
+        pa.default_memory_pool().release_unused()
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark sends rows to Python a few at a time, as suits whole texts."""
+    return setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(_PYTHON_ROWS))
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application.
 
