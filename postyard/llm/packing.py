@@ -24,10 +24,10 @@ from postyard.llm.tokens import encoder_for
 from postyard.operators.ordered import in_order, with_running
 from postyard.operators.skew import Fold, Lookup
 from postyard.session import write_measured
-from postyard.workers import Batches, map_batches, map_rows, regroup
+from postyard.workers import Batches, map_batches, map_rows, regroup, small_batches
 
 _TOKENISED = "doc_id long, content_hash long, curve_key long, doc_tokens long, ids binary"
-_TEXT_BYTES = 8 << 20
+_TEXT_BYTES = 6 << 20
 _HASH_BUCKETS = 1024
 _DIMENSIONS, _BITS = 4, 15
 
@@ -82,12 +82,10 @@ def pack_documents(
     largest_id = max(encoder_for(definition).vocabulary_size - 1, end_id)
     id_type = np.dtype("<u2" if largest_id < 1 << 16 else "<u4")
     tokenise = partial(_tokenise, definition, end_id, id_type)
-    tokenised, found = write_measured(
-        map_batches(documents(docs), tokenise, _TOKENISED).withColumn(
-            "row_no", F.monotonically_increasing_id()
-        ),
-        tokens="ifnull(sum(doc_tokens), 0)",
-    )
+    tokenised = map_batches(documents(docs), tokenise, _TOKENISED)
+    numbered = tokenised.withColumn("row_no", F.monotonically_increasing_id())
+    with small_batches(docs.sparkSession):
+        tokenised, found = write_measured(numbered, tokens="ifnull(sum(doc_tokens), 0)")
     placed = tokenised.join(_places(tokenised.drop("ids")).hinted(), "row_no")
     return Packing(_cut(placed, found["tokens"], sequence_length, id_type.itemsize), id_type)
 

@@ -25,7 +25,7 @@ from postyard.llm.corpus import documents, keep_documents
 from postyard.operators.components import connected_components, fuse_labels
 from postyard.operators.skew import Lookup
 from postyard.session import write_table
-from postyard.workers import Batches, map_batches, map_rows, regroup
+from postyard.workers import Batches, map_batches, map_rows, regroup, small_batches
 
 _SEED = 42
 _BYTES = 8
@@ -47,7 +47,8 @@ def near_duplicates(
     the fingerprint zero and link like any other.
     """
     prints = fingerprints(docs, shingle_words)
-    prints = write_table(prints.withColumn("row_no", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        prints = write_table(prints.withColumn("row_no", F.monotonically_increasing_id()))
     links = fingerprint_links(prints, max_distance, shard_size)
     components = connected_components(links).select("node AS fingerprint", "component")
     members = components.join_to(prints, ["fingerprint"], spread_by=["row_no"], how="left")

@@ -22,7 +22,7 @@ from postyard.llm.corpus import documents, whole_text
 from postyard.llm.logistic import Features, fit_logistic, sigmoid
 from postyard.operators.keys import earliest_per_key, top_per_group
 from postyard.session import write_measured
-from postyard.workers import map_rows, ship_package
+from postyard.workers import lean_memory, map_rows, ship_package, small_batches
 
 _WORDS = re.compile(r"\w+")
 _STEM_LETTERS = 6
@@ -85,7 +85,8 @@ def fit_chain(
         for label in (0, 1)
     }
     examples = _examples(docs, labels, categories, folds, max_examples)
-    examples, totals = write_measured(examples, **tallies)
+    with small_batches(docs.sparkSession):
+        examples, totals = write_measured(examples, **tallies)
     counts = examples.selectExpr("fold", "labels", "explode(words) AS term").groupBy("term")
     counts = counts.agg(*[F.expr(f"{sql} AS {name}") for name, sql in tallies.items()])
     evidence = _best_terms(counts, totals, len(categories), folds, max_terms).collect()
@@ -130,7 +131,8 @@ def drop_toxic(
 
 def _probabilities(docs: DataFrame, chain: ClassifierChain) -> Column:
     def predict(texts: pa.Array) -> pa.Array:
-        found = chain.predict(text.as_py() for text in texts)
+        with lean_memory():
+            found = chain.predict(text.as_py() for text in texts)
         return pa.array(found.tolist(), pa.list_(pa.float64()))
 
     ship_package(docs.sparkSession)
@@ -229,7 +231,8 @@ def _training_set(
             yield content_hash, fold, labels, _term_numbers(set(words), vocabulary), shape
 
     schema = "key long, fold int, labels array<double>, terms array<int>, shape array<double>"
-    table = map_rows(examples, number, schema).toArrow().sort_by("key")
+    with small_batches(examples.sparkSession):
+        table = map_rows(examples, number, schema).toArrow().sort_by("key")
     _, folds, labels, terms, shapes = (column.combine_chunks() for column in table.columns)
     targets = labels.flatten().to_numpy(zero_copy_only=False).reshape(-1, links)
     return _features(terms, shapes.flatten().to_numpy(), len(vocabulary)), targets, folds.to_numpy()
