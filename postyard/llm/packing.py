@@ -27,7 +27,7 @@ from postyard.session import write_measured
 from postyard.workers import Batches, map_batches, map_rows, regroup, small_batches
 
 _TOKENISED = "doc_id long, content_hash long, curve_key long, doc_tokens long, ids binary"
-_TEXT_BYTES = 6 << 20
+_TEXT_BYTES = 3 << 20
 _HASH_BUCKETS = 1024
 _DIMENSIONS, _BITS = 4, 15
 

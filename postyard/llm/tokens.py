@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # A worker remembers the ids of this many bytes of words, at most.
-_MEMORY_BYTES = 32 << 20
+_MEMORY_BYTES = 16 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = "^"
 _PROBE = " It's  two\twords,\n\n3.14 déjà\r\nvu\x0b-\x0c中文 ^ "
