@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from postyard.functions.columns import quoted
 from postyard.operators.ordered import with_running
 from postyard.operators.skew import Fold
-from postyard.schemas import MESSAGE
+from postyard.schemas import LONG, MESSAGE, layout
 from postyard.session import setting, write_table
 from postyard.sources.folders import Folder, checked_label
 from postyard.sources.formats import FILE_OPTIONS, conform
@@ -104,12 +104,15 @@ class FileFeed:
 
     def append(self, rows: DataFrame, label: str = "") -> bool:
         """Publish rows as one segment. If one with this label exists, return False instead."""
-        labels = {segment[2] for segment in self._folder.matching(_SEGMENT)}
-        if checked_label(label) and label in labels:
+        if checked_label(label) and self.has_label(label):
             return False
         self.publish(self.stage(rows)[0], label)
         return True
 
+    def has_label(self, label: str) -> bool:
+        """Whether a segment with this label has been published."""
+        return any(segment[2] == label for segment in self._folder.matching(_SEGMENT))
+
     def stage(self, rows: DataFrame, cuts: Sequence[int] = ()) -> list[str]:
         """Write rows as hidden segments in one pass, and return their names in order.
 
@@ -171,3 +174,36 @@ class FileLog(FileFeed):
         if owner != producer:
             raise ValueError(f"{self._folder.path} is numbered by {owner!r}, not by {producer!r}.")
         return self.last_position()
+
+
+class PartitionedLog(FileFeed):
+    """A message log in a folder whose partitions each number their messages from 0, without gaps.
+
+    A message keeps its place in the log that it came from as ``source_offset``. Every segment
+    carries a note of where the partitions end, so adding to the log never reads its messages.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, layout(MESSAGE, source_offset=LONG), "source_offset")
+        self.path = self._folder.path
+
+    def ends(self) -> list[int]:
+        """The next offset of each partition. The list is empty before the first write."""
+        segments = self._folder.matching(_SEGMENT)
+        return self._folder.read_note(f"{segments[-1][0]}/_ends") if segments else []
+
+    def extend(self, messages: DataFrame, partitions: int, label: str) -> None:
+        """Add messages to the ends of their ``log_partition``, all or none, by ``source_offset``.
+
+        They are numbered in blocks of source offsets, so many tasks share even one partition. The
+        messages are read more than once and should be stored.
+        """
+        starts = self.ends() or [0] * partitions
+        added = dict(messages.groupBy("log_partition").count().collect())
+        ahead = {"ahead": Fold("sum", "1L")}
+        ranked = with_running(messages, self.position, ["log_partition"], before=ahead)
+        offset = F.get(F.lit(starts), "log_partition") + F.expr("ifnull(ahead, 0)")
+        [staged] = self.stage(ranked.withColumn("log_offset", offset))
+        ends = [start + added.get(partition, 0) for partition, start in enumerate(starts)]
+        self._folder.write_note(f"{staged}/_ends", ends)
+        self.publish(staged, checked_label(label))

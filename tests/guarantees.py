@@ -37,6 +37,19 @@ def batch_table_export(rows: Rows, data_dir: str) -> None:
     assert len(placements) == len(dict(placements)) == len(set(dict(placements).values()))
 
 
+def log_repartition(rows: Rows, data_dir: str) -> None:
+    messages = "SELECT log_offset, unique_id, msg_time, sha256(msg_value) FROM {{parsed_messages}}"
+    columns = ["log_offset", "new_key", "msg_time", "value_sha256"]
+    assert _bag(rows, columns) == Counter(sql_rows(data_dir, messages))
+    homes = {(row["new_key"], row["new_partition"]) for row in rows if row["new_key"] is not None}
+    assert len(homes) == len(dict(homes))
+    offsets = defaultdict(list)
+    for row in sorted(rows, key=lambda row: row["log_offset"]):
+        offsets[row["new_partition"]].append(row["new_offset"])
+    assert sorted(offsets) == (list(range(8)) if rows else [])
+    assert all(found == list(range(len(found))) for found in offsets.values())
+
+
 def stream_clean_republish(rows: Rows, data_dir: str) -> None:
     cleaned = run_sql(data_dir, "SELECT log_offset, {{stream_fields}} FROM {{cleaned_messages}}")
     expected = {post.pop("log_offset"): post for post in cleaned.to_pylist()}
