@@ -15,12 +15,13 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from postyard.functions.object_keys import DEFAULT_FOLDER
-from postyard.jobs import archive, exports, history, ingest, load, system
+from postyard.jobs import archive, exports, history, ingest, load, repartition, system
 from postyard.plans.catalog import all_plans
 from postyard.schemas import REQUEST
 from postyard.session import build_session
 from postyard.sources import addresses, snapshot, stores
-from postyard.sources.logs import Log
+from postyard.sources.json_files import read_json_lines
+from postyard.sources.logs import Log, PartitionedLog
 from postyard.sources.tables import FileTable, InsertTarget, Store, UpsertTarget
 from postyard.streaming.delivery import RequestDelivery
 from postyard.streaming.followers import FollowerJumps
@@ -61,6 +62,8 @@ _OPTIONS = {
     "--log": _required("address of the message log"),
     "--target-log": _required("address of the log to write"),
     "--archive": _required("address of the archive"),
+    "--files": _required("folder or glob of *.json files with one record per line"),
+    "--partitions": {"type": int, **_required("number of partitions of the new log")},
     "--batch-table": _required("address of the upsert table"),
     "--stream-table": _required("address of the insert-only table"),
     "--work-dir": _required("this job's own shared folder for progress and quarantines"),
@@ -87,7 +90,7 @@ _OPTIONS = {
     "--until-drained": _switch("work off what the log holds, then stop"),
     "monitor": {"choices": sorted(_MONITORS)},
     "result": {"choices": sorted(_RESULTS)},
-    "kind": {"choices": ["requests", "rows", "messages", "objects"]},
+    "kind": {"choices": ["requests", "rows", "messages", "objects", "lines"]},
     "plan": {"choices": sorted(all_plans()), "metavar": "plan", "help": "see the plans command"},
 }
 _ARCHIVE = ("--archive", "--folder")
@@ -192,6 +195,13 @@ def _batch_clean(call: Call) -> None:
     load.batch_clean(call.open_records(), *targets, call.folder, call.scale_decimals)
 
 
+@_command("load-json", "--files", "--batch-table", "--work-dir", "--scale-decimals")
+def _load_json(call: Call) -> None:
+    """Clean JSON Lines files into the upsert table. The greatest file name wins, not the newest."""
+    targets = call.open_batch_table(), call.quarantines().lines
+    load.load_json_lines(read_json_lines(call.spark, call.files), *targets, call.scale_decimals)
+
+
 @_command("catch-up", *_ARCHIVE, "--stream-table", "--work-dir", "--scale-decimals")
 def _catch_up(call: Call) -> None:
     """Add the archived posts that the insert-only table lacks."""
@@ -244,6 +254,13 @@ def _drop_retries(call: Call) -> None:
     job.start(call.open_log(), call.subscription()).awaitTermination()
 
 
+@_command("repartition", "--log", "--out", "--partitions")
+def _repartition(call: Call) -> None:
+    """Copy the messages that came since the last run to a log that is partitioned by post id."""
+    target = PartitionedLog(call.spark, call.out)
+    repartition.repartition_log(call.open_log(), target, call.partitions)
+
+
 @_command("monitor", "monitor", *_STREAM, "--out")
 def _monitor(call: Call) -> None:
     """Keep one table of figures or alerts up to date from the stream."""

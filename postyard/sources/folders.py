@@ -59,15 +59,15 @@ class Folder:
     def glob(self, pattern: str = "") -> DataFrame | None:
         """The ``path`` of everything that fits, or None. The folder's own path may be a pattern."""
         found = self._system.globStatus(self._at(pattern))
+        return self._paths(found) if found else None
+
+    def entries(self) -> DataFrame:
+        """The ``path`` of all that lies directly in the folder, or that its path fits as a glob."""
+        found = self._system.globStatus(self._at(""))
         if not found:
-            return None
-        paths = self._java("hadoop.fs.FileUtil").stat2Paths(found)
-        to_text = self._java("commons.collections4.TransformerUtils").stringValueTransformer()
-        paths = self._java("commons.collections4.IteratorUtils").getIterator(paths)
-        texts = self._java("commons.collections4.CollectionUtils").collect(paths, to_text)
-        as_text = self._java("spark.sql.Encoders").STRING()
-        listing = self._spark._jsparkSession.createDataset(texts, as_text)
-        return DataFrame(listing.toDF(), self._spark).toDF("path")
+            raise FileNotFoundError(f"Nothing lies at {self.path}.")
+        roots = self._java("hadoop.fs.FileUtil").stat2Paths(found)
+        return self._paths(self._system.listStatus(roots))
 
     def count_numbered(self, inside: str, at_least: int = 0) -> int:
         """How many of the files 1, 2, 3 and so on a subfolder holds, found without listing it."""
@@ -124,6 +124,15 @@ class Folder:
         finally:
             folder._system.delete(folder._at(""), True)
 
+    def _paths(self, statuses) -> DataFrame:
+        paths = self._java("hadoop.fs.FileUtil").stat2Paths(statuses)
+        to_text = self._java("commons.collections4.TransformerUtils").stringValueTransformer()
+        paths = self._java("commons.collections4.IteratorUtils").getIterator(paths)
+        texts = self._java("commons.collections4.CollectionUtils").collect(paths, to_text)
+        as_text = self._java("spark.sql.Encoders").STRING()
+        listing = self._spark._jsparkSession.createDataset(texts, as_text)
+        return DataFrame(listing.toDF(), self._spark).toDF("path")
+
     def _at(self, name: str):
         return self._path_type(self / name)
 

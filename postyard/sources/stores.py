@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from postyard.schemas import (
     BATCH_POST,
+    BINARY,
     FAULTS,
     LONG,
     MESSAGE,
@@ -66,6 +67,20 @@ class Rejects(AppendTable):
             self.append(rows.join(stored, self._keys, "left_anti"), label)
 
 
+class UnreadableLines(KeyedTable):
+    """Raw lines by file. Equal lines of a file share a row, so a second load adds nothing."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = layout(source_file=TEXT, path=TEXT, line=BINARY, reason=TEXT, count=LONG)
+        super().__init__(spark, path, layout(schema, line_key=TEXT), ["line_key"])
+
+    def upsert(self, rows: DataFrame, label: str = "") -> None:
+        """Add lines, which may repeat."""
+        counted = rows.groupBy("source_file", "path", "line", "reason").count()
+        line_key = "sha2(path || sha2(line, 256), 256) AS line_key"
+        super().upsert(counted.selectExpr("*", line_key), label)
+
+
 class Quarantines:
     """The tables, under one folder, in which jobs set aside what they cannot load."""
 
@@ -96,3 +111,8 @@ class Quarantines:
         """Archived objects that name no post, with the cause."""
         schema = layout(STORED_OBJECT, reason=TEXT)
         return KeyedTable(self._spark, f"{self._path}/unreadable_objects", schema, ["object_key"])
+
+    @property
+    def lines(self) -> UnreadableLines:
+        """Lines of plain files that name no post, with their file and the cause."""
+        return UnreadableLines(self._spark, f"{self._path}/unreadable_lines")
