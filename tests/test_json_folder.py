@@ -27,6 +27,15 @@ def test_lines_are_read_alike_whatever_their_file_is_called(spark, tmp_path, pat
     assert found == [(name, line) for name in sorted(names) for line in content]
 
 
+def test_subfolders_are_read_only_if_the_glob_names_them(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    for name in ["top.json", "day=1/inner.json", "day=1/_hidden.json"]:
+        (tmp_path / name).write_text("{}")
+    assert values(read_json_lines(spark, str(tmp_path)), "source_file") == ["top.json"]
+    nested = read_json_lines(spark, f"{tmp_path}/day=*")
+    assert values(nested, "source_file") == ["_hidden.json", "inner.json"]
+
+
 def test_a_large_file_is_split_between_tasks_and_keeps_its_order(spark, tmp_path):
     (tmp_path / "large.json").write_text("\n".join(map(str, range(5000))))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
