@@ -5,6 +5,10 @@ sense of C-sanitisation (Sánchez and Batet, 2016). Knowing it is worth ``IC(c)
 term ``t`` discloses ``PMI(c; t) = log(p(c | t) / p(c))`` of that, with the probabilities counted
 over all documents. A term that discloses too much is cut down to its first letters, or removed if
 those still disclose too much.
+
+Most identifiers occur in one text only, where raw counts would let every rare word of that text
+disclose them in full. So ``p(c | t)`` is smoothed for a pair that has seldom met, and the more so
+the likelier it is that they met by chance.
 """
 
 from __future__ import annotations
@@ -64,7 +68,9 @@ NAMED_ENTITY, GENERALISED, REMOVED = "entity", "generalised", "removed"
 KINDS = [*DETECTORS, NAMED_ENTITY, GENERALISED, REMOVED]
 
 _LETTERS = r"\p{L}\p{M}\p{N}"
+_WORDS = {"word": Detector(f"[{_LETTERS}]+")}
 _STEM_LETTERS = 3
+_LEAST_SMOOTHING = 0.5
 _MASK = "'[' || upper(kind) || ']'"
 _EARLIER_SPANS = """PARTITION BY text_key ORDER BY start, end DESC, kind
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"""
@@ -75,6 +81,7 @@ def sanitise(
     protected: Sequence[str] = (),
     max_disclosure: float = 0.9,
     min_support: int = 2,
+    smoothing_distance: float = 80,
 ) -> DataFrame:
     """``doc_id``, the ``spans`` of personal data and the ``sanitised`` text of each document.
 
@@ -84,10 +91,16 @@ def sanitise(
     which are matched as whole words in any case.
 
     A term is treated in the documents that mention an entity of which it discloses at least the
-    share ``max_disclosure``. The two must occur together in ``min_support`` different texts, since
-    a single meeting is no evidence. Documents without an entity, null and empty ones included, come
-    back as they are and without spans. Equal texts are examined once and all count in the figures.
+    share ``max_disclosure``. Every entity is scored against all terms of its texts. Where the two
+    meet in fewer than ``min_support`` different texts, the term is counted as if it occurred in
+    further documents: half a one, one for each text that has the entity without it, and one for
+    every ``smoothing_distance`` code points between it and the nearest identifier.
+
+    Documents without an entity, null and empty ones included, come back as they are and without
+    spans. Equal texts are examined once and all count in the figures.
     """
+    if smoothing_distance <= 0:
+        raise ValueError("The smoothing distance must be positive.")
     detectors = {**DETECTORS, **({NAMED_ENTITY: _any_of(protected)} if protected else {})}
     corpus = documents(docs).selectExpr("doc_id", "text", "unhex(sha2(text, 256)) AS text_key")
     may_hold = [F.expr(d.possible) & F.col("text").rlike(d.pattern) for d in detectors.values()]
@@ -97,7 +110,9 @@ def sanitise(
         .agg(F.first("text").alias("text"), F.count("*").alias("copies"))
     )
     identifiers = write_table(_matches(suspects, detectors))
-    revealing = _revealing_terms(corpus, suspects, identifiers, max_disclosure, min_support)
+    meetings = _meetings(suspects, identifiers, detectors)
+    pairs = _pairs(meetings, min_support, smoothing_distance)
+    revealing = _revealing_terms(corpus, meetings, pairs, max_disclosure)
 
     masked = identifiers.selectExpr("text_key", "kind", "start", "end", f"{_MASK} AS replacement")
     spans = Lookup.of(_per_text(masked, _term_spans(suspects, revealing)))
@@ -150,52 +165,84 @@ def _stem(term: Column) -> Column:
     return F.when(F.length(term) > _STEM_LETTERS, stem)
 
 
-def _terms(texts: DataFrame, *columns: str) -> DataFrame:
+def _terms(texts: DataFrame) -> DataFrame:
     """A row for each distinct ``term`` of each text, generalisations included."""
     words = F.array_distinct(F.split(F.lower("text"), f"[^{_LETTERS}]+"))
     stems = F.array_distinct(F.transform("words", _stem))
     return (
-        texts.select(*columns, words.alias("words"))
-        .select(*columns, F.explode_outer(F.concat("words", stems)).alias("term"))
+        texts.select(words.alias("words"))
+        .select(F.explode_outer(F.concat("words", stems)).alias("term"))
         .where("term != ''")
     )
 
 
-def _revealing_terms(
-    corpus: DataFrame,
-    suspects: DataFrame,
-    identifiers: DataFrame,
-    max_disclosure: float,
-    min_support: int,
-) -> Lookup:
-    """``(text_key, term)`` where the term discloses too much of an entity in that text."""
+def _term_distances(texts: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
+    """Each distinct ``term`` of each text, with its least ``distance`` from an identifier."""
+    so_far = "PARTITION BY text_key ORDER BY start"
+    behind = f"start - max(if(kind = 'word', NULL, `end`)) OVER ({so_far})"
+    ahead = f"min(if(kind = 'word', NULL, start)) OVER ({so_far} DESC) - `end`"
+    forms = F.array(F.lower("value"), _stem(F.lower("value")))
+    return (
+        _matches(texts, {**detectors, **_WORDS})
+        .selectExpr("*", f"greatest(least({behind}, {ahead}), 0) AS distance")
+        .where("kind = 'word'")
+        .select("text_key", "copies", "distance", F.explode(forms).alias("term"))
+        .where("term IS NOT NULL")
+        .groupBy("text_key", "copies", "term")
+        .agg(F.min("distance").alias("distance"))
+    )
+
+
+def _meetings(
+    suspects: DataFrame, identifiers: DataFrame, detectors: Mapping[str, Detector]
+) -> DataFrame:
+    """A row for each ``entity`` and ``term`` of each text."""
     spelling = f"if(kind IN ('card', 'phone'), {_DIGITS}, lower(value))"
     mentions = identifiers.selectExpr("text_key", "copies", f"kind || ':' || {spelling} AS entity")
     mentions = mentions.distinct()
 
-    def supported(rows: DataFrame, keys: Sequence[str], *figures: str) -> DataFrame:
-        counts = rows.groupBy(*keys).agg(*map(F.expr, ["count(*) AS texts", *figures]))
-        return counts.where(f"texts >= {min_support}").drop("texts")
-
     # Entities that occur in exactly the same texts, as in copies of a directory, are counted once.
     same_texts = "bit_xor(xxhash64(text_key)) AS text_set"
-    entities = Lookup.of(supported(mentions, ["entity"], "sum(copies) AS with_entity", same_texts))
+    figures = ["count(*) AS entity_texts", "sum(copies) AS with_entity", same_texts]
+    entities = Lookup.of(mentions.groupBy("entity").agg(*map(F.expr, figures)))
+    entity = "struct(text_set AS entity, entity_texts, with_entity)"
     mentioned = (
         entities.join_to(mentions, ["entity"], spread_by=["text_key"])
         .groupBy("text_key")
-        .agg(F.expr("collect_set(struct(text_set AS entity, with_entity)) AS entities"))
+        .agg(F.expr(f"collect_set({entity}) AS entities"))
+        .selectExpr("text_key", "inline(entities)")
     )
-    contexts = suspects.join(mentioned, "text_key").selectExpr("*", "inline(entities)")
-    meetings = _terms(contexts, "text_key", "copies", "entity", "with_entity")
-    pair = ["entity", "with_entity", "term"]
-    together = write_table(supported(meetings, pair, "sum(copies) AS with_both"))
-    frequencies = _terms(corpus).groupBy("term").agg(F.count("*").alias("with_term"))
+    return _term_distances(suspects, detectors).join(mentioned, "text_key")
+
+
+def _pairs(meetings: DataFrame, min_support: int, smoothing_distance: float) -> DataFrame:
+    """For each entity and term, the documents ``with_both`` and the ``smoothing`` they call for."""
+    figures = ["count(*) AS texts", "sum(copies) AS with_both", "min(distance) AS distance"]
+    chance = F.expr("entity_texts - texts") + F.col("distance") / smoothing_distance
+    smoothing = F.when(F.col("texts") < min_support, _LEAST_SMOOTHING + chance).otherwise(0.0)
+    return (
+        meetings.groupBy("entity", "entity_texts", "with_entity", "term")
+        .agg(*map(F.expr, figures))
+        .select("entity", "with_entity", "term", "with_both", smoothing.alias("smoothing"))
+    )
+
 
+def _revealing_terms(
+    corpus: DataFrame, meetings: DataFrame, pairs: DataFrame, max_disclosure: float
+) -> Lookup:
+    """``(text_key, term)`` where the term discloses too much of an entity in that text."""
     information = -F.log(F.col("with_entity") / max(corpus.count(), 1))
-    disclosed = F.log(F.col("with_both") / F.col("with_term")) + information
+
+    def discloses(with_term: str) -> Column:
+        disclosed = F.log(F.expr(f"with_both / ({with_term} + smoothing)")) + information
+        return (disclosed > 0) & (disclosed >= information * max_disclosure)
+
+    # A term discloses most if it occurs nowhere else. One that is harmless even so needs no lookup.
+    together = write_table(pairs.where(discloses("with_both")))
+    frequencies = _terms(corpus).groupBy("term").agg(F.count("*").alias("with_term"))
     risky = Lookup.of(
         spread_join(together, frequencies, ["term"], spread_by=["entity"])
-        .where((disclosed > 0) & (disclosed >= information * max_disclosure))
+        .where(discloses("with_term"))
         .select("entity", "term")
     )
     revealing = risky.join_to(meetings, ["entity", "term"], spread_by=["text_key"])
@@ -205,7 +252,7 @@ def _revealing_terms(
 def _term_spans(suspects: DataFrame, revealing: Lookup) -> DataFrame:
     affected = suspects.join(revealing.rows.select("text_key").distinct(), "text_key")
     words = (
-        _matches(affected, {"word": Detector(f"[{_LETTERS}]+")})
+        _matches(affected, _WORDS)
         .withColumn("term", F.lower("value"))
         .withColumn("stem", _stem(F.col("term")))
     )

@@ -79,14 +79,28 @@ def test_two_editions_of_a_large_directory_are_sanitised(spark):
 @pytest.mark.usefixtures("no_broadcast")
 def test_revealing_terms_are_generalised_or_removed(spark):
     about = [f"The Harpsichord in Zzyzx, {word}: ann@example.org" for word in ("one", "two", "six")]
-    others = [f"the harbour in {prose(n, 5)}" for n in range(60)]
+    others = [f"a clerk wrote to the harbour in {prose(n, 5)}" for n in range(60)]
     once = ["A quetzal wrote to bob@example.org"] * 3
     found = [row["sanitised"] for row in sanitised(spark, [*about, *once, *others])]
     assert found[0] == "The har* in [REMOVED], one: [EMAIL]"
-    assert found[3] == "A quetzal wrote to [EMAIL]"
+    assert found[3] == "A [REMOVED] wrote to [EMAIL]"
     assert found[6:] == others
 
 
+def test_a_unique_name_beside_a_one_off_identifier_is_treated(spark):
+    filler = "please write to the harbour at once " * 20
+    once = {
+        "write to Quetzal at q@example.org": "write to [REMOVED] at [EMAIL]",
+        "Harpsichord at 10.1.2.3": "har* at [IP]",
+        "4111 1111 1111 1111 to Zzyzx": "[CARD] to [REMOVED]",
+        f"Okapi {filler}Ibex at +1 555 010 0199": f"Okapi {filler}[REMOVED] at [PHONE]",
+        f"Numbat {filler}numbat@example.net": f"[REMOVED] {filler}[EMAIL]",
+    }
+    others = [f"please write to the harbour at once {prose(n, 5)}" for n in range(200)]
+    found = [row["sanitised"] for row in sanitised(spark, [*once, *others])]
+    assert found == [*once.values(), *others]
+
+
 @pytest.mark.parametrize(("limit", "expected"), [(0.8, "inhaler"), (0.7, "[REMOVED]")])
 def test_the_threshold_is_a_share_of_the_entity_s_information(spark, limit, expected):
     # The entity is in 4 of 64 texts, which is 4 bits. The term is in 8, and so discloses 3.
