@@ -9,7 +9,7 @@ from postyard.functions.cleaning import distinct_tags
 from postyard.models.features import IS_HELD_OUT
 from postyard.operators.keys import top_per_group
 from postyard.operators.skew import Lookup
-from postyard.operators.tag_sets import tag_counts
+from postyard.operators.tag_sets import frequent_pairs, tag_counts
 
 # A pair seen only once says too little; a rare tag's rules are damped by this many extra posts.
 _MIN_TOGETHER = 2
@@ -26,19 +26,19 @@ def visible_tags(batch_posts: DataFrame) -> DataFrame:
     )
 
 
-def suggest_tags(
-    tagged: DataFrame, count: int = 5, context: int = 32, rules_per_tag: int = 48
-) -> DataFrame:
+def suggest_tags(tagged: DataFrame, count: int = 5) -> DataFrame:
     """``count`` tags for each ``(unique_id, tags)`` row that it lacks, best first.
 
-    Two tags go together where they stand at most ``context`` places apart in a list. The model is
-    every tag's ``rules_per_tag`` likeliest companions, and a suggestion scores the confidences of
-    all rules that lead to it from the post's own tags. Tags without such a rule follow by
-    popularity, so a list is short only if the tags run out. The work is linear in a list's length.
+    Two tags go together where they share a list, and a suggestion scores the confidences of all
+    rules that lead to it from the post's own tags. Tags without such a rule follow by popularity,
+    so a list is short only if the tags run out. Learning is quadratic in a list's length, and
+    scoring a post takes a step for each rule of each of its tags.
     """
     tags = Lookup.of(tag_counts(tagged))
-    rules = Lookup.of(_rules(tagged, tags, context, rules_per_tag))
-    posts = tagged.repartition("unique_id")
+    rules = Lookup.of(_rules(tagged, tags))
+    # A post is small but meets many rules, so the number of tasks is not left to the posts' size.
+    tasks = int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    posts = tagged.repartition(tasks, "unique_id")
     own = posts.selectExpr("unique_id", "explode(tags) AS tag")
     by_rule = rules.join_to(own, ["tag"], spread_by=["unique_id"])
 
@@ -60,24 +60,15 @@ def suggest_tags(
     return best.selectExpr("unique_id", "position", "tag AS suggested_tag")
 
 
-def _rules(tagged: DataFrame, tags: Lookup, context: int, rules_per_tag: int) -> DataFrame:
+def _rules(tagged: DataFrame, tags: Lookup) -> DataFrame:
     """``(tag, companion, confidence)``, in billionths so that sums do not depend on their order."""
-    with_following = f"transform(tags, (tag, n) -> struct(tag, slice(tags, n + 2, {context})))"
-    both_ways = (
-        tagged.selectExpr(f"inline({with_following})")
-        .toDF("tag", "following")
-        .selectExpr("tag", "explode(following) AS other")
-        .groupBy(F.expr("least(tag, other) AS low"), F.expr("greatest(tag, other) AS high"))
-        .agg(F.expr("count(*) AS together"))
-        .where(f"together >= {_MIN_TOGETHER}")
-        .selectExpr("stack(2, low, high, high, low) AS (tag, companion)", "together")
+    pairs = frequent_pairs(tagged, tags.where(f"posts >= {_MIN_TOGETHER}"), _MIN_TOGETHER)
+    both_ways = pairs.selectExpr(
+        "stack(2, tag_a, tag_b, tag_b, tag_a) AS (tag, companion)", "together"
     )
     confidence = f"bigint(1e9 * together / (posts + {_DAMPING_POSTS})) AS confidence"
-    return (
-        top_per_group(both_ways, ["tag"], "together DESC, companion", rules_per_tag)
-        .join(tags.hinted(), "tag")
-        .selectExpr("tag", "companion", confidence)
-    )
+    counted = tags.join_to(both_ways, ["tag"], spread_by=["companion"])
+    return counted.selectExpr("tag", "companion", confidence)
 
 
 def _most_popular(tags: Lookup, places: int) -> Lookup:

@@ -66,11 +66,38 @@ def test_held_out_values_change_no_prediction(
     assert before == after
 
 
-def test_suggestions_equal_those_from_weighing_every_rule(spark):
+def mixed_lists() -> list[list[str]]:
     randomly, tags = random.Random(6), [f"t{n:02}" for n in range(40)]
     lists = [randomly.sample(tags, randomly.choice([0, 1, 3, 6])) for _ in range(400)]
-    lists += [tags[:38], ["alone"]]
-    users = {tag: {n for n, own in enumerate(lists) if tag in own} for tag in [*tags, "alone"]}
+    return [*lists, tags[:38], ["alone"]]
+
+
+def lists_with_many_companions() -> list[list[str]]:
+    """The weakest of the 61 companions of both "a" and "b" is the best one for the two together."""
+    strong = [[tag, f"{tag}{n}"] for tag in "ab" for n in range(60)]
+    return [*strong * 3, *[["a", "shared"], ["b", "shared"]] * 2, ["a", "b"]]
+
+
+def lists_with_distant_companions() -> list[list[str]]:
+    """The best companion of "first" always stands a hundred tags away from it."""
+    long = [["first", *[f"t{n}-{post // 2}" for n in range(100)], "last"] for post in range(4)]
+    return [*long, ["first"], ["last"]]
+
+
+@pytest.mark.parametrize(
+    ("make_lists", "broadcast"),
+    [
+        (mixed_lists, True),
+        (lists_with_many_companions, True),
+        (lists_with_distant_companions, True),
+        (lists_with_distant_companions, False),
+    ],
+)
+def test_suggestions_equal_those_from_weighing_every_rule(spark, request, make_lists, broadcast):
+    if not broadcast:
+        request.getfixturevalue("no_broadcast")
+    lists = make_lists()
+    users = {tag: {n for n, own in enumerate(lists) if tag in own} for tag in set().union(*lists)}
 
     def rank(own: list[str], tag: str) -> tuple:
         shared = [(len(users[source] & users[tag]), len(users[source])) for source in own]
@@ -82,7 +109,7 @@ def test_suggestions_equal_those_from_weighing_every_rule(spark):
         for n, own in enumerate(lists)
         for position, ranked in enumerate(sorted(rank(own, t) for t in users.keys() - own)[:5], 1)
     ]
-    found = suggest_tags(visible_tags(posts_of(spark, tagged(lists))), context=40)
+    found = suggest_tags(visible_tags(posts_of(spark, tagged(lists))))
     assert values(found, *found.columns) == sorted(expected)
 
 
