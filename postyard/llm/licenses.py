@@ -18,6 +18,9 @@ from postyard.workers import map_rows
 # A word, or a version without its "v" and ".0", so that v3, 3 and 3.0 are all the same.
 _WORD = re.compile(r"(?:[vV](?=\d))?(\d+(?:\.\d*[1-9]\d*)+|\w+)(?:\.0+\b)?")
 
+# Even the shortest notice may have this many words inserted, as in "under the terms of the ...".
+_LEAST_SLACK = 8
+
 _FINDINGS = "array<struct<license: string, start: long, end: long, coverage: double>>"
 
 
@@ -48,14 +51,21 @@ class _Template:
         self.keywords = sorted({self.words[n] for n in self.required}, key=len, reverse=True)
         self.counts = Counter(self.words)
         self.needed = ceil(round(min_coverage * len(self.words), 9))
-        self.reach = len(self.words) * 3 // 2
+        # Narrow windows go first, as the words after a notice can lead a wide alignment astray.
+        narrow = len(self.words) * 3 // 2
+        self.reaches = sorted({narrow, max(narrow, len(self.words) + _LEAST_SLACK)})
 
     def matches(self, words: Sequence[str]) -> Iterator[_Match]:
         """Separate alignments that cover enough of the template, the most promising first."""
         taken = bytearray(len(words))
-        for _, start in sorted(self._windows(words), reverse=True):
-            blocked = taken.find(1, start, start + self.reach)
-            window = words[start : start + self.reach if blocked < 0 else blocked]
+        stretches = (
+            (start, start + reach)
+            for reach in self.reaches
+            for _, start in sorted(self._windows(words, reach), reverse=True)
+        )
+        for start, stop in stretches:
+            blocked = taken.find(1, start, stop)
+            window = words[start : stop if blocked < 0 else blocked]
             pairs = align(window, self.words) if len(window) >= self.needed else []
             if len(pairs) >= self.needed and self.required <= {place for _, place in pairs}:
                 first, last = start + pairs[0][0], start + pairs[-1][0]
@@ -64,12 +74,12 @@ class _Template:
                 coverage = len(pairs) / len(self.words)
                 yield _Match(len(pairs) - misfits, coverage, self.license, first, last)
 
-    def _windows(self, words: Sequence[str]) -> Iterator[tuple[int, int]]:
+    def _windows(self, words: Sequence[str], reach: int) -> Iterator[tuple[int, int]]:
         """``(shared words, start)`` of each window that has enough of them in any order."""
         hits = [place for place, word in enumerate(words) if word in self.counts]
         unused, shared, ahead = self.counts.copy(), 0, 0
         for start in hits:
-            while ahead < len(hits) and hits[ahead] < start + self.reach:
+            while ahead < len(hits) and hits[ahead] < start + reach:
                 shared += unused[words[hits[ahead]]] > 0
                 unused[words[hits[ahead]]] -= 1
                 ahead += 1
@@ -86,9 +96,9 @@ def scan_licenses(
 
     A finding has a ``license``, a ``start`` and an exclusive ``end`` in code points, and the
     ``coverage``: the share of the template's words that patience alignment pairs with words of the
-    text, within a stretch at most half as long again. Case, punctuation and line breaks do not
-    count. Where templates compete for a stretch, the one with most paired and fewest unpaired words
-    wins, then the better coverage, then the first name.
+    text, within a stretch half as long again or eight words longer, whichever is more. Case,
+    punctuation and line breaks do not count. Where templates compete for a stretch, the one with
+    most paired and fewest unpaired words wins, then the better coverage, then the first name.
 
     ``wordings`` are ``(licence, text)`` templates, by default ``standard_wordings()``. Null and
     empty texts have no findings, and each row is scanned by itself, without a shuffle.

@@ -71,6 +71,19 @@ def test_an_edited_text_is_found_with_its_coverage_and_a_jumbled_one_is_not(spar
     assert [[finding["coverage"] for finding in own] for own in found] == [[0.9], [], [], []]
 
 
+def test_short_notices_are_found_despite_a_few_inserted_words(spark):
+    expected = {
+        "Distributed under the terms of the MIT license": ["MIT"],
+        "Released under the terms and conditions of the ISC License": ["ISC"],
+        f"under the {'very ' * 8}MIT license": ["MIT"],
+        f"under the {'very ' * 9}MIT license": [],
+        "under the terms of the MIT license or under the ISC license": ["MIT", "ISC"],
+        "Licensed under the Apache License 2.0. You can get the latest version": ["Apache-2.0"],
+    }
+    found = [[finding["license"] for finding in own] for own in findings(spark, expected)]
+    assert found == list(expected.values())
+
+
 def test_every_notice_in_a_long_text_is_located_by_code_point(spark):
     notices = ["under the MIT Licence", "under the GNU General Public License v3"] * 2
     text = "".join(f"😀 İß {prose(n, 20_000)} {notice}. " for n, notice in enumerate(notices))
