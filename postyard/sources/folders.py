@@ -96,6 +96,10 @@ class Folder:
             if content:
                 stream.write(content)
 
+    def set_modified(self, name: str, seconds: int) -> None:
+        """Set a file's modification time, by which a file stream orders its input."""
+        self._system.setTimes(self._at(name), seconds * 1000, -1)
+
     def remember(self, name: str, first_value: Callable[[], str]) -> str:
         """The short value kept under ``name``. The first call computes and keeps it."""
         prefix = f"{name}."

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,7 +15,7 @@ from postyard.functions.columns import quoted
 from postyard.operators.ordered import with_running
 from postyard.operators.skew import Fold
 from postyard.schemas import LONG, MESSAGE, layout
-from postyard.session import setting, write_table
+from postyard.session import setting
 from postyard.sources.folders import Folder, checked_label
 from postyard.sources.formats import FILE_OPTIONS, conform
 
@@ -82,21 +82,24 @@ class FileFeed:
         return self._stream(start, checkpoint).drop("_segment")
 
     def arrivals(self, start: Start, checkpoint: str) -> DataFrame:
-        """A stream of the rows' positions alone, whose batches ``ranges`` can read."""
+        """A stream of the rows' positions alone, whose batches ``ranges`` can divide."""
         return self._stream(start, checkpoint).select(self.position, "_segment")
 
-    def ranges(self, arrived: DataFrame, rows: int) -> Iterator[DataFrame]:
-        """The rows that have ``arrived``, in order and so many at a time, read by position."""
+    def ranges(self, arrived: DataFrame, rows: int) -> DataFrame:
+        """``(number, low, high, segments)`` for each run of so many rows that have ``arrived``."""
         ranked = with_running(arrived, self.position, before={"rank": Fold("sum", "1L")})
-        bounds = ranked.groupBy(F.expr(f"ifnull(rank, 0) DIV {rows} AS number")).agg(
+        return ranked.groupBy(F.expr(f"ifnull(rank, 0) DIV {rows} AS number")).agg(
             F.min(self.position).alias("low"),
             F.max(self.position).alias("high"),
             F.collect_set("_segment").alias("segments"),
         )
+
+    def read_range(self, bounds: Row) -> DataFrame:
+        """The rows in one of the ``ranges``."""
         folders = {int(match[1]): match[0] for match in self._folder.matching(_SEGMENT)}
-        for _, low, high, segments in write_table(bounds).orderBy("number").toLocalIterator():
-            paths = [self._folder / folders[number] for number in segments] or [self._folder.path]
-            yield self._read(*paths).where(F.col(self.position).between(low, high))
+        paths = [self._folder / folders[number] for number in bounds.segments]
+        rows = self._read(*paths or [self._folder.path])
+        return rows.where(F.col(self.position).between(bounds.low, bounds.high))
 
     def last_position(self) -> int | None:
         """The greatest position in the feed, or None while it is empty."""

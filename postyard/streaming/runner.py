@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -15,6 +16,9 @@ from postyard.session import scratch_under, setting
 from postyard.sources.folders import Folder
 from postyard.sources.logs import Feed, FileFeed, Start
 
+_RANGE = "low long, high long, segments array<long>"
+_ARRIVAL = re.compile(r"arrival-(\d+)-until-(\d+)")
+
 
 class MicroBatch(NamedTuple):
     """One batch of a stream. A batch that is delivered again has the same rows and label."""
@@ -70,31 +74,54 @@ def follow_log(
     """Start a query that calls ``write`` for each batch of messages, as ``prepare`` projects them.
 
     A broker applies the subscription's cap itself. A log in a folder arrives in whole files, so the
-    stream then only learns their offsets, and each batch reads the next range of those.
+    stream then takes one small file per batch, which describes the next range of offsets.
     """
     if not (subscription.max_per_batch and isinstance(log, FileFeed)):
         return run_micro_batches(prepare(read_log_stream(log, subscription)), write, subscription)
 
-    def progress_of(arrival: int) -> Folder:
-        return Folder(log.spark, f"{subscription.checkpoint}/ranges/{arrival}")
-
-    def write_ranges(arrived: MicroBatch) -> None:
-        progress = progress_of(arrived.number)
-        number = int(progress.remember("first", lambda: str(arrived.number)))
-        cap = int(progress.remember("cap", lambda: str(subscription.max_per_batch)))
-        for rows in log.ranges(arrived.rows, cap):
-            if not progress.exists(f"done-{number}"):
-                next_due = time.monotonic() + subscription.interval_seconds
-                label = f"{arrived.label}.{number}"
-                _deliver(MicroBatch(prepare(rows), number, label), write, subscription)
-                progress.mark(f"done-{number}")
-                if not subscription.until_drained:
-                    time.sleep(max(0, next_due - time.monotonic()))
-            number += 1
-        progress_of(arrived.number + 1).remember("first", lambda: str(number))
+    ranges = Folder(log.spark, f"{subscription.checkpoint}/descriptors")
+
+    def write_range(batch: MicroBatch) -> None:
+        for bounds in batch.rows.collect():
+            messages = batch._replace(rows=prepare(log.read_range(bounds)))
+            write(messages)
+            if subscription.after_batch:
+                subscription.after_batch(messages)
+        if not subscription.until_drained:
+            _describe_arrivals(log, ranges, subscription)
+
+    ranges.create()
+    _describe_arrivals(log, ranges, subscription)
+    descriptors = log.spark.readStream.load(
+        ranges.path, "parquet", _RANGE, maxFilesPerTrigger=1, recursiveFileLookup=True
+    )
+    # The log adds no rows to this stream, but its new files start a batch, which describes them.
+    wake_up = log.arrivals(subscription.start, subscription.checkpoint).where("false")
+    stream = descriptors.unionByName(wake_up, allowMissingColumns=True)
+    return run_micro_batches(stream, write_range, replace(subscription, after_batch=None))
+
+
+def _describe_arrivals(log: FileFeed, ranges: Folder, subscription: Subscription) -> None:
+    """Add a file to ``ranges`` for each batch's worth of the messages that none describes yet."""
+
+    def describe(arrived: MicroBatch) -> None:
+        until = {int(match[1]): int(match[2]) for match in ranges.matching(_ARRIVAL)}
+        if arrived.number in until:
+            return
+        staged = f"_staged-{uuid.uuid4().hex}"
+        bounds = log.ranges(arrived.rows, subscription.max_per_batch)
+        bounds.write.partitionBy("number").parquet(ranges / staged)
+        # Spark takes the oldest file first, and tasks finish theirs in any order.
+        modified = max([int(time.time()), *until.values()])
+        for number in range(sum(name.startswith("number=") for name in ranges.names(staged))):
+            modified += 1
+            for name in ranges.names(part := f"{staged}/number={number}"):
+                ranges.set_modified(f"{part}/{name}", modified)
+        ranges.rename(staged, f"arrival-{arrived.number}-until-{modified}")
 
     arrivals = log.arrivals(subscription.start, subscription.checkpoint)
-    return run_micro_batches(arrivals, write_ranges, replace(subscription, after_batch=None))
+    backlog = Subscription(f"{subscription.checkpoint}/arrivals", until_drained=True)
+    run_micro_batches(arrivals, describe, backlog).awaitTermination()
 
 
 def run_micro_batches(

@@ -213,6 +213,25 @@ def test_a_capped_stream_takes_the_next_messages_in_order_and_resumes_among_them
     assert values(copy.read(), "log_offset div 9000") == list(range(25))
 
 
+def test_capped_batches_are_the_live_stream_s_own_and_follow_later_messages(spark, tmp_path):
+    def note(batch):
+        taken[batch.number] = values(batch.rows, "log_offset div 9000")
+
+    taken = {}
+    log, copy = FileLog(spark, str(tmp_path / "log")), FileLog(spark, str(tmp_path / "copy"))
+    log.append(frame(spark, MESSAGES[:5]))
+    live = Subscription(str(tmp_path / "progress"), "earliest", 1, max_rate=2, after_batch=note)
+    query = republish_stream(log, copy, live)
+    try:
+        query.processAllAvailable()
+        log.append(frame(spark, MESSAGES[5:7]))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert list(taken.values()) == [[0, 1], [2, 3], [4], [5, 6]]
+    assert all((tmp_path / "progress" / "commits" / str(number)).exists() for number in taken)
+
+
 @pytest.mark.parametrize(
     ("start", "most_partitions"),
     [
