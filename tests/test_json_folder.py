@@ -8,6 +8,7 @@ import pytest
 
 from postyard.cli import main
 from postyard.session import setting
+from postyard.sources.folders import Folder
 from postyard.sources.json_files import LINE_ORDER, read_json_lines
 from postyard.sources.stores import Quarantines, batch_table
 from tests.comparing import values
@@ -44,6 +45,36 @@ def test_a_large_file_is_split_between_tasks_and_keeps_its_order(spark, tmp_path
     assert [line[-1] for line in lines] == list(range(5000))
 
 
+@pytest.mark.parametrize("pattern", ["", "/*.json", "/{[0-9],?large}*"])
+def test_the_session_keeps_track_of_large_files_only(spark, tmp_path, monkeypatch, pattern):
+    def few_paths(folder, statuses, paths=Folder._paths):
+        assert len(statuses) == 1
+        return paths(folder, statuses)
+
+    monkeypatch.setattr(Folder, "_paths", few_paths)
+    for n in range(300):
+        (tmp_path / f"{n}.json").write_text(str(n))
+    (tmp_path / "[large] {%20}*.json").write_text("\n".join(map(str, range(300, 3000))))
+    (tmp_path / "_large.json").write_text("\n".join(map(str, range(3000, 5000))))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4096"):
+        lines = read_json_lines(spark, f"{tmp_path}{pattern}")
+        assert sum(path.endswith(".json") for path in lines.inputFiles()) == 1
+        assert values(lines, "int(string(line))") == list(range(5000))
+
+
+def test_a_store_known_to_hadoop_alone_is_read(spark, tmp_path):
+    (tmp_path / "a.json").write_text("1\n2")
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lines.link./in", tmp_path.as_uri())
+    assert values(read_json_lines(spark, "viewfs://lines/in"), "string(line)") == ["1", "2"]
+
+
+def test_an_empty_folder_has_no_lines_and_a_missing_one_is_an_error(spark, tmp_path):
+    assert read_json_lines(spark, str(tmp_path)).isEmpty()
+    for missing in ["absent", "*.json"]:
+        with pytest.raises(FileNotFoundError):
+            read_json_lines(spark, f"{tmp_path}/{missing}")
+
+
 def test_the_greatest_name_wins_and_a_second_load_changes_nothing(spark, tmp_path):
     files = {
         "b.json": [post_json("p", title="earlier"), "{", post_json("p", title="wins"), "{"],
