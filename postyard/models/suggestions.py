@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postyard.functions.cleaning import distinct_tags
+from postyard.models.blocks import Block, ranges, score_in_blocks
 from postyard.models.features import IS_HELD_OUT
 from postyard.operators.keys import top_per_group
 from postyard.operators.skew import Lookup
 from postyard.operators.tag_sets import frequent_pairs, tag_counts
+from postyard.session import write_table
 
 # A pair seen only once says too little; a rare tag's rules are damped by this many extra posts.
 _MIN_TOGETHER = 2
@@ -17,6 +25,11 @@ _DAMPING_POSTS = 5
 
 _MIN_TAGS_TO_HIDE_ONE = 3
 
+# How many of each tag's strongest rules are tried, in turn. This changes the work, not the result.
+_DEPTHS = (32, 512)
+
+_CONTENDER = "unique_id string, companion string, confidence long, terms array<string>"
+
 
 def visible_tags(batch_posts: DataFrame) -> DataFrame:
     """``(unique_id, tags)`` without the last tag of held-out posts, by which a model is judged."""
@@ -31,11 +44,104 @@ def suggest_tags(tagged: DataFrame, count: int = 5) -> DataFrame:
 
     Two tags go together where they share a list, and a suggestion scores the confidences of all
     rules that lead to it from the post's own tags. Tags without such a rule follow by popularity,
-    so a list is short only if the tags run out. Learning is quadratic in a list's length, and
-    scoring a post takes a step for each rule of each of its tags.
+    so a list is short only if the tags run out. Learning is quadratic in a list's length.
+
+    The strongest rules of each tag bound what all others can add (Fagin and others, 2001). That
+    leaves most posts a few contenders, whose remaining rules are looked up. A post for which the
+    bounds decide nothing weighs every rule, and either way the result is the same.
     """
     tags = Lookup.of(tag_counts(tagged))
     rules = Lookup.of(_rules(tagged, tags))
+    terms = F.expr("flatten(collect_list(tags)) AS terms")
+    undecided, contenders = write_table(tagged.groupBy("unique_id").agg(terms)), []
+    for depth in _DEPTHS:
+        strongest, score = _strongest(rules.rows, depth), partial(_contenders, count)
+        rows = write_table(score_in_blocks(undecided, strongest, score, _CONTENDER))
+        contenders.append(rows.where("companion IS NOT NULL"))
+        undecided = rows.where("companion IS NULL").select("unique_id", "terms")
+    best = _best_contenders(reduce(DataFrame.union, contenders), rules, count).unionByName(
+        _best_by_every_rule(undecided.toDF("unique_id", "tags"), tags, rules, count),
+        allowMissingColumns=True,
+    )
+    return best.selectExpr("unique_id", "position", "tag AS suggested_tag")
+
+
+def _strongest(rules: DataFrame, depth: int) -> DataFrame:
+    """Each tag's ``depth`` strongest rules, and a ``bound`` on the confidence of its other ones."""
+    return write_table(
+        top_per_group(rules, ["tag"], "confidence DESC, companion", depth + 1)
+        .groupBy("tag")
+        .agg(
+            F.expr(f"collect_list(if(position > {depth}, NULL, (companion, confidence))) AS kept"),
+            F.expr(f"max(if(position > {depth}, confidence, 0)) AS bound"),
+        )
+        .selectExpr("tag AS term", "kept.companion AS targets", "kept.confidence", "bound")
+    )
+
+
+def _contenders(count: int, block: Block) -> Iterator[list]:
+    """The tags that can be among a post's best, with the confidence known so far.
+
+    ``terms`` are the post's tags whose weaker rules may add to that. An undecided post has one row
+    without a companion instead, with all its tags.
+    """
+    posts, width = block.posts, len(block.targets)
+    confidence, bound = block.entries("confidence"), block.model["bound"].to_numpy()
+    entry_term = np.repeat(np.arange(len(bound)), block.entry_counts)
+    above_bound, unseen = confidence - bound[entry_term], block.per_post(bound)
+    own = pc.index_in(pc.list_flatten(posts["terms"]), block.targets).fill_null(-1).to_numpy()
+    own = np.sort((pc.list_parent_indices(posts["terms"]).to_numpy() * width + own)[own >= 0])
+    known = np.sort(entry_term * width + block.target)
+    is_cut = bound[block.use_term] > 0
+    cut_post, cut_term = block.use_post[is_cut], block.use_term[is_cut]
+
+    # The score that ``count`` tags are sure to reach, where that beats every tag not yet seen.
+    bar = np.full(posts.num_rows, np.inf)
+    for step in block.steps():
+        post, target, least, gain = block.sums(step, confidence, above_bound)
+        sure = np.flatnonzero(least > unseen[post])
+        sure = sure[~_among(own, post[sure] * width + target[sure])]
+        sure = sure[np.lexsort((-least[sure], post[sure]))]
+        last = sure[np.arange(len(sure)) - np.searchsorted(post[sure], post[sure]) == count - 1]
+        bar[post[last]] = least[last]
+
+        kept = np.flatnonzero(unseen[post] + gain >= bar[post])
+        kept = kept[~_among(own, post[kept] * width + target[kept])]
+        post, target, least = post[kept], target[kept], least[kept].astype(np.int64)
+        first, end = np.searchsorted(cut_post, post), np.searchsorted(cut_post, post, "right")
+        row = np.repeat(np.arange(len(post)), end - first)
+        term = cut_term[ranges(first, end - first)]
+        is_open = ~_among(known, term * width + target[row])
+        offsets = np.searchsorted(row[is_open], np.arange(len(post) + 1))
+        names = block.model["term"].take(term[is_open]).combine_chunks()
+        terms = pa.ListArray.from_arrays(offsets, names)
+        yield [posts["unique_id"].take(post), block.targets.take(target), least, terms]
+
+    undecided = posts.filter(np.isinf(bar))
+    nothing = pa.nulls(undecided.num_rows)
+    yield [undecided["unique_id"], nothing, nothing, undecided["terms"]]
+
+
+def _among(ordered: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    if not len(ordered):
+        return np.zeros(len(numbers), bool)
+    return ordered.take(np.searchsorted(ordered, numbers), mode="clip") == numbers
+
+
+def _best_contenders(contenders: DataFrame, rules: Lookup, count: int) -> DataFrame:
+    wanted = contenders.selectExpr("unique_id", "companion", "explode(terms) AS tag")
+    weaker = rules.join_to(wanted, ["tag", "companion"], spread_by=["unique_id"])
+    scores = (
+        contenders.drop("terms")
+        .unionByName(weaker.drop("tag"))
+        .repartition("unique_id")
+        .groupBy("unique_id", F.col("companion").alias("tag"))
+        .agg(F.expr("sum(confidence) AS score"))
+    )
+    return top_per_group(scores, ["unique_id"], "score DESC, tag", count)
+
+
+def _best_by_every_rule(tagged: DataFrame, tags: Lookup, rules: Lookup, count: int) -> DataFrame:
     # A post is small but meets many rules, so the number of tasks is not left to the posts' size.
     tasks = int(tagged.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     posts = tagged.repartition(tasks, "unique_id")
@@ -56,8 +162,7 @@ def suggest_tags(tagged: DataFrame, count: int = 5) -> DataFrame:
         .where("is_own IS NULL")
     )
     order = "score DESC, if(score IS NULL, place, 0), tag"
-    best = top_per_group(offers, ["unique_id"], order, count)
-    return best.selectExpr("unique_id", "position", "tag AS suggested_tag")
+    return top_per_group(offers, ["unique_id"], order, count)
 
 
 def _rules(tagged: DataFrame, tags: Lookup) -> DataFrame:
