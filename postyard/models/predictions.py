@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postyard.models.blocks import Block, score_in_blocks
 from postyard.models.features import IS_HELD_OUT, post_words, tag_terms, with_features
 from postyard.operators.skew import Lookup
-from postyard.session import cached
+from postyard.session import cached, write_measured, write_table
 
 # Every category counts as having used every term this much more often.
 _SMOOTHING = 0.03
@@ -37,37 +41,47 @@ def predict_categories(batch_posts: DataFrame) -> DataFrame:
              WHEN {IS_HELD_OUT} THEN 'test'
              ELSE 'train' END AS role"""
     terms = F.concat(post_words(), F.array_distinct(tag_terms())).alias("terms")
-    posts = batch_posts.select("unique_id", F.expr(role), "category", terms)
+    posts = write_table(batch_posts.select("unique_id", F.expr(role), "category", terms))
     train = posts.where("role = 'train'").selectExpr("category AS guess", "terms")
     sizes = Lookup.of(
         train.groupBy("guess").agg(F.expr("count(*) AS posts"), F.expr("sum(size(terms)) AS size")),
         commonest="min(struct(-posts, guess)).guess",
     )
-    # The rollup adds a row without a guess for each term, by which a post counts its known terms.
-    counts = train.selectExpr("guess", "explode(terms) AS term").rollup("term", "guess").count()
-    support = f"if(guess IS NULL, 1, bigint(log1p(count / {_SMOOTHING}D) / {_UNIT})) AS support"
-    counts = counts.selectExpr("term", "guess", support)
-    weights = Lookup.of(counts, terms="count_if(guess IS NULL)")
-
-    uses = posts.repartition("unique_id").selectExpr("unique_id", "explode(terms) AS term")
-    known_terms = "max(if(guess IS NULL, support, 0)) OVER (PARTITION BY unique_id) AS length"
-    supported = (
-        weights.join_to(uses, ["term"], spread_by=["unique_id"])
-        .groupBy("unique_id", "guess")
-        .agg(F.expr("sum(support) AS support"))
-        .selectExpr("*", known_terms)
-    )
-    added_terms = _SMOOTHING * max(weights.measures["terms"], 1)
-    score = f"ln(posts) + support * {_UNIT} - length * log1p(size / {added_terms}D)"
-    best = (
-        sizes.join_to(supported, ["guess"], spread_by=["unique_id"])
-        .groupBy("unique_id")
-        .agg(F.expr(f"max(struct({score}, guess)).guess AS guess"))
+    counts = train.selectExpr("guess", "explode(terms) AS term").groupBy("term", "guess").count()
+    support = f"bigint(log1p(count / {_SMOOTHING}D) / {_UNIT}) AS support"
+    weights, measures = write_measured(
+        sizes.join_to(counts, ["guess"], spread_by=["term"])
+        .groupBy("term")
+        .agg(F.expr(f"collect_list(struct(guess, {support}, ln(posts) AS prior, size)) AS uses")),
+        terms="count(*)",
     )
+    added_terms = _SMOOTHING * max(measures["terms"], 1)
+    cost = f"transform(uses.size, size -> log1p(size / {added_terms}D)) AS cost"
+    model = weights.selectExpr("term", "uses.guess AS targets", "uses.support", "uses.prior", cost)
+
+    by_id = posts.groupBy("unique_id").agg(F.expr("flatten(collect_list(terms)) AS terms"))
+    best = score_in_blocks(write_table(by_id), model, _likeliest, "unique_id string, guess string")
     predicted = F.coalesce("guess", F.lit(sizes.measures["commonest"])).alias("predicted_category")
     return posts.join(best, "unique_id", "left").select("unique_id", "role", "category", predicted)
 
 
+def _likeliest(block: Block) -> Iterator[list]:
+    """The category with the highest score for each post that has a known term; of equals the last.
+
+    ``cost`` is what a category loses for each known term, whether it has used that term or not.
+    """
+    support, length = block.entries("support"), np.bincount(block.use_post)
+    prior, cost = np.zeros((2, len(block.targets)))
+    prior[block.target], cost[block.target] = block.entries("prior"), block.entries("cost")
+    for step in block.steps():
+        post, guess, total = block.sums(step, support)
+        score = prior[guess] + total * _UNIT - length[post] * cost[guess]
+        starts = np.flatnonzero(np.diff(post, prepend=-1))
+        highest = np.repeat(np.maximum.reduceat(score, starts), np.diff(starts, append=len(post)))
+        best = np.maximum.reduceat(np.where(score == highest, guess, -1), starts)
+        yield [block.posts["unique_id"].take(post[starts]), block.targets.take(best)]
+
+
 def predict_followers(batch_posts: DataFrame) -> DataFrame:
     """An estimate of log10(1 + followers) for every post, by ridge regression on its content.
 

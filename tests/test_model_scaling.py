@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterator
 
 from postyard.models import blocks, suggestions
+from postyard.models.predictions import predict_categories
 from tests.comparing import values
 from tests.test_models import mixed_lists, posts_of, tagged
 
@@ -46,3 +47,13 @@ def test_suggestions_do_not_depend_on_depths_or_blocks(spark, monkeypatch):
     monkeypatch.setattr(suggestions, "_DEPTHS", (4, 9))
     monkeypatch.setattr(blocks, "_VALUES_PER_BLOCK", 600)
     assert values(suggested(spark, mixed_lists() + skewed), *columns) == by_every_rule
+
+
+def test_the_classifier_forms_no_row_for_each_category_of_a_post(spark):
+    rows = [
+        {"unique_id": str(n), "category": f"c{n % 100}", "title": f"all about the c{n % 100}"}
+        for n in range(2000)
+    ]
+    predicted = predict_categories(posts_of(spark, rows))
+    assert max(measured(predicted, "numOutputRows")) <= 4 * len(rows)
+    assert all(values(predicted, "predicted_category = category"))
