@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from postyard.operators.keys import top_per_group
 from postyard.operators.skew import Lookup, salt_count
 from postyard.operators.tag_sets import tag_counts, tagged_posts
-from postyard.session import write_table
+from postyard.session import write_measured, write_table
 
 # A pair with a longer list than this meets under random signatures. Related lists then share at
 # least 5 of their 10 or more tags, and so each signature with a chance of 1 in 12 or better.
@@ -35,6 +35,9 @@ _RANDOM_ORDERS = 36
 # A signature with more posts than this is split between tasks.
 _POSTS_PER_SPLIT = 1_000
 
+# A task seats the signatures of about so many posts, which it can sort in memory.
+_POSTS_PER_TASK = 20_000
+
 _PAIR_SIGNATURES = """
     flatten(transform(slice(ranked, 1, size(ranked) - needed + 2), (second, j) ->
       transform(slice(ranked, 1, j), first -> named_struct(
@@ -55,11 +58,17 @@ def find_related(posts: DataFrame, count: int = 5) -> DataFrame:
 
     A post that has fewer gets all of them.
     """
-    circles = _seat_in_circles(_signatures(_with_ranked_tags(tagged_posts(posts))), count)
-    nearby = write_table(_best(_verified(_circle_candidates(circles)), count))
-    satisfied = nearby.where(f"position = {count}").select("unique_id")
-    distant = _verified(_crowd_candidates(circles, satisfied))
-    return _best(nearby.drop("position").union(distant), count).drop("position")
+    ranked, measures = write_measured(_with_ranked_tags(tagged_posts(posts)), posts="count(*)")
+    cores = posts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, measures["posts"] // _POSTS_PER_TASK)
+    circles = _seat_in_circles(_signatures(ranked).repartition(tasks, "signature", "split"), count)
+    is_full = f"max(position) OVER (PARTITION BY unique_id) = {count} AS is_full"
+    nearby = _best(_verified(_circle_candidates(circles)), count)
+    nearby = write_table(nearby.selectExpr("*", is_full))
+    satisfied = Lookup.of(nearby.where(f"position = {count}").select("unique_id")).hinted()
+    distant = _verified(_crowd_candidates(circles, satisfied, tasks))
+    completed = _best(nearby.where("NOT is_full").select(distant.columns).union(distant), count)
+    return nearby.where("is_full").select(distant.columns).union(completed.drop("position"))
 
 
 def _with_ranked_tags(tagged: DataFrame) -> DataFrame:
@@ -67,7 +76,7 @@ def _with_ranked_tags(tagged: DataFrame) -> DataFrame:
     repeated = tag_counts(tagged, min_posts=2)
     numbered = repeated.selectExpr("*", "monotonically_increasing_id() AS no")
     uses = tagged.selectExpr("unique_id", "size(tags) AS size", "explode(tags) AS tag")
-    return write_table(
+    return (
         Lookup.of(numbered)
         .join_to(uses, ["tag"], spread_by=["unique_id"])
         .groupBy("unique_id", "size")
@@ -129,9 +138,32 @@ def _circle_candidates(circles: DataFrame) -> DataFrame:
     return members.selectExpr("post", "explode(seats.post) AS other")
 
 
-def _crowd_candidates(circles: DataFrame, satisfied: DataFrame) -> DataFrame:
+def _crowd_candidates(circles: DataFrame, satisfied: DataFrame, tasks: int) -> DataFrame:
     """Each unsatisfied ``post`` beside every ``other`` of its crowds that could be related to it.
 
+    A crowd that was not split is of bounded size, so its posts travel once and meet in one task.
+    """
+    in_crowds = circles.where("is_crowded").selectExpr("signature", "split", "inline(seats)")
+    offered = in_crowds.where("is_offered")
+    whole, split = (
+        in_crowds.where(kind).join(satisfied, F.expr("post.unique_id = unique_id"), "left_anti")
+        for kind in ("split IS NULL", "split IS NOT NULL")
+    )
+    seeking = whole.select("signature", "post", "room", "is_pair").repartition(tasks, "signature")
+    others = offered.where("split IS NULL").selectExpr(
+        "signature", "post AS other", "room AS other_room"
+    )
+    return (
+        seeking.join(others.repartition(tasks, "signature").hint("merge"), "signature")
+        .where("NOT is_pair OR post.size + other.size <= 3 * least(room, other_room)")
+        .select("post", "other")
+        .union(_split_crowd_candidates(split, offered.where("split IS NOT NULL")))
+    )
+
+
+def _split_crowd_candidates(unsatisfied: DataFrame, offered: DataFrame) -> DataFrame:
+    """The ``(post, other)`` that could be related in crowds too large to compare all their posts.
+
     Both sides name meeting points. Under a pair of tags, those are the two lists' sizes, where
     there is room for them. Otherwise they are a list's rarer tags, of which related posts share
     one. A crowd that has only a few common tags in common so forms no pairs.
@@ -144,13 +176,12 @@ def _crowd_candidates(circles: DataFrame, satisfied: DataFrame) -> DataFrame:
         by_size = f"transform({partner_sizes}, partner -> xxhash64({sizes}))"
         return f"explode(if(is_pair, {by_size}, {rarer_tags})) AS point"
 
-    in_crowds = circles.where("is_crowded").selectExpr("signature", "split", "inline(seats)")
-    unsatisfied = in_crowds.join(satisfied, F.expr("post.unique_id = unique_id"), "left_anti")
     seeking = unsatisfied.selectExpr("signature", "post", meeting_points("post.size, partner"))
-    offered = in_crowds.where("is_offered").selectExpr(
+    others = offered.selectExpr(
         "signature", "split", "post AS other", meeting_points("partner, post.size")
     )
-    return Lookup.of(seeking).join_to(offered, ["signature", "point"], ["split"])
+    met = Lookup.of(seeking).join_to(others, ["signature", "point"], ["split"])
+    return met.select("post", "other")
 
 
 def _verified(candidates: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from collections.abc import Iterator
 
+import pytest
+
 from postyard.models import blocks, suggestions
 from postyard.models.predictions import predict_categories
+from postyard.models.related import find_related
 from tests.comparing import values
 from tests.test_models import mixed_lists, posts_of, tagged
 
@@ -57,3 +60,13 @@ def test_the_classifier_forms_no_row_for_each_category_of_a_post(spark):
     predicted = predict_categories(posts_of(spark, rows))
     assert max(measured(predicted, "numOutputRows")) <= 4 * len(rows)
     assert all(values(predicted, "predicted_category = category"))
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_the_posts_of_a_crowd_are_not_shuffled_once_for_each_tag(spark):
+    common = [f"c{n}" for n in range(6)]
+    twins = [common + [f"r{n // 2}-{k}" for k in range(6)] for n in range(600)]
+    found = find_related(posts_of(spark, tagged(twins)))
+    assert sum(measured(found, "shuffleRecordsWritten")) < 25 * len(twins)
+    pairs = values(found, "unique_id", "related_id")
+    assert pairs == sorted((f"p{n}", f"p{n ^ 1}") for n in range(600))
